@@ -1,0 +1,105 @@
+"""Keeping the stored order fact up to date.
+
+An order is open while any of its stored rows lacks an invoice or payment date. Once closed it is
+frozen: later lines, invoices and payments no longer reach it (`starloom.quality.audits` finds such
+drift). Each load here is a single all-or-nothing write and returns the number of rows written.
+"""
+
+from __future__ import annotations
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.frames import stack
+from starloom.operators.joins import skew_join
+from starloom.plans.fact import fact_of_orders, is_open_row, order_fact, with_known_customer
+from starloom.plans.warehouse import Warehouse
+from starloom.sources.operational import OrderSources
+from starloom.sources.scratch import cached
+from starloom.sources.table import Marks, Table
+
+log = logging.getLogger(__name__)
+
+
+def open_orders(fact: DataFrame) -> DataFrame:
+    """The distinct numbers of the fact's open orders."""
+    return fact.where(is_open_row()).select("order_number").distinct()
+
+
+def pending_orders(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders that a run must build: unseen ones (`is_new`) and stored ones that are open."""
+    stored = fact.select("order_number", is_open_row().alias("is_open"))
+    return (
+        stack([stored, orders.select("order_number")])
+        .groupBy("order_number")
+        .agg(F.bool_or("is_open").alias("is_open"))
+        .where(F.col("is_open").isNull() | F.col("is_open"))
+        .select("order_number", F.col("is_open").isNull().alias("is_new"))
+    )
+
+
+def append_new_orders(fact: Table, sources: OrderSources, legacy_lag: bool = False) -> int:
+    """Append the rows of the orders not stored yet, whatever their date."""
+    if fact.is_empty():
+        written = fact.append(order_fact(sources, legacy_lag))
+    else:
+        new = pending_orders(fact.read(), sources.orders).where("is_new")
+        with cached(new), fact_of_orders(sources, new, legacy_lag) as rows:
+            written = fact.append(rows)
+    log.info("appended %d fact rows of new orders", written)
+    return written
+
+
+def rebuild_open_orders(fact: Table, sources: OrderSources, legacy_lag: bool = False) -> int:
+    """Replace all rows of each open order by its current state; drop those the source has lost."""
+    stale = open_orders(fact.read())
+    with cached(stale), fact_of_orders(sources, stale, legacy_lag) as rows:
+        written = fact.replace(stale, rows)
+    log.info("rebuilt open orders as %d fact rows", written)
+    return written
+
+
+def refresh_fact(
+    fact: Table, sources: OrderSources, legacy_lag: bool = False, marks: Marks | None = None
+) -> int:
+    """Do `append_new_orders` and `rebuild_open_orders` in one pass over the sources."""
+    if fact.is_empty():
+        written = fact.append(order_fact(sources, legacy_lag), marks)
+    else:
+        pending = pending_orders(fact.read(), sources.orders)
+        with cached(pending), fact_of_orders(sources, pending, legacy_lag) as rows:
+            written = fact.replace(pending.where(~F.col("is_new")), rows, marks)
+    log.info("wrote %d fact rows of new and open orders", written)
+    return written
+
+
+def repair_customers(fact: Table, orders: DataFrame, customers: DataFrame) -> int:
+    """Fill in the customer on rows that were stored before their customer's record arrived."""
+    buyers = (
+        with_known_customer(orders, customers)
+        .where(F.col("customer_id").isNotNull())
+        .select("order_number", "customer_id")
+    )
+    # All rows of an order share its customer, so this selects whole orders, as `upsert` needs.
+    anonymous = fact.read().where(F.col("customer_id").isNull()).drop("customer_id")
+    repaired = fact.upsert(skew_join(anonymous, buyers, "order_number"))
+    log.info("repaired the customer of %d fact rows", repaired)
+    return repaired
+
+
+def flag_repaired(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The fact `after`, with `repaired` true where it has a customer that `before` lacked."""
+    anonymous = before.where(F.col("customer_id").isNull()).select("order_number").distinct()
+    flagged = skew_join(after, anonymous.withColumn("_lacked", F.lit(True)), "order_number", "left")
+    repaired = F.col("_lacked").isNotNull() & F.col("customer_id").isNotNull()
+    return flagged.select(*after.columns, repaired.alias("repaired"))
+
+
+def snapshot_fact(sources: OrderSources, warehouse: Warehouse, day: date) -> DataFrame:
+    """Store and return the fact as of a business day, replacing only that day's snapshot."""
+    snapshot = warehouse.fact_snapshot(day)
+    snapshot.overwrite(order_fact(sources.dated_by(day)))
+    return snapshot.read()
