@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.history import reports
 from starloom.history.dimension import CUSTOMER, PRODUCT, Entity, VersionedDimension
-from starloom.history.star import load_versioned_star
+from starloom.history.star import STAR_SOURCES, load_versioned_star
 from starloom.operators.history import compare_rows
 from starloom.periods import FIRST_BUSINESS_DAY, FIRST_RUN, LAST_BUSINESS_DAY
 from starloom.sources.operational import entered_by, read_source, read_sources, split_at
@@ -59,9 +59,7 @@ def dim_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_versioned_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact of the versioned star, after loading both of its dimensions."""
-    sources = read_sources(
-        spark, data_dir, "order_headers", "order_lines", "customer_changes", "product_changes"
-    )
+    sources = read_sources(spark, data_dir, *STAR_SOURCES)
     return load_versioned_star(*sources, scratch_path(spark, "versioned-star"))
 
 

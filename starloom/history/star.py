@@ -12,6 +12,9 @@ from starloom.operators.as_of import join_as_of
 from starloom.operators.joins import skew_join
 from starloom.sources.table import save
 
+# The source tables that `load_versioned_star` takes, in its order.
+STAR_SOURCES = ("order_headers", "order_lines", "customer_changes", "product_changes")
+
 
 def load_versioned_star(
     orders: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
+from starloom.models.training import require_examples
 from starloom.reports.sales import purchases
 from starloom.sources.scratch import materialize
 
@@ -34,7 +35,8 @@ def cluster_customers(
     A member's `distance` is Euclidean, from its profile to the mean of its cluster's profiles.
     """
     bought = purchases(orders.dropna(subset=["customer_id"]), lines, products)
-    counts = materialize(bought.dropna(subset=["category"]).groupBy("customer_id", "category").count())
+    counts = materialize(bought.groupBy("customer_id", "category").count().dropna())
+    require_examples(counts, "purchases")
     categories = F.lit(_categories(counts))
 
     def share(category):
@@ -65,6 +67,6 @@ def cluster_customers(
 
 def _categories(counts: DataFrame) -> list[str]:
     found = counts.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if not 0 < len(found) <= MAX_CATEGORIES:
-        raise ValueError(f"clustering needs purchases in 1 to {MAX_CATEGORIES} categories")
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"cannot cluster profiles of more than {MAX_CATEGORIES} categories")
     return [row.category for row in found]

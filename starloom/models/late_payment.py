@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import lag_days
 from starloom.functions.measures import or_zero
+from starloom.models.training import chance_of_true, require_examples
 from starloom.operators.joins import skew_join
 from starloom.plans.fact import valued_orders
 from starloom.reports.receivables import with_first_payment
@@ -29,8 +29,8 @@ _FEATURES = (*_RECORD, "usd_amount", "invoice_lag")
 def with_lateness(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices with `is_late`: no payment is dated within `TERM_DAYS` of the invoice."""
     in_time = F.datediff("paid_on", "invoice_date") <= TERM_DAYS
-    is_late = ~F.coalesce(in_time, F.lit(False))
-    return with_first_payment(invoices, payments).select(*invoices.columns, is_late.alias("is_late"))
+    is_late = F.coalesce(~in_time, F.lit(True)).alias("is_late")
+    return with_first_payment(invoices, payments).select(*invoices.columns, is_late)
 
 
 def with_order_details(invoices: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -53,6 +53,7 @@ class LatePaymentModel:
         While learning, an invoice sees its customer's record without the tenth that it belongs to.
         Otherwise its own outcome would leak into its features.
         """
+        require_examples(invoices, "invoices")
         invoices = invoices.withColumn("fold", F.pmod(F.hash("invoice_number"), _FOLDS))
         by_fold = materialize(
             invoices.dropna(subset=["customer_id"])
@@ -67,9 +68,10 @@ class LatePaymentModel:
             {name: F.sum(name).over(customer) - F.col(name) for name in _RECORD}
         )
         examples = _with_features(skew_join(invoices, other_folds, ["customer_id", "fold"], "left"))
+        inputs = [f"log_{name}" for name in _FEATURES]
         pipeline = Pipeline(
             stages=[
-                VectorAssembler(inputCols=[f"log_{name}" for name in _FEATURES], outputCol="features"),
+                VectorAssembler(inputCols=inputs, outputCol="features"),
                 LogisticRegression(family="binomial", regParam=0.001, maxIter=25, tol=1e-4),
             ]
         )
@@ -91,7 +93,7 @@ class LatePaymentModel:
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add `late_probability` to invoices that went through `with_order_details`."""
         examples = _with_features(skew_join(invoices, self.customer_records, "customer_id", "left"))
-        probability = vector_to_array(F.col("probability"))[1].alias("late_probability")
+        probability = chance_of_true().alias("late_probability")
         return self.regression.transform(examples).select(*invoices.columns, probability)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import TOKEN_PATTERN
+from starloom.models.training import chance_of_true, require_examples
 
 # Terms are hashed into this many weights, so the model's size does not follow the vocabulary.
 _WEIGHTS = 1 << 16
@@ -27,6 +27,7 @@ def train_sentiment(labelled: DataFrame) -> PipelineModel:
     The text preparation is part of the returned pipeline, so saving the one saves the other. Word
     pairs are terms too, which lets the model see negations.
     """
+    require_examples(labelled, "rated reviews")
     pipeline = Pipeline(
         stages=[
             _adding("lower(coalesce(text, '')) AS _text"),
@@ -50,7 +51,7 @@ def train_sentiment(labelled: DataFrame) -> PipelineModel:
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add `positive_probability`, which is never null, to rows with a `text`."""
-    probability = vector_to_array(F.col("probability"))[1].alias("positive_probability")
+    probability = chance_of_true().alias("positive_probability")
     return model.transform(reviews).select(*reviews.columns, probability)
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.operators.joins import skew_join
 from starloom.operators.selection import top_per_group
+from starloom.operators.sequences import RunningSum, Sequences
 from starloom.plans.fact import valued_orders
 from starloom.reports.sales import ordered_lines
+from starloom.sources.scratch import materialize
 
 # 2^13 HyperLogLog registers: about 4 kB per summary, with a standard error of 1.2%.
 _LOG_REGISTERS = 13
@@ -19,6 +21,9 @@ _LOG_REGISTERS = 13
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 
+# A double holds 15 decimal digits, two of which go to the cents.
+_EXACT_CENTS_BELOW = 10**13
+
 
 def monthly_buyer_summaries(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product and month, the number of lines and a mergeable sketch of the buyers."""
@@ -49,18 +54,25 @@ def distinct_buyers(summaries: DataFrame) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, lines: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of order value per month and overall; each is some order's value."""
+    """Estimated percentiles of order value per month and overall; each is some order's value.
+
+    The sketch works in floating point. Should an estimate be too large to keep its cents there,
+    the percentiles are worked out from exact ranks instead.
+    """
+    values = valued_orders(orders.where(F.col("order_date").isNotNull()), lines).select(
+        F.explode(_periods("order_date", "yyyy-MM")).alias("period"), "usd_amount"
+    )
     fractions = [percent / 100 for percent in percentiles]
-    estimates = F.percentile_approx("usd_amount", fractions, _QUANTILE_ACCURACY)
-    return (
-        valued_orders(orders.where(F.col("order_date").isNotNull()), lines)
-        .withColumn("period", F.explode(_periods("order_date", "yyyy-MM")))
-        .groupBy("period")
-        .agg(F.count("*").alias("order_count"), estimates.alias("approx_usd"))
+    sketched = F.percentile_approx("usd_amount", fractions, _QUANTILE_ACCURACY)
+    estimates = materialize(
+        values.groupBy("period")
+        .agg(F.count("*").alias("order_count"), sketched.alias("approx_usd"))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("period", "order_count", F.inline(F.arrays_zip("percentile", "approx_usd")))
-        .select("period", "percentile", "order_count", "approx_usd")
     )
+    if not estimates.where(F.abs("approx_usd") >= _EXACT_CENTS_BELOW).isEmpty():
+        estimates = _exact_quantiles(values, percentiles)
+    return estimates.select("period", "percentile", "order_count", "approx_usd")
 
 
 def audit_sample(orders: DataFrame, seed: int, per_month: int = 25) -> DataFrame:
@@ -80,5 +92,18 @@ def audit_sample(orders: DataFrame, seed: int, per_month: int = 25) -> DataFrame
     )
 
 
+def _exact_quantiles(values: DataFrame, percentiles: Sequence[int]) -> DataFrame:
+    counts = values.groupBy("period", "usd_amount").count()
+    sizes = counts.groupBy("period").agg(F.sum("count").alias("order_count"))
+    ascending = Sequences.of(counts, ["period"], ["usd_amount"])
+    return (
+        skew_join(ascending.annotate(reached=RunningSum(F.col("count"))).rows(), sizes, "period")
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("reached") * 100 >= F.col("order_count") * F.col("percentile"))
+        .groupBy("period", "percentile", "order_count")
+        .agg(F.min("usd_amount").alias("approx_usd"))
+    )
+
+
 def _periods(day: str, *patterns: str) -> Column:
     return F.array(*[F.date_format(day, pattern) for pattern in patterns], F.lit("all"))

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from starloom.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,29 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each kind of source folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
