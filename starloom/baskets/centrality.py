@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.baskets.pairs import basket_members, item_lists, large_baskets, pairs_within
 from starloom.operators.frames import stack
-from starloom.operators.joins import broadcast_if_small, skew_join, without_keys
+from starloom.operators.joins import skew_join, without_keys
+from starloom.operators.sizes import broadcast_if_small
 from starloom.sources.scratch import materialize
 
 # Scores are written to the shared folder after this many iterations, to keep plans short.

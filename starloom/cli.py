@@ -18,7 +18,6 @@ from starloom.plans.catch_up import catch_up
 from starloom.plans.daily import run_daily_load
 from starloom.plans.dimensions import fill_calendar
 from starloom.plans.fact import order_fact
-from starloom.plans.fact_loads import repair_customers, snapshot_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.quality import audits
 from starloom.quality.validation import CHECKED_TABLES, validate
@@ -73,13 +72,14 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Store the fact as it stood on a past business day."""
-    print(f"{snapshot_fact(*_star(spark, args), args.day).count()} rows as of {args.day}")
+    sources, warehouse = _star(spark, args)
+    print(f"{warehouse.take_snapshot(sources, args.day).count()} rows as of {args.day}")
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Fill in customers that arrived late, and calendar days that documents refer to."""
     sources, warehouse = _star(spark, args)
-    rows = repair_customers(warehouse.fact, sources.orders, warehouse.dim_customer.read())
+    rows = warehouse.fact.repair_customers(sources.orders, warehouse.dim_customer.read())
     days = fill_calendar(warehouse.dim_date, sources.orders, sources.invoices, sources.payments)
     print(f"{rows} fact rows repaired, {days} calendar days added")
 

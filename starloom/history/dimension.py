@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.frames import stack
+from starloom.operators.concurrency import together
 from starloom.operators.history import compare_rows, is_placeable, surrogate_key, versions_of
 from starloom.operators.joins import with_keys
 from starloom.schemas import BOOLEAN, SOURCES, STRING, TIMESTAMP, schema_of
@@ -80,9 +80,12 @@ class VersionedDimension:
         """
         placeable = is_placeable(self.entity.id)
         accepted = batch.where(placeable)
-        append_unseen(self.rejected, batch.where(~placeable).distinct())
-        append_unseen(self.changes, accepted.distinct())
-        if self.versions.is_empty():
+        together(
+            self.versions.spark,
+            lambda: append_unseen(self.rejected, batch.where(~placeable).distinct()),
+            lambda: append_unseen(self.changes, accepted.distinct()),
+        )
+        if not self.versions.has_files():
             return self.versions.append(self._keyed(self.changes.read()))
         with cached(accepted.select(self.entity.id).distinct()) as touched:
             return self._revise(touched)

@@ -9,6 +9,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.measures import line_amount, total, total_usd
 from starloom.history.dimension import CUSTOMER, PRODUCT, IntegrityError, VersionedDimension
 from starloom.operators.as_of import join_as_of
+from starloom.operators.concurrency import together
 from starloom.operators.joins import skew_join
 from starloom.sources.table import save
 
@@ -31,11 +32,13 @@ def load_versioned_star(
     spark = orders.sparkSession
     customers = VersionedDimension(spark, location, CUSTOMER)
     products = VersionedDimension(spark, location, PRODUCT)
-    customers.merge(customer_changes)
-    products.merge(product_changes)
+    together(
+        spark, lambda: customers.merge(customer_changes), lambda: products.merge(product_changes)
+    )
     fact = save(sales_fact(orders, lines, customers, products), f"{location}/fact_sales")
-    for dimension in (customers, products):
-        check_references(fact, dimension)
+    together(
+        spark, lambda: check_references(fact, customers), lambda: check_references(fact, products)
+    )
     return fact
 
 

@@ -27,9 +27,11 @@ def check_schema(rows: DataFrame, schema: T.StructType, name: str) -> None:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and convert them to its types.
 
-    A missing column raises `SchemaMismatch`. A value that does not fit its column fails the job
-    that reads it, whether or not the session runs in ANSI mode.
+    A missing column raises `SchemaMismatch`. A value that would overflow its column, or be
+    rounded, fails the job that reads it, whether or not the session runs in ANSI mode.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     found = {field.name: field.dataType for field in rows.schema}
     missing = [name for name in schema.names if name not in found]
     if missing:
@@ -37,19 +39,20 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select([_convert(field, found[field.name]) for field in schema])
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _convert(target: T.StructField, source_type: T.DataType) -> Column:
-    value = column_named(target.name)
+def _convert(target: T.StructField, source_type: T.DataType) -> Column | str:
     target_type = target.dataType.simpleString()
     if source_type.simpleString() == target_type:
-        return value
+        return quoted(target.name)
+    value = F.col(quoted(target.name))
     converted = value.try_cast(target.dataType)
     unfit = value.isNotNull() & converted.isNull()
-    if isinstance(source_type, T.FractionalType) and isinstance(target.dataType, T.IntegralType):
+    is_exact = isinstance(target.dataType, (T.IntegralType, T.DecimalType))
+    if is_exact and isinstance(source_type, T.FractionalType):
         unfit = unfit | (converted != value)
     problem = F.concat(value.cast("string"), F.lit(f" does not fit {target.name} {target_type}"))
     return F.when(unfit, F.raise_error(problem)).otherwise(converted).alias(target.name)

@@ -3,8 +3,7 @@
 Spark splits an oversized join partition over several tasks only if both inputs come straight from
 a shuffle and no later step counts on the join's partitioning. A join against an aggregate on the
 same key breaks the first condition, and a `groupBy` on that key afterwards breaks the second, so
-in both cases one task quietly receives the whole hot key. Spark also never splits the right side
-of a left join. The functions here remove these three obstacles.
+in both cases one task quietly receives the whole hot key. `skew_join` removes both obstacles.
 
 Spark still picks a broadcast join instead when it has measured a side to be small enough.
 Where the key is unique on both sides there is nothing to split, and a plain join is cheaper.
@@ -18,7 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+from starloom.operators.conform import quoted
 
 
 def skew_join(
@@ -45,16 +44,14 @@ def skew_join(
             raise TypeError(f"{key} is {left_types[key]} on the left but {right_types[key]}")
 
     twins = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col("_left_hash") == F.col("_right_hash")]
-    for key, twin in twins.items():
-        ours, theirs = F.col(key), F.col(twin)
-        conditions.append(ours.eqNullSafe(theirs) if null_safe else ours == theirs)
+    ours, theirs = list(map(quoted, twins)), list(map(quoted, twins.values()))
+    equals = "<=>" if null_safe else "="
+    same_hash = f"hash({', '.join(ours)}) = hash({', '.join(theirs)})"
+    same_keys = [f"{key} {equals} {twin}" for key, twin in zip(ours, theirs, strict=True)]
+    conditions = [F.expr(" AND ".join([same_hash, *same_keys]))]
     if where is not None:
         conditions.append(where)
-
-    left = left.withColumn("_left_hash", F.hash(*keys))
-    right = right.withColumn("_right_hash", F.hash(*keys)).withColumnsRenamed(twins)
-    return left.join(right, conditions, how).drop("_left_hash", "_right_hash", *twins.values())
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -67,19 +64,10 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys, keys.columns, "left_anti")
 
 
-def attach_children(
-    parents: DataFrame, children: DataFrame, on: str, child_keys: DataFrame | None = None
-) -> DataFrame:
-    """Left join from unique parents to their children, splitting parents that have very many.
+def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Drop, as they are scanned, the rows that a later join with `wanted` could not match.
 
-    It runs as an inner join plus the childless parents. `child_keys` may name a cheaper frame than
-    `children` with the same values in `on`.
+    Eight bytes per row of `wanted` are broadcast, so check its size with `fits_broadcast` first.
     """
-    has_children = (children if child_keys is None else child_keys).select(on).distinct()
-    childless = without_keys(parents, has_children)
-    return skew_join(parents, children, on).unionByName(childless, allowMissingColumns=True)
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint that counted rows of fixed width be broadcast, unless there are too many of them."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    hashes = wanted.select(F.xxhash64(on).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_wanted"), "left_semi")

@@ -15,6 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.sizes import reads_little
+
 SLICE_ROWS = 100_000
 
 # At most MAX_SAMPLE / SAMPLE_PER_SLICE cuts exist however large the input is; beyond that, slices
@@ -136,7 +138,9 @@ class Sequences:
         order: Sequence[str],
         slice_rows: int | None = None,
     ) -> Sequences:
-        """Arrange rows that are unique in `key` and `order` together. Runs one sampling job."""
+        """Arrange rows that are unique in `key` and `order` together. Samples large input."""
+        if slice_rows is None and reads_little(rows):
+            return cls(rows, key, order, False)
         cuts = _cut_points(rows, key, order, slice_rows or SLICE_ROWS).toArrow()
         if cuts.num_rows == 0:
             return cls(rows, key, order, False)

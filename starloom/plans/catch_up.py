@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import first_day_in_effect
 from starloom.functions.measures import or_zero, total
+from starloom.operators.concurrency import together
 from starloom.operators.frames import date_series, stack
-from starloom.operators.joins import skew_join, without_keys
+from starloom.operators.joins import skew_join
 from starloom.operators.selection import latest_per_key
 from starloom.plans.daily import last_run, run_mark
 from starloom.plans.dimensions import append_calendar_year
 from starloom.plans.fact import assemble_fact, order_totals
-from starloom.plans.fact_loads import pending_orders
+from starloom.plans.stored_fact import StoredFact
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.loads import append_unseen
 from starloom.sources.operational import OrderSources
@@ -73,21 +74,29 @@ def catch_up(
         return warehouse.run_log.read()
 
     runs = _Runs(first_day, last_day, run_time)
-    visible = sources.entered_by(runs.end)
-    _load_dimensions(visible.customers, warehouse, runs)
-
-    stored = warehouse.fact.read()
-    pending = materialize(pending_orders(stored, visible.orders))
-    reopened = pending.where(~F.col("is_new")).select("order_number")
-    steps = materialize(_order_steps(_arrivals(visible, pending, runs)))
-
-    frozen_rows = without_keys(stored, reopened).count()
-    warehouse.run_log.upsert(_run_log(steps, frozen_rows, runs))
-    rows = _frozen_fact(visible, steps, runs, legacy_lag)
-    warehouse.fact.replace(reopened, rows, run_mark(runs.end))
+    visible, fact = sources.entered_by(runs.end), warehouse.fact
+    arrivals = _arrivals(visible, _pending_orders(fact, visible.orders), runs)
+    steps, frozen_rows, _ = together(
+        warehouse.spark,
+        lambda: materialize(_order_steps(arrivals)),
+        fact.closed_rows().count,
+        lambda: _load_dimensions(visible.customers, warehouse, runs),
+    )
+    rows, _ = together(
+        warehouse.spark,
+        lambda: _frozen_fact(visible, steps, runs, legacy_lag),
+        lambda: warehouse.run_log.upsert(_run_log(steps, frozen_rows, runs)),
+    )
+    fact.replace_open_orders(rows, run_mark(runs.end))
     return warehouse.run_log.read()
 
 
+def _pending_orders(fact: StoredFact, orders: DataFrame) -> DataFrame:
+    """The orders that these runs build, with `is_new` unless they are stored already."""
+    stored = fact.open_rows().select("order_number").distinct().withColumn("is_new", F.lit(False))
+    return fact.pending(orders).join(stored, "order_number", "left").fillna({"is_new": True})
+
+
 def _load_dimensions(customers: DataFrame, warehouse: Warehouse, runs: _Runs) -> None:
     """A customer keeps the name that was current at the first run to see their id."""
     earliest_run = -F.unix_date(runs.first_to_see())
@@ -101,9 +110,7 @@ def _load_dimensions(customers: DataFrame, warehouse: Warehouse, runs: _Runs) ->
 def _arrivals(sources: OrderSources, pending: DataFrame, runs: _Runs) -> DataFrame:
     """Per order and run, what that run sees of the order for the first time."""
     run_date = runs.first_to_see()
-    headers = sources.orders.join(pending, "order_number").select(
-        "order_number", run_date, F.lit(1).alias("headers"), "is_new"
-    )
+    headers = pending.select("order_number", run_date, F.lit(1).alias("headers"), "is_new")
     invoices = sources.invoices.select(
         "order_number",
         run_date,

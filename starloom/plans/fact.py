@@ -7,17 +7,14 @@ overcount; take them from `valued_orders` instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, lag_days
 from starloom.functions.measures import line_amount, or_zero, usd
-from starloom.operators.joins import attach_children, skew_join, with_keys
+from starloom.operators.hot_keys import attach_children, flag_groups, hot_keys
+from starloom.operators.joins import skew_join
 from starloom.sources.operational import OrderSources
-from starloom.sources.scratch import cached
 
 
 def is_open_row() -> Column:
@@ -25,6 +22,11 @@ def is_open_row() -> Column:
     return F.col("invoice_date_id").isNull() | F.col("payment_date_id").isNull()
 
 
+def open_orders(fact: DataFrame) -> DataFrame:
+    """The distinct numbers of the fact's open orders."""
+    return fact.where(is_open_row()).select("order_number").distinct()
+
+
 def order_totals(lines: DataFrame, *also_by: Column) -> DataFrame:
     """Summed `quantity` and `usd_amount` per order, so that no join ever sees single lines."""
     return lines.groupBy("order_number", *also_by).agg(
@@ -40,24 +42,27 @@ def valued_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def with_known_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders, with `customer_id` nulled unless it occurs among the customers' ids."""
-    known = customers.select(F.col("id").alias("customer_id")).distinct()
-    matched = skew_join(orders, known.withColumn("_known", F.lit(True)), "customer_id", "left")
-    known_id = F.when(F.col("_known"), F.col("customer_id"))
-    return matched.withColumn("customer_id", known_id).drop("_known")
+    known = customers.select("id").distinct().selectExpr("id AS customer_id", "id AS _known_id")
+    matched = skew_join(orders, known, "customer_id", "left")
+    return matched.withColumn("customer_id", F.col("_known_id")).drop("_known_id")
 
 
 def document_chains(orders: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """The orders' columns at the grain of the fact, with each invoice's and payment's number and
-    date. Documents without a number or without a parent are left out.
+    """The orders' columns at the grain of the fact, with each document's number and date.
+
+    `is_open` tells whether any row of the order lacks an invoice or payment date. Documents without
+    a parent are left out. Payments meet invoices first, so that the uninvoiced orders never gather
+    in one task under a null invoice number.
     """
-    # Stating the filters here keeps both branches of `attach_children` on one shared shuffle.
-    orders = orders.where(F.col("order_number").isNotNull())
-    invoices = invoices.select("invoice_number", "order_number", "invoice_date").where(
-        F.col("invoice_number").isNotNull() & F.col("order_number").isNotNull()
-    )
+    invoices = invoices.select("invoice_number", "order_number", "invoice_date")
     payments = payments.select("payment_number", "invoice_number", "payment_date")
-    settlements = attach_children(invoices, payments, "invoice_number")
-    return attach_children(orders, settlements, "order_number", child_keys=invoices)
+    hot_invoices = hot_keys(payments, "invoice_number")
+    hot_orders = sorted({*hot_keys(invoices, "order_number"), *_orders_of(invoices, hot_invoices)})
+
+    settlements = attach_children(invoices, payments, "invoice_number", hot_invoices)
+    chains = attach_children(orders, settlements, "order_number", hot_orders)
+    lacks_date = F.expr("invoice_date IS NULL OR payment_date IS NULL")
+    return flag_groups(chains, "order_number", "is_open", lacks_date, hot_orders)
 
 
 def assemble_fact(
@@ -67,7 +72,7 @@ def assemble_fact(
     payments: DataFrame,
     legacy_lag: bool = False,
 ) -> DataFrame:
-    """The fact's eleven columns, taking `customer_id` from the orders as it is."""
+    """The fact's eleven columns and `is_open`, taking `customer_id` from the orders as it is."""
     heads = orders.select("order_number", "customer_id", "order_date").join(
         totals, "order_number", "left"
     )
@@ -85,34 +90,28 @@ def assemble_fact(
         usd("usd_amount").alias("total_order_usd_amount"),
         invoice_lag.alias("order_to_invoice_lag_days"),
         payment_lag.alias("invoice_to_payment_lag_days"),
+        "is_open",
     )
 
 
+def fact_with_state(sources: OrderSources, legacy_lag: bool = False) -> DataFrame:
+    """`order_fact` with the column `is_open`, which all rows of an order share."""
+    orders = with_known_customer(sources.orders, sources.customers)
+    totals = order_totals(sources.lines)
+    return assemble_fact(orders, totals, sources.invoices, sources.payments, legacy_lag)
+
+
 def order_fact(sources: OrderSources, legacy_lag: bool = False) -> DataFrame:
     """The fact of all orders in the sources.
 
     With `legacy_lag`, `invoice_to_payment_lag_days` repeats the order-to-invoice lag, for matching
     a migrated warehouse that was filled that way.
     """
-    orders = with_known_customer(sources.orders, sources.customers)
-    totals = order_totals(sources.lines)
-    return assemble_fact(orders, totals, sources.invoices, sources.payments, legacy_lag)
+    return fact_with_state(sources, legacy_lag).drop("is_open")
 
 
-@contextmanager
-def fact_of_orders(
-    sources: OrderSources, order_numbers: DataFrame, legacy_lag: bool = False
-) -> Iterator[DataFrame]:
-    """The fact of just the given distinct order numbers, to be written inside the block.
-
-    Pass cached order numbers, so that Spark knows their size. While they and their invoices are few
-    enough to broadcast, the sources are filtered as they are scanned and only those orders' rows
-    are shuffled; beyond that, the filters run as shuffle joins.
-    """
-    wanted = order_numbers.select("order_number")
-    orders = sources.orders.join(wanted, "order_number", "left_semi")
-    totals = order_totals(sources.lines).join(wanted, "order_number", "left_semi")
-    with cached(with_keys(sources.invoices.drop("entered_at"), wanted)) as invoices:
-        payments = with_keys(sources.payments, invoices.select("invoice_number"))
-        orders = with_known_customer(orders, sources.customers)
-        yield assemble_fact(orders, totals, invoices, payments, legacy_lag)
+def _orders_of(invoices: DataFrame, invoice_numbers: list[str]) -> list[str]:
+    if not invoice_numbers:
+        return []
+    named = invoices.where(F.col("invoice_number").isin(invoice_numbers)).select("order_number")
+    return [row.order_number for row in named.dropna().collect()]

@@ -15,12 +15,13 @@ from starloom.functions.dates import date_key
 from starloom.operators.frames import stack
 from starloom.operators.history import compare_rows
 from starloom.periods import FINAL_RUN, FIRST_RUN, PLACEHOLDER_DATE
-from starloom.plans import dimensions, fact_loads
+from starloom.plans import dimensions
 from starloom.plans.catch_up import catch_up
 from starloom.plans.daily import run_daily_load
 from starloom.plans.fact import document_chains, order_fact
 from starloom.plans.order_changes import OrderBook, apply_order_changes
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.stored_fact import flag_repaired
+from starloom.plans.warehouse import Warehouse, fact_table
 from starloom.sources.loads import delete_by_keys
 from starloom.sources.operational import (
     OrderSources,
@@ -39,7 +40,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def fact_order_accumulating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that follows every order through invoice and payment."""
-    fact = _new_warehouse(spark).fact
+    fact = fact_table(spark, scratch_path(spark, "fact"))
     fact.overwrite(order_fact(OrderSources.from_parquet(spark, data_dir)))
     return fact.read()
 
@@ -52,7 +53,7 @@ def fact_with_legacy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of the fact on the business day of the first run."""
     sources = OrderSources.from_parquet(spark, data_dir)
-    return fact_loads.snapshot_fact(sources, _new_warehouse(spark), FIRST_RUN.date())
+    return _new_warehouse(spark).take_snapshot(sources, FIRST_RUN.date())
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,27 +73,27 @@ def catch_up_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after appending new orders twice: at the first run, then from all rows."""
     sources, fact = OrderSources.from_parquet(spark, data_dir), _new_warehouse(spark).fact
-    fact_loads.append_new_orders(fact, sources.entered_by(FIRST_RUN))
-    fact_loads.append_new_orders(fact, sources)
+    fact.append_new_orders(sources.entered_by(FIRST_RUN))
+    fact.append_new_orders(sources)
     return fact.read()
 
 
 def sync_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run's fact with its open orders rebuilt from the corrected, complete sources."""
     sources, fact = OrderSources.from_parquet(spark, data_dir), _new_warehouse(spark).fact
-    fact_loads.append_new_orders(fact, sources.entered_by(FIRST_RUN))
+    fact.append_new_orders(sources.entered_by(FIRST_RUN))
     corrected = apply_order_changes(sources.orders, read_source(spark, data_dir, "order_changes"))
-    fact_loads.rebuild_open_orders(fact, replace(sources, orders=corrected))
+    fact.rebuild_open_orders(replace(sources, orders=corrected))
     return fact.read()
 
 
 def repair_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run's fact after late customers were filled in, with those rows flagged."""
     sources, fact = OrderSources.from_parquet(spark, data_dir), _new_warehouse(spark).fact
-    fact_loads.append_new_orders(fact, sources.entered_by(FIRST_RUN))
+    fact.append_new_orders(sources.entered_by(FIRST_RUN))
     before = fact.read()
-    fact_loads.repair_customers(fact, sources.orders, sources.customers)
-    return fact_loads.flag_repaired(before, fact.read())
+    fact.repair_customers(sources.orders, sources.customers)
+    return flag_repaired(before, fact.read())
 
 
 def sink_delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

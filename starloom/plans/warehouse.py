@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starloom import schemas
+from starloom.plans.fact import order_fact
+from starloom.plans.stored_fact import StoredFact
+from starloom.sources.operational import OrderSources
 from starloom.sources.table import Table
 
 
@@ -42,9 +45,9 @@ class Warehouse:
         return self._table("dim_date", schemas.DIM_DATE, ["id"])
 
     @cached_property
-    def fact(self) -> Table:
+    def fact(self) -> StoredFact:
         """One row per order, invoice and payment."""
-        return fact_table(self.spark, f"{self.location}/fact_order_accumulating").create()
+        return StoredFact(self.spark, f"{self.location}/fact_order_accumulating")
 
     @cached_property
     def run_log(self) -> Table:
@@ -55,8 +58,14 @@ class Warehouse:
         """The fact as it stood on a past business day."""
         return fact_table(self.spark, f"{self.location}/fact_snapshots/{day.isoformat()}")
 
-    def star(self) -> dict[str, Table]:
-        """The three tables of the star schema by name, keeping those that exist."""
+    def take_snapshot(self, sources: OrderSources, day: date) -> DataFrame:
+        """Store and return the fact as of a business day, replacing only that day's snapshot."""
+        snapshot = self.fact_snapshot(day)
+        snapshot.overwrite(order_fact(sources.dated_by(day)))
+        return snapshot.read()
+
+    def star(self) -> dict[str, Table | StoredFact]:
+        """The three tables of the star schema by name. Absent ones are created, empty."""
         return {
             "dim_customer": self.dim_customer,
             "dim_date": self.dim_date,

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import json_values as js
 from starloom.functions.text import STOP_WORDS, remove_stop_words, tokenize
+from starloom.operators.concurrency import together
 from starloom.schemas import BIGINT, INT, STRING, TIMESTAMP, schema_of
 from starloom.sources.json_files import file_records, rejected_files
 from starloom.sources.table import save
@@ -95,8 +96,12 @@ def load_lines(
 
     Every line lands in exactly one of the two, and a rerun replaces both.
     """
-    reviews = save(clean_lines(lines, schema, stop_words), f"{location}/clean_review_lines")
-    return Cleaned(reviews, quarantine_lines(lines, location))
+    reviews, quarantine = together(
+        lines.sparkSession,
+        lambda: save(clean_lines(lines, schema, stop_words), f"{location}/clean_review_lines"),
+        lambda: quarantine_lines(lines, location),
+    )
+    return Cleaned(reviews, quarantine)
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> DataFrame:
@@ -111,8 +116,12 @@ def load_files(
     stop_words: Collection[str] = STOP_WORDS,
 ) -> Cleaned:
     """Store whole-file exports as `clean_review_files` and `rejected_review_files`."""
-    reviews = save(clean_files(files, schema, stop_words), f"{location}/clean_review_files")
-    return Cleaned(reviews, save(rejected_files(files), f"{location}/rejected_review_files"))
+    reviews, quarantine = together(
+        files.sparkSession,
+        lambda: save(clean_files(files, schema, stop_words), f"{location}/clean_review_files"),
+        lambda: save(rejected_files(files), f"{location}/rejected_review_files"),
+    )
+    return Cleaned(reviews, quarantine)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

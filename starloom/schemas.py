@@ -20,6 +20,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """The schema with more columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 def _change_log(**state: T.DataType) -> T.StructType:
     return schema_of(change_id=BIGINT, **state, changed_at=TIMESTAMP, entered_at=TIMESTAMP)
 

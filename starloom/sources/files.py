@@ -11,12 +11,12 @@ class Folder:
     """A folder on the file system that its path names. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """The names of the entries that are not hidden, sorted."""
+        """The names of the entries that start with neither a dot nor an underscore, sorted."""
         return [entry.getPath().getName() for entry in self._entries()]
 
     def last_name(self) -> str | None:
@@ -52,4 +52,4 @@ class Folder:
         self._system.deleteOnExit(self._path)
 
     def _entries(self):
-        return self._system.globStatus(self._new_path(self._path, "[^.]*")) or []
+        return self._system.globStatus(self._new_path(self._path, "[^._]*")) or []

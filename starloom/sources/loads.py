@@ -4,23 +4,37 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.measures import total
 from starloom.operators.conform import conform
 from starloom.operators.joins import skew_join
 from starloom.operators.selection import latest_per_key
 from starloom.sources.scratch import cached
-from starloom.sources.table import Marks, Table
+from starloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def append_unseen(
-    table: Table, rows: DataFrame, on: Sequence[str] | None = None, marks: Marks | None = None
-) -> int:
+class Appendable(Protocol):
+    """What an insert-only load needs of its target, be it in files or in a database."""
+
+    spark: SparkSession
+    schema: T.StructType
+    key: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+
+    def append(self, rows: DataFrame) -> int:
+        """Add the rows, all or nothing, and return their number."""
+
+
+def append_unseen(table: Appendable, rows: DataFrame, on: Sequence[str] | None = None) -> int:
     """Append the rows whose values in `on`, by default the table's key, are not stored yet.
 
     Return the number of rows appended.
@@ -28,7 +42,7 @@ def append_unseen(
     on = on or table.key
     stored = table.read().select(*on).distinct()
     unseen = skew_join(conform(rows, table.schema), stored, on, "left_anti", null_safe=True)
-    return table.append(unseen, marks)
+    return table.append(unseen)
 
 
 def merge_newest(table: Table, rows: DataFrame, sequence: str) -> int:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.dates import instant
+from starloom.operators.concurrency import together
 from starloom.operators.conform import conform
+from starloom.operators.joins import prefilter
+from starloom.operators.sizes import fits_broadcast, reads_little
 from starloom.schemas import SOURCES
 from starloom.sources.jdbc import Database, Split, read_query
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import cached, materialize
 
 # The source tables behind the fields of `OrderSources`, in the same order.
 ORDER_TABLES = ("customers", "order_headers", "order_lines", "invoices", "payments")
 
+# The types of column by whose ranges an extract can be spread over connections.
+_RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, a file or a folder of files, as it was written."""
@@ -31,7 +40,7 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several source tables, in the order named."""
-    return [read_source(spark, folder, name) for name in names]
+    return together(spark, *[partial(read_source, spark, folder, name) for name in names])
 
 
 def entered_by(moment: datetime) -> Column:
@@ -58,20 +67,14 @@ class OrderSources:
     def from_database(
         cls, spark: SparkSession, database: Database, queries: Mapping[str, str] | None = None
     ) -> OrderSources:
-        """Extract the tables from the operational database, in parallel ranges of entry time.
+        """Extract the tables from the operational database, each over several connections.
 
         Each is read exactly once, so that all steps of a run see the same rows. Where the database
-        names things differently, `queries` maps a table to a query for its declared columns.
+        names things differently, `queries` maps a table to a query for its declared columns, in
+        order. If a query leaves out the last one, `entered_at`, every run sees all of its rows.
         """
-
-        def extract(name: str) -> DataFrame:
-            schema = SOURCES[name]
-            query = (queries or {}).get(name, f"SELECT {', '.join(schema.names)} FROM {name}")
-            entry_time = read_query(spark, database, query).columns[-1]
-            rows = read_query(spark, database, query, schema.names, Split(entry_time))
-            return materialize(conform(rows, schema))
-
-        return cls(*map(extract, ORDER_TABLES))
+        queries = queries or {}
+        return cls(*(_extract(spark, database, name, queries.get(name)) for name in ORDER_TABLES))
 
     def entered_by(self, moment: datetime) -> OrderSources:
         """The rows that a run at the given time sees."""
@@ -87,7 +90,39 @@ class OrderSources:
             payments=self.payments.where(F.col("payment_date") <= day),
         )
 
+    @contextmanager
+    def narrowed_to(self, orders: DataFrame) -> Iterator[OrderSources]:
+        """These sources with just the given rows of `self.orders`, for the length of a block.
+
+        While those orders are few, the other orders' lines, invoices and payments are dropped as
+        they are scanned, and never shuffled. Beyond that, the joins of the fact drop them.
+        """
+        if reads_little(self.lines):
+            yield replace(self, orders=orders)
+            return
+        with cached(orders):
+            if not fits_broadcast(orders.count()):
+                yield replace(self, orders=orders)
+                return
+            lines, payments = prefilter(self.lines, orders, "order_number"), self.payments
+            with cached(prefilter(self.invoices, orders, "order_number")) as invoices:
+                if fits_broadcast(invoices.count()):
+                    payments = prefilter(payments, invoices, "invoice_number")
+                yield OrderSources(self.customers, orders, lines, invoices, payments)
+
 
 def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows entered by the given time, and the rest."""
     return rows.where(entered_by(moment)), rows.where(~entered_by(moment))
+
+
+def _extract(spark: SparkSession, database: Database, name: str, query: str | None) -> DataFrame:
+    schema = SOURCES[name]
+    query = query or f"SELECT {', '.join(schema.names)} FROM {name}"
+    found = read_query(spark, database, query).schema
+    ranged = [column.name for column in found if isinstance(column.dataType, _RANGE_TYPES)]
+    split = Split(ranged[-1]) if ranged else None
+    rows = read_query(spark, database, query, schema.names[: len(found)], split)
+    if "entered_at" not in rows.columns:
+        rows = rows.withColumn("entered_at", instant(datetime.min))
+    return materialize(conform(rows, schema))

@@ -1,13 +1,12 @@
-"""Parquet tables whose rows can be appended, replaced and deleted by key, all or nothing.
+"""Parquet tables whose writes count whole or not at all.
 
 Plain Parquet has no MERGE, and overwriting a folder in place loses rows if the job stops halfway.
-So each write is an ordinary Spark write into a new folder, called a load, and counts only once a
-small version file lists it:
+So each write is an ordinary Spark write into a new folder, and counts once a small file lists it:
 
-    <table>/loads/<id>/part-*.parquet
-    <table>/versions/0000000007.json
+    <table>/load_id=0000000007/part-*.parquet
+    <table>/_versions/0000000007.json
 
-Replacing or deleting keys writes just those keys, however large the table is; a read hides their
+An upsert or delete writes just its own keys, however large the table is, and a read hides their
 older rows with an anti join. Files are never changed or removed, so a frame from `read` keeps
 showing the table as it was, and may feed the next write. A table has one writer at a time.
 """
@@ -17,53 +16,44 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.conform import SchemaMismatch, conform
-from starloom.operators.frames import no_rows, stack
+from starloom.operators.frames import no_rows
 from starloom.operators.joins import skew_join
-from starloom.schemas import BIGINT, STRING
+from starloom.schemas import BIGINT, BOOLEAN, extended
 from starloom.sources.files import Folder
 
-# Beyond this many loads, the newest ones are folded into one so that reads stay cheap.
-MAX_LOADS = 24
-
-_ADD, _REPLACE, _DELETE = "add", "replace", "delete"
+# A table is compacted when it is spread over more folders than this.
+MAX_FOLDERS = 100
 
 Marks = Mapping[str, str | int]
 
 
-@dataclass(frozen=True)
-class _Load:
-    name: str
-    rows: int
-    deleted_keys: int
-    hides_older_rows: bool
-
-    @property
-    def size(self) -> int:
-        return self.rows + self.deleted_keys
-
-
 @dataclass(frozen=True)
 class _Version:
+    """`folders` make up the table, oldest first; those in `upserts` replace older rows by key."""
+
     number: int = 0
-    loads: list[_Load] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
     marks: dict[str, str | int] = field(default_factory=dict)
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    sort_by: list[str] = field(default_factory=list)
 
 
 class Table:
     """A stored table with a declared schema. Rows are converted to it, by name, when written.
 
     `key` names the columns by which rows are replaced and deleted. Several rows may share a key,
-    and null is a key like any other. `sort_by` orders the rows inside each file, so that filters
-    on those columns skip most of it.
+    and null is a key like any other. `partition_by` names the schema's last column if its values
+    are to get folders of their own; an upsert must not move a key to another one. `sort_by` orders
+    the rows inside each file, so that filters on those columns skip most of it.
 
     Every write takes `marks`: small values, such as the number of a stream's batch, that are stored
     together with the rows and tell a restarted job how far it got.
@@ -75,28 +65,31 @@ class Table:
         path: str,
         schema: T.StructType,
         key: Sequence[str] = (),
+        partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.partition_by = partition_by
         self.sort_by = list(sort_by)
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._versions = Folder(spark, f"{self.path}/_versions")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the schema and key it was written with."""
-        version = _latest_version(Folder(spark, f"{path}/versions"))
-        if version.schema is None:
+        """An existing table, with the schema and layout it was written with."""
+        found = _latest_version(Folder(spark, f"{path}/_versions"))
+        if found.schema is None:
             raise FileNotFoundError(f"no table at {path}")
-        return cls(spark, path, T.StructType.fromJson(version.schema), version.key)
+        schema = T.StructType.fromJson(found.schema)
+        return cls(spark, path, schema, found.key, found.partition_by, found.sort_by)
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists. Return it."""
         current = self._current()
         if current.number == 0:
-            self._publish(current, [], None)
+            self._publish(current, [], [], None)
         return self
 
     @property
@@ -109,24 +102,33 @@ class Table:
         """The latest value of every mark written so far."""
         return self._current().marks
 
-    def is_empty(self) -> bool:
-        """Whether the table has no rows. This rarely needs a Spark job."""
-        loads = self._current().loads
-        return not loads or (loads[-1].rows == 0 and self.read().isEmpty())
+    def has_files(self) -> bool:
+        """Whether anything is stored. If not, the table is known to be empty without reading it."""
+        return bool(self._current().folders)
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes do not change the returned frame."""
-        loads = self._current().loads
-        if not loads:
+    def read(self, partition: str = "") -> DataFrame:
+        """The rows stored now, or those of one partition such as "is_open=true"."""
+        current = self._current()
+        folders = [folder for folder in current.folders if folder.endswith(partition)]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self._resolve(loads)
-        if any(load.deleted_keys for load in loads):
-            rows = rows.where(F.col("_action") != _DELETE)
-        return rows.drop("_action", "_version")
+        if not current.upserts:
+            return self._scan(folders).drop("load_id", "_deleted")
+
+        # Nothing can have replaced the rows of the last upsert and of later loads.
+        last_upsert = _load_id(current.upserts[-1])
+        rows = self._scan([folder for folder in folders if _load_id(folder) >= last_upsert])
+        if older := [folder for folder in folders if _load_id(folder) < last_upsert]:
+            upserts = [name for name in current.upserts if _load_id(name) > _load_id(older[0])]
+            rows = rows.unionByName(self._not_replaced(self._scan(older), self._scan(upserts)))
+        return rows.where("_deleted IS NOT TRUE").drop("load_id", "_deleted")
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add the rows and return their number."""
-        return self._commit(self._labelled(rows, F.lit(_ADD)), marks)
+        current = self._current()
+        folders, count = self._write(conform(rows, self.schema))
+        self._publish(current, current.folders + folders, current.upserts, marks)
+        return count
 
     def upsert(
         self, rows: DataFrame, marks: Marks | None = None, delete_when: Column | None = None
@@ -135,127 +137,109 @@ class Table:
 
         A row for which `delete_when` holds only deletes its key, and is not counted.
         """
-        self._require_key()
-        action = F.lit(_REPLACE)
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to replace or delete rows by")
+        current, schema = self._current(), self.schema
         if delete_when is not None:
-            action = F.when(delete_when, _DELETE).otherwise(action)
-        return self._commit(self._labelled(rows, action), marks)
-
-    def replace(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Delete the keys and add the rows in one step; return the number of rows added."""
-        changes = stack([self._labelled(rows, F.lit(_ADD)), self._deletions(keys)])
-        return self._commit(changes, marks)
+            rows = rows.withColumn("_deleted", delete_when)
+            schema = extended(schema, _deleted=BOOLEAN)
+        folders, count = self._write(conform(rows, schema))
+        self._publish(current, current.folders + folders, current.upserts + folders, marks)
+        return count
 
     def delete(self, keys: DataFrame, marks: Marks | None = None) -> None:
         """Delete all rows with the given keys."""
-        self.replace(keys, no_rows(self.spark, self.schema), marks)
+        blanks = {name: F.lit(None) for name in self.schema.names if name not in self.key}
+        self.upsert(keys.withColumns(blanks), marks, delete_when=F.lit(True))
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make the rows the table's whole content, whatever it held; return their number."""
         current = _latest_version(self._versions)
-        load = self._write(self._labelled(rows, F.lit(_ADD)), current)
-        self._publish(current, [load], marks)
-        return load.rows
+        folders, count = self._write(conform(rows, self.schema))
+        self._publish(current, folders, [], marks)
+        return count
+
+    def replace_partition(self, partition: str, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Empty one partition and add rows to any of them, in one step; return their number."""
+        current = self._current()
+        folders, count = self._write(conform(rows, self.schema))
+        kept = [folder for folder in current.folders if not folder.endswith(partition)]
+        self._publish(current, kept + folders, current.upserts, marks)
+        return count
 
     def compact(self) -> None:
         """Rewrite the table as a single load, after which reads are plain scans."""
-        current = self._current()
-        if len(current.loads) > 1:
-            self._fold(current, 0)
+        if len({_load_id(folder) for folder in self._current().folders}) > 1:
+            self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Load folders that the table no longer needs, for a retention job to remove.
+        """Folders that the table no longer needs, for a retention job to remove.
 
         A write in progress is among them, and older readers may still be using the others.
         """
-        used = {load.name for load in self._current().loads}
-        names = Folder(self.spark, f"{self.path}/loads").names()
-        return [self._folder(name) for name in names if name not in used]
+        used = set(self._current().folders)
+        loads = Folder(self.spark, self.path).names()
+        found = [folder for load in loads for folder in self._folders_of(load) or [load]]
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _current(self) -> _Version:
         version = _latest_version(self._versions)
         if version.schema is not None:
             stored = T.StructType.fromJson(version.schema).simpleString()
-            if (stored, version.key) != (self.schema.simpleString(), self.key):
+            declared = (self.schema.simpleString(), self.key, self.partition_by)
+            if (stored, version.key, version.partition_by) != declared:
                 raise SchemaMismatch(f"{self.path} holds {stored} with key {version.key}")
         return version
 
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to replace or delete rows by")
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/loads/{name}"
-
-    def _labelled(self, rows: DataFrame, action: Column) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField("_action", STRING)])
-        return conform(rows.withColumn("_action", action), schema)
-
-    def _deletions(self, keys: DataFrame) -> DataFrame:
-        self._require_key()
-        keys = conform(keys, T.StructType([self.schema[name] for name in self.key]))
-        return keys.withColumn("_action", F.lit(_DELETE))
-
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        schema = T.StructType([*self.schema]).add("_action", STRING).add("_version", BIGINT)
-        return self.spark.read.schema(schema).parquet(*[self._folder(load.name) for load in loads])
-
-    def _resolve(self, loads: Sequence[_Load]) -> DataFrame:
-        """The entries of the loads, less those that a later one of them replaces or deletes."""
-        hiding = [load for load in loads[1:] if load.hides_older_rows]
-        if not hiding:
-            return self._scan(loads)
-        changed = (
-            self._scan(hiding)
-            .where(F.col("_action") != _ADD)
-            .groupBy(*self.key)
-            .agg(F.max("_version").alias("_changed_in"))
-        )
-        last = loads.index(hiding[-1])
-        is_older = F.col("_version") < F.col("_changed_in")
-        kept = skew_join(
-            self._scan(loads[:last]), changed, self.key, "left_anti", where=is_older, null_safe=True
-        )
-        return kept.unionByName(self._scan(loads[last:]))
-
-    def _commit(self, changes: DataFrame, marks: Marks | None) -> int:
-        current = self._current()
-        load = self._write(changes, current)
-        current = self._publish(current, [*current.loads, load], marks)
-        if len(current.loads) > MAX_LOADS:
-            self._fold(current, _first_load_to_fold(current.loads))
-        return load.rows
-
-    def _fold(self, current: _Version, first: int) -> None:
-        entries = self._resolve(current.loads[first:])
-        if first == 0:
-            entries = entries.where(F.col("_action") != _DELETE)
-        self._publish(current, [*current.loads[:first], self._write(entries, current)], None)
-
-    def _write(self, entries: DataFrame, current: _Version) -> _Load:
-        name = f"{current.number + 1:010d}-{uuid4().hex}"
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = extended(self.schema, _deleted=BOOLEAN, load_id=BIGINT)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _not_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        changed = upserted.groupBy(*self.key).agg(F.max("load_id").alias("_changed_in"))
+        is_older = F.expr("load_id < _changed_in")
+        return skew_join(rows, changed, self.key, "left_anti", where=is_older, null_safe=True)
+
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write a new load. Return its folders with any rows, and its rows less deletions."""
+        last = Folder(self.spark, self.path).last_name()
+        load = f"load_id={_load_id(last) + 1 if last else 1:010d}"
+        partitions = [self.partition_by] if self.partition_by else []
+        deletions = F.count_if("_deleted") if "_deleted" in rows.columns else F.lit(0)
+        seen = Observation()
+        rows = rows.observe(seen, F.count("*").alias("rows"), deletions.alias("deletions"))
         if self.sort_by:
-            entries = entries.sortWithinPartitions(*self.sort_by)
-        folder = self._folder(name)
-        entries.withColumn("_version", F.lit(current.number + 1).cast(BIGINT)).write.parquet(folder)
-        actions = self.spark.read.schema("_action string").parquet(folder)
-        counts = dict(actions.groupBy("_action").count().collect())
-        added, replaced, deleted = (counts.get(action, 0) for action in (_ADD, _REPLACE, _DELETE))
-        return _Load(name, added + replaced, deleted, hides_older_rows=replaced + deleted > 0)
-
-    def _publish(self, current: _Version, loads: list[_Load], marks: Marks | None) -> _Version:
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+        rows.write.parquet(f"{self.path}/{load}", partitionBy=partitions)
+        counts = seen.get
+        return self._folders_of(load) if counts["rows"] else [], counts["rows"] - counts["deletions"]
+
+    def _folders_of(self, load: str) -> list[str]:
+        if not self.partition_by:
+            return [load]
+        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names()]
+
+    def _publish(
+        self, current: _Version, folders: list[str], upserts: list[str], marks: Marks | None
+    ) -> None:
         version = _Version(
             number=current.number + 1,
-            loads=[load for load in loads if load.size],
+            folders=folders,
+            upserts=[folder for folder in upserts if folder in folders],
             marks={**current.marks, **(marks or {})},
             schema=self.schema.jsonValue(),
             key=self.key,
+            partition_by=self.partition_by,
+            sort_by=self.sort_by,
         )
         content = asdict(version)
-        if {**content, "number": current.number} == asdict(current):
-            return current
-        self._versions.publish(f"{version.number:010d}.json", json.dumps(content))
-        return version
+        if {**content, "number": current.number} != asdict(current):
+            self._versions.publish(f"{version.number:010d}.json", json.dumps(content))
+        if len(folders) > MAX_FOLDERS:
+            self.compact()
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -272,15 +256,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest_version(versions: Folder) -> _Version:
     name = versions.last_name()
-    if name is None:
-        return _Version()
-    content = json.loads(versions.read(name))
-    return _Version(**{**content, "loads": [_Load(**load) for load in content["loads"]]})
-
-
-def _first_load_to_fold(loads: Sequence[_Load]) -> int:
-    """Skip the old loads that outweigh all later ones, so that large loads are seldom rewritten."""
-    for index, load in enumerate(loads[:-2]):
-        if load.size <= sum(later.size for later in loads[index + 1 :]):
-            return index
-    return len(loads) - 2
+    return _Version() if name is None else _Version(**json.loads(versions.read(name)))
+
+
+def _load_id(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix("load_id="))

@@ -12,17 +12,18 @@ from starloom.functions import dates
 from starloom.functions.measures import line_amount, or_zero, usd
 from starloom.operators.conform import conform
 from starloom.operators.frames import stack
-from starloom.operators.joins import attach_children
+from starloom.operators.hot_keys import attach_children
 from starloom.periods import FIRST_RUN, PLACEHOLDER_DATE
 from starloom.plans.dimensions import append_new_customers
 from starloom.plans.fact import (
     is_open_row,
+    open_orders,
     order_fact,
     order_totals,
     valued_orders,
     with_known_customer,
 )
-from starloom.plans.fact_loads import open_orders, pending_orders
+from starloom.plans.stored_fact import orders_absent_from, orders_present_in
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import BIGINT, DATE, MONEY, STRING, schema_of
 from starloom.sources.operational import (
@@ -146,15 +147,15 @@ def join_orders_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_anti_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order numbers that the fact of the first run does not hold."""
     sources = OrderSources.from_parquet(spark, data_dir)
-    pending = pending_orders(order_fact(sources.entered_by(FIRST_RUN)), sources.orders)
-    return pending.where("is_new").select("order_number")
+    stored = order_fact(sources.entered_by(FIRST_RUN))
+    return orders_absent_from(stored, sources.orders).select("order_number")
 
 
 def join_semi_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows of the orders that are open in the fact of the first run."""
     sources = OrderSources.from_parquet(spark, data_dir)
     still_open = open_orders(order_fact(sources.entered_by(FIRST_RUN)))
-    return sources.orders.drop("entered_at").join(still_open, "order_number", "left_semi")
+    return orders_present_in(still_open, sources.orders).drop("entered_at")
 
 
 def agg_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:

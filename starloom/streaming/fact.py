@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
-from starloom.plans.fact import fact_of_orders, order_fact
+from starloom.plans.fact import order_fact
+from starloom.plans.stored_fact import orders_present_in
 from starloom.plans.warehouse import fact_table
 from starloom.schemas import SOURCES
 from starloom.sources.operational import OrderSources
@@ -41,18 +43,20 @@ class FactStream(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            for name, table in self.received.items():
-                batch.write_once(table, partial(table.append, rows.where(F.col("feed") == name)))
+            together(self.fact.spark, *[partial(self._receive, batch, name) for name in _DOCUMENTS])
             sources = OrderSources(self.customers, *(t.read() for t in self.received.values()))
-            if self.fact.is_empty():
+            if not self.fact.has_files():
                 self.fact.append(order_fact(sources))
                 return
-            touched = _touched_orders(rows, sources.invoices)
-            with cached(touched), fact_of_orders(sources, touched) as rebuilt:
-                self.fact.upsert(rebuilt)
+            with sources.narrowed_to(_touched_orders(rows, sources)) as touched:
+                self.fact.upsert(order_fact(touched))
 
+    def _receive(self, batch: Batch, name: str) -> None:
+        table = self.received[name]
+        batch.write_once(table, partial(table.append, batch.rows.where(F.col("feed") == name)))
 
-def _touched_orders(rows: DataFrame, invoices: DataFrame) -> DataFrame:
+
+def _touched_orders(rows: DataFrame, sources: OrderSources) -> DataFrame:
     """Orders, lines and invoices name their order; payments reach it through their invoice."""
     paid = rows.where(F.col("feed") == "payments").select("invoice_number").distinct()
-    return stack([with_keys(invoices, paid), rows]).select("order_number").dropna().distinct()
+    return orders_present_in(stack([with_keys(sources.invoices, paid), rows]), sources.orders)

@@ -6,18 +6,18 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.text import STOP_WORDS
+from starloom.operators.concurrency import together
 from starloom.reviews.cleaning import FILE_RECORD, clean_lines, rejected_lines
 from starloom.reviews.current import valid_rating
-from starloom.schemas import BIGINT, DATE, DOUBLE, INT, SOURCES, STRING, schema_of
+from starloom.schemas import BIGINT, DATE, DOUBLE, INT, SOURCES, STRING, extended, schema_of
 from starloom.sources.loads import append_unseen, merge_newest
 from starloom.sources.table import Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
 
 LATEST_REVIEW = schema_of(id=BIGINT, line_id=BIGINT, rating=INT, lang=STRING, kept_words=STRING)
-REJECTED_LINE = T.StructType([*SOURCES["review_lines"], T.StructField("reason", STRING)])
+REJECTED_LINE = extended(SOURCES["review_lines"], reason=STRING)
 RATING_WINDOW = schema_of(
     product_id=BIGINT, window_start=DATE, rating_count=BIGINT, low_count=BIGINT, mean_rating=DOUBLE
 )
@@ -40,8 +40,12 @@ class ReviewCleaningStream(StreamJob):
         return feeds.read("review_lines")
 
     def apply(self, batch: Batch) -> None:
-        merge_newest(self.latest, clean_lines(batch.rows, FILE_RECORD, self.stop_words), "line_id")
-        append_unseen(self.quarantine, rejected_lines(batch.rows))
+        accepted = clean_lines(batch.rows, FILE_RECORD, self.stop_words)
+        together(
+            self.latest.spark,
+            lambda: merge_newest(self.latest, accepted, "line_id"),
+            lambda: append_unseen(self.quarantine, rejected_lines(batch.rows)),
+        )
 
 
 class RatingStream(StreamJob):

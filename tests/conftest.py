@@ -2,10 +2,13 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
+from starloom.operators import hot_keys, sequences, sizes
 from starloom.session import build_session
+from starloom.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
 
@@ -56,3 +59,19 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each kind of source folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Makes small input take the paths of large input, on which a few rows are a hot key."""
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "HOT_IN_SAMPLE", 4)
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
+
+
+@pytest.fixture
+def new_database(spark):
+    """Makes empty databases in Derby, which ships with Spark and runs inside its JVM."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return lambda: Database(f"jdbc:derby:memory:db{uuid4().hex};create=true", connections=3)

@@ -11,7 +11,7 @@ import pytest
 from starloom.baskets import pairs, queries
 from starloom.baskets.centrality import copurchase_rank
 from starloom.baskets.itemsets import frequent_sets
-from starloom.operators import joins
+from starloom.operators import sizes
 from tests.support import assert_rows, frame, settings, source_records
 
 
@@ -72,8 +72,7 @@ def mixed_baskets(monkeypatch):
     monkeypatch.setattr(pairs, "TILE_SIZE", 4)
     rng = random.Random(3)
     products = [-7, 2**62, *range(150)]
-    sizes = [1, 2, 3, 4, 5, 6] * 15
-    small = [set(rng.sample(products[:12], size)) for size in sizes]
+    small = [set(rng.sample(products[:12], size)) for size in [1, 2, 3, 4, 5, 6] * 15]
     return [*small, *(set(rng.sample(products, size)) for size in (20, 40, 100, 152)), {999}]
 
 
@@ -97,7 +96,7 @@ def test_frequent_sets_count_large_baskets_in_full(spark, mixed_baskets):
 
 
 def test_rank_through_hubs_and_without_broadcasts(spark, mixed_baskets, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ranks = copurchase_rank(lines_of(spark, mixed_baskets), iterations=3)
         assert_rows(ranks, expected_ranks(mixed_baskets, iterations=3))

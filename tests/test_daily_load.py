@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from starloom.operators.conform import SchemaMismatch
 from starloom.periods import FIRST_RUN
-from starloom.plans import dimensions, fact_loads
+from starloom.plans import dimensions
 from starloom.plans.catch_up import catch_up
 from starloom.plans.daily import RunReport, last_run, run_daily_load
+from starloom.plans.database_warehouse import DatabaseWarehouse
+from starloom.plans.fact import open_orders
 from starloom.plans.order_changes import OrderBook, apply_order_changes
 from starloom.plans.warehouse import Warehouse
+from starloom.sources.jdbc import execute
 from starloom.sources.operational import OrderSources, read_source, read_sources, split_at
-from tests.support import assert_rows, frame, write_sources
+from tests.support import assert_rows, executed_plan, frame, write_sources
 
 SECOND_RUN = datetime(2022, 8, 15, 7)
 EARLY = datetime(2022, 1, 1)
@@ -116,6 +119,31 @@ def test_closed_orders_freeze_while_open_ones_follow_the_source(sources, loaded)
     assert loaded.dim_date.read().count() == 365
 
 
+def test_a_run_rewrites_no_closed_order_and_leaves_the_fact_a_plain_scan(sources, loaded):
+    assert run_daily_load(sources, loaded, SECOND_RUN).fact_rows_written == 6
+    assert_rows(loaded.fact.closed_rows(), [*CLOSED, C_PAID])
+    assert_rows(loaded.fact.open_rows(), [*STAYING_OPEN, F_NEW])
+    assert "Join" not in executed_plan(loaded.fact.read())
+
+
+def test_the_same_runs_into_a_database_that_has_one_table_already(spark, sources, new_database):
+    database = new_database()
+    execute(
+        spark,
+        database,
+        "CREATE TABLE dim_customer (name VARCHAR(40), id INT)",
+        "INSERT INTO dim_customer VALUES ('stored earlier', 2)",
+    )
+    warehouse = DatabaseWarehouse(spark, database)
+    assert warehouse.run_daily_load(sources, FIRST_RUN) == RunReport(1, 1, 365, 7)
+    assert_rows(warehouse.fact.read(), AFTER_FIRST_RUN)
+    for report in (RunReport(1, 1, 0, 6), RunReport(0, 1, 0, 5)):
+        assert DatabaseWarehouse(spark, database).run_daily_load(sources, SECOND_RUN) == report
+        assert_rows(warehouse.fact.read(), AFTER_SECOND_RUN)
+    customers = [(1, "Ani"), (2, "stored earlier"), (99, "entered after ordering")]
+    assert_rows(warehouse.dim_customer.read(), customers)
+
+
 def test_a_run_that_fails_midway_loses_nothing_and_can_be_retried(sources, loaded):
     failing = F.when(F.col("order_number") == "D", F.raise_error("lost")).otherwise(F.col("quantity"))
     broken = replace(sources, lines=sources.lines.withColumn("quantity", failing))
@@ -135,32 +163,32 @@ def test_a_run_cannot_go_back_in_time(sources, loaded):
 
 
 def test_appending_one_new_order_and_then_none(sources, loaded):
-    assert [fact_loads.append_new_orders(loaded.fact, sources) for _ in range(2)] == [1, 0]
+    assert [loaded.fact.append_new_orders(sources) for _ in range(2)] == [1, 0]
     assert_rows(loaded.fact.read(), [*AFTER_FIRST_RUN, F_NEW])
 
 
 def test_open_orders_that_moved_or_vanished_leave_no_rows_behind(spark, sources, loaded):
     moved = replace(sources, orders=frame(spark, "order_headers", [("C", 2, date(2021, 8, 4), EARLY)]))
-    assert fact_loads.rebuild_open_orders(loaded.fact, moved) == 1
+    assert loaded.fact.rebuild_open_orders(moved) == 1
     assert_rows(loaded.fact.read(), [*CLOSED, (20210804, *C_PAID[1:-2], 365, 10)])
 
-    version = loaded.fact.version
-    assert fact_loads.rebuild_open_orders(loaded.fact, sources) == 0
-    assert loaded.fact.version == version
+    version = loaded.fact.table.version
+    assert loaded.fact.rebuild_open_orders(sources) == 0
+    assert loaded.fact.table.version == version
 
 
 def test_a_late_customer_is_repaired_once(sources, loaded):
     repairs = [
-        fact_loads.repair_customers(loaded.fact, sources.orders, sources.customers) for _ in range(2)
+        loaded.fact.repair_customers(sources.orders, sources.customers) for _ in range(2)
     ]
     assert repairs == [1, 0]
     assert loaded.fact.read().where("order_number = 'E'").first().customer_id == 99
 
 
 def test_a_snapshot_replaces_only_its_own_day(sources, warehouse):
-    fact_loads.snapshot_fact(sources, warehouse, date(2022, 8, 2))
+    warehouse.take_snapshot(sources, date(2022, 8, 2))
     for _ in range(2):
-        assert fact_loads.snapshot_fact(sources, warehouse, date(2022, 8, 15)).count() == 9
+        assert warehouse.take_snapshot(sources, date(2022, 8, 15)).count() == 9
     assert warehouse.fact_snapshot(date(2022, 8, 2)).read().count() == 2
 
 
@@ -207,7 +235,7 @@ def test_catching_up_in_parts_and_after_a_stop_equals_daily_runs(spark, odd_dir,
         run_daily_load(sources, daily, run_at)
         fact = daily.fact.read()
         new = fact.select("order_number").distinct().count() - stored
-        now_open = fact_loads.open_orders(fact).count()
+        now_open = open_orders(fact).count()
         log.append((run_at.date(), new, still_open + new - now_open, now_open, fact.count()))
         stored, still_open = stored + new, now_open
 
@@ -218,7 +246,7 @@ def test_catching_up_in_parts_and_after_a_stop_equals_daily_runs(spark, odd_dir,
     run_daily_load(sources, behind, runs[0])
     catch_up(sources, behind, runs[0].date(), runs[1].date())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(behind.fact, "replace", stop)
+        patch.setattr(behind.fact, "replace_open_orders", stop)
         catch_up(sources, behind, runs[0].date(), runs[3].date())
     for _ in range(2):
         assert_rows(catch_up(sources, behind, runs[0].date(), runs[3].date()), log[1:])

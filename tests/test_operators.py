@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions import dates
+from starloom.operators import sizes
+from starloom.operators.concurrency import together
 from starloom.operators.conform import conform
 from starloom.operators.frames import date_series
 from starloom.operators.graph import connected_components, follow_links
-from starloom.operators.joins import attach_children, skew_join
+from starloom.operators.hot_keys import attach_children, flag_groups, hot_keys
+from starloom.operators.joins import prefilter, skew_join
 from starloom.operators.selection import top_per_group
 from starloom.operators.sequences import Next, Previous, RunningMax, RunningSum, Sequences
 from tests.support import assert_rows, executed_plan, frame, settings
@@ -23,6 +26,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
 
@@ -41,12 +45,56 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, skewed):
         assert "skew=true" in executed_plan(joined.groupBy("key", "count").agg(F.max("payload")))
 
 
-def test_a_parent_with_very_many_children_is_split(spark, skewed):
-    parents = spark.range(-5, 60_000).toDF("key")
+def most_rows_in_a_task(rows):
+    """As the shuffle deals the rows out, before Spark merges partitions that are small."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return max(rows.rdd.glom().map(len).collect())
+
+
+def test_a_sample_finds_the_hot_keys_of_large_input_only(spark, monkeypatch):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert hot_keys(rows, "key") == []
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 1 << 20)
+    assert hot_keys(rows, "key") == [-1]
+
+
+@pytest.mark.parametrize("payload", ["payload", "'the same in every row'"])
+def test_a_parent_with_very_many_children_is_split(spark, skewed, as_if_large, payload):
+    parents = spark.range(-5, 60_000).selectExpr("nullif(id, -5) AS key")
+    children = skewed.withColumn("payload", F.expr(payload))
     with settings(spark, AS_IF_LARGE):
-        family = attach_children(parents, skewed, "key")
-        assert "skew=true" in executed_plan(family)
-    assert_rows(family, parents.join(skewed, "key", "left"))
+        family = attach_children(parents, children, "key")
+        plain = parents.join(children, "key", "left")
+        assert most_rows_in_a_task(family) < 10_000 < most_rows_in_a_task(plain)
+    assert_rows(family, plain)
+
+
+def test_one_row_flags_its_whole_hot_group_across_tasks(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id < 20000, id % 2, id DIV 2) AS key")
+    condition = F.col("id").isin(7, 25_000)
+    with settings(spark, AS_IF_LARGE):
+        flagged = flag_groups(rows, "key", "flag", condition, hot=[0, 1])
+        assert most_rows_in_a_task(flagged) < 2_000
+    assert_rows(flagged, rows.withColumn("flag", F.col("key").isin(1, 12_500)))
+
+
+def test_a_prefilter_shuffles_nothing(spark, skewed):
+    kept = prefilter(skewed, frame(spark, "key long", [(1,), (2,), (2,), (None,)]), "key")
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
+    assert_rows(kept.select("key"), [(1,), (2,)])
+
+
+def test_actions_run_together_in_the_callers_job_group_and_fail_together(spark):
+    context, finished = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        group = together(spark, lambda: context.getLocalProperty("spark.jobGroup.id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert group == ["nightly"]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+    assert finished == [3]
 
 
 def test_keys_of_different_types_are_refused_because_their_hashes_differ(spark):
@@ -126,11 +174,20 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    ("kind", "value"), [("long", 2**31), ("string", "soon"), ("double", 2.5), ("double", float("nan"))]
+    ("kind", "value", "target"),
+    [
+        ("long", 2**31, "int"),
+        ("string", "soon", "int"),
+        ("double", 2.5, "int"),
+        ("double", float("nan"), "int"),
+        ("decimal(38,18)", Decimal("1.005"), "decimal(18,2)"),
+    ],
 )
-def test_a_value_that_does_not_fit_fails(spark, ansi, kind, value):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="not fit"):
-        conform(frame(spark, f"lag {kind}", [(value,)]), StructType.fromDDL("lag int")).collect()
+def test_a_value_that_does_not_fit_fails(spark, ansi, kind, value, target):
+    rows, schema = frame(spark, f"n {kind}", [(value,)]), StructType.fromDDL(f"n {target}")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="not fit"):
+            conform(rows, schema).collect()
 
 
 def test_text_keys_and_whole_floats_become_integers(spark):

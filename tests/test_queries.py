@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.catalog import ready_made_queries, statement_of
-from starloom.operators import sequences
+from starloom.operators import sizes
 from tests.support import assert_matches_sql, executed_plan, settings
 
 QUERIES = ready_made_queries()
@@ -29,14 +29,22 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "restate_late_dimension_changes",
         "refresh_versioned_star",
         "refresh_warehouse",
+        "load_fact_incremental",
+        "sync_open_orders",
+        "join_orders_lines",
     ],
 )
-def test_result_is_the_same_with_sliced_keys_and_no_broadcasts(spark, odd_dir, name, monkeypatch):
-    monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
+def test_result_is_the_same_with_hot_keys_and_no_broadcasts(spark, odd_dir, name, as_if_large):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement_of(QUERIES[name]))
 
 
+def test_too_many_pending_orders_to_broadcast(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_ROWS", 0)
+    query = QUERIES["sync_open_orders"]
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement_of(query))
+
+
 @pytest.mark.parametrize(
     "name", ["catch_up_daily_runs", "dim_surrogate_key", "join_dim_as_of", "build_dim_date"]
 )

@@ -1,4 +1,4 @@
-"""Stored tables: keyed changes, stops midway, and folding."""
+"""Stored tables: keyed changes, stops midway, and compaction."""
 
 import random
 from decimal import Decimal
@@ -28,7 +28,7 @@ def rows(spark):
 
 
 def test_creating_keeps_an_existing_table(spark, table, rows):
-    assert table.version == 0 and table.is_empty()
+    assert table.version == 0 and not table.has_files()
     assert read_table(spark, table.create().path).schema == SCHEMA
     table.append(rows(("a", 1)))
     assert_rows(table.create().read(), [("a", 1)])
@@ -53,7 +53,7 @@ def test_upsert_replaces_all_rows_of_a_key_null_included(table, rows):
 def test_a_small_change_does_not_rewrite_the_table(spark, table, rows):
     table.append(spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("value")))
     table.upsert(rows(("7", -1)))
-    assert spark.read.parquet(f"{table.path}/loads/*").count() == 1001
+    assert spark.read.parquet(table.path).count() == 1001
 
 
 def test_rows_are_converted_by_name(spark, table):
@@ -65,7 +65,7 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
     table.append(rows(("a", 1)))
     unfit = frame(spark, "key string, value string", [("a", "2"), ("b", "two")]).repartition(2)
     with pytest.raises(Exception, match="two does not fit value bigint"):
-        table.replace(rows(("a", 0)), unfit, {"batch": 1})
+        table.upsert(unfit, {"batch": 1})
     assert_rows(table.read(), [("a", 1)])
     assert table.marks == {}
 
@@ -108,8 +108,8 @@ def test_keyed_loads_can_be_repeated(table, rows):
     assert_rows(table.read(), [("a", 5), (None, 6), ("b", 2)])
 
 
-def test_random_changes_match_a_list_while_loads_are_folded(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
+def test_random_changes_match_a_list_across_compactions(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     rng = random.Random(4)
     keys = [None, *"abcdefg"]
     model = [(rng.choice(keys), -n) for n in range(16)]
@@ -131,6 +131,22 @@ def test_random_changes_match_a_list_while_loads_are_folded(table, rows, monkeyp
     assert "Join" not in executed_plan(table.read())
 
 
+def test_replacing_a_partition_keeps_the_others_and_their_keyed_changes(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["key"], partition_by="value")
+    table.append(rows(("a", 1), ("b", 11), ("c", 11)))
+    assert table.replace_partition("value=1", rows(("a", 11), ("d", 1))) == 2
+    assert "Join" not in executed_plan(table.read())
+    assert table.unused_folders() == [f"{tmp_path}/load_id=0000000001/value=1"]
+
+    table.delete(rows(("b", 0), ("d", 0)))
+    assert table.read("value=1").isEmpty()
+    table.upsert(rows(("e", 1)))
+    table.replace_partition("value=1", rows())
+    assert_rows(read_table(spark, table.path), [("a", 11), ("c", 11)])
+    table.compact()
+    assert_rows(table.read("value=11"), [("a", 11), ("c", 11)])
+
+
 def test_saving_again_replaces_the_content_but_removes_no_file(rows, tmp_path):
     first = save(rows(("a", 1)), str(tmp_path))
     assert_rows(save(rows(("b", 2)).drop("value"), str(tmp_path)), [("b",)])
