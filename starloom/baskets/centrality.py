@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.baskets.pairs import basket_members, item_lists, large_baskets, pairs_within
+from starloom.baskets.contents import Baskets, basket_sizes
+from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
-from starloom.operators.joins import skew_join, without_keys
+from starloom.operators.joins import skew_join
 from starloom.operators.sizes import broadcast_if_small
 from starloom.sources.scratch import materialize
 
@@ -22,10 +23,10 @@ _ITERATIONS_PER_WRITE = 2
 
 def copurchase_rank(lines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`score` and `partner_count` of every product that shares an order with another."""
-    members = basket_members(lines)
-    large = large_baskets(members)
-    hubs = materialize(skew_join(members, large, "basket"))
-    links = materialize(_links(without_keys(members, large.select("basket"))))
+    baskets = Baskets.of(lines)
+    shared = basket_sizes(baskets.large).where(F.col("size") > 1)
+    hubs = materialize(skew_join(baskets.large, shared, "basket"))
+    links = materialize(_links(baskets))
 
     weights = stack([links, hubs.select("item", (F.col("size") - 1).alias("weight"))])
     products = materialize(
@@ -33,23 +34,31 @@ def copurchase_rank(lines: DataFrame, iterations: int = 20, damping: float = 0.8
         .agg(F.sum("weight").alias("total_weight"))
         .withColumn("slot", F.monotonically_increasing_id())
     )
+    partners, scores = together(
+        lines.sparkSession,
+        lambda: materialize(_partner_counts(links, hubs, products)),
+        lambda: _scores(links, hubs, products, iterations, damping),
+    )
+    return partners.join(scores, "item").withColumnRenamed("item", "product_id")
+
+
+def _scores(
+    links: DataFrame, hubs: DataFrame, products: DataFrame, iterations: int, damping: float
+) -> DataFrame:
     count = products.count()
     shares = materialize(_shares(links, hubs, products))
-
     uniform = 1 / max(count, 1)
+    score = ((1 - damping) * uniform + damping * F.col("received")).alias("score")
     scores = products.select("item", F.lit(uniform).alias("score"))
     for done in range(1, iterations + 1):
-        received = _spread(broadcast_if_small(scores, count), shares, hubs)
-        score = (1 - damping) * uniform + damping * F.col("received")
-        scores = received.select("item", score.alias("score"))
+        scores = _spread(broadcast_if_small(scores, count), shares, hubs).select("item", score)
         if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    ranked = _partner_counts(links, hubs, products).join(scores, "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    return scores
 
 
-def _links(small_members: DataFrame) -> DataFrame:
-    pairs = pairs_within(item_lists(small_members, "basket")).groupBy("a", "b").count()
+def _links(baskets: Baskets) -> DataFrame:
+    pairs = baskets.small_pairs().groupBy("a", "b").count()
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner")
     return pairs.select(both_ways, F.col("count").alias("weight"))
 
@@ -95,9 +104,9 @@ def _partner_counts(links: DataFrame, hubs: DataFrame, products: DataFrame) -> D
         .agg(F.bit_or("bits").alias("bits"))
     )
     themselves = bits.withColumnRenamed("partner", "item")
-    reached = [skew_join(links, bits, "partner"), skew_join(hubs, hub_bitmaps, "basket"), themselves]
+    linked, pooled = skew_join(links, bits, "partner"), skew_join(hubs, hub_bitmaps, "basket")
     return (
-        stack(reached)
+        stack([linked, pooled, themselves])
         .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .groupBy("item")

@@ -13,7 +13,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.baskets.pairs import Baskets, frequent_pairs, item_lists
+from starloom.baskets.contents import Baskets
+from starloom.baskets.pairs import frequent_pairs
 from starloom.operators.frames import stack
 from starloom.operators.joins import skew_join, with_keys
 from starloom.sources.scratch import materialize
@@ -32,7 +33,7 @@ def frequent_sets(
             F.array("a").alias("prefix"), F.col("b").alias("item"), "shared"
         )
     )
-    levels, holders = [level], _distinct_baskets(baskets, level)
+    levels, holders = [level], _first_holders(baskets, level)
     while not level.isEmpty():
         holders = materialize(_extend(holders, level))
         level = materialize(_count_extensions(holders).where(F.col("shared") >= needed))
@@ -46,21 +47,22 @@ def frequent_sets(
     )
 
 
-def _distinct_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Baskets cut down to the items of frequent pairs, equal ones merged into `copies`.
-
-    At most (mean basket size / minimum share) items can be frequent, which bounds the arrays.
-    """
+def _first_holders(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """All baskets as arrays, the large ones cut down to the items of frequent pairs."""
     paired = pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
+    large = _item_lists(with_keys(baskets.large, paired.distinct()), "basket")
     return (
-        item_lists(with_keys(baskets.members, paired.distinct()), "basket")
+        stack([baskets.small, large])
         .where(F.size("items") > 2)
-        .groupBy("items")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("prefix", F.array().cast("array<bigint>"))
+        .select("items", F.lit(1).alias("copies"), F.array().cast("array<bigint>").alias("prefix"))
     )
 
 
+def _item_lists(frequent: DataFrame, group: str) -> DataFrame:
+    """At most (mean basket size / minimum share) items can be frequent, which bounds the arrays."""
+    return frequent.groupBy(group).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
 def _with_longer_prefix(holders: DataFrame) -> DataFrame:
     """Move each of a row's `items` into its prefix in turn, keeping the greater ones."""
     return holders.select("*", F.posexplode("items").alias("position", "item")).select(
@@ -72,11 +74,11 @@ def _with_longer_prefix(holders: DataFrame) -> DataFrame:
 
 def _extend(holders: DataFrame, level: DataFrame) -> DataFrame:
     """Per prefix of the level's sets and basket holding it, the items that complete such a set."""
-    completions = item_lists(level, "prefix").withColumnRenamed("items", "frequent")
+    completions = _item_lists(level, "prefix").withColumnRenamed("items", "frequent")
     candidates = _with_longer_prefix(holders).where(F.size("items") > 1)
     return (
         skew_join(candidates, completions, "prefix")
-        .select("prefix", F.array_intersect("items", "frequent").alias("items"), "copies")
+        .select("prefix", F.array_intersect("frequent", "items").alias("items"), "copies")
         .where(F.size("items") > 1)
         .groupBy("prefix", F.sort_array("items").alias("items"))
         .agg(F.sum("copies").alias("copies"))

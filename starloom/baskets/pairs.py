@@ -1,90 +1,36 @@
 """Counting the baskets that two products share.
 
-A basket of k products holds k²/2 pairs, so blanket orders need care. Three steps keep the counts
-exact while bounding the work. Products too rare to be in a qualifying pair are dropped first. The
-very largest baskets are never paired up: a pair that needs m baskets must occur outside any m - 1
-of them, so those are only looked up for the pairs found elsewhere. Any other large basket is cut
-into tiles that are spread over the cluster. Pairs are counted inside the task that forms them.
+A basket of k products holds k²/2 pairs, so blanket orders need care. These steps keep the counts
+exact while bounding the work that large baskets cause:
+
+- Products too rare to be in a qualifying pair are dropped from them first.
+- The very largest are never paired up. A pair that needs m baskets must occur outside any m - 1 of
+  them, so those are only looked up for the pairs found elsewhere.
+- Those that hold much of the catalogue are packed 64 at a time, as one bit mask per product. One
+  AND of two masks then counts a pair in all 64.
+- Every pack or single basket is cut into tiles that are spread over the cluster.
+
+Pairs are counted inside the task that forms them, so only counts are shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.baskets.contents import Baskets, basket_sizes
 from starloom.operators.frames import stack
 from starloom.operators.joins import skew_join, with_keys, without_keys
+from starloom.operators.sizes import shuffle_tasks
 from starloom.sources.scratch import materialize
 
-# A basket with more products than this is large.
+# A tile holds about this many products.
 TILE_SIZE = 64
 
 # The most baskets that are looked up instead of paired; each adds an entry to its products' rows.
 MAX_LOOKED_UP = 16
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """`members` has one row per `basket` and `item`, and `items` each item's `baskets`."""
-
-    members: DataFrame
-    items: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, lines: DataFrame) -> Baskets:
-        """The baskets of the order lines."""
-        members = basket_members(lines)
-        items = members.groupBy("item").agg(F.count("*").alias("baskets"))
-        return cls(members, materialize(items), members.select("basket").distinct().count())
-
-
-def basket_members(lines: DataFrame) -> DataFrame:
-    """The distinct `basket` and `item` of the lines that name both an order and a product."""
-    members = lines.select("order_number", "product_id").toDF("basket", "item")
-    return materialize(members.dropna().distinct())
-
-
-def large_baskets(members: DataFrame) -> DataFrame:
-    """`basket` and `size` of the baskets with more than `TILE_SIZE` items."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(sizes.where(F.col("size") > TILE_SIZE))
-
-
-def item_lists(members: DataFrame, *group: str) -> DataFrame:
-    """Each group's `items` as a sorted array. The caller must have bounded the groups' size."""
-    return members.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
-def pairs_within(tiles: DataFrame) -> DataFrame:
-    """`a` < `b` for each two items of each of the short sorted arrays in `items`."""
-    later = F.slice("items", F.col("position") + 2, F.size("items"))
-    return tiles.select("items", F.posexplode("items").alias("position", "a")).select(
-        "a", F.explode(later).alias("b")
-    )
-
-
-def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """`a` < `b` sharing at least `min_baskets`, with `shared`, `baskets_a` and `baskets_b`."""
-    items = baskets.items.where(F.col("baskets") >= min_baskets)
-    members = with_keys(baskets.members, items.select("item"))
-    large = large_baskets(members)
-    looked_up = min(max(min_baskets - 1, 0), MAX_LOOKED_UP)
-    largest = large.orderBy(F.desc("size"), "basket").limit(looked_up).select("basket")
-
-    in_largest = with_keys(members, largest).groupBy("item").agg(F.collect_list("basket").alias("in"))
-    items = items.join(in_largest, "item", "left")
-    pairs = _tiled_pairs(without_keys(members, largest), large).groupBy("a", "b").count()
-    for side in ("a", "b"):
-        pairs = skew_join(pairs, items.toDF(side, f"baskets_{side}", f"in_{side}"), side)
-    shared_largest = F.size(F.coalesce(F.array_intersect("in_a", "in_b"), F.array()))
-    return pairs.select(
-        "a", "b", (F.col("count") + shared_largest).alias("shared"), "baskets_a", "baskets_b"
-    ).where(F.col("shared") >= min_baskets)
-
-
 def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs sharing at least `min_orders` orders, and how much more often than chance."""
     baskets = Baskets.of(lines)
@@ -99,30 +45,68 @@ def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     )
 
 
-def _tiled_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
-    small = item_lists(without_keys(members, large.select("basket")), "basket")
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """`a` < `b` sharing at least `min_baskets`, with `shared`, `baskets_a` and `baskets_b`."""
+    items = materialize(baskets.item_counts().where(F.col("baskets") >= min_baskets))
+    large = with_keys(baskets.large, items.select("item"))
+    by_size = basket_sizes(large).sortWithinPartitions("size", "basket")
+    sizes = materialize(by_size.withColumn("slot", F.monotonically_increasing_id()))
 
-    tile, tile_count = F.col("tile"), F.col("tile_count")
-    tiles = item_lists(
-        skew_join(members, large, "basket")
-        .withColumn("tile_count", F.ceil(F.col("size") / TILE_SIZE))
-        .withColumn("tile", F.pmod(F.hash("item"), tile_count)),
-        "basket",
-        "tile",
-        "tile_count",
+    looked_up = min(max(min_baskets - 1, 0), MAX_LOOKED_UP)
+    largest = sizes.orderBy(F.desc("size"), "basket").limit(looked_up).select("basket")
+    tiles = _tiles(skew_join(large, without_keys(sizes, largest), "basket"), items.count())
+    pairs = (
+        stack([baskets.small_pairs().withColumn("shared", F.lit(1)), _pairs_of_tiles(tiles)])
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
     )
-    facing_later_tiles = tiles.where(tile + 1 < tile_count).select(
-        "basket",
-        F.col("items").alias("others"),
-        F.explode(F.sequence(tile + 1, tile_count - 1)).alias("tile"),
+
+    places = with_keys(large, largest).groupBy("item").agg(F.collect_list("basket").alias("in"))
+    items = items.join(places, "item", "left")
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, items.toDF(side, f"baskets_{side}", f"in_{side}"), side)
+    in_largest = F.size(F.coalesce(F.array_intersect("in_a", "in_b"), F.array()))
+    return pairs.select(
+        "a", "b", (F.col("shared") + in_largest).alias("shared"), "baskets_a", "baskets_b"
+    ).where(F.col("shared") >= min_baskets)
+
+
+def _tiles(members: DataFrame, item_count: int) -> DataFrame:
+    """Per `pack` and `tile`, the `entries`: its items, each with the `mask` of its baskets.
+
+    A full pack has at most as many pairs as 64 baskets that each hold an eighth of all items, so
+    smaller baskets stay on their own. Baskets of similar size have neighbouring slots.
+    """
+    size, slot = F.col("size"), F.col("slot")
+    is_dense = size * 8 >= item_count
+    pack = F.when(is_dense, F.shiftright(slot, 6)).otherwise(-1 - slot)
+    tile_count = F.ceil(F.when(is_dense, item_count).otherwise(size) / TILE_SIZE)
+    return (
+        members.groupBy(pack.alias("pack"), tile_count.alias("tile_count"), "item")
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("mask"))
+        .groupBy("pack", "tile_count", F.pmod(F.hash("item"), "tile_count").alias("tile"))
+        .agg(F.collect_list(F.struct("item", "mask")).alias("entries"))
+    )
+
+
+def _pairs_of_tiles(tiles: DataFrame) -> DataFrame:
+    """`a` < `b` with the baskets of a pack that they share, from each tile and the later ones."""
+    facing = tiles.selectExpr(
+        "pack",
+        "tile AS other_tile",
+        "entries AS others",
+        "explode(sequence(tile, tile_count - 1)) AS tile",
     )
     # Tile pairs are few bytes but much work, so adaptive execution must not merge their partitions.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    across = (
-        skew_join(facing_later_tiles, tiles, ["basket", "tile"])
-        .repartition(tasks)
-        .select(F.explode("items").alias("x"), "others")
-        .select("x", F.explode("others").alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return (
+        skew_join(facing, tiles, ["pack", "tile"])
+        .repartition(shuffle_tasks(tiles), "pack", "tile", "other_tile")
+        .selectExpr("tile = other_tile AS is_one_tile", "others", "explode(entries) AS x")
+        .selectExpr("is_one_tile", "x", "explode(others) AS y")
+        .where("(x.mask & y.mask) != 0 AND (x.item < y.item OR NOT is_one_tile)")
+        .selectExpr(
+            "least(x.item, y.item) AS a",
+            "greatest(x.item, y.item) AS b",
+            "bit_count(x.mask & y.mask) AS shared",
+        )
     )
-    return stack([pairs_within(small), pairs_within(tiles), across])

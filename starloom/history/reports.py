@@ -12,7 +12,7 @@ from starloom.functions.measures import line_amount, or_zero, total_usd, usd
 from starloom.history.dimension import CUSTOMER
 from starloom.operators.as_of import join_as_known, join_as_of
 from starloom.operators.history import is_placeable
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import keys_to_salt, look_up, skew_join
 from starloom.operators.selection import latest_per_key
 from starloom.plans.fact import valued_orders
 from starloom.sources.scratch import materialize
@@ -65,8 +65,9 @@ def sales_by_segment(orders: DataFrame, lines: DataFrame, customer_changes: Data
     )
     dated = valued_orders(orders.where(F.col("order_date").isNotNull()), lines)
     then = join_as_of(dated, states, "customer_id", "order_date")
+    hot = keys_to_salt(orders, today, "customer_id")
     return (
-        skew_join(then, today, "customer_id", "left")
+        skew_join(then, today, "customer_id", "left", hot=hot)
         .groupBy(F.year("order_date").alias("order_year"), "segment_then", "segment_now")
         .agg(F.count("*").alias("order_count"), total_usd("usd_amount").alias("usd_amount"))
     )
@@ -75,7 +76,7 @@ def sales_by_segment(orders: DataFrame, lines: DataFrame, customer_changes: Data
 def price_realization(orders: DataFrame, lines: DataFrame, product_changes: DataFrame) -> DataFrame:
     """Per product and month, what was charged against the list price valid on the order date."""
     prices = _daily_states(product_changes, "product_id", list_price="list_price")
-    sold = skew_join(
+    sold = look_up(
         lines.dropna(subset=["product_id", "quantity", "usd_amount"]),
         orders.select("order_number", "order_date"),
         "order_number",

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
-from starloom.models.training import require_examples
+from starloom.operators.frames import no_rows
 from starloom.reports.sales import purchases
+from starloom.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from starloom.sources.scratch import materialize
 
 # A profile has one entry per category, and k-means keeps its centres in memory.
 MAX_CATEGORIES = 10_000
 
+_MEMBER = schema_of(customer_id=BIGINT, line_count=BIGINT, cluster_no=INT, distance=DOUBLE)
+_MEAN = schema_of(cluster_no=INT, category=STRING, mean_share=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -36,23 +40,24 @@ def cluster_customers(
     """
     bought = purchases(orders.dropna(subset=["customer_id"]), lines, products)
     counts = materialize(bought.groupBy("customer_id", "category").count().dropna())
-    require_examples(counts, "purchases")
-    categories = F.lit(_categories(counts))
+    names = _categories(counts)
+    if not names:
+        return Clusters(no_rows(orders.sparkSession, _MEMBER), no_rows(orders.sparkSession, _MEAN))
+    categories = F.lit(names)
 
     def share(category):
         return or_zero(F.try_element_at("lines", category)) / F.col("line_count")
 
-    profiles = (
+    profiles = materialize(
         counts.groupBy("customer_id")
         .agg(
             F.sum("count").alias("line_count"),
             F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
         )
-        .withColumn("profile", F.transform(categories, share))
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
+        .select("customer_id", "line_count", F.transform(categories, share).alias("profile"))
+    ).withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(profiles)
-    assigned = materialize(model.transform(profiles).drop("lines"))
+    assigned = model.transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     means = materialize(assigned.groupBy("cluster_no").agg(mean.alias("mean")))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import lag_days
 from starloom.functions.measures import or_zero
-from starloom.models.training import chance_of_true, require_examples
-from starloom.operators.joins import skew_join
+from starloom.models.training import chance_of_true, with_even_prior
+from starloom.operators.joins import keys_to_salt, look_up, skew_join
 from starloom.plans.fact import valued_orders
 from starloom.reports.receivables import with_first_payment
 from starloom.sources.scratch import materialize
@@ -36,7 +36,7 @@ def with_lateness(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 def with_order_details(invoices: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The invoices with their order's `customer_id`, `order_date` and `usd_amount`, or nulls."""
     details = valued_orders(orders.select("order_number", "customer_id", "order_date"), lines)
-    return skew_join(invoices, details, "order_number", "left")
+    return look_up(invoices, details, "order_number", "left")
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ class LatePaymentModel:
         While learning, an invoice sees its customer's record without the tenth that it belongs to.
         Otherwise its own outcome would leak into its features.
         """
-        require_examples(invoices, "invoices")
-        invoices = invoices.withColumn("fold", F.pmod(F.hash("invoice_number"), _FOLDS))
+        fold = F.pmod(F.hash("invoice_number"), _FOLDS)
+        invoices = with_even_prior(invoices, "is_late").withColumn("fold", fold)
         by_fold = materialize(
             invoices.dropna(subset=["customer_id"])
             .groupBy("customer_id", "fold")
@@ -67,7 +67,10 @@ class LatePaymentModel:
         other_folds = by_fold.withColumns(
             {name: F.sum(name).over(customer) - F.col(name) for name in _RECORD}
         )
-        examples = _with_features(skew_join(invoices, other_folds, ["customer_id", "fold"], "left"))
+        hot = keys_to_salt(invoices, by_fold, "customer_id")
+        examples = _with_features(
+            skew_join(invoices, other_folds, ["customer_id", "fold"], "left", hot=hot)
+        )
         inputs = [f"log_{name}" for name in _FEATURES]
         pipeline = Pipeline(
             stages=[
@@ -92,7 +95,7 @@ class LatePaymentModel:
 
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add `late_probability` to invoices that went through `with_order_details`."""
-        examples = _with_features(skew_join(invoices, self.customer_records, "customer_id", "left"))
+        examples = _with_features(look_up(invoices, self.customer_records, "customer_id", "left"))
         probability = chance_of_true().alias("late_probability")
         return self.regression.transform(examples).select(*invoices.columns, probability)
 

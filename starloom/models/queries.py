@@ -35,7 +35,7 @@ def predict_late_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, lines, invoices, payments = read_sources(
         spark, data_dir, "order_headers", "order_lines", "invoices", "payments"
     )
-    described = materialize(with_order_details(with_lateness(invoices, payments), orders, lines))
+    described = materialize(with_lateness(with_order_details(invoices, orders, lines), payments))
     dated = F.col("invoice_date")
     model = LatePaymentModel.train(described.where(dated <= date(2022, 8, 31)))
     model.save(scratch_path(spark, "late-payment-model"))
@@ -44,7 +44,7 @@ def predict_late_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment of every review but the rated ones before October 2022 that it is learned from."""
+    """The sentiment of all reviews but those it is learned from: rated ones before October 2022."""
     reviews = read_source(spark, data_dir, "reviews")
     current = materialize(
         current_reviews(reviews, "text", "posted_at", is_positive().alias("is_positive"))
@@ -74,7 +74,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ten picks for each customer, learned from the purchases before 2023."""
     orders, lines, products = read_sources(spark, data_dir, *_SALES)
-    earlier = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < date(2023, 1, 1)))
+    earlier = orders.dropna(subset=["customer_id"]).where(F.col("order_date") < date(2023, 1, 1))
     picks = recommend(purchases(earlier, lines, products))
     return save(picks, scratch_path(spark, "recommendations"))
 

@@ -51,15 +51,16 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.max(score).alias("score"))
         .join(bought, pair, "left_anti")
     )
-    picks = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "pick_no")
+    best_first = [F.desc("score"), "product_id"]
+    picks = top_per_group(scored, ["customer_id"], best_first, count, "pick_no")
     return picks.select("customer_id", "pick_no", "product_id", "score")
 
 
 def _shelves() -> Column:
     """A product stands on its category's shelf and on the general one."""
     own = F.struct(F.lit(False).alias("is_general"), "category")
-    general = F.struct(F.lit(True).alias("is_general"), F.lit(None).cast("string").alias("category"))
-    return F.array(own, general)
+    no_category = F.lit(None).cast("string").alias("category")
+    return F.array(own, F.struct(F.lit(True).alias("is_general"), no_category))
 
 
 def _shelf_places(shelved: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import TOKEN_PATTERN
-from starloom.models.training import chance_of_true, require_examples
+from starloom.models.training import chance_of_true, with_even_prior
 
 # Terms are hashed into this many weights, so the model's size does not follow the vocabulary.
 _WEIGHTS = 1 << 16
@@ -27,7 +27,7 @@ def train_sentiment(labelled: DataFrame) -> PipelineModel:
     The text preparation is part of the returned pipeline, so saving the one saves the other. Word
     pairs are terms too, which lets the model see negations.
     """
-    require_examples(labelled, "rated reviews")
+    examples = with_even_prior(labelled, "is_positive")
     pipeline = Pipeline(
         stages=[
             _adding("lower(coalesce(text, '')) AS _text"),
@@ -46,7 +46,7 @@ def train_sentiment(labelled: DataFrame) -> PipelineModel:
             ),
         ]
     )
-    return pipeline.fit(labelled.select("text", F.col("is_positive").cast("double").alias("label")))
+    return pipeline.fit(examples.select("text", F.col("is_positive").cast("double").alias("label")))
 
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import one_row, stack
 
-def require_examples(examples: DataFrame, kind: str) -> None:
-    """Raise `ValueError` if there are none, which MLlib would report far less clearly."""
-    if examples.isEmpty():
-        raise ValueError(f"there are no {kind} to learn from")
+
+def with_even_prior(examples: DataFrame, label: str) -> DataFrame:
+    """The examples and two more, one of each boolean `label`, in which all else is null.
+
+    A classifier can then be learned even from no examples, or from those of one outcome only.
+    """
+    both = one_row(examples.sparkSession).select(F.explode(F.lit([False, True])).alias(label))
+    return stack([examples, both])
 
 
 def chance_of_true() -> Column:

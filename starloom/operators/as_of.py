@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import first_day_in_effect, month_start
 from starloom.operators.frames import stack
 from starloom.operators.history import is_placeable
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import keys_to_salt, skew_join
 from starloom.operators.sequences import RunningMax, Sequences
 from starloom.sources.scratch import materialize
 
@@ -38,8 +38,10 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> Data
         F.min(first_day).alias("_first_day"), F.max_by(end_day, first_day).alias("_end_day")
     )
     covers = (first_day <= F.col(day)) & (end_day.isNull() | (F.col(day) < end_day))
-    located = skew_join(rows, monthly, key, "left", where=covers).drop("_first_day", "_end_day")
-    matched = skew_join(located, daily, [key, "_month"], "left", where=covers)
+    hot = keys_to_salt(rows, versions, key)
+    located = skew_join(rows, monthly, key, "left", where=covers, hot=hot)
+    located = located.drop("_first_day", "_end_day")
+    matched = skew_join(located, daily, [key, "_month"], "left", where=covers, hot=hot)
     return matched.drop("_month", "_first_day", "_end_day")
 
 
@@ -82,18 +84,18 @@ def _with_latest_known_day(
         F.min("_at").alias("_at")
     )
     months = days.groupBy(key, "_month").agg(F.min("_at").alias("_at"))
-    is_known = F.col("_at") <= known_at
+    is_known, hot = F.col("_at") <= known_at, keys_to_salt(rows, arrivals, key)
     # The day lies in the row's own month, or else in the last earlier month with a known change.
     is_earlier = F.col("_month") < month_start(day)
     candidates = (
-        skew_join(rows, months, key, "left", where=is_known & is_earlier)
+        skew_join(rows, months, key, "left", where=is_known & is_earlier, hot=hot)
         .groupBy(*rows.columns)
         .agg(F.max("_month").alias("_earlier"))
         .select(*rows.columns, F.explode(F.array(month_start(day), "_earlier")).alias("_month"))
     )
     in_effect = F.col("_day") <= day
     return (
-        skew_join(candidates, days, [key, "_month"], "left", where=is_known & in_effect)
+        skew_join(candidates, days, [key, "_month"], "left", where=is_known & in_effect, hot=hot)
         .groupBy(*rows.columns)
         .agg(F.max("_day").alias("_day"))
     )

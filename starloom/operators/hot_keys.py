@@ -1,15 +1,14 @@
 """Finding the keys that have too many rows for one task, and spreading their rows.
 
-Adaptive execution splits neither the right side of a left join nor a window. For those two, a
-sample finds the hot keys, and their rows alone get a salt. The sample only decides where rows go:
-results are exact whatever it finds. Without hot keys these are a plain join and a plain window.
+A sample finds the hot keys, and their rows alone get a salt. The sample only decides where rows go:
+results are exact whatever it finds. Without hot keys, a join stays a plain one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.sizes import reads_little, shuffle_tasks
@@ -27,64 +26,31 @@ _SALTS_PER_TASK = 8
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of `key` that have very many rows. Scans that column once."""
+    """The values of `key`, null included, that have very many rows. Evaluates that column once."""
     if reads_little(rows):
         return []
-    sampled = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=1).groupBy(key).count()
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=1).groupBy(key).count()
     hottest = sampled.where(F.col("count") >= HOT_IN_SAMPLE).orderBy(F.desc("count"))
     return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
 
 
-def attach_children(
-    parents: DataFrame, children: DataFrame, on: str, hot: Sequence | None = None
-) -> DataFrame:
-    """Left join from unique parents to their children, splitting parents that have very many.
+def is_among(key: str, hot: Sequence) -> Column:
+    """Whether the row's key is one of the hot ones; never null."""
+    column = F.col(key)
+    listed = column.isin([value for value in hot if value is not None])
+    return column.isNull() | listed if None in hot else column.isNotNull() & listed
 
-    `hot` lists those parents' keys, each of which must have a child. By default they are measured.
-    """
-    if hot is None:
-        hot = hot_keys(children, on)
-    if not hot:
-        return parents.join(children, on, "left")
-    is_hot = _is_hot(on, hot)
-    last_salt = F.when(is_hot, _salt_count(parents) - 1).otherwise(0)
-    return (
-        parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        .join(_salted(children, is_hot).withColumn("_found", F.lit(True)), [on, "_salt"], "left")
-        .where(~is_hot | F.col("_found"))
-        .drop("_salt", "_found")
-    )
 
+def salt_both(rows: DataFrame, partners: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt` to both sides of a join: hot rows get one of many values, their partners all.
 
-def flag_groups(
-    rows: DataFrame, key: str, name: str, condition: Column, hot: Sequence = ()
-) -> DataFrame:
-    """Add the column `name`: whether the non-null `condition` holds for any row of the same key."""
-    if not hot:
-        return rows.withColumn(name, F.bool_or(condition).over(Window.partitionBy(key)))
-    is_hot = _is_hot(key, hot)
-    flagged_hot_keys = rows.where(is_hot & condition).agg(F.collect_set(key)).scalar()
-    flag = F.when(is_hot, F.array_contains(flagged_hot_keys, F.col(key))).otherwise(F.col(name))
+    Unlike a random salt it is the same when a lost task is run again. The task's number is part of
+    it, so that even identical rows are spread.
+    """
+    count = _SALTS_PER_TASK * shuffle_tasks(rows)
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0))
     return (
-        _salted(rows, is_hot)
-        .withColumn(name, F.bool_or(condition).over(Window.partitionBy(key, "_salt")))
-        .withColumn(name, flag)
-        .drop("_salt")
+        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
+        partners.withColumn("_salt", F.explode(every_salt)),
     )
-
-
-def _is_hot(key: str, hot: Sequence) -> Column:
-    return F.col(key).isNotNull() & F.col(key).isin(list(hot))
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return _SALTS_PER_TASK * shuffle_tasks(rows)
-
-
-def _salted(rows: DataFrame, is_hot: Column) -> DataFrame:
-    """Unlike a random salt, this one is the same when a lost task is run again.
-
-    The task's number is part of it, so that even identical rows are spread.
-    """
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _salt_count(rows))
-    return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

@@ -1,9 +1,12 @@
-"""Joins shaped so that adaptive execution can split their hot keys.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Spark splits an oversized join partition over several tasks only if both inputs come straight from
-a shuffle and no later step counts on the join's partitioning. A join against an aggregate on the
-same key breaks the first condition, and a `groupBy` on that key afterwards breaks the second, so
-in both cases one task quietly receives the whole hot key. `skew_join` removes both obstacles.
+Where the many side is cheap to sample, as a table is, `look_up` and `attach_children` measure its
+hot keys and salt them. For other inputs, `skew_join` leaves the split to adaptive execution.
+
+That splits an oversized join partition only if both inputs come straight from a shuffle and no
+later step counts on the join's partitioning. A join against an aggregate on the same key breaks the
+first condition, and a `groupBy` on that key afterwards breaks the second, so in both cases one task
+quietly receives the whole hot key. `skew_join` removes both obstacles.
 
 Spark still picks a broadcast join instead when it has measured a side to be small enough.
 Where the key is unique on both sides there is nothing to split, and a plain join is cheaper.
@@ -11,23 +14,28 @@ Where the key is unique on both sides there is nothing to split, and a plain joi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import quoted
+from starloom.operators.hot_keys import hot_keys, is_among, salt_both
+from starloom.operators.sizes import reads_little
+
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def skew_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: JoinKind = "inner",
     *,
     where: Column | None = None,
     null_safe: bool = False,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Equi-join whose hot keys are split: on `left`, and for an inner join on either side.
 
@@ -35,9 +43,14 @@ def skew_join(
     on that hash first is also faster than comparing document numbers that share a long prefix.
 
     `where` adds a condition on the other columns, and `null_safe` lets null keys match each other.
-    The key columns appear once, with the values of `left`.
+    `hot` lists values of the first key to salt. The key columns appear once, as `left` has them.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if hot:
+        left, right = salt_both(left, right, is_among(keys[0], hot))
+        joined = skew_join(left, right, [*keys, "_salt"], how, where=where, null_safe=null_safe)
+        return joined.drop("_salt")
+
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
@@ -54,6 +67,47 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
+def keys_to_salt(rows: DataFrame, parents: DataFrame, on: str) -> list:
+    """The hot keys of `rows`, or none if `parents` is so small that the rows are not shuffled."""
+    return [] if reads_little(parents) else hot_keys(rows, on)
+
+
+def look_up(
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str,
+    how: JoinKind = "inner",
+    *,
+    where: Column | None = None,
+) -> DataFrame:
+    """Join rows to their parents, salting the parents that very many rows refer to."""
+    return skew_join(rows, parents, on, how, where=where, hot=keys_to_salt(rows, parents, on))
+
+
+def attach_children(
+    parents: DataFrame, children: DataFrame, on: str, hot: Sequence | None = None, **flags: Column
+) -> DataFrame:
+    """Left join from unique parents to their children, whose side Spark itself never splits.
+
+    `hot` lists the keys to salt, each of which must have a child. By default they are measured.
+    Each of `flags` is a non-null condition on the children's columns, and adds a column that tells
+    whether it holds on any row of the same parent. That needs no further shuffle of the result.
+    """
+    hot = [key for key in (hot_keys(children, on) if hot is None else hot) if key is not None]
+    if not hot:
+        return _with_flags(parents.join(children, on, "left"), [on], flags)
+
+    is_hot, group = is_among(on, hot), [on, "_salt"]
+    salted, repeated = salt_both(children.withColumn("_found", F.lit(True)), parents, is_hot)
+    joined = _with_flags(repeated.join(salted, group, "left"), group, flags)
+    for name, condition in flags.items():
+        # A hot parent's rows lie in many tasks, so the flagged ones among `hot` are listed apart.
+        flagged = children.where(is_hot & condition).agg(F.collect_set(on)).scalar()
+        flag = F.when(is_hot, F.array_contains(flagged, F.col(on))).otherwise(F.col(name))
+        joined = joined.withColumn(name, flag)
+    return joined.where(~is_hot | F.col("_found")).drop("_salt", "_found")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of `keys`, a set of distinct values of some of their columns."""
     return skew_join(rows, keys, keys.columns, "left_semi")
@@ -71,3 +125,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """
     hashes = wanted.select(F.xxhash64(on).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_wanted"), "left_semi")
+
+
+def _with_flags(rows: DataFrame, group: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
+    for name, condition in flags.items():
+        rows = rows.withColumn(name, F.bool_or(condition).over(Window.partitionBy(*group)))
+    return rows

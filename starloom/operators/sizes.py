@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Input of this size fits one task many times over, so it is not worth measuring or thinning out.
-SMALL_INPUT_BYTES = 16 << 20
+# Spark broadcasts input below this size by default. It is not worth measuring or thinning out.
+SMALL_INPUT_BYTES = 10 << 20
 
 # The most rows of a few fixed-width columns that are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_MAX_TASKS_FOR_SMALL_INPUT = 8
+
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all sources behind the frame are known to be small together. Runs no job."""
@@ -32,3 +34,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the frame's session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal small input out to several cores, ahead of costly work on each row.
+
+    Spark would read it in one or two tasks. Large input has enough tasks, and is not shuffled.
+    """
+    if reads_little(rows):
+        return rows.repartition(min(shuffle_tasks(rows), _MAX_TASKS_FOR_SMALL_INPUT))
+    return rows

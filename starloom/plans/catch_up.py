@@ -18,7 +18,7 @@ from starloom.functions.dates import first_day_in_effect
 from starloom.functions.measures import or_zero, total
 from starloom.operators.concurrency import together
 from starloom.operators.frames import date_series, stack
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import look_up
 from starloom.operators.selection import latest_per_key
 from starloom.plans.daily import last_run, run_mark
 from starloom.plans.dimensions import append_calendar_year
@@ -196,9 +196,7 @@ def _frozen_fact(
     customers = sources.customers.groupBy(F.col("id").alias("customer_id")).agg(
         F.min(run_date).alias("known_on")
     )
-    orders = skew_join(sources.orders, customers, "customer_id", "left").join(
-        builds, "order_number"
-    )
+    orders = look_up(sources.orders, customers, "customer_id", "left").join(builds, "order_number")
     known_id = F.when(F.col("known_on") <= built_on, F.col("customer_id"))
     totals = (
         order_totals(sources.lines, run_date)
@@ -208,9 +206,9 @@ def _frozen_fact(
         .agg(F.sum("quantity").alias("quantity"), F.sum("usd_amount").alias("usd_amount"))
     )
     invoices = materialize(
-        skew_join(sources.invoices, builds, "order_number", where=run_date <= built_on)
+        look_up(sources.invoices, builds, "order_number", where=run_date <= built_on)
     )
-    payments = skew_join(
+    payments = look_up(
         sources.payments,
         invoices.select("invoice_number", "built_on"),
         "invoice_number",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, lag_days
 from starloom.functions.measures import line_amount, or_zero, usd
-from starloom.operators.hot_keys import attach_children, flag_groups, hot_keys
-from starloom.operators.joins import skew_join
+from starloom.operators.hot_keys import hot_keys
+from starloom.operators.joins import attach_children, look_up
 from starloom.sources.operational import OrderSources
 
 
@@ -43,7 +43,7 @@ def valued_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def with_known_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders, with `customer_id` nulled unless it occurs among the customers' ids."""
     known = customers.select("id").distinct().selectExpr("id AS customer_id", "id AS _known_id")
-    matched = skew_join(orders, known, "customer_id", "left")
+    matched = look_up(orders, known, "customer_id", "left")
     return matched.withColumn("customer_id", F.col("_known_id")).drop("_known_id")
 
 
@@ -57,12 +57,11 @@ def document_chains(orders: DataFrame, invoices: DataFrame, payments: DataFrame)
     invoices = invoices.select("invoice_number", "order_number", "invoice_date")
     payments = payments.select("payment_number", "invoice_number", "payment_date")
     hot_invoices = hot_keys(payments, "invoice_number")
-    hot_orders = sorted({*hot_keys(invoices, "order_number"), *_orders_of(invoices, hot_invoices)})
+    hot_orders = hot_keys(invoices, "order_number") + _orders_of(invoices, hot_invoices)
 
     settlements = attach_children(invoices, payments, "invoice_number", hot_invoices)
-    chains = attach_children(orders, settlements, "order_number", hot_orders)
     lacks_date = F.expr("invoice_date IS NULL OR payment_date IS NULL")
-    return flag_groups(chains, "order_number", "is_open", lacks_date, hot_orders)
+    return attach_children(orders, settlements, "order_number", hot_orders, is_open=lacks_date)
 
 
 def assemble_fact(

@@ -7,8 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import skew_join, with_keys
+from starloom.sources.scratch import materialize
 
 
 def orphan_documents(
@@ -23,10 +25,11 @@ def orphan_documents(
     )
     by_invoice = _references("payments", payments, "invoice_number")
     return stack(
-        [
-            _orphans(by_order, orders.select(F.col("order_number").alias("number"))),
-            _orphans(by_invoice, invoices.select(F.col("invoice_number").alias("number"))),
-        ]
+        together(
+            orders.sparkSession,
+            lambda: _orphans(by_order, orders.selectExpr("order_number AS number")),
+            lambda: _orphans(by_invoice, invoices.selectExpr("invoice_number AS number")),
+        )
     )
 
 
@@ -42,16 +45,15 @@ def duplicate_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum(_line_hash(seed=1)).alias("first_sum"),
         F.sum(_line_hash(seed=2)).alias("second_sum"),
     )
-    described = orders.dropna(subset=["customer_id", "order_date"]).join(contents, "order_number")
+    placed = orders.dropna(subset=["customer_id", "order_date"])
+    described = materialize(placed.join(contents, "order_number"))
     alike = ["customer_id", "order_date", "line_count", "first_sum", "second_sum"]
+    repeated = described.groupBy(*alike).count().where(F.col("count") > 1).drop("count")
+    twins = with_keys(described, materialize(repeated))
     earliest = F.min(F.struct("entered_at", "order_number"))["order_number"]
-    originals = (
-        described.groupBy(*alike)
-        .agg(earliest.alias("original_number"), F.count("*").alias("twins"))
-        .where(F.col("twins") > 1)
-    )
+    originals = twins.groupBy(*alike).agg(earliest.alias("original_number"))
     return (
-        skew_join(described, originals, alike)
+        skew_join(twins, originals, alike)
         .where(F.col("order_number") != F.col("original_number"))
         .select("order_number", "original_number", "customer_id", "order_date", "line_count")
     )
@@ -86,13 +88,17 @@ def _references(table_name: str, rows: DataFrame, reference: str) -> DataFrame:
 
 def _orphans(references: DataFrame, parents: DataFrame) -> DataFrame:
     loose = F.translate(F.trim("number"), ascii_uppercase, ascii_lowercase).alias("loose")
-    orphans = (
+    orphans = materialize(
         references.groupBy("number", "table_name")
         .agg(F.count("*").alias("row_count"))
         .join(parents, "number", "left_anti")
         .select("*", loose)
     )
-    suggestions = parents.groupBy(loose).agg(F.min("number").alias("suggested_number"))
+    suggestions = (
+        with_keys(parents.select("number", loose), orphans.select("loose").distinct())
+        .groupBy("loose")
+        .agg(F.min("number").alias("suggested_number"))
+    )
     status = (
         F.when(F.col("number").isNull(), "missing")
         .when(F.col("suggested_number").isNotNull(), "repairable")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
+from starloom.operators.concurrency import together
 from starloom.operators.conform import check_schema
 from starloom.operators.frames import stack
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import look_up, skew_join
 from starloom.schemas import BIGINT, SOURCES
 from starloom.sources.table import save
 
@@ -36,13 +37,14 @@ def validate(tables: Mapping[str, DataFrame], location: str) -> DataFrame:
     for name in CHECKED_TABLES:
         check_schema(tables[name], SOURCES[name], name)
     customers, products, orders, lines, invoices, payments = map(tables.get, CHECKED_TABLES)
-    checks = [
-        _check_customers(customers),
-        _check_orders(orders, customers),
-        _check_lines(lines, orders, products),
-        _check_documents("invoices", invoices, "invoice", orders, "order"),
-        _check_documents("payments", payments, "payment", invoices, "invoice"),
-    ]
+    checks = together(
+        orders.sparkSession,
+        lambda: _check_customers(customers),
+        lambda: _check_orders(orders, customers),
+        lambda: _check_lines(lines, orders, products),
+        lambda: _check_documents("invoices", invoices, "invoice", orders, "order"),
+        lambda: _check_documents("payments", payments, "payment", invoices, "invoice"),
+    )
     quarantine = save(stack(map(_failing_rows, checks)), f"{location}/source_quarantine")
 
     failed = quarantine.groupBy("table_name", "rule_name").agg(F.sum("copies").alias("failed_rows"))
@@ -102,7 +104,7 @@ def _check_documents(
 
 def _with_parent(rows: DataFrame, parents: DataFrame, reference: str) -> DataFrame:
     flagged = parents.withColumn(f"_found_{reference}", F.lit(True))
-    return skew_join(rows, flagged, reference, "left")
+    return look_up(rows, flagged, reference, "left")
 
 
 def _is_unknown(reference: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starloom.functions import json_values as js
 from starloom.functions.text import STOP_WORDS, remove_stop_words, tokenize
 from starloom.operators.concurrency import together
+from starloom.operators.sizes import spread
 from starloom.schemas import BIGINT, INT, STRING, TIMESTAMP, schema_of
 from starloom.sources.json_files import file_records, rejected_files
 from starloom.sources.table import save
@@ -125,7 +126,7 @@ def load_files(
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return js.with_parsed_json(lines, F.col("raw"), "record")
+    return js.with_parsed_json(spread(lines), F.col("raw"), "record")
 
 
 def _review_id() -> Column:

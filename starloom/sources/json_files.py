@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import json_values as js
 from starloom.operators.frames import stack
+from starloom.operators.sizes import spread
 from starloom.sources.scratch import materialize
 
 # An export with more distinct fields than this is keyed by data, and is not a table.
@@ -136,7 +137,7 @@ def _modified_at() -> Column:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    return js.with_parsed_json(files, F.col("content"), "document")
+    return js.with_parsed_json(spread(files), F.col("content"), "document")
 
 
 def _starts_with(bracket: str) -> Column:

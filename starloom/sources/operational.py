@@ -24,6 +24,9 @@ from starloom.sources.scratch import cached, materialize
 # The source tables behind the fields of `OrderSources`, in the same order.
 ORDER_TABLES = ("customers", "order_headers", "order_lines", "invoices", "payments")
 
+# Thinning out the other tables pays only while at most this share of the orders is wanted.
+MAX_NARROWED_SHARE = 0.25
+
 # The types of column by whose ranges an extract can be spread over connections.
 _RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -101,7 +104,8 @@ class OrderSources:
             yield replace(self, orders=orders)
             return
         with cached(orders):
-            if not fits_broadcast(orders.count()):
+            count = orders.count()
+            if not fits_broadcast(count) or count > MAX_NARROWED_SHARE * self.orders.count():
                 yield replace(self, orders=orders)
                 return
             lines, payments = prefilter(self.lines, orders, "order_number"), self.payments

@@ -17,7 +17,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,8 @@ class Table:
 
     `key` names the columns by which rows are replaced and deleted. Several rows may share a key,
     and null is a key like any other. `partition_by` names the schema's last column if its values
-    are to get folders of their own; an upsert must not move a key to another one. `sort_by` orders
-    the rows inside each file, so that filters on those columns skip most of it.
+    are to get folders of their own; an upsert that moves a key to another one must also delete it.
+    `sort_by` orders the rows inside each file, so that filters on those columns skip most of it.
 
     Every write takes `marks`: small values, such as the number of a stream's batch, that are stored
     together with the rows and tell a restarted job how far it got.
@@ -208,14 +208,13 @@ class Table:
         last = Folder(self.spark, self.path).last_name()
         load = f"load_id={_load_id(last) + 1 if last else 1:010d}"
         partitions = [self.partition_by] if self.partition_by else []
-        deletions = F.count_if("_deleted") if "_deleted" in rows.columns else F.lit(0)
-        seen = Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"), deletions.alias("deletions"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         rows.write.parquet(f"{self.path}/{load}", partitionBy=partitions)
-        counts = seen.get
-        return self._folders_of(load) if counts["rows"] else [], counts["rows"] - counts["deletions"]
+        # Not an `Observation`: after one, Spark 4.1 cannot ship the session's fitted MLlib models.
+        written = self.spark.read.schema("_deleted boolean").parquet(f"{self.path}/{load}")
+        count, deletions = written.selectExpr("count(*)", "count_if(_deleted)").first()
+        return self._folders_of(load) if count else [], count - deletions
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:

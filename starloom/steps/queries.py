@@ -12,7 +12,7 @@ from starloom.functions import dates
 from starloom.functions.measures import line_amount, or_zero, usd
 from starloom.operators.conform import conform
 from starloom.operators.frames import stack
-from starloom.operators.hot_keys import attach_children
+from starloom.operators.joins import attach_children
 from starloom.periods import FIRST_RUN, PLACEHOLDER_DATE
 from starloom.plans.dimensions import append_new_customers
 from starloom.plans.fact import (
@@ -95,7 +95,8 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order changes whose operation is one of those that get applied."""
     changes = read_source(spark, data_dir, "order_changes")
-    return changes.where(F.col("op").isin("update", "delete")).select("change_id", "order_number", "op")
+    applied = changes.where(F.col("op").isin("update", "delete"))
+    return applied.select("change_id", "order_number", "op")
 
 
 def filter_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ def join_orders_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_invoices_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice with each of its payments, or with nulls."""
     invoices, payments = read_sources(spark, data_dir, "invoices", "payments")
-    return attach_children(invoices.drop("entered_at"), payments.drop("entered_at"), "invoice_number")
+    invoices, payments = invoices.drop("entered_at"), payments.drop("entered_at")
+    return attach_children(invoices, payments, "invoice_number")
 
 
 def join_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +247,8 @@ def fn_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_temporal_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's date as a time, and its entry time as a date."""
-    entered_on = F.col("entered_at").cast(DATE)
-    return _per_order(spark, data_dir, ordered_at=dates.midnight("order_date"), entered_on=entered_on)
+    ordered_at, entered_on = dates.midnight("order_date"), F.col("entered_at").cast(DATE)
+    return _per_order(spark, data_dir, ordered_at=ordered_at, entered_on=entered_on)
 
 
 def fn_lag_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +271,8 @@ def fn_coalesce_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 def fn_line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's quantity times its unit price."""
     lines = read_source(spark, data_dir, "order_lines")
-    return lines.select("order_number", "product_id", line_amount().cast(MONEY).alias("line_amount"))
+    amount = line_amount().cast(MONEY).alias("line_amount")
+    return lines.select("order_number", "product_id", amount)
 
 
 def fn_key_to_string(spark: SparkSession, data_dir: str) -> DataFrame:

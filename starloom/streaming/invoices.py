@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
 from starloom.schemas import STRING, TIMESTAMP, schema_of
@@ -16,10 +17,8 @@ from starloom.sources.scratch import cached
 from starloom.sources.table import Marks, Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
 
-ALERT = schema_of(invoice_number=STRING, order_number=STRING, due_at=TIMESTAMP)
-UNMATCHED = schema_of(
-    invoice_number=STRING, order_number=STRING, due_at=TIMESTAMP, paid_at=TIMESTAMP
-)
+DUE_INVOICE = schema_of(invoice_number=STRING, order_number=STRING, due_at=TIMESTAMP)
+PAYMENT = schema_of(invoice_number=STRING, paid_at=TIMESTAMP)
 
 # Marks that hold the latest entry time seen so far: among payments, and in either stream.
 _PAYMENTS_UNTIL, _EITHER_UNTIL = "payments_until", "either_until"
@@ -30,54 +29,60 @@ class OverdueInvoiceStream(StreamJob):
 
     Both feeds must arrive in `entered_at` order, but one may run ahead of the other. An invoice is
     therefore only reported once the payment feed has passed its due time; `close_out` goes further
-    when both feeds are known to be complete. `unmatched` holds the invoices that are still
-    undecided and the payments that have no undecided invoice, since theirs may yet come.
+    when both feeds are known to be complete. `waiting` holds the invoices that are still undecided,
+    and `unclaimed` the payments that found none of them, since theirs may yet come.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, term: timedelta = timedelta(days=30)
     ) -> None:
         self.term = term
-        key = ["invoice_number"]
-        self.alerts = Table(spark, f"{location}/overdue_invoices", ALERT, key)
-        self.unmatched = Table(spark, f"{location}/unmatched_documents", UNMATCHED, key)
+        self.alerts = Table(spark, f"{location}/overdue_invoices", DUE_INVOICE, ["invoice_number"])
+        self.waiting = Table(spark, f"{location}/waiting_invoices", DUE_INVOICE)
+        self.unclaimed = Table(spark, f"{location}/unclaimed_payments", PAYMENT)
 
     def stream(self, feeds: Feeds) -> DataFrame:
         entered_at = F.col("entered_at")
         invoices = feeds.read("invoices").withColumn("due_at", entered_at + F.lit(self.term))
         payments = feeds.read("payments").withColumn("paid_at", entered_at)
-        return stack([invoices, payments]).select(*UNMATCHED.names, entered_at)
+        return stack([invoices, payments]).select(*DUE_INVOICE.names, "paid_at", entered_at)
 
     def apply(self, batch: Batch) -> None:
-        batch.write_once(self.unmatched, partial(self._match, batch.rows))
+        batch.write_once(self.waiting, partial(self._match, batch))
 
     def close_out(self) -> int:
         """Also report the invoices due before the latest entry of either feed; return their number.
 
         Call this, while the stream is not running, only if no earlier payment is still to come.
         """
-        clock = _moment(self.unmatched.marks, _EITHER_UNTIL)
-        return append_unseen(self.alerts, self.unmatched.read().where(F.col("due_at") < clock))
+        clock = _moment(self.waiting.marks, _EITHER_UNTIL)
+        return append_unseen(self.alerts, self.waiting.read().where(F.col("due_at") < clock))
 
-    def _match(self, documents: DataFrame, marks: Marks) -> None:
-        clocks = self._clocks_after(documents)
-        is_paid = F.coalesce(F.col("paid_at") <= F.col("due_at"), F.lit(False))
-        is_past_due = F.col("due_at") < _moment(clocks, _PAYMENTS_UNTIL)
+    def _match(self, batch: Batch, marks: Marks) -> None:
+        """`waiting` is written last, so a batch that stopped midway comes out the same again."""
+        clocks = self._clocks_after(batch.rows)
+        is_invoice = F.col("due_at").isNotNull()
+        is_past_due = (F.col("due_at") < _moment(clocks, _PAYMENTS_UNTIL)).eqNullSafe(True)
 
-        arrived = documents.dropna(subset=["invoice_number"]).drop("entered_at")
-        stored = self.unmatched.read()
-        concerned = stack([arrived, stored.where(is_past_due)]).select("invoice_number").distinct()
+        arrived = batch.rows.dropna(subset=["invoice_number"])
+        new_invoices = arrived.where(is_invoice).select("invoice_number")
         matched = (
-            stack([with_keys(stored, concerned), arrived])
+            stack([self.waiting.read(), with_keys(self.unclaimed.read(), new_invoices), arrived])
             .groupBy("invoice_number")
             .agg(*[F.min(name).alias(name) for name in ("order_number", "due_at", "paid_at")])
         )
         with cached(matched):
-            append_unseen(self.alerts, matched.where(is_past_due & ~is_paid))
-            self.unmatched.upsert(matched, {**marks, **clocks}, delete_when=is_paid | is_past_due)
+            unpaid = matched.where(is_invoice).where("paid_at IS NULL OR paid_at > due_at")
+            keep_payments = partial(self.unclaimed.append, matched.where(~is_invoice))
+            together(
+                self.alerts.spark,
+                lambda: append_unseen(self.alerts, unpaid.where(is_past_due)),
+                lambda: batch.write_once(self.unclaimed, keep_payments),
+            )
+            self.waiting.overwrite(unpaid.where(~is_past_due), {**marks, **clocks})
 
     def _clocks_after(self, documents: DataFrame) -> Marks:
-        before = self.unmatched.marks
+        before = self.waiting.marks
         latest = documents.agg(
             *[
                 F.greatest(F.max(column), _moment(before, name)).cast("string").alias(name)

@@ -28,7 +28,11 @@ PRODUCT_DAY = schema_of(
 )
 BOOKED_DAY = schema_of(order_date=DATE, order_count=BIGINT, usd_amount=MONEY)
 BOOKED_ORDER = schema_of(
-    order_number=STRING, order_date=DATE, last_change_id=BIGINT, is_deleted=BOOLEAN, usd_amount=MONEY
+    order_number=STRING,
+    order_date=DATE,
+    last_change_id=BIGINT,
+    is_deleted=BOOLEAN,
+    usd_amount=MONEY,
 )
 
 

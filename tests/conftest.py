@@ -8,6 +8,7 @@ import pytest
 
 from starloom.operators import hot_keys, sequences, sizes
 from starloom.session import build_session
+from starloom.sources import operational
 from starloom.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
@@ -67,6 +68,7 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(hot_keys, "HOT_IN_SAMPLE", 4)
+    monkeypatch.setattr(operational, "MAX_NARROWED_SHARE", 1.0)
     monkeypatch.setattr(sequences, "SLICE_ROWS", 10)
 
 

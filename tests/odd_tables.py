@@ -81,7 +81,8 @@ ODD_LINES = [
     '{"id": -9223372036854775808, "rating": -2147483648}',
     ' \n{"id": -0, "rating": 4.0, "text": 7, "meta": "web"}\t ',
     '{"id": "x", "id": 2, "rating": 1, "rating": "4", "meta": {"lang": 1, "lang": "en"}}',
-    '{"\\u0069d": 3, "text": "CAF\\u00c9 \\ud83d\\udc4d The \\"end\\"\\u0000", "meta": {"source": ""}}',
+    '{"\\u0069d": 3, "text": "CAF\\u00c9 \\ud83d\\udc4d The \\"end\\"\\u0000",'
+    ' "meta": {"source": ""}}',
     '{"id": 3, "text": "İSTANBUL ΟΔΟΣ Straße", "meta": {"lang": null}, "meta.lang": "xx"}',
     '{"id": 4, "text": "", "posted_at": "2022-02-25T23:13:31", "product_id": 1099511627776}',
     '{"id": 4, "text": "the a !!", "posted_at": "2022-02-30T00:00:00"}',
@@ -90,7 +91,8 @@ ODD_LINES = [
     '{"id": 5, "posted_at": "2022-02-25T23:13:31\\n"}',
     '{"id": 5, "posted_at": "2022-02-25T24:00:00"}',
     '{"id": 5, "posted_at": "2022-03-13T02:30:00", "text": {"a": 1}, "replies": {"text": "x"}}',
-    '{"id": 6, "replies": [null, {"author": "a", "text": 1}, [], "s", {}, {"text": "t", "text": " u"}]}',
+    '{"id": 6, "replies": [null, {"author": "a", "text": 1}, [], "s", {},'
+    ' {"text": "t", "text": " u"}]}',
     '{"id": 6, "replies": [], "big": 1e999}',
     '{"id": 7, "replies": "[{}]", "meta": "{\\"lang\\": \\"en\\"}", "meta": [{"lang": "en"}]}',
     '{"replies": [{"author": "nobody"}]}',
@@ -116,7 +118,8 @@ ODD_FILES = [
     '[{"id": 123456789012345678901234567890123456789012345, "text": "1234567890123456789012"}]',
     '[{"12345678901234567890a": 100000000000000000000.0, "12345678901234567890b": -0.0, "": true}]',
     '{"id": {"0": 7, "3": 8, "3": 9}, "text": {"3": "ok", "a.b\\"": "odd label", "": null}}',
-    '{"id": 5, "id": {"x": 1}, "meta": {"x": {"lang": "id"}, "y": "id"}, "tags": {"y": [{"a": 1}]}}',
+    '{"id": 5, "id": {"x": 1}, "meta": {"x": {"lang": "id"}, "y": "id"},'
+    ' "tags": {"y": [{"a": 1}]}}',
     '{"text": {"1": "lost"}, "text": {"2": "kept"}}',
 ]
 
@@ -157,16 +160,17 @@ class _Maker:
         prices = [Decimal(price) for price in ("0.00", "0.01", "4.00", "9999999999999999.99")]
         quantities = [-(2**31), -3, 0, 1, 1, 2, 5, 2**31 - 1]
         orders = [(n, self.skewed(_CUSTOMERS), pick(_DAYS), entered()) for n in self.orders]
+        typed, skewed = self.typed, self.skewed
         lines = self.with_repeats(
             [
-                (self.typed(self.orders), self.skewed(_PRODUCTS), pick(quantities), pick(prices), at)
+                (typed(self.orders), skewed(_PRODUCTS), pick(quantities), pick(prices), at)
                 for at in self.rng.choices(_ENTRY_TIMES, k=500)
             ]
         )
         # Orders keyed in again: unchanged, with one line doubled, and with two values swapped.
         for number, customer, day, _ in orders[3:25]:
             own = [line[1:] for line in lines if line[0] == number]
-            swapped = [(quantity, product, *rest) for product, quantity, *rest in own if not product]
+            swapped = [(units, product, *rest) for product, units, *rest in own if not product]
             for suffix, copied in {"a": own, "b": own + own[:1], "c": swapped}.items():
                 orders.append((number + suffix, customer, day, entered()))
                 lines += [(number + suffix, *line) for line in copied]
@@ -181,7 +185,7 @@ class _Maker:
             ],
             "order_headers": orders,
             "order_lines": lines,
-            "invoices": [(n, self.typed(self.orders), pick(_DAYS), entered()) for n in self.invoices],
+            "invoices": [(n, typed(self.orders), pick(_DAYS), entered()) for n in self.invoices],
             "payments": [
                 (f"PAY-{n}", self.typed(self.invoices), pick(_DAYS, 0.04), entered())
                 for n in range(600)
@@ -231,13 +235,15 @@ class _Maker:
             return pick([rng.choice([" ", " ", "\t", ", ", "\n"]).join(words)])
 
         def meta():
-            return pick([{"lang": pick(["en", "EN", "id", "id ", "fr"]), "source": pick(["web", "Web"])}])
+            lang = pick(["en", "EN", "id", "id ", "fr"])
+            return pick([{"lang": lang, "source": pick(["web", "Web"])}])
 
         def tags():
             return pick([rng.choices(["Bulk", " bulk ", "", " ", None, "\tx"], k=rng.randrange(4))])
 
         def record():
-            return {"id": pick(range(20)), "rating": pick([1, 5, "4"]), "text": text(), "meta": meta()}
+            review_id, rating = pick(range(20)), pick([1, 5, "4"])
+            return {"id": review_id, "rating": rating, "text": text(), "meta": meta()}
 
         reviews = [
             (self.skewed(range(120)), self.skewed(_PRODUCTS), pick([0, 1, 2, 3, 4, 5, 10]))

@@ -108,7 +108,8 @@ def rejected(lines):
 
 def latest_reviews(lines):
     """Per review id, the cleaned values of its accepted line with the highest line id."""
-    latest = {record["id"]: (line_id, record) for line_id, record in sorted(accepted(lines).items())}
+    in_sequence = sorted(accepted(lines).items())
+    latest = {record["id"]: (line_id, record) for line_id, record in in_sequence}
     return [
         (key, line_id, integer(r.get("rating"), 32), meta(r, "lang"), text_columns(r)[-1])
         for key, (line_id, r) in latest.items()

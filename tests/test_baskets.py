@@ -8,7 +8,7 @@ from math import ceil
 import numpy as np
 import pytest
 
-from starloom.baskets import pairs, queries
+from starloom.baskets import contents, pairs, queries
 from starloom.baskets.centrality import copurchase_rank
 from starloom.baskets.itemsets import frequent_sets
 from starloom.operators import sizes
@@ -25,7 +25,7 @@ def baskets_in(data_dir):
 
 def lines_of(spark, baskets):
     rows = [(str(n), item) for n, basket in enumerate(baskets) for item in basket]
-    odd_rows = [(None, 1), ("0", None), rows[0]]
+    odd_rows = [(None, 1), ("0", None), rows[0], *[rows[-1]] * 9]
     return frame(spark, "order_number string, product_id long", rows + odd_rows)
 
 
@@ -69,6 +69,7 @@ def expected_ranks(baskets, iterations=20):
 
 @pytest.fixture
 def mixed_baskets(monkeypatch):
+    monkeypatch.setattr(contents, "MAX_SMALL_LINES", 4)
     monkeypatch.setattr(pairs, "TILE_SIZE", 4)
     rng = random.Random(3)
     products = [-7, 2**62, *range(150)]
@@ -91,6 +92,12 @@ def test_pairs_count_large_baskets_in_full(spark, mixed_baskets, least):
     assert_rows(found, expected_pairs(mixed_baskets, least))
 
 
+def test_pairs_of_more_dense_baskets_than_one_mask_holds(spark, mixed_baskets):
+    rng = random.Random(8)
+    baskets = [*(set(rng.sample(range(150), 30)) for _ in range(150)), *mixed_baskets]
+    assert_rows(pairs.bought_together(lines_of(spark, baskets)), expected_pairs(baskets, 3))
+
+
 def test_frequent_sets_count_large_baskets_in_full(spark, mixed_baskets):
     assert_rows(frequent_sets(lines_of(spark, mixed_baskets)), expected_sets(mixed_baskets))
 

@@ -42,7 +42,8 @@ def test_distinct_buyers(spark, data_dir):
         """,
     )
     exact = {row[:3]: row[3] for row in rows}
-    found = {row[:3]: row[3] for row in queries.approx_distinct_customers(spark, data_dir).collect()}
+    estimates = queries.approx_distinct_customers(spark, data_dir).collect()
+    found = {row[:3]: row[3] for row in estimates}
     assert found.keys() == exact.keys()
     errors = [(abs(found[key] - buyers), buyers) for key, buyers in exact.items()]
     assert all(error <= max(0.15 * buyers, 4) for error, buyers in errors)
@@ -53,7 +54,8 @@ def test_order_value_quantiles(spark, data_dir):
     _, rows = run_sql(
         data_dir,
         """
-        SELECT strftime(order_date, '%Y-%m'), coalesce(sum(quantity * usd_amount::DECIMAL(28, 2)), 0)
+        SELECT strftime(order_date, '%Y-%m'),
+          coalesce(sum(quantity * usd_amount::DECIMAL(28, 2)), 0)
         FROM order_headers LEFT JOIN order_lines USING (order_number)
         WHERE order_date IS NOT NULL
         GROUP BY order_number, order_date
@@ -68,7 +70,8 @@ def test_order_value_quantiles(spark, data_dir):
     found = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(found) == 5 * len(values)
     for period, percent, count, estimate in found:
-        first, last = bisect_left(values[period], estimate) + 1, bisect_right(values[period], estimate)
+        first = bisect_left(values[period], estimate) + 1
+        last = bisect_right(values[period], estimate)
         slack = count / 1000 + 1
         assert count == len(values[period])
         assert first <= last, f"{estimate} is the value of no order"
@@ -93,7 +96,8 @@ def test_dominant_terms_when_the_vocabulary_outgrows_the_sketch(spark):
 def test_audit_sample_is_uniform_and_weighted(spark, data_dir):
     months = defaultdict(list)
     for order in source_records(data_dir, "order_headers"):
-        months[order["order_date"] and order["order_date"].replace(day=1)].append(order["order_number"])
+        day = order["order_date"]
+        months[day and day.replace(day=1)].append(order["order_number"])
     months = {month: sorted(numbers) for month, numbers in months.items()}
 
     drawn = queries.sample_orders_for_audit(spark, data_dir).collect()

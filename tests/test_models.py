@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, and on small cases with a known answer."""
+"""The models on data that they did not learn from, and on small cases with a known answer."""
 
 import random
 from collections import Counter, defaultdict
@@ -62,7 +62,8 @@ def test_saved_late_payment_model_scores_without_payments(spark, odd_dir, tmp_pa
     described = with_order_details(invoices, orders, lines)
     model = LatePaymentModel.train(with_lateness(described, payments))
     model.save(str(tmp_path))
-    assert_rows(LatePaymentModel.load(spark, str(tmp_path)).score(described), model.score(described))
+    loaded = LatePaymentModel.load(spark, str(tmp_path))
+    assert_rows(loaded.score(described), model.score(described))
 
 
 def test_sentiment(spark, data_dir):
@@ -87,9 +88,11 @@ def test_sentiment(spark, data_dir):
 
 def test_saved_sentiment_model_prepares_its_own_text(spark, tmp_path):
     examples = [("good net", True), ("not good", False), ("bad net", False), ("not bad", True)] * 5
-    train_sentiment(frame(spark, "text string, is_positive boolean", examples)).save(f"{tmp_path}/m")
+    labelled = frame(spark, "text string, is_positive boolean", examples)
+    train_sentiment(labelled).save(f"{tmp_path}/m")
     texts = ["not good", "NOT, Good!", "not bad", "unseen", "", None]
-    scored = score_sentiment(PipelineModel.load(f"{tmp_path}/m"), frame(spark, "text string", zip(texts)))
+    loaded = PipelineModel.load(f"{tmp_path}/m")
+    scored = score_sentiment(loaded, frame(spark, "text string", zip(texts)))
     chance = dict(scored.collect())
     assert chance["not good"] == chance["NOT, Good!"] < 0.5 < chance["not bad"]
     assert chance[None] == chance[""] == chance["unseen"]
@@ -122,7 +125,8 @@ def test_clusters(spark, data_dir, large_dir):
     counts = pd.crosstab(bought.customer_id, bought.category)
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    found = queries.customer_clusters(spark, data_dir).toPandas().set_index("customer_id").sort_index()
+    members = queries.customer_clusters(spark, data_dir).toPandas()
+    found = members.set_index("customer_id").sort_index()
     assert found.line_count.to_dict() == counts.sum(axis=1).to_dict()
     assert found.cluster_no.between(0, 7).all()
     offsets = profiles - profiles.groupby(found.cluster_no).transform("mean")
@@ -146,7 +150,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
     hits = baseline_hits = 0
     for customer, bought in earlier.items():
-        usual = [product for product in best_sellers[: len(bought) + 10] if product not in bought][:10]
+        usual = [best for best in best_sellers[: len(bought) + 10] if best not in bought][:10]
         assert len(picks[customer]) == len(usual) and not picks[customer] & bought
         hits += bool(later[customer] & picks[customer])
         baseline_hits += bool(later[customer].intersection(usual))
@@ -222,8 +226,16 @@ def test_forecast_extends_growth_and_season_and_ignores_the_future(spark):
         queries.review_sentiment_model,
         queries.review_topics,
         queries.customer_clusters,
+        queries.recommend_products,
+        queries.forecast_category_demand,
     ],
 )
-def test_training_without_examples_says_so(spark, empty_dir, query):
-    with pytest.raises(ValueError, match="to learn from"):
-        query(spark, empty_dir)
+def test_empty_sources_give_an_empty_result(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(("count", "low", "high"), [(0, 0.49, 0.51), (8, 0.5, 0.999)])
+def test_learning_from_no_examples_or_from_one_outcome(spark, count, low, high):
+    examples = frame(spark, "text string, is_positive boolean", [("good", True)] * count)
+    scored = score_sentiment(train_sentiment(examples), frame(spark, "text string", [("good",)]))
+    assert low < scored.first().positive_probability < high

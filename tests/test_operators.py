@@ -15,8 +15,8 @@ from starloom.operators.concurrency import together
 from starloom.operators.conform import conform
 from starloom.operators.frames import date_series
 from starloom.operators.graph import connected_components, follow_links
-from starloom.operators.hot_keys import attach_children, flag_groups, hot_keys
-from starloom.operators.joins import prefilter, skew_join
+from starloom.operators.hot_keys import hot_keys
+from starloom.operators.joins import attach_children, look_up, prefilter, skew_join
 from starloom.operators.selection import top_per_group
 from starloom.operators.sequences import Next, Previous, RunningMax, RunningSum, Sequences
 from tests.support import assert_rows, executed_plan, frame, settings
@@ -55,7 +55,7 @@ def test_a_sample_finds_the_hot_keys_of_large_input_only(spark, monkeypatch):
     rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     assert hot_keys(rows, "key") == []
     monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 1 << 20)
-    assert hot_keys(rows, "key") == [-1]
+    assert set(hot_keys(rows, "key")) == {-1, None}
 
 
 @pytest.mark.parametrize("payload", ["payload", "'the same in every row'"])
@@ -69,13 +69,24 @@ def test_a_parent_with_very_many_children_is_split(spark, skewed, as_if_large, p
     assert_rows(family, plain)
 
 
-def test_one_row_flags_its_whole_hot_group_across_tasks(spark):
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id < 20000, id % 2, id DIV 2) AS key")
-    condition = F.col("id").isin(7, 25_000)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"])
+def test_a_lookup_spreads_a_known_unknown_or_null_hot_key(spark, skewed, as_if_large, how, hot_key):
+    rows = skewed.withColumn("key", F.expr(f"if(key = 0, {hot_key}, key)"))
+    parents = spark.range(0, 60_000, 2).selectExpr("id AS key", "-id AS attribute")
     with settings(spark, AS_IF_LARGE):
-        flagged = flag_groups(rows, "key", "flag", condition, hot=[0, 1])
+        found = look_up(rows, parents, "key", how)
+        assert most_rows_in_a_task(found) < 4_000
+    assert_rows(found, rows.join(parents, "key", how))
+
+
+def test_one_child_flags_all_rows_of_its_parent_across_tasks(spark):
+    children = spark.range(0, 30_000, 1, 8).selectExpr("if(id < 20000, id % 2, id DIV 2) key", "id")
+    parents, condition = children.select("key").distinct(), F.col("id").isin(7, 25_000)
+    with settings(spark, AS_IF_LARGE):
+        flagged = attach_children(parents, children, "key", hot=[0, 1], flag=condition)
         assert most_rows_in_a_task(flagged) < 2_000
-    assert_rows(flagged, rows.withColumn("flag", F.col("key").isin(1, 12_500)))
+    assert_rows(flagged, children.withColumn("flag", F.col("key").isin(1, 12_500)))
 
 
 def test_a_prefilter_shuffles_nothing(spark, skewed):
@@ -118,12 +129,12 @@ def test_a_hot_sequence_is_spread_over_many_tasks(spark, skewed):
 
 @pytest.mark.parametrize("slice_rows", [10, 40, 10**6])
 def test_sequences_equal_plain_windows_wherever_the_cuts_fall(spark, slice_rows):
-    rng = random.Random(5)
+    pick = random.Random(5).choice
     rows = frame(
         spark,
         "key string, day int, n int, value int",
         [
-            (rng.choice([None, "hot", f"k{n % 40}"]), rng.choice([None, 1, 2]), n, rng.choice([None, n % 9]))
+            (pick([None, "hot", f"k{n % 40}"]), pick([None, 1, 2]), n, pick([None, n % 9]))
             for n in range(900)
         ],
     )

@@ -38,7 +38,7 @@ def test_quarantined_lines(spark, data_dir):
 
 def test_replies(spark, data_dir):
     expected = [
-        (line_id, n, record["id"], plain.string(reply.get("author")), plain.string(reply.get("text")))
+        (line_id, n, record["id"], *[plain.string(reply.get(name)) for name in ("author", "text")])
         for line_id, record in plain.accepted(source_records(data_dir, "review_lines")).items()
         if isinstance(record.get("replies"), list)
         for n, reply in enumerate(record["replies"])
@@ -101,7 +101,8 @@ def test_inferred_types_fit_both_layouts(spark):
         '[{"id": 1, "score": 1, "ok": true, "mixed": 7, "meta": {"a": 1}}]',
         '{"id": {"5": null}, "score": {"5": 2.5}, "mixed": {"5": "x"}}',
     ]
-    table = json_files.inferred_table(frame(spark, "file_id long, content string", enumerate(contents)))
+    files = frame(spark, "file_id long, content string", enumerate(contents))
+    table = json_files.inferred_table(files)
     assert table.dtypes[2:] == [
         ("id", "bigint"),
         ("meta", "string"),
@@ -109,7 +110,8 @@ def test_inferred_types_fit_both_layouts(spark):
         ("ok", "boolean"),
         ("score", "double"),
     ]
-    assert_rows(table, [(0, "0", 1, '{"a":1}', "7", True, 1.0), (1, "5", None, None, "x", None, 2.5)])
+    expected = [(0, "0", 1, '{"a":1}', "7", True, 1.0), (1, "5", None, None, "x", None, 2.5)]
+    assert_rows(table, expected)
 
 
 def test_inference_refuses_an_export_keyed_by_data(spark, monkeypatch):
@@ -122,7 +124,8 @@ def test_inference_refuses_an_export_keyed_by_data(spark, monkeypatch):
 def test_folder_of_exports_with_own_schema_and_stop_words(spark, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
-    (exports / "rows.json").write_text('[\n{"text": "The FISH", "tags": ["a", 1], "on": "2022-01-31"}]')
+    by_row = '[\n{"text": "The FISH", "tags": ["a", 1], "on": "2022-01-31"}]'
+    (exports / "rows.json").write_text(by_row)
     (exports / "columns.json").write_text('{"text": {"7": "fish, Été"}, "weight": {"7": 2}}')
     (exports / "cut.json").write_text('[{"text": "the')
     (exports / "error.json").write_text('{"error": "quota"}')

@@ -67,7 +67,7 @@ class Inbox:
                     return
 
     def deliver_shuffled(self, job, data_dir, *names):
-        """Deliver whole tables in three random parts, with stops in the second; yield after each."""
+        """Deliver the tables in three random parts, with stops in the second; yield after each."""
         tables = {name: [r.values() for r in source_records(data_dir, name)] for name in names}
         for rows in tables.values():
             random.Random(7).shuffle(rows)
@@ -162,7 +162,8 @@ def test_ratings_count_a_resend_once_and_an_edit_again(spark, inbox):
     inbox.drop("reviews", review(1, 5), review(2, 5), review(3, 10), review(4, 4, None))
     inbox.drop("reviews", review(5, 3, at(700)))
     inbox.run(job)
-    inbox.drop("reviews", review(6, 5), review(7, 2), review(8, 2, at(0) - timedelta(microseconds=1)))
+    just_before_monday = at(0) - timedelta(microseconds=1)
+    inbox.drop("reviews", review(6, 5), review(7, 2), review(8, 2, just_before_monday))
     inbox.run_with_stops(job)
 
     early = {-28: (1, 1, 2.0), -21: (3, 2, 3.0), -14: (3, 2, 3.0), -7: (3, 2, 3.0), 0: (2, 1, 3.5)}
@@ -185,7 +186,7 @@ def test_alerts_wait_for_the_payment_feed(spark, inbox):
     inbox.run(job)
     numbers = ("prepaid", "just in time", "paid late", "never paid")
     inbox.drop("invoices", *(invoice(number, 0) for number in numbers))
-    inbox.drop("invoices", invoice("later", 40), invoice("due at the end", 70), invoice("last", 100))
+    inbox.drop("invoices", invoice("later", 40), invoice("due at last", 70), invoice("last", 100))
     inbox.run(job)
     assert alerted() == []
 
