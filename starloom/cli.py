@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +17,8 @@ from starloom.functions.text import STOP_WORDS
 from starloom.history.dimension import CUSTOMER, PRODUCT
 from starloom.history.star import STAR_SOURCES, load_versioned_star
 from starloom.plans.catch_up import catch_up
-from starloom.plans.daily import run_daily_load
+from starloom.plans.daily import last_run, run_daily_load
+from starloom.plans.database_warehouse import DatabaseWarehouse
 from starloom.plans.dimensions import fill_calendar
 from starloom.plans.fact import order_fact
 from starloom.plans.warehouse import Warehouse
@@ -23,6 +26,7 @@ from starloom.quality import audits
 from starloom.quality.validation import CHECKED_TABLES, validate
 from starloom.reviews import cleaning
 from starloom.session import build_session
+from starloom.sources.jdbc import Database
 from starloom.sources.json_files import read_json_files, read_json_lines
 from starloom.sources.operational import OrderSources, read_raw, read_source, read_sources
 from starloom.sources.table import Table, save
@@ -61,7 +65,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load both dimensions, append new orders and rebuild open ones."""
-    print(run_daily_load(*_star(spark, args), args.run_at, args.legacy_lag))
+    if _is_connection_file(args.warehouse):
+        warehouse = DatabaseWarehouse(spark, _connection(args.warehouse)[0])
+        print(warehouse.run_daily_load(_order_sources(spark, args), args.run_at, args.legacy_lag))
+    else:
+        print(run_daily_load(*_star(spark, args), args.run_at, args.legacy_lag))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -77,16 +85,17 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Fill in customers that arrived late, and calendar days that documents refer to."""
-    sources, warehouse = _star(spark, args)
-    rows = warehouse.fact.repair_customers(sources.orders, warehouse.dim_customer.read())
+    """Rebuild frozen orders that changed, and fill in late customers and missing calendar days."""
+    sources, warehouse = _loaded_star(spark, args)
+    rebuilt = audits.repair_drift(warehouse.fact, sources, args.legacy_lag)
+    named = warehouse.fact.repair_customers(sources.orders, warehouse.dim_customer.read())
     days = fill_calendar(warehouse.dim_date, sources.orders, sources.invoices, sources.payments)
-    print(f"{rows} fact rows repaired, {days} calendar days added")
+    print(f"{rebuilt} fact rows rebuilt, {named} given their customer, {days} calendar days added")
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the stored fact for drift, dangling keys and overcounting, and store the findings."""
-    sources, warehouse = _star(spark, args)
+    sources, warehouse = _loaded_star(spark, args)
     fact, dimensions = warehouse.fact.read(), (warehouse.dim_date, warehouse.dim_customer)
     findings = {
         "drifted_orders": audits.drifted_orders(fact, order_fact(sources)),
@@ -158,25 +167,64 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _star(spark: SparkSession, args: Namespace) -> tuple[OrderSources, Warehouse]:
-    return OrderSources.from_parquet(spark, args.sources), Warehouse(spark, args.warehouse)
+    return _order_sources(spark, args), Warehouse(spark, args.warehouse)
+
+
+def _loaded_star(spark: SparkSession, args: Namespace) -> tuple[OrderSources, Warehouse]:
+    """The warehouse, and the sources as its last run saw them."""
+    sources, warehouse = _star(spark, args)
+    run_at = last_run(warehouse)
+    if run_at is None:
+        raise SystemExit(f"nothing has been loaded into {args.warehouse} yet")
+    return sources.entered_by(run_at), warehouse
+
+
+def _order_sources(spark: SparkSession, args: Namespace) -> OrderSources:
+    if _is_connection_file(args.sources):
+        return OrderSources.from_database(spark, *_connection(args.sources))
+    return OrderSources.from_parquet(spark, args.sources)
+
+
+def _is_connection_file(location: str) -> bool:
+    return location.endswith(".json")
+
+
+def _connection(path: str) -> tuple[Database, dict[str, str]]:
+    """The fields of a `Database` and any `queries`, kept in a file so that no password shows."""
+    settings = json.loads(Path(path).read_text(encoding="utf-8"))
+    queries = settings.pop("queries", {})
+    return Database(**settings), queries
+
+
+def _folder(location: str) -> str:
+    if _is_connection_file(location):
+        raise ArgumentTypeError("this job takes a folder here, not a database")
+    return location
+
+
+def _option(flag: str, **details) -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument(flag, **details)
+    return shared
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    sources = ArgumentParser(add_help=False)
-    sources.add_argument("--sources", required=True, help="folder of <table>.parquet exports")
-    warehouse = ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    lag = ArgumentParser(add_help=False)
-    lag.add_argument("--legacy-lag", action="store_true", help="repeat the first lag as the second")
+    exports, tables = "folder of <table>.parquet exports", "folder of the stored tables"
+    or_database = ", or the .json connection file of a database"
+    sources = _option("--sources", required=True, type=_folder, help=exports)
+    any_sources = _option("--sources", required=True, help=exports + or_database)
+    warehouse = _option("--warehouse", required=True, type=_folder, help=tables)
+    any_warehouse = _option("--warehouse", required=True, help=tables + or_database)
+    lag = _option("--legacy-lag", action="store_true", help="repeat the first lag as the second")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    job = command("daily-load", _daily_load, sources, warehouse, lag)
+    job = command("daily-load", _daily_load, any_sources, any_warehouse, lag)
     job.add_argument(
         "--run-at",
         type=datetime.fromisoformat,
@@ -184,15 +232,15 @@ def _parser() -> ArgumentParser:
         help="wall-clock time of the source system; now by default",
     )
 
-    job = command("catch-up", _catch_up, sources, warehouse, lag)
+    job = command("catch-up", _catch_up, any_sources, warehouse, lag)
     job.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
     job.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
 
-    job = command("snapshot", _snapshot, sources, warehouse)
+    job = command("snapshot", _snapshot, any_sources, warehouse)
     job.add_argument("--day", type=date.fromisoformat, required=True)
 
-    command("repair", _repair, sources, warehouse)
-    command("audit", _audit, sources, warehouse)
+    command("repair", _repair, any_sources, warehouse, lag)
+    command("audit", _audit, any_sources, warehouse)
     command("versioned-star", _versioned_star, sources, warehouse)
     command("validate", _validate, sources, warehouse)
 

@@ -14,10 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import stack
 from starloom.operators.joins import skew_join
 from starloom.plans.fact import fact_with_state, with_known_customer
 from starloom.schemas import BOOLEAN, FACT_ORDER, extended
 from starloom.sources.operational import OrderSources
+from starloom.sources.scratch import materialize
 from starloom.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
@@ -81,6 +83,18 @@ class StoredFact:
         log.info("wrote %d fact rows in place of the open orders", written)
         return written
 
+    def rebuild_orders(
+        self, order_numbers: DataFrame, sources: OrderSources, legacy_lag: bool = False
+    ) -> int:
+        """Replace the given orders, frozen or not, by their current state. They may open again."""
+        keys = materialize(order_numbers.select("order_number"))
+        with sources.narrowed_to(orders_present_in(keys, sources.orders)) as wanted:
+            # Deleting the keys as well lets an order move to the other partition, or vanish.
+            changes = stack([fact_with_state(wanted, legacy_lag), keys])
+            written = self.table.upsert(changes, delete_when=F.col("is_open").isNull())
+        log.info("rebuilt the given orders as %d fact rows", written)
+        return written
+
     def repair_customers(self, orders: DataFrame, customers: DataFrame) -> int:
         """Fill in the customer on rows that were stored before their customer's record arrived."""
         buyers = (

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_of_key, month_start
 from starloom.functions.measures import or_zero, total, total_usd, usd
 from starloom.operators.frames import one_row, stack
-from starloom.plans.fact import is_open_row, valued_orders
+from starloom.plans.fact import is_open_row, order_fact, valued_orders
+from starloom.plans.stored_fact import StoredFact
 from starloom.schemas import BIGINT
+from starloom.sources.operational import OrderSources
 
 _DATE_KEYS = ["order_date_id", "invoice_date_id", "payment_date_id"]
 
@@ -33,6 +35,12 @@ def drifted_orders(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def repair_drift(fact: StoredFact, sources: OrderSources, legacy_lag: bool = False) -> int:
+    """Rebuild the `drifted_orders` of the stored fact; return the number of rows written."""
+    drifted = drifted_orders(fact.closed_rows(), order_fact(sources))
+    return fact.rebuild_orders(drifted, sources, legacy_lag)
+
+
 def reconcile_totals(fact: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order month, sales from the lines against a plain sum over the fact's rows."""
     from_source = valued_orders(orders, lines).select("order_date", "usd_amount")

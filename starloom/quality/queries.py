@@ -8,7 +8,8 @@ from starloom.operators.frames import date_series
 from starloom.periods import FIRST_RUN
 from starloom.plans.dimensions import calendar_years, current_customers
 from starloom.plans.fact import order_fact
-from starloom.quality import audits, customers, documents
+from starloom.plans.stored_fact import StoredFact
+from starloom.quality import audits, customers, documents, profiles
 from starloom.quality.validation import CHECKED_TABLES, validate
 from starloom.sources.operational import OrderSources, read_raw, read_source, read_sources
 from starloom.sources.scratch import scratch_path
@@ -20,6 +21,17 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(tables, scratch_path(spark, "validation"))
 
 
+def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and the largest group of every column of the operational tables."""
+    tables = {name: read_source(spark, data_dir, name) for name in CHECKED_TABLES}
+    return profiles.column_profiles(tables)
+
+
+def suspect_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with fifty times their product's usual quantity, or with a price of zero."""
+    return profiles.suspect_lines(read_source(spark, data_dir, "order_lines"))
+
+
 def match_orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """References without a parent, with the intended parent where it was only mistyped."""
     return documents.orphan_documents(
@@ -45,6 +57,15 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.drifted_orders(order_fact(sources.entered_by(FIRST_RUN)), order_fact(sources))
 
 
+def repair_drifted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first run's stored fact, with `is_open`, after its drifted orders were rebuilt."""
+    sources = OrderSources.from_parquet(spark, data_dir)
+    fact = StoredFact(spark, scratch_path(spark, "fact"))
+    fact.append_new_orders(sources.entered_by(FIRST_RUN))
+    audits.repair_drift(fact, sources)
+    return fact.table.read()
+
+
 def reconcile_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a plain sum over the fact overcounts each month's sales."""
     sources = OrderSources.from_parquet(spark, data_dir)

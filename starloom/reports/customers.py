@@ -55,9 +55,8 @@ def rfm_scores(orders: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
         "f_score": F.col("order_count"),
         "m_score": F.col("usd_amount"),
     }
-    standings = customers.unpivot(
-        customers.columns, [usd(merit).alias(name) for name, merit in merits.items()], "kind", "merit"
-    )
+    of_one_type = [usd(merit).alias(name) for name, merit in merits.items()]
+    standings = customers.unpivot(customers.columns, of_one_type, "kind", "merit")
     ties = standings.groupBy("kind", "merit").agg(F.count("*").alias("tied"))
     ranked = Sequences.of(ties, ["kind"], ["merit"]).annotate(reached=RunningSum(F.col("tied")))
     worse = F.col("reached") - F.col("tied")

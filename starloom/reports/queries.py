@@ -48,6 +48,12 @@ def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.running_balances(*read_sources(spark, data_dir, *_DOCUMENTS))
 
 
+def days_sales_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's receivables, in days of that month's invoicing."""
+    sources = read_sources(spark, data_dir, *_DOCUMENTS)
+    return receivables.sales_outstanding(*sources, FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY)
+
+
 def payment_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each year's invoices still unpaid after each number of days."""
     sources = read_sources(spark, data_dir, "invoices", "payments")
@@ -90,6 +96,11 @@ def top_products_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products(*read_sources(spark, data_dir, *_ORDERS, "products"))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that make 80% of sales, those that make the next 15%, and the rest."""
+    return sales.abc_classes(read_source(spark, data_dir, "order_lines"))
+
+
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, returns and ratings of every product."""
     sources = read_sources(spark, data_dir, "products", "order_lines", "reviews")

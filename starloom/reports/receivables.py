@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.measures import total, total_usd, usd
 from starloom.operators.frames import date_series, stack
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import look_up
 from starloom.plans.fact import valued_orders
 
 
@@ -34,7 +34,9 @@ def funnel(
     progress = (
         with_first_payment(invoices, payments)
         .groupBy("order_number")
-        .agg(F.bool_or("has_payment").alias("any_paid"), F.bool_and("has_payment").alias("all_paid"))
+        .agg(
+            F.bool_or("has_payment").alias("any_paid"), F.bool_and("has_payment").alias("all_paid")
+        )
     )
     stage = (
         F.when(F.col("any_paid").isNull(), "uninvoiced")
@@ -178,19 +180,13 @@ def running_balances(
 
     An order is charged on its date and settled when the last of its invoices is first paid.
     """
-    all_paid = F.bool_and(F.col("paid_on").isNotNull())
-    settlements = (
-        with_first_payment(invoices, payments)
-        .groupBy("order_number")
-        .agg(F.when(all_paid, F.max("paid_on")).alias("settled_on"))
-    )
     value, is_settlement = F.col("usd_amount"), F.col("step") == 1
     steps = F.posexplode(F.array("order_date", "settled_on")).alias("step", "activity_date")
     so_far = Window.partitionBy("customer_id").orderBy("activity_date")
     balance = F.sum(F.col("charged_usd") - F.col("settled_usd")).over(so_far)
     return (
         valued_orders(orders.dropna(subset=["customer_id", "order_date"]), lines)
-        .join(settlements, "order_number", "left")
+        .join(_settlements(invoices, payments), "order_number", "left")
         .select("customer_id", value, steps)
         .where(F.col("activity_date").isNotNull())
         .groupBy("customer_id", "activity_date")
@@ -202,6 +198,45 @@ def running_balances(
     )
 
 
+def sales_outstanding(
+    orders: DataFrame,
+    lines: DataFrame,
+    invoices: DataFrame,
+    payments: DataFrame,
+    first_day: date,
+    last_day: date,
+) -> DataFrame:
+    """Per month, how many days of its invoicing are still uncollected at its end.
+
+    An order's value is receivable from its first invoice until each of its invoices has a payment.
+    """
+    first_month, month = first_day.replace(day=1), F.col("month_start")
+    invoiced, settled = F.col("invoiced_on"), F.col("settled_on")
+    steps = F.array(invoiced, F.when(settled < invoiced, invoiced).otherwise(settled))
+    is_invoicing, value = F.col("step") == 0, F.col("usd_amount")
+    moves = (
+        valued_orders(orders, lines)
+        .join(_settlements(invoices, payments).where(invoiced.isNotNull()), "order_number")
+        .select(value, F.posexplode(steps).alias("step", "date"))
+    )
+    monthly = (
+        stack([moves.dropna(), date_series(orders.sparkSession, first_month, last_day)])
+        .groupBy(month_start("date").alias("month_start"))
+        .agg(
+            total_usd(F.when(is_invoicing, value)).alias("invoiced_usd"),
+            total_usd(F.when(is_invoicing, value).otherwise(-value)).alias("change"),
+        )
+    )
+    billed, receivable = F.col("invoiced_usd"), usd(F.sum("change").over(Window.orderBy(month)))
+    days = receivable.cast("double") / billed.cast("double") * F.dayofmonth(F.last_day(month))
+    return monthly.select(
+        month,
+        billed,
+        receivable.alias("receivable_usd"),
+        F.when(billed > 0, days).alias("days_outstanding"),
+    ).where(month.between(first_month, last_day))
+
+
 def survival_curve(invoices: DataFrame, payments: DataFrame, observed_until: date) -> DataFrame:
     """Per invoice year, the Kaplan-Meier share of invoices still unpaid after each number of days.
 
@@ -227,9 +262,22 @@ def survival_curve(invoices: DataFrame, payments: DataFrame, observed_until: dat
     ).withColumn("unpaid_share", still_unpaid)
 
 
+def _settlements(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per invoiced order, `invoiced_on` and, once each invoice has a payment, `settled_on`."""
+    all_paid = F.bool_and(F.col("paid_on").isNotNull())
+    return (
+        with_first_payment(invoices, payments)
+        .groupBy("order_number")
+        .agg(
+            F.min("invoice_date").alias("invoiced_on"),
+            F.when(all_paid, F.max("paid_on")).alias("settled_on"),
+        )
+    )
+
+
 def _lags(start: str, parents: DataFrame, end: str, children: DataFrame) -> DataFrame:
     number, started, ended = f"{start}_number", f"{start}_date", f"{end}_date"
-    pairs = skew_join(children.select(number, ended), parents.select(number, started), number)
+    pairs = look_up(children.select(number, ended), parents.select(number, started), number)
     return pairs.where(F.col(started).isNotNull() & F.col(ended).isNotNull()).select(
         F.lit(f"{start}_to_{end}").alias("stage"),
         month_start(started).alias("start_month"),

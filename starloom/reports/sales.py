@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import days_of_year, is_weekend, month_start, year_start
 from starloom.functions.measures import line_amount, or_zero, total, total_usd, usd
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import look_up
 from starloom.operators.selection import top_per_group
+from starloom.operators.sequences import RunningSum, Sequences
 from starloom.plans.fact import valued_orders
 from starloom.reviews.current import current_reviews, valid_rating
+from starloom.sources.scratch import materialize
 
 # 52 weeks, so that the day a year earlier is the same weekday.
 _RETAIL_YEAR_DAYS = 364
@@ -24,12 +26,12 @@ def catalogue(products: DataFrame) -> DataFrame:
 def ordered_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that belong to one of the orders, with its `customer_id` and `order_date`."""
     heads = orders.select("order_number", "customer_id", "order_date")
-    return skew_join(lines, heads, "order_number")
+    return look_up(lines, heads, "order_number")
 
 
 def purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """The `ordered_lines` with a positive quantity of a known product, with its `category`."""
-    bought = skew_join(lines.where(F.col("quantity") > 0), catalogue(products), "product_id")
+    bought = look_up(lines.where(F.col("quantity") > 0), catalogue(products), "product_id")
     return ordered_lines(orders, bought)
 
 
@@ -86,9 +88,9 @@ def daily_trend(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 
     A category gets every day of each year in which it has lines.
     """
-    sold = ordered_lines(orders.where(F.col("order_date").isNotNull()), lines)
+    described = look_up(lines, catalogue(products), "product_id", "left")
     daily = (
-        skew_join(sold, catalogue(products), "product_id", "left")
+        ordered_lines(orders.where(F.col("order_date").isNotNull()), described)
         .groupBy("category", "order_date")
         .agg(F.sum(line_amount()).alias("amount"))
     )
@@ -126,6 +128,37 @@ def top_products(
     return ranked.select(*group, "sales_rank", "product_id", "name", "usd_amount")
 
 
+def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """The products with positive sales, best first, in the classes A, B and C.
+
+    Class A is the fewest products that make `a_percent` of their sales; B takes it to `b_percent`.
+    """
+    amount, reached = F.col("usd_amount"), F.col("reached")
+    sales = materialize(
+        lines.dropna(subset=["product_id"])
+        .groupBy("product_id")
+        .agg(total_usd(line_amount()).alias("usd_amount"))
+        .where(amount > 0)
+    )
+    listed = sales.withColumns({"list": F.lit("all products"), "shortfall": -amount})
+    ranked = Sequences.of(listed, ["list"], ["shortfall", "product_id"]).annotate(
+        sales_rank=RunningSum(F.lit(1)), reached=RunningSum(amount)
+    )
+    overall, percent_before = sales.agg(F.sum(amount)).scalar(), (reached - amount) * 100
+    sales_class = (
+        F.when(percent_before < overall * a_percent, "A")
+        .when(percent_before < overall * b_percent, "B")
+        .otherwise("C")
+    )
+    return ranked.rows().select(
+        "product_id",
+        "sales_rank",
+        amount,
+        (reached.cast("double") / overall.cast("double")).alias("cumulative_share"),
+        sales_class.alias("sales_class"),
+    )
+
+
 def product_scorecard(products: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Sales, returns and review ratings of every product in the catalogue."""
     quantity = F.col("quantity").cast("long")

@@ -1,10 +1,16 @@
 """The command line, run the way a scheduler would."""
 
+import json
 import shutil
+from decimal import Decimal
 
 import pytest
 
 from starloom.cli import main
+from starloom.periods import FINAL_RUN
+from starloom.plans.fact import order_fact
+from starloom.sources.jdbc import execute, read_query
+from starloom.sources.operational import ORDER_TABLES, OrderSources
 from starloom.sources.table import read_table
 from tests.support import assert_rows
 
@@ -29,11 +35,44 @@ def test_a_warehouse_from_first_load_to_export(spark, run, sample_dir, tmp_path)
 
     fact = f"{tmp_path}/fact_order_accumulating"
     before = read_table(spark, fact)
-    assert len(run("compact", fact).splitlines()) == 3
+    rebuilt = order_fact(OrderSources.from_parquet(spark, sample_dir).entered_by(FINAL_RUN))
+    assert_rows(before.drop("is_open"), rebuilt)
+
+    unused = run("compact", fact).splitlines()
+    for stored, is_unused in ((before, True), (read_table(spark, fact), False)):
+        assert {any(f in path for f in unused) for path in stored.inputFiles()} == {is_unused}
     run("export", fact, tmp_path / "export")
     assert_rows(spark.read.parquet(f"{tmp_path}/export"), before)
 
 
+def test_a_load_between_databases_with_other_names_and_no_entry_times(
+    spark, run, new_database, tmp_path
+):
+    shop, star = new_database(), new_database()
+    execute(
+        spark,
+        shop,
+        "CREATE VIEW buyers (id, name) AS VALUES (1, 'Ani')",
+        "CREATE VIEW sales (nr, buyer, made) AS VALUES ('A', 1, DATE('2022-08-01'))",
+        "CREATE VIEW items (sale, product, units, price) AS VALUES ('A', 7, 2, 10.500)",
+        "CREATE VIEW bills (nr, sale, made) AS VALUES ('I', 'A', DATE('2022-08-03'))",
+        "CREATE VIEW receipts (nr, bill, made) AS VALUES ('P', 'I', DATE('2022-08-08'))",
+    )
+    views = ("buyers", "sales", "items", "bills", "receipts")
+    queries = {table: f"SELECT * FROM {view}" for table, view in zip(ORDER_TABLES, views)}
+    (tmp_path / "shop.json").write_text(json.dumps({"url": shop.url, "queries": queries}))
+    (tmp_path / "star.json").write_text(json.dumps({"url": star.url, "connections": 2}))
+    places = ("--sources", tmp_path / "shop.json", "--warehouse", tmp_path / "star.json")
+
+    assert "fact_rows_written=1" in run("daily-load", *places, "--legacy-lag")
+    assert_rows(
+        read_query(spark, star, "SELECT * FROM fact_order_accumulating"),
+        [(20220801, 20220803, 20220808, 1, "A", "I", "P", 2, Decimal("21.00"), 2, 2)],
+    )
+    with pytest.raises(SystemExit):
+        run("audit", *places)
+
+
 def test_snapshot_and_versioned_star(run, sample_dir, tmp_path):
     places = ("--sources", sample_dir, "--warehouse", tmp_path)
     assert "rows as of 2021-06-30" in run("snapshot", *places, "--day", "2021-06-30")

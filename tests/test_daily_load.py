@@ -13,9 +13,10 @@ from starloom.plans import dimensions
 from starloom.plans.catch_up import catch_up
 from starloom.plans.daily import RunReport, last_run, run_daily_load
 from starloom.plans.database_warehouse import DatabaseWarehouse
-from starloom.plans.fact import open_orders
+from starloom.plans.fact import open_orders, order_fact
 from starloom.plans.order_changes import OrderBook, apply_order_changes
 from starloom.plans.warehouse import Warehouse
+from starloom.quality.audits import repair_drift
 from starloom.sources.jdbc import execute
 from starloom.sources.operational import OrderSources, read_source, read_sources, split_at
 from tests.support import assert_rows, executed_plan, frame, write_sources
@@ -145,7 +146,7 @@ def test_the_same_runs_into_a_database_that_has_one_table_already(spark, sources
 
 
 def test_a_run_that_fails_midway_loses_nothing_and_can_be_retried(sources, loaded):
-    failing = F.when(F.col("order_number") == "D", F.raise_error("lost")).otherwise(F.col("quantity"))
+    failing = F.expr("if(order_number = 'D', raise_error('lost'), quantity)")
     broken = replace(sources, lines=sources.lines.withColumn("quantity", failing))
     with pytest.raises(Exception, match="lost"):
         run_daily_load(broken, loaded, SECOND_RUN)
@@ -168,7 +169,8 @@ def test_appending_one_new_order_and_then_none(sources, loaded):
 
 
 def test_open_orders_that_moved_or_vanished_leave_no_rows_behind(spark, sources, loaded):
-    moved = replace(sources, orders=frame(spark, "order_headers", [("C", 2, date(2021, 8, 4), EARLY)]))
+    only_order = frame(spark, "order_headers", [("C", 2, date(2021, 8, 4), EARLY)])
+    moved = replace(sources, orders=only_order)
     assert loaded.fact.rebuild_open_orders(moved) == 1
     assert_rows(loaded.fact.read(), [*CLOSED, (20210804, *C_PAID[1:-2], 365, 10)])
 
@@ -185,6 +187,14 @@ def test_a_late_customer_is_repaired_once(sources, loaded):
     assert loaded.fact.read().where("order_number = 'E'").first().customer_id == 99
 
 
+def test_a_repaired_order_opens_again_and_then_follows_the_source(spark, sources, loaded):
+    unpaid = frame(spark, "invoices", [("IE2", "E", *dated(12))])
+    later = replace(sources, invoices=sources.invoices.union(unpaid))
+    assert [repair_drift(loaded.fact, later) for _ in range(2)] == [4, 0]
+    run_daily_load(later, loaded, SECOND_RUN)
+    assert_rows(loaded.fact.read(), order_fact(later))
+
+
 def test_a_snapshot_replaces_only_its_own_day(sources, warehouse):
     warehouse.take_snapshot(sources, date(2022, 8, 2))
     for _ in range(2):
@@ -205,7 +215,8 @@ def test_one_stored_day_blocks_its_year_until_the_calendar_is_filled(spark, sour
     assert_rows(calendar.read(), [(20220813, date(2022, 8, 13), 8, 3, 2022, True)])
     assert dimensions.append_calendar_year(calendar, date(2020, 12, 31)) == 366
     assert dimensions.append_calendar_year(calendar) >= 365
-    assert dimensions.fill_calendar(calendar, sources.orders, sources.invoices, sources.payments) == 364
+    documents = sources.orders, sources.invoices, sources.payments
+    assert dimensions.fill_calendar(calendar, *documents) == 364
 
 
 def test_upserting_customers_again_writes_nothing(sources, warehouse):
@@ -227,7 +238,9 @@ def test_order_changes_merge_in_any_order_and_may_repeat(spark, odd_dir, tmp_pat
     assert_rows(book.rejected.read(), changes.where("op NOT IN ('update', 'delete')").distinct())
 
 
-def test_catching_up_in_parts_and_after_a_stop_equals_daily_runs(spark, odd_dir, tmp_path, monkeypatch):
+def test_catching_up_in_parts_and_after_a_stop_equals_daily_runs(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     sources = OrderSources.from_parquet(spark, odd_dir)
     runs = [FIRST_RUN + timedelta(days=n) for n in range(4)]
     daily, log, stored, still_open = Warehouse(spark, f"{tmp_path}/daily"), [], 0, 0
