@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.opaque import with_opaque_column
+
 JSON_SPACE = r"[ \t\r\n]"
 
-_DATE_PATTERN = r"\d{4}-\d{2}-\d{2}"
+_DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TEXT_FORMATS = {
     T.DateType(): rf"\A{_DATE_PATTERN}\z",
     T.TimestampNTZType(): rf"\A{_DATE_PATTERN}T\d\d:\d\d:\d\d\z",
@@ -33,12 +35,8 @@ def with_parsed_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
     digest = F.md5(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == digest
-    # Passing through a generator keeps the optimizer from repeating the parse in every filter.
-    return (
-        rows.withColumn("_wrapped", wrapped)
-        .withColumn(name, F.explode(F.array(F.when(is_whole, member("_wrapped", "$[0]")))))
-        .drop("_wrapped")
-    )
+    parsed = F.when(is_whole, member("_wrapped", "$[0]"))
+    return with_opaque_column(rows.withColumn("_wrapped", wrapped), name, parsed).drop("_wrapped")
 
 
 def is_blank(text: Column) -> Column:

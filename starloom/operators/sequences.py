@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.functions.opaque import with_opaque_column
 from starloom.operators.sizes import reads_little
 
 SLICE_ROWS = 100_000
@@ -212,7 +213,8 @@ def _with_slice(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
         ahead = F.col("_slice") + 2**power
         reached = F.try_element_at("_cuts", ahead) <= position
         rows = rows.withColumn("_slice", F.when(reached, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
+    # Each step uses the one before three times, so inlining them all would take exponential time.
+    return with_opaque_column(rows, "_slice", F.col("_slice")).drop("_cuts")
 
 
 def _look_up(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:

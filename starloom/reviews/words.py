@@ -23,6 +23,9 @@ from starloom.operators.selection import top_per_group
 from starloom.reviews.current import STARS, current_reviews, valid_rating
 from starloom.sources.scratch import materialize
 
+# The sketches of all tasks are first merged in this many, so that no single task merges them all.
+_MERGE_TASKS = 512
+
 
 def token_rows(reviews: DataFrame) -> DataFrame:
     """One row per token of each delivery, with its position from 0."""
@@ -128,10 +131,16 @@ def dominant_terms(
     # A frequent-items sketch with m counters errs by at most 3.5 / m of the total.
     counters = ceil(3.5 / (tolerance / 2))
     most_reported = ceil(1 / (min_share - tolerance / 2))
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(most_reported), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(term, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {most_reported})")
     return (
         _terms(reviews, stop_words)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
+        .groupBy(F.spark_partition_id() % _MERGE_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+        # Without a group Spark would also merge no sketches at all, which it fails at.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("tokens").alias("total_tokens"))
         .select(F.inline("leaders").alias("term", "approx_occurrences"), "total_tokens")
         .where(F.col("approx_occurrences") >= (min_share - tolerance / 2) * F.col("total_tokens"))
     )

@@ -15,13 +15,13 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the entries that start with neither a dot nor an underscore, sorted."""
-        return [entry.getPath().getName() for entry in self._entries()]
+    def names(self, pattern: str = "[^._]*") -> list[str]:
+        """The sorted names that match a glob; by default, those of the entries not hidden."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
 
-    def last_name(self) -> str | None:
+    def last_name(self, pattern: str) -> str | None:
         """The last of `names`, or None, without fetching the others from the JVM."""
-        entries = self._entries()
+        entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read(self, name: str) -> str:
@@ -51,5 +51,5 @@ class Folder:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    def _entries(self):
-        return self._system.globStatus(self._new_path(self._path, "[^._]*")) or []
+    def _entries(self, pattern: str):
+        return self._system.globStatus(self._new_path(self._path, pattern)) or []

@@ -27,8 +27,8 @@ from starloom.operators.joins import skew_join
 from starloom.schemas import BIGINT, BOOLEAN, extended
 from starloom.sources.files import Folder
 
-# A table is compacted when it is spread over more folders than this.
-MAX_FOLDERS = 100
+# A table is compacted when it is spread over more loads than this.
+MAX_LOADS = 100
 
 Marks = Mapping[str, str | int]
 
@@ -46,6 +46,10 @@ class _Version:
     partition_by: str | None = None
     sort_by: list[str] = field(default_factory=list)
 
+    @property
+    def load_count(self) -> int:
+        return len(set(map(_load_id, self.folders)))
+
 
 class Table:
     """A stored table with a declared schema. Rows are converted to it, by name, when written.
@@ -169,7 +173,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as a single load, after which reads are plain scans."""
-        if len({_load_id(folder) for folder in self._current().folders}) > 1:
+        if self._current().load_count > 1:
             self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -178,7 +182,7 @@ class Table:
         A write in progress is among them, and older readers may still be using the others.
         """
         used = set(self._current().folders)
-        loads = Folder(self.spark, self.path).names()
+        loads = Folder(self.spark, self.path).names("load_id=*")
         found = [folder for load in loads for folder in self._folders_of(load) or [load]]
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
@@ -205,7 +209,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write a new load. Return its folders with any rows, and its rows less deletions."""
-        last = Folder(self.spark, self.path).last_name()
+        last = Folder(self.spark, self.path).last_name("load_id=*")
         load = f"load_id={_load_id(last) + 1 if last else 1:010d}"
         partitions = [self.partition_by] if self.partition_by else []
         if self.sort_by:
@@ -237,7 +241,7 @@ class Table:
         content = asdict(version)
         if {**content, "number": current.number} != asdict(current):
             self._versions.publish(f"{version.number:010d}.json", json.dumps(content))
-        if len(folders) > MAX_FOLDERS:
+        if version.load_count > MAX_LOADS:
             self.compact()
 
 
@@ -254,7 +258,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _latest_version(versions: Folder) -> _Version:
-    name = versions.last_name()
+    name = versions.last_name("*.json")
     return _Version() if name is None else _Version(**json.loads(versions.read(name)))
 
 

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # A plan that is too large to compile fails, instead of quietly running slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         },
@@ -62,6 +64,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def data_dirs(sample_dir, odd_dir, empty_dir) -> list[str]:
+    """All kinds of source folder, for checking them side by side."""
+    return [sample_dir, odd_dir, empty_dir]
+
+
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
     """Makes small input take the paths of large input, on which a few rows are a hot key."""

@@ -90,6 +90,7 @@ ODD_LINES = [
     '{"id": 5, "posted_at": "2022-02-25T23:13:31Z"}',
     '{"id": 5, "posted_at": "2022-02-25T23:13:31\\n"}',
     '{"id": 5, "posted_at": "2022-02-25T24:00:00"}',
+    '{"id": 5, "posted_at": "0000-01-01T00:00:00"}',
     '{"id": 5, "posted_at": "2022-03-13T02:30:00", "text": {"a": 1}, "replies": {"text": "x"}}',
     '{"id": 6, "replies": [null, {"author": "a", "text": 1}, [], "s", {},'
     ' {"text": "t", "text": " u"}]}',

@@ -77,7 +77,10 @@ def run_sql(folder: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[t
 def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
-    assert_rows(actual, rows)
+    try:
+        assert_rows(actual, rows)
+    except AssertionError as difference:
+        raise AssertionError(f"over {folder}: {difference}") from None
 
 
 @contextmanager

@@ -127,6 +127,16 @@ def test_a_hot_sequence_is_spread_over_many_tasks(spark, skewed):
     assert max(rows for _, rows, _ in per_task) < 4_000
 
 
+@pytest.mark.parametrize("count", [1_000, 300_000])
+def test_a_sequence_with_very_many_slices(spark, count):
+    rows = spark.range(count).selectExpr("'hot' AS key", "format_string('%09d', id) AS place", "id")
+    sequences = Sequences.of(rows, ["key"], ["place"], slice_rows=10)
+    even = sequences.annotate(n=RunningSum(F.lit(1))).where(F.col("n") % 2 == 0)
+    found = even.annotate(before=Previous(F.col("id"))).rows()
+    gaps = found.groupBy(F.col("n") - F.col("id"), F.col("id") - F.col("before")).count()
+    assert_rows(gaps, [(1, None, 1), (1, 2, count // 2 - 1)])
+
+
 @pytest.mark.parametrize("slice_rows", [10, 40, 10**6])
 def test_sequences_equal_plain_windows_wherever_the_cuts_fall(spark, slice_rows):
     pick = random.Random(5).choice

@@ -1,9 +1,12 @@
 """Every ready-made query that plain SQL can state returns what that SQL returns."""
 
+from functools import partial
+
 import pytest
 
 from starloom.catalog import ready_made_queries, statement_of
 from starloom.operators import sizes
+from starloom.operators.concurrency import together
 from tests.support import assert_matches_sql, executed_plan, settings
 
 QUERIES = ready_made_queries()
@@ -13,11 +16,14 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement_of(QUERIES[name]))
-    plan = executed_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_matches_its_sql(spark, data_dirs, name):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, statement_of(QUERIES[name]))
+        plan = executed_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    together(spark, *[partial(check, data_dir) for data_dir in data_dirs])
 
 
 @pytest.mark.parametrize(
@@ -32,6 +38,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "load_fact_incremental",
         "sync_open_orders",
         "join_orders_lines",
+        "price_realization",
+        "product_abc_classes",
+        "validate_sources",
     ],
 )
 def test_result_is_the_same_with_hot_keys_and_no_broadcasts(spark, odd_dir, name, as_if_large):
