@@ -1,21 +1,26 @@
 """Finding the keys that have too many rows for one task, and spreading their rows.
 
-A sample finds the hot keys, and their rows alone get a salt. The sample only decides where rows go:
-results are exact whatever it finds. Without hot keys, a join stays a plain one.
+A sample finds the hot keys, and each gets a number of salts in proportion to its rows. The sample
+only decides where rows go: results are exact whatever it finds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from math import ceil, log2
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.sizes import reads_little, shuffle_tasks
 
+# Each hot value of a key column, with the number of salts that its rows are spread over.
+HotKeys = Mapping[Any, int]
+
 SAMPLE_FRACTION = 0.001
 
-# A key is hot if it is sampled this often, which stands for about 20,000 rows.
+# A hot key is sampled at least this often, which stands for about 20,000 rows.
 HOT_IN_SAMPLE = 20
 
 # Only the hottest keys are salted. Each of the others holds less than a thousandth of the rows.
@@ -25,32 +30,44 @@ MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that have very many rows. Evaluates that column once."""
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of `key`, null included, that would fill over a quarter of an average task.
+
+    This evaluates that one column, unless the input is small.
+    """
     if reads_little(rows):
-        return []
-    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=1).groupBy(key).count()
-    hottest = sampled.where(F.col("count") >= HOT_IN_SAMPLE).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+        return {}
+    counts = (
+        rows.select(key)
+        .sample(SAMPLE_FRACTION, seed=1)
+        .rollup(key)
+        .agg(F.count("*").alias("sampled"), F.grouping(key).alias("is_total"))
+        .where(F.col("sampled") >= HOT_IN_SAMPLE)
+        .orderBy(F.desc("is_total"), F.desc("sampled"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not counts:
+        return {}
+    total, *keys = counts
+    per_salt = total.sampled / (_SALTS_PER_TASK * shuffle_tasks(rows))
+    needed = {row[key]: row.sampled / per_salt for row in keys}
+    return {value: 2 ** ceil(log2(salts)) for value, salts in needed.items() if salts > 2}
 
 
-def is_among(key: str, hot: Sequence) -> Column:
-    """Whether the row's key is one of the hot ones; never null."""
-    column = F.col(key)
-    listed = column.isin([value for value in hot if value is not None])
-    return column.isNull() | listed if None in hot else column.isNotNull() & listed
+def salt_count(key: str, hot: HotKeys) -> Column:
+    """The number of salts of the row's key; 1 unless it is hot."""
+    count = F.when(F.col(key).isNull(), hot.get(None, 1))
+    for salts in sorted(set(hot.values())):
+        count = count.when(F.col(key).isin([value for value in hot if hot[value] == salts]), salts)
+    return count.otherwise(1)
 
 
-def salt_both(rows: DataFrame, partners: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides of a join: hot rows get one of many values, their partners all.
+def salt_both(rows: DataFrame, partners: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt` to both sides of a join: each row gets one of its salts, its partners all.
 
     Unlike a random salt it is the same when a lost task is run again. The task's number is part of
     it, so that even identical rows are spread.
     """
-    count = _SALTS_PER_TASK * shuffle_tasks(rows)
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, count - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
-        partners.withColumn("_salt", F.explode(every_salt)),
-    )
+    one = F.when(salts > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
+    return rows.withColumn("_salt", one.otherwise(0)), partners.withColumn("_salt", every)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import quoted
-from starloom.operators.hot_keys import hot_keys, is_among, salt_both
+from starloom.operators.hot_keys import HotKeys, hot_keys, salt_both, salt_count
 from starloom.operators.sizes import reads_little
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -35,7 +35,7 @@ def skew_join(
     *,
     where: Column | None = None,
     null_safe: bool = False,
-    hot: Sequence = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Equi-join whose hot keys are split: on `left`, and for an inner join on either side.
 
@@ -43,11 +43,11 @@ def skew_join(
     on that hash first is also faster than comparing document numbers that share a long prefix.
 
     `where` adds a condition on the other columns, and `null_safe` lets null keys match each other.
-    `hot` lists values of the first key to salt. The key columns appear once, as `left` has them.
+    `hot` names values of the first key to salt. The key columns appear once, as `left` has them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if hot:
-        left, right = salt_both(left, right, is_among(keys[0], hot))
+        left, right = salt_both(left, right, salt_count(keys[0], hot))
         joined = skew_join(left, right, [*keys, "_salt"], how, where=where, null_safe=null_safe)
         return joined.drop("_salt")
 
@@ -67,9 +67,9 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
-def keys_to_salt(rows: DataFrame, parents: DataFrame, on: str) -> list:
+def keys_to_salt(rows: DataFrame, parents: DataFrame, on: str) -> HotKeys:
     """The hot keys of `rows`, or none if `parents` is so small that the rows are not shuffled."""
-    return [] if reads_little(parents) else hot_keys(rows, on)
+    return {} if reads_little(parents) else hot_keys(rows, on)
 
 
 def look_up(
@@ -85,20 +85,22 @@ def look_up(
 
 
 def attach_children(
-    parents: DataFrame, children: DataFrame, on: str, hot: Sequence | None = None, **flags: Column
+    parents: DataFrame, children: DataFrame, on: str, hot: HotKeys | None = None, **flags: Column
 ) -> DataFrame:
     """Left join from unique parents to their children, whose side Spark itself never splits.
 
-    `hot` lists the keys to salt, each of which must have a child. By default they are measured.
+    `hot` names the keys to salt, each of which must have a child. By default they are measured.
     Each of `flags` is a non-null condition on the children's columns, and adds a column that tells
     whether it holds on any row of the same parent. That needs no further shuffle of the result.
     """
-    hot = [key for key in (hot_keys(children, on) if hot is None else hot) if key is not None]
+    hot = hot_keys(children, on) if hot is None else hot
+    hot = {key: salts for key, salts in hot.items() if key is not None}
     if not hot:
         return _with_flags(parents.join(children, on, "left"), [on], flags)
 
-    is_hot, group = is_among(on, hot), [on, "_salt"]
-    salted, repeated = salt_both(children.withColumn("_found", F.lit(True)), parents, is_hot)
+    salts, group = salt_count(on, hot), [on, "_salt"]
+    is_hot = salts > 1
+    salted, repeated = salt_both(children.withColumn("_found", F.lit(True)), parents, salts)
     joined = _with_flags(repeated.join(salted, group, "left"), group, flags)
     for name, condition in flags.items():
         # A hot parent's rows lie in many tasks, so the flagged ones among `hot` are listed apart.
@@ -118,13 +120,13 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys, keys.columns, "left_anti")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     """Drop, as they are scanned, the rows that a later join with `wanted` could not match.
 
-    Eight bytes per row of `wanted` are broadcast, so check its size with `fits_broadcast` first.
+    Eight bytes per row of `wanted` are broadcast, so check its size first.
     """
-    hashes = wanted.select(F.xxhash64(on).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(on) == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
 def _with_flags(rows: DataFrame, group: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:

@@ -7,12 +7,14 @@ overcount; take them from `valued_orders` instead.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, lag_days
 from starloom.functions.measures import line_amount, or_zero, usd
-from starloom.operators.hot_keys import hot_keys
+from starloom.operators.hot_keys import HotKeys, hot_keys
 from starloom.operators.joins import attach_children, look_up
 from starloom.sources.operational import OrderSources
 
@@ -57,7 +59,7 @@ def document_chains(orders: DataFrame, invoices: DataFrame, payments: DataFrame)
     invoices = invoices.select("invoice_number", "order_number", "invoice_date")
     payments = payments.select("payment_number", "invoice_number", "payment_date")
     hot_invoices = hot_keys(payments, "invoice_number")
-    hot_orders = hot_keys(invoices, "order_number") + _orders_of(invoices, hot_invoices)
+    hot_orders = _hot_orders(invoices, hot_invoices)
 
     settlements = attach_children(invoices, payments, "invoice_number", hot_invoices)
     lacks_date = F.expr("invoice_date IS NULL OR payment_date IS NULL")
@@ -109,8 +111,10 @@ def order_fact(sources: OrderSources, legacy_lag: bool = False) -> DataFrame:
     return fact_with_state(sources, legacy_lag).drop("is_open")
 
 
-def _orders_of(invoices: DataFrame, invoice_numbers: list[str]) -> list[str]:
-    if not invoice_numbers:
-        return []
-    named = invoices.where(F.col("invoice_number").isin(invoice_numbers)).select("order_number")
-    return [row.order_number for row in named.dropna().collect()]
+def _hot_orders(invoices: DataFrame, hot_invoices: HotKeys) -> HotKeys:
+    """An order has very many rows if it has very many invoices, or one of them is hot."""
+    salts = Counter(hot_keys(invoices, "order_number"))
+    if hot_invoices:
+        for invoice in invoices.where(F.col("invoice_number").isin(list(hot_invoices))).collect():
+            salts[invoice.order_number] += hot_invoices[invoice.invoice_number]
+    return salts

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from starloom.functions.measures import total
 from starloom.operators.conform import conform
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import prefilter, skew_join
 from starloom.operators.selection import latest_per_key
+from starloom.operators.sizes import reads_little
 from starloom.sources.scratch import cached
 from starloom.sources.table import Table
 
@@ -34,15 +35,25 @@ class Appendable(Protocol):
         """Add the rows, all or nothing, and return their number."""
 
 
+def stored_matches(table: Appendable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those stored rows that equal a row of the batch, which has their types, in `on`.
+
+    For a small batch the others are dropped as they are scanned, so the table is not shuffled.
+    """
+    stored = table.read()
+    if reads_little(batch) and not reads_little(stored):
+        return prefilter(stored, batch, *on)
+    return stored
+
+
 def append_unseen(table: Appendable, rows: DataFrame, on: Sequence[str] | None = None) -> int:
     """Append the rows whose values in `on`, by default the table's key, are not stored yet.
 
     Return the number of rows appended.
     """
-    on = on or table.key
-    stored = table.read().select(*on).distinct()
-    unseen = skew_join(conform(rows, table.schema), stored, on, "left_anti", null_safe=True)
-    return table.append(unseen)
+    on, rows = on or table.key, conform(rows, table.schema)
+    stored = stored_matches(table, rows, on).select(*on).distinct()
+    return table.append(skew_join(rows, stored, on, "left_anti", null_safe=True))
 
 
 def merge_newest(table: Table, rows: DataFrame, sequence: str) -> int:
@@ -51,7 +62,8 @@ def merge_newest(table: Table, rows: DataFrame, sequence: str) -> int:
     The result does not depend on the order of the batches. Return the number of keys changed.
     """
     newest = latest_per_key(conform(rows, table.schema), table.key, [sequence])
-    stored = table.read().select(*table.key, F.col(sequence).alias("_stored"))
+    rivals = stored_matches(table, newest, table.key)
+    stored = rivals.select(*table.key, F.col(sequence).alias("_stored"))
     outdated = F.col(sequence) <= F.col("_stored")
     return table.upsert(
         skew_join(newest, stored, table.key, "left_anti", where=outdated, null_safe=True)

@@ -53,11 +53,16 @@ def most_rows_in_a_task(rows):
 
 def test_a_sample_finds_the_hot_keys_of_large_input_only(spark, monkeypatch):
     rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    assert hot_keys(rows, "key") == []
+    assert hot_keys(rows, "key") == {}
     monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 1 << 20)
     assert set(hot_keys(rows, "key")) == {-1, None}
 
 
+def test_keys_get_salts_in_proportion_to_their_rows(spark, as_if_large):
+    key = "CASE WHEN id < 3000 THEN -1 WHEN id < 3350 THEN -2 ELSE id % 100 END AS key"
+    assert hot_keys(spark.range(6400).selectExpr(key), "key") == {-1: 32, -2: 4}
+
+
 @pytest.mark.parametrize("payload", ["payload", "'the same in every row'"])
 def test_a_parent_with_very_many_children_is_split(spark, skewed, as_if_large, payload):
     parents = spark.range(-5, 60_000).selectExpr("nullif(id, -5) AS key")
@@ -84,7 +89,7 @@ def test_one_child_flags_all_rows_of_its_parent_across_tasks(spark):
     children = spark.range(0, 30_000, 1, 8).selectExpr("if(id < 20000, id % 2, id DIV 2) key", "id")
     parents, condition = children.select("key").distinct(), F.col("id").isin(7, 25_000)
     with settings(spark, AS_IF_LARGE):
-        flagged = attach_children(parents, children, "key", hot=[0, 1], flag=condition)
+        flagged = attach_children(parents, children, "key", hot={0: 256, 1: 512}, flag=condition)
         assert most_rows_in_a_task(flagged) < 2_000
     assert_rows(flagged, children.withColumn("flag", F.col("key").isin(1, 12_500)))
 

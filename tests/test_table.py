@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import sizes
 from starloom.operators.conform import SchemaMismatch
 from starloom.schemas import BIGINT, STRING, schema_of
 from starloom.sources import table as table_module
 from starloom.sources.files import Folder
-from starloom.sources.loads import append_unseen, delete_by_keys, merge_newest
+from starloom.sources.loads import append_unseen, delete_by_keys, merge_newest, stored_matches
 from starloom.sources.table import Table, read_table, save
 from tests.support import assert_rows, executed_plan, frame
 
@@ -108,6 +109,15 @@ def test_keyed_loads_can_be_repeated(table, rows):
     assert_rows(table.read(), [("a", 5), (None, 6), ("b", 2)])
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, table, rows, monkeypatch):
+    table.append(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 10_000)
+    batch = rows(("7", 6), ("8", 9), (None, 1), ("new", 0))
+    assert_rows(stored_matches(table, batch, ["key"]), [("7", 7), ("8", 8), (None, 0)])
+    assert append_unseen(table, batch) == 1
+    assert merge_newest(table, batch, "value") == 2
+
+
 def test_random_changes_match_a_list_across_compactions(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LOADS", 3)
     rng = random.Random(4)
