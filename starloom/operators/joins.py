@@ -120,15 +120,6 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys, keys.columns, "left_anti")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
-    """Drop, as they are scanned, the rows that a later join with `wanted` could not match.
-
-    Eight bytes per row of `wanted` are broadcast, so check its size first.
-    """
-    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
-
-
 def _with_flags(rows: DataFrame, group: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
     for name, condition in flags.items():
         rows = rows.withColumn(name, F.bool_or(condition).over(Window.partitionBy(*group)))

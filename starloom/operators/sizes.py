@@ -14,21 +14,20 @@ MAX_BROADCAST_ROWS = 1_000_000
 _MAX_TASKS_FOR_SMALL_INPUT = 8
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all sources behind the frame are known to be small together. Runs no job."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all sources behind the frame; huge if Spark does not know it. Runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) < SMALL_INPUT_BYTES
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
-def fits_broadcast(row_count: int) -> bool:
-    """Whether so many rows of fixed width may be sent to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all sources behind the frame are known to be small together."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint that counted rows of fixed width be broadcast, unless there are too many of them."""
-    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -1,39 +1,44 @@
-"""The Spark session that the jobs are designed for."""
+"""The Spark session that the jobs are designed for. They give the same results in any other."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These can only be set as the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A load or a stream's batch repeats more compiled plans than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or `spark-submit` sets them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits the hot keys of joins; see starloom.operators.joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose partitions are all measured to be this small skips sorting both of its sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No stream drops late rows, so their state grows and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A load or a stream's batch repeats more compiled plans than the default 100.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with `DEFAULT_SETTINGS`, overridden by `settings`.
+    """Return a session with the settings above, overridden by `settings`.
 
     Without `master`, the one given to `spark-submit` applies.
     """
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("starloom").config(conf=conf).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("starloom").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 
 from starloom.functions.measures import total
 from starloom.operators.conform import conform
-from starloom.operators.joins import prefilter, skew_join
+from starloom.operators.joins import skew_join
+from starloom.operators.prefilter import prefilter
 from starloom.operators.selection import latest_per_key
-from starloom.operators.sizes import reads_little
+from starloom.operators.sizes import input_bytes, reads_little
 from starloom.sources.scratch import cached
 from starloom.sources.table import Table
 
@@ -38,10 +39,10 @@ class Appendable(Protocol):
 def stored_matches(table: Appendable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those stored rows that equal a row of the batch, which has their types, in `on`.
 
-    For a small batch the others are dropped as they are scanned, so the table is not shuffled.
+    If the table is much the larger, the others are dropped as they are scanned and never shuffled.
     """
     stored = table.read()
-    if reads_little(batch) and not reads_little(stored):
+    if not reads_little(stored) and input_bytes(stored) > 10 * input_bytes(batch):
         return prefilter(stored, batch, *on)
     return stored
 

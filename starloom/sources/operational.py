@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from starloom.functions.dates import instant
 from starloom.operators.concurrency import together
 from starloom.operators.conform import conform
-from starloom.operators.joins import prefilter
-from starloom.operators.sizes import fits_broadcast, reads_little
+from starloom.operators.prefilter import MAX_USEFUL_KEYS, prefilter
+from starloom.operators.sizes import reads_little
 from starloom.schemas import SOURCES
 from starloom.sources.jdbc import Database, Split, read_query
 from starloom.sources.scratch import cached, materialize
@@ -104,14 +104,12 @@ class OrderSources:
             yield replace(self, orders=orders)
             return
         with cached(orders):
-            count = orders.count()
-            if not fits_broadcast(count) or count > MAX_NARROWED_SHARE * self.orders.count():
+            if orders.count() > min(MAX_USEFUL_KEYS, MAX_NARROWED_SHARE * self.orders.count()):
                 yield replace(self, orders=orders)
                 return
-            lines, payments = prefilter(self.lines, orders, "order_number"), self.payments
             with cached(prefilter(self.invoices, orders, "order_number")) as invoices:
-                if fits_broadcast(invoices.count()):
-                    payments = prefilter(payments, invoices, "invoice_number")
+                lines = prefilter(self.lines, orders, "order_number")
+                payments = prefilter(self.payments, invoices, "invoice_number")
                 yield OrderSources(self.customers, orders, lines, invoices, payments)
 
 

@@ -7,56 +7,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
 from starloom.plans.fact import order_fact
 from starloom.plans.stored_fact import orders_present_in
 from starloom.plans.warehouse import fact_table
-from starloom.schemas import SOURCES
+from starloom.schemas import SOURCES, STRING, schema_of
 from starloom.sources.operational import OrderSources
 from starloom.sources.scratch import cached
 from starloom.sources.table import Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
 
-_DOCUMENTS = ("order_headers", "order_lines", "invoices", "payments")
+_FEEDS = ("order_headers", "order_lines", "invoices", "payments")
+
+# The columns of all four feeds side by side, and the feed that a row came from.
+_DOCUMENT = schema_of(
+    **{field.name: field.dataType for name in _FEEDS for field in SOURCES[name]}, feed=STRING
+)
 
 
 class FactStream(StreamJob):
     """After every batch, `fact` equals a full build from all rows received so far.
 
-    Each batch is first added to the `received` tables, where children wait for their parents. Then
-    only the orders that the batch touches are rebuilt. Unlike in the daily load, paid orders are
-    not frozen.
+    Each batch is first added to `received`, where children wait for their parents. Then only the
+    orders that the batch touches are rebuilt. Unlike in the daily load, paid orders are not frozen.
     """
 
     def __init__(self, customers: DataFrame, location: str) -> None:
         spark = customers.sparkSession
         self.customers = customers
         self.fact = fact_table(spark, f"{location}/fact_order_current")
-        self.received = {
-            name: Table(spark, f"{location}/received_{name}", SOURCES[name]) for name in _DOCUMENTS
-        }
+        self.received = Table(spark, f"{location}/order_documents", _DOCUMENT, partition_by="feed")
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        return stack(feeds.read(name).withColumn("feed", F.lit(name)) for name in _DOCUMENTS)
+        return stack(feeds.read(name).withColumn("feed", F.lit(name)) for name in _FEEDS)
 
     def apply(self, batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            together(self.fact.spark, *[partial(self._receive, batch, name) for name in _DOCUMENTS])
-            sources = OrderSources(self.customers, *(t.read() for t in self.received.values()))
-            if not self.fact.has_files():
-                self.fact.append(order_fact(sources))
-                return
-            with sources.narrowed_to(_touched_orders(rows, sources)) as touched:
-                self.fact.upsert(order_fact(touched))
+        batch.write_once(self.received, partial(self.received.append, batch.rows))
+        sources = OrderSources(self.customers, *map(self._received_from, _FEEDS))
+        if not self.fact.has_files():
+            self.fact.append(order_fact(sources))
+            return
+        with (
+            cached(_touched_orders(batch.rows, sources.invoices)) as touched,
+            sources.narrowed_to(orders_present_in(touched, sources.orders)) as needed,
+        ):
+            self.fact.upsert(order_fact(needed))
 
-    def _receive(self, batch: Batch, name: str) -> None:
-        table = self.received[name]
-        batch.write_once(table, partial(table.append, batch.rows.where(F.col("feed") == name)))
+    def _received_from(self, feed: str) -> DataFrame:
+        return self.received.read(f"feed={feed}").select(SOURCES[feed].names)
 
 
-def _touched_orders(rows: DataFrame, sources: OrderSources) -> DataFrame:
+def _touched_orders(rows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Orders, lines and invoices name their order; payments reach it through their invoice."""
     paid = rows.where(F.col("feed") == "payments").select("invoice_number").distinct()
-    return orders_present_in(stack([with_keys(sources.invoices, paid), rows]), sources.orders)
+    return stack([with_keys(invoices, paid), rows]).select("order_number").distinct()

@@ -16,7 +16,8 @@ from starloom.operators.conform import conform
 from starloom.operators.frames import date_series
 from starloom.operators.graph import connected_components, follow_links
 from starloom.operators.hot_keys import hot_keys
-from starloom.operators.joins import attach_children, look_up, prefilter, skew_join
+from starloom.operators.joins import attach_children, look_up, skew_join
+from starloom.operators.prefilter import prefilter
 from starloom.operators.selection import top_per_group
 from starloom.operators.sequences import Next, Previous, RunningMax, RunningSum, Sequences
 from tests.support import assert_rows, executed_plan, frame, settings
@@ -94,12 +95,20 @@ def test_one_child_flags_all_rows_of_its_parent_across_tasks(spark):
     assert_rows(flagged, children.withColumn("flag", F.col("key").isin(1, 12_500)))
 
 
-def test_a_prefilter_shuffles_nothing(spark, skewed):
+def test_a_prefilter_does_not_shuffle_the_rows(spark, skewed):
     kept = prefilter(skewed, frame(spark, "key long", [(1,), (2,), (2,), (None,)]), "key")
-    assert "Exchange hashpartitioning" not in executed_plan(kept)
+    rows_side, _ = executed_plan(kept).split("BroadcastExchange")
+    assert "Range" in rows_side and "Exchange" not in rows_side
     assert_rows(kept.select("key"), [(1,), (2,)])
 
 
+def test_a_full_prefilter_keeps_every_wanted_row_and_about_a_tenth_of_the_rest(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.prefilter.FILTER_WORDS", 1000)
+    kept = prefilter(spark.range(112_000), spark.range(12_000), "id")
+    assert kept.where("id < 12000").count() == 12_000
+    assert kept.where("id >= 12000").count() == pytest.approx(10_000, rel=0.15)
+
+
 def test_actions_run_together_in_the_callers_job_group_and_fail_together(spark):
     context, finished = spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", "nightly")

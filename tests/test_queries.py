@@ -5,8 +5,8 @@ from functools import partial
 import pytest
 
 from starloom.catalog import ready_made_queries, statement_of
-from starloom.operators import sizes
 from starloom.operators.concurrency import together
+from starloom.sources import operational
 from tests.support import assert_matches_sql, executed_plan, settings
 
 QUERIES = ready_made_queries()
@@ -48,8 +48,14 @@ def test_result_is_the_same_with_hot_keys_and_no_broadcasts(spark, odd_dir, name
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement_of(QUERIES[name]))
 
 
-def test_too_many_pending_orders_to_broadcast(spark, odd_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(sizes, "MAX_BROADCAST_ROWS", 0)
+def test_unwanted_rows_that_pass_a_prefilter_do_no_harm(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr("starloom.operators.prefilter.FILTER_WORDS", 2)
+    query = QUERIES["load_fact_incremental"]
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement_of(query))
+
+
+def test_too_many_pending_orders_to_narrow_to(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(operational, "MAX_USEFUL_KEYS", 0)
     query = QUERIES["sync_open_orders"]
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement_of(query))
 
