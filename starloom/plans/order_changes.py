@@ -48,8 +48,9 @@ def initial_states(orders: DataFrame) -> DataFrame:
 
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The orders after all changes. An update also creates an unknown or deleted order."""
-    states = stack([initial_states(orders), changed_states(changes)])
-    return _existing(latest_per_key(states, ["order_number"], ["last_change_id"]))
+    changed = latest_per_key(changed_states(changes), ["order_number"], ["last_change_id"])
+    untouched = initial_states(orders).join(changed, "order_number", "left_anti")
+    return _existing(stack([untouched, changed]))
 
 
 class OrderBook:

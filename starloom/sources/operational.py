@@ -53,7 +53,7 @@ def entered_by(moment: datetime) -> Column:
 
 @dataclass(frozen=True)
 class OrderSources:
-    """The five tables behind the order fact. Document numbers are unique in their own tables."""
+    """The five tables behind the order fact. Document numbers are their primary keys."""
 
     customers: DataFrame
     orders: DataFrame
