@@ -11,7 +11,8 @@ SMALL_INPUT_BYTES = 10 << 20
 # The most rows of a few fixed-width columns that are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_MAX_TASKS_FOR_SMALL_INPUT = 8
+# Below this much compressed input, another task costs more than it saves.
+_SPREAD_BYTES_PER_TASK = 256 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -40,6 +41,5 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark would read it in one or two tasks. Large input has enough tasks, and is not shuffled.
     """
-    if reads_little(rows):
-        return rows.repartition(min(shuffle_tasks(rows), _MAX_TASKS_FOR_SMALL_INPUT))
-    return rows
+    tasks = min(input_bytes(rows) // _SPREAD_BYTES_PER_TASK, shuffle_tasks(rows))
+    return rows.repartition(tasks) if tasks > 1 and reads_little(rows) else rows

@@ -44,12 +44,17 @@ def test_lines_are_summed_before_their_shuffle_and_the_open_flag_needs_none(
     assert (len(steps(plain, "Window")), len(steps(flagged, "Window"))) == (0, 1)
 
 
-def test_a_large_feed_is_parsed_once_and_never_shuffled(spark, sample_dir, plan_of, as_if_large):
-    plan = plan_of(cleaning.clean_lines(read_source(spark, sample_dir, "review_lines")))
+def test_a_large_feed_is_parsed_once_and_never_shuffled(spark, large_dir, plan_of, as_if_large):
+    plan = plan_of(cleaning.clean_lines(read_source(spark, large_dir, "review_lines")))
     assert plan.count("parseJson") == 1
     assert not steps(plan, "Exchange")
 
 
+def test_a_feed_of_one_small_file_is_parsed_in_several_tasks(spark, large_dir, plan_of):
+    plan = plan_of(cleaning.clean_lines(read_source(spark, large_dir, "review_lines")))
+    assert plan.index("RoundRobinPartitioning") < plan.index("parseJson")
+
+
 def test_single_words_are_never_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(words.term_frequencies(read_source(spark, sample_dir, "reviews")))
     by_review, by_term = steps(plan, "Exchange")
