@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # A plan that is too large to compile fails, instead of quietly running slowly.
             "spark.sql.codegen.fallback": "false",
