@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # These can only be set as the session starts.
@@ -27,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,3 +49,18 @@ def build_session(
         if name not in chosen and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, even if it is not installed there."""
+    package = Path(__file__).resolve().parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}.zip")
+    with _SHIPPING:
+        # A package that is no folder came from an archive, which Spark has shipped already.
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "x") as zipped:
+            for module in package.rglob("*.py"):
+                zipped.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(archive.as_uri())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -26,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_path(spark, "step")
     Folder(spark, folder).create_temporary()
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -45,11 +44,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """Without that setting, a folder in Spark's warehouse that lasts as long as the application."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch-{uuid4().hex}"
+    Folder(spark, folder).create_temporary()
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
