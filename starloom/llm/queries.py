@@ -5,21 +5,45 @@ They return checksums in place of texts and ids, so that two runs are cheap to c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, packing, sentence_pieces, sharding, simhash
+from starloom.llm import exact_dedup, packing, sentence_pieces, sharding, simhash, token_files
 from starloom.llm.documents import read_table, whole_text
+from starloom.llm.main_text import BlockLabeller
+from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.tokens import DocumentEncoder, id_count, vocabulary_path
+from starloom.llm.toxicity import ToxicityModel
+from starloom.llm.urls import Rule, UrlModel, apply_rules, seed_labels
+from starloom.sources.scratch import scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 SHARDS = 24
 SEQUENCE_LENGTH = 4096
 SEQUENCE_END_ID = 2
+FILE_END_ID = 1
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
+TOXIC_FROM = 0.3
+
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +64,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of all documents in training sequences."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    return training_sequences(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents is packed. A piece fills its sequence, from `offset` 0."""
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The documents' pieces with their `ids`. A piece fills its sequence, from `offset` 0."""
     spark, path = documents.sparkSession, vocabulary_path(WORD_VOCABULARY)
     encoder = DocumentEncoder.from_file(spark, path, SEQUENCE_END_ID)
     return packing.pack(documents, encoder, SEQUENCE_LENGTH).select(
@@ -55,9 +79,40 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
+        "ids",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = BlockLabeller.fit(pages).extract(pages)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum, as read back from newly written token files."""
+    encoder = DocumentEncoder.from_file(spark, vocabulary_path(WORD_VOCABULARY), FILE_END_ID)
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), encoder, path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", id_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, but for a quarter that is kept for testing it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     documents = read_table(spark, data_dir, "documents")
@@ -69,6 +124,12 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by `URL_RULES`, or else by trees trained on seed labels."""
+    ruled = apply_rules(read_table(spark, data_dir, "pages"), URL_RULES)
+    return UrlModel.fit(seed_labels(ruled), ruled).judge(ruled).drop("url")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all that have its text."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
@@ -82,3 +143,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

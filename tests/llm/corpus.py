@@ -31,6 +31,18 @@ def prose(seed: int, words: int) -> str:
     )
 
 
+def rude_prose(seed: int, words: int) -> str:
+    """Prose in which every twentieth word is an invented insult."""
+    draw, text = random.Random(seed), prose(seed, words).split()
+    text[::20] = [draw.choice(["grawlix", "grawlixes", "jarn", "quimp"]) for _ in text[::20]]
+    return " ".join(text)
+
+
+def labelled_rows(count: int) -> list[tuple[int, str, int]]:
+    """Ids, texts and toxic labels, of which every fourth is 1."""
+    return [(n, (prose if n % 4 else rude_prose)(n, 100), int(n % 4 == 0)) for n in range(count)]
+
+
 def odd_rows() -> Rows:
     """Ordinary documents among null, blank, very long, unusual and repeated ones."""
     unusual = [
