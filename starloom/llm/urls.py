@@ -30,6 +30,10 @@ _SUFFIX_LABELS = (1, 2)
 # A suffix's blocked share starts from this many imagined URLs with the overall share.
 _PRIOR_URLS = 20
 
+# Hosts are dealt into folds, and a URL sees the blocked share among the other folds only. Otherwise
+# the trees would read an example's own label off its suffix, and learn nothing about spelling.
+_FOLDS = 5
+
 
 class Rule(NamedTuple):
     """The `verdict` for a host and its subdomains, on all paths that start with `path`."""
@@ -168,17 +172,25 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("host"), _FOLDS)
+
+
 def _suffix_statistics(known: DataFrame, crawl: DataFrame, share: float) -> DataFrame:
-    """Per `suffix` and its `level`: its share of the crawl, and of blocked among labelled URLs."""
-    rows = _parsed(stack([known, crawl.select("url")]))
+    """Per `suffix` and its `level`: its share of the crawl, and the blocked share for each fold."""
+
+    def risk(fold: int) -> Column:
+        label = F.when(_fold() != fold, F.col("label"))
+        return (F.count_if(label == 1) + _PRIOR_URLS * share) / (F.count(label) + _PRIOR_URLS)
+
     suffixes = F.posexplode(F.array(*map(_suffix, _SUFFIX_LABELS))).alias("level", "suffix")
-    blocked = F.count_if(F.col("label") == 1) + _PRIOR_URLS * share
     return (
-        rows.select(suffixes, "label")
+        _parsed(stack([known, crawl.select("url")]))
+        .select(suffixes, "host", "label")
         .groupBy("level", "suffix")
         .agg(
             (F.count_if(F.col("label").isNull()) / max(crawl.count(), 1)).alias("popularity"),
-            (blocked / (F.count("label") + _PRIOR_URLS)).alias("risk"),
+            F.array(*map(risk, range(_FOLDS))).alias("risk"),
         )
     )
 
@@ -190,5 +202,6 @@ def _with_features(parsed: DataFrame, suffixes: DataFrame, share: float) -> Data
         known = suffixes.where(F.col("level") == level).drop("level")
         known = known.toDF("suffix", popularity, risk)
         parsed = skew_join(parsed.withColumn("suffix", _suffix(labels)), known, "suffix", "left")
-        features += [F.coalesce(popularity, F.lit(0)), F.coalesce(risk, F.lit(share))]
+        features.append(F.coalesce(popularity, F.lit(0)))
+        features.append(F.coalesce(F.get(risk, _fold()), F.lit(share)))
     return parsed.withColumn("features", array_to_vector(F.array(features).cast("array<double>")))
