@@ -61,7 +61,7 @@ class BlockLabeller:
         parsed += [leaf_blocks(maker.page()) for _ in range(layouts)]
         examples = [(blocks, labels) for blocks in parsed if (labels := markup_labels(blocks))]
         hidden = draw.sample(examples, int(_HIDDEN_MARKUP_SHARE * len(examples)))
-        examples += [(list(map(_without_markup, blocks)), labels) for blocks, labels in hidden]
+        examples += [_without_markup(blocks, labels) for blocks, labels in hidden]
 
         uses = Counter(token for block in chain(*parsed) for token in sorted(block.path))
         tokens = dict.fromkeys([*sorted(CONTENT | FURNITURE), *dict(uses.most_common())])
@@ -123,10 +123,18 @@ class BlockLabeller:
         return np.hstack(parts, dtype=np.float32)
 
 
-def _without_markup(block: Block) -> Block:
-    """The block as it would be on a page that is built from plain `div`s."""
-    plain = {token for token in block.path - CONTENT - FURNITURE if not token.startswith(".")}
-    return block._replace(path=frozenset({"div", *plain}))
+def _without_markup(blocks: list[Block], labels: list[bool]) -> tuple[list[Block], list[bool]]:
+    """The page as if it were built from plain `div`s.
+
+    Furniture that would then look just like running text is left out, since it could only teach
+    the network to drop paragraphs at random.
+    """
+    kept = []
+    for block, is_main in zip(blocks, labels):
+        path = {token for token in block.path - CONTENT - FURNITURE if not token.startswith(".")}
+        if is_main or block.link_share > 0.5 or path <= {"div", "span"}:
+            kept.append((block._replace(path=frozenset({"div", *path})), is_main))
+    return [block for block, _ in kept], [is_main for _, is_main in kept]
 
 
 def _whole_pages(pages: DataFrame) -> DataFrame:

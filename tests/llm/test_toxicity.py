@@ -32,10 +32,12 @@ def model(spark):
     return fit(spark, [*labelled_rows(300), *copies, *odd], [(0, 0), (5000, 1)], max_grams=20_000)
 
 
-def plain_kneser_ney(counts, gram):
+def plain_kneser_ney(classes, gram):
+    """The textbook recursion, on the classes' summed counts at every order."""
     if not gram:
         return 1 / 8
-    lower = plain_kneser_ney(Counter(seen[1:] for seen in counts), gram[1:])
+    lower = plain_kneser_ney([Counter(seen[1:] for seen in own) for own in classes], gram[1:])
+    counts = sum(classes, Counter())
     alike = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     own = max(counts[gram] - DISCOUNT, 0)
     return (own + DISCOUNT * len(alike) * lower) / sum(alike) if alike else lower
@@ -44,8 +46,8 @@ def plain_kneser_ney(counts, gram):
 def test_alike_classes_both_get_the_textbook_model():
     grams, counts = np.unique(np.random.default_rng(0).zipf(1.3, 150) % 400, return_counts=True)
     models = ClassModels(_TRIGRAMS, [Counts(grams, np.column_stack([counts, 2 * counts]))])
-    joint = Counter({f"{gram:03o}": 3 * count for gram, count in zip(grams, counts)})
-    expected = [plain_kneser_ney(joint, f"{gram:03o}") for gram in range(512)]
+    classes = [Counter({f"{gram:03o}": n * size for gram, n in zip(grams, counts)}) for size in (1, 2)]
+    expected = [plain_kneser_ney(classes, f"{gram:03o}") for gram in range(512)]
     assert np.allclose(models.probabilities(np.arange(512)).T, expected)
 
 
