@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.large_json import SHORTEST_OVER_LIMIT, parse_large_json
 from starloom.functions.opaque import with_opaque_column
+from starloom.session import ship_package
 
 JSON_SPACE = r"[ \t\r\n]"
 
@@ -23,20 +25,35 @@ _TEXT_FORMATS = {
 }
 
 
-def with_parsed_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
+def with_parsed_json(rows: DataFrame, text: Column, name: str, strict: bool = True) -> DataFrame:
     """Add the text parsed as exactly one strict JSON value, or null if it is anything else.
 
+    Valid JSON that no VARIANT can hold fails the job if `strict`. Otherwise it is null too, and is
+    marked in the added column `is_too_large`.
+
     Of repeated names in an object the last counts. Spark has only a session setting for that,
-    which this turns on.
+    `spark.sql.variant.allowDuplicateKeys`. This turns it on and leaves it on, since Spark reads it
+    when the frame is evaluated.
     """
+    ship_package(rows.sparkSession)
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value. To notice what follows, the text becomes the first element
     # of an array whose second must be the text's own digest, which the text cannot contain.
     digest = F.md5(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == digest
+    rows = with_opaque_column(rows, "_wrapped", wrapped)
+
+    may_be_over_limit = F.col("_wrapped").isNull() & (F.octet_length(text) >= SHORTEST_OVER_LIMIT)
+    rows = rows.withColumn("_retried", parse_large_json(F.when(may_be_over_limit, text)))
+    retried = member("_retried", "$[0]")
+    is_too_large = F.col("_retried").isNotNull() & retried.isNull()
     parsed = F.when(is_whole, member("_wrapped", "$[0]"))
-    return with_opaque_column(rows.withColumn("_wrapped", wrapped), name, parsed).drop("_wrapped")
+    if strict:
+        problem = F.concat(F.lit("JSON too large or deep to read: "), F.left(text, F.lit(60)))
+        parsed = parsed.when(is_too_large, F.raise_error(problem))
+    rows = rows.withColumn("is_too_large", is_too_large)
+    return with_opaque_column(rows, name, parsed.otherwise(retried)).drop("_wrapped", "_retried")
 
 
 def is_blank(text: Column) -> Column:
@@ -91,6 +108,16 @@ def shorten_numbers(text: Column) -> Column:
     return F.when(text.rlike(r"\d{19}"), shortened).otherwise(text)
 
 
+def quote_long_numbers(text: Column) -> Column:
+    """Turn the numbers with more digits than a decimal holds into strings, which lose none."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    number = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+    is_long = r"-?(?:\d\.?){39}"
+    skipped = rf'(?:{string}|[^"\d-]++|(?!{is_long}){number})*+'
+    quoted = F.regexp_replace(text, rf"\G({skipped})({number})(?!{JSON_SPACE}*:)", '$1"$2"')
+    return F.when(text.rlike(is_long), quoted).otherwise(text)
+
+
 def typed(value: Column, kind: T.DataType) -> Column:
     """The value as the given type if JSON gives it that type and it fits, else null.
 

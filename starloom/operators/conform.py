@@ -50,9 +50,22 @@ def _convert(target: T.StructField, source_type: T.DataType) -> Column | str:
         return quoted(target.name)
     value = F.col(quoted(target.name))
     converted = value.try_cast(target.dataType)
-    unfit = value.isNotNull() & converted.isNull()
-    is_exact = isinstance(target.dataType, (T.IntegralType, T.DecimalType))
-    if is_exact and isinstance(source_type, T.FractionalType):
-        unfit = unfit | (converted != value)
+    is_rounded = _is_rounded(value, source_type, converted, target.dataType)
+    unfit = value.isNotNull() & (converted.isNull() | is_rounded)
     problem = F.concat(value.cast("string"), F.lit(f" does not fit {target.name} {target_type}"))
     return F.when(unfit, F.raise_error(problem)).otherwise(converted).alias(target.name)
+
+
+def _is_rounded(value: Column, source: T.DataType, converted: Column, target: T.DataType) -> Column:
+    """Whether a number lost digits on its way into a numeric type."""
+    if not isinstance(target, T.NumericType) or isinstance(source, (T.NullType, T.BooleanType)):
+        return F.lit(False)
+    if isinstance(source, (T.FloatType, T.DoubleType)):
+        return converted != value
+    return significant_digits(converted) != significant_digits(value)
+
+
+def significant_digits(number: Column) -> Column:
+    """A number's digits as it is written, without sign, point, exponent and outer zeros."""
+    digits = F.regexp_replace(number.cast("string"), r"[eE].*|\D", "")
+    return F.btrim(digits, F.lit("0"))

@@ -1,6 +1,6 @@
 """From raw JSON reviews to flat typed tables with cleaned text.
 
-Bad input never fails a job. A line or file that cannot be read is quarantined with a reason, and a
+Bad input never fails a load. A line or file that cannot be read is quarantined with a reason, and a
 field that is missing or of another type becomes null.
 """
 
@@ -54,10 +54,11 @@ def clean_lines(
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The other lines with a `reason`: empty, malformed, not_object, missing_id or bad_id."""
+    """The other lines and a `reason`: empty, too_large, malformed, not_object, missing_id, bad_id."""
     review_id = js.member("record", "$.id")
     reason = (
         F.when(js.is_blank(F.col("raw")), "empty")
+        .when(F.col("is_too_large"), "too_large")
         .when(F.col("record").isNull(), "malformed")
         .when(~js.is_object("record"), "not_object")
         .when(review_id.isNull() | F.is_variant_null(review_id), "missing_id")
@@ -68,10 +69,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def replies(lines: DataFrame) -> DataFrame:
-    """One row per object in an accepted line's `replies`, numbered by its position from 0."""
+    """One row per object in an accepted line's `replies`, numbered by its position from 0.
+
+    There is no quarantine here, so a line that is too large to read fails the job.
+    """
     numbered = F.posexplode(js.elements(js.member("record", "$.replies")))
     return (
-        _accepted(lines)
+        _accepted(lines, strict=True)
         .select("line_id", _review_id().alias("review_id"), numbered.alias("reply_no", "reply"))
         .where(js.is_object("reply"))
         .select("line_id", "reply_no", "review_id", *js.flat_fields(F.col("reply"), REPLY))
@@ -82,7 +86,7 @@ def clean_files(
     files: DataFrame, schema: T.StructType = FILE_RECORD, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """`file_id`, `row_label`, the schema's fields, `clean_text` and `kept_words` of each record."""
-    records = file_records(files, "file_id")
+    records = file_records(files, "file_id", strict=False)
     flat = records.select("file_id", "row_label", *js.flat_fields(F.col("record"), schema))
     return _with_clean_text(flat, stop_words)
 
@@ -125,16 +129,16 @@ def load_files(
     return Cleaned(reviews, quarantine)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return js.with_parsed_json(spread(lines), F.col("raw"), "record")
+def _parsed(lines: DataFrame, strict: bool = False) -> DataFrame:
+    return js.with_parsed_json(spread(lines), F.col("raw"), "record", strict)
 
 
 def _review_id() -> Column:
     return js.typed(js.member("record", "$.id"), BIGINT)
 
 
-def _accepted(lines: DataFrame) -> DataFrame:
-    return _parsed(lines).where(_review_id().isNotNull())
+def _accepted(lines: DataFrame, strict: bool = False) -> DataFrame:
+    return _parsed(lines, strict).where(_review_id().isNotNull())
 
 
 def _with_clean_text(records: DataFrame, stop_words: Collection[str]) -> DataFrame:

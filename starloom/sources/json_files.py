@@ -5,61 +5,74 @@ A whole file is either an array of records or an object that maps field to row l
     [{"id": 7}, {"id": 8, "text": "ok"}]
     {"id": {"0": 7, "3": 8}, "text": {"3": "ok"}}
 
-One task parses one file, so a whole file must fit Spark's limit for a JSON value (128 MiB).
-Anything larger should come as JSON Lines, which Spark splits.
+One task parses one file, so a whole file must fit Spark's limit for a JSON value (128 MiB). A larger
+one is rejected as `too_large` or fails the job, and should come as JSON Lines, which Spark splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import chain, count
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import json_values as js
+from starloom.operators.conform import significant_digits
 from starloom.operators.frames import stack
 from starloom.operators.sizes import spread
 from starloom.sources.scratch import materialize
 
-# An export with more distinct fields than this is keyed by data, and is not a table.
-MAX_INFERRED_FIELDS = 1000
+# So many of the commonest fields get columns of their own, and all others share one map.
+MAX_INFERRED_COLUMNS = 1000
+
+_ORIGIN_COLUMNS = ("_file_id", "_row_label")
+_OTHER_FIELDS = "_other_fields"
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """One unparsed row per file: `file_id`, `file_name`, `received_at` and `content`.
 
-    The id is a hash of the file's path. Spark passes over files of length zero.
+    The id is a hash of the file's path. Spark lists files of length zero but does not read them,
+    so they are added with an empty content and no time.
     """
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        _modified_at(),
-        F.col("value").alias("content"),
+    texts = spark.read.text(path, wholetext=True)
+    read = texts.select(_file_path(), _modified_at(), F.col("value").alias("content"))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(texts.inputFiles(), pa.string())}))
+    sizes = spark.read.format("binaryFile").load(path).where("length > 0")
+    unread = listed.select(_file_path("uri")).subtract(sizes.select(_file_path()))
+    return stack([read, unread.withColumn("content", F.lit(""))]).select(
+        F.xxhash64("file_path").alias("file_id"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "received_at",
+        "content",
     )
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One unparsed row per line of the files: `line_id`, `received_at` and `raw`.
+    """One unparsed row per line of the files: `line_id`, `received_at`, `raw` and `file_path`.
 
     Ids are unique within this read. The lines are written once so that every use sees the same ids.
     """
-    lines = spark.read.text(path).select(_modified_at(), F.col("value").alias("raw"))
+    lines = spark.read.text(path).select(_modified_at(), F.col("value").alias("raw"), _file_path())
     return materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"))
 
 
-def file_records(files: DataFrame, *keep: str) -> DataFrame:
+def file_records(files: DataFrame, *keep: str, strict: bool = True) -> DataFrame:
     """One row per record of each sound file: the `keep` columns, `row_label` and parsed `record`.
 
     In an array, the label is the position and elements other than objects are skipped. `keep` must
-    identify the file.
+    identify the file. A file that is too large fails the job if `strict`, and is skipped otherwise.
     """
     from_arrays = (
-        _parsed(files.where(_starts_with(r"\[")))
+        _parsed(files.where(_starts_with(r"\[")), strict)
         .select(*keep, F.posexplode(js.elements("document")).alias("position", "record"))
         .where(js.is_object("record"))
         .select(*keep, F.col("position").cast("string").alias("row_label"), "record")
     )
     record = F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("field", "value"))))
     from_columns = (
-        _parsed(files.where(_starts_with(r"\{")))
+        _parsed(files.where(_starts_with(r"\{")), strict)
         .where(_holds_only_objects("document"))
         .select(*keep, F.explode(js.members("document")).alias("field", "values"))
         .select(*keep, "field", F.explode(js.members("values")).alias("row_label", "value"))
@@ -70,14 +83,16 @@ def file_records(files: DataFrame, *keep: str) -> DataFrame:
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that give no records for a `reason`: empty, malformed or unknown_layout."""
+    """The unsound files with a `reason`: empty, too_large, malformed or unknown_layout."""
     has_layout = js.elements("document").isNotNull() | _holds_only_objects("document")
     reason = (
         F.when(js.is_blank(F.col("content")), "empty")
+        .when(F.col("is_too_large"), "too_large")
         .when(F.col("document").isNull(), "malformed")
         .otherwise("unknown_layout")
     )
-    return _parsed(files).where(~has_layout).select(*files.columns, reason.alias("reason"))
+    rejected = _parsed(files, strict=False).where(~has_layout)
+    return rejected.select(*files.columns, reason.alias("reason"))
 
 
 def field_profile(files: DataFrame) -> DataFrame:
@@ -110,34 +125,39 @@ def field_profile(files: DataFrame) -> DataFrame:
 def inferred_table(files: DataFrame) -> DataFrame:
     """The files' records with one column per field, for exports whose schema is not known.
 
-    A field is bigint, double or boolean if all of its values are; otherwise it is a string, with
-    objects and arrays as JSON text. `_file_id` and `_row_label` tell where a record came from.
+    A field is boolean, bigint, double or decimal if all of its values fit that without losing a
+    digit; otherwise it is a string, with objects and arrays as JSON text. `_file_id` and
+    `_row_label` tell where a record came from. A name that differs from an earlier one only in case
+    gets a suffix, as in `id_2`. Past `MAX_INFERRED_COLUMNS`, the rarest fields go as text into the
+    map `_other_fields`.
     """
-    fields = (
-        _field_values(files, "file_id")
-        .groupBy("field")
-        .agg(F.collect_set(js.json_type("value")).alias("types"))
-        .orderBy("field")
-        .take(MAX_INFERRED_FIELDS + 1)
-    )
-    if len(fields) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"the records have more than {MAX_INFERRED_FIELDS} different fields")
+    exact = files.withColumn("content", js.quote_long_numbers(F.col("content")))
+    records = file_records(exact, "file_id").select("file_id", "row_label", js.members("record"))
+    records = materialize(records.toDF(*_ORIGIN_COLUMNS, "fields"))
+    found = _field_types(records).orderBy(F.desc("uses"), "field").take(MAX_INFERRED_COLUMNS + 1)
+    kinds = dict(sorted((row.field, _common_type(row)) for row in found[:MAX_INFERRED_COLUMNS]))
     columns = [
-        F.try_variant_get(F.col("fields")[name], "$", _common_type(set(types))).alias(name)
-        for name, types in fields
+        F.try_variant_get(F.try_element_at("fields", F.lit(field)), "$", kinds[field]).alias(name)
+        for field, name in _column_names(list(kinds)).items()
     ]
-    records = file_records(files, "file_id").withColumn("fields", js.members("record"))
-    return records.select(
-        F.col("file_id").alias("_file_id"), F.col("row_label").alias("_row_label"), *columns
-    )
+    if len(found) > len(kinds):
+        others = F.map_filter("fields", lambda field, _: ~field.isin(list(kinds)))
+        columns.append(others.cast("map<string, string>").alias(_OTHER_FIELDS))
+    return records.select(*_ORIGIN_COLUMNS, *columns)
+
+
+def _file_path(uri: str = "_metadata.file_path") -> Column:
+    """The address without escapes, and spelled alike whether it was listed or read."""
+    plain = F.regexp_replace(F.replace(uri, F.lit("+"), F.lit("%2B")), r"^(\w+):///", "$1:/")
+    return F.url_decode(plain).alias("file_path")
 
 
 def _modified_at() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    return js.with_parsed_json(spread(files), F.col("content"), "document")
+def _parsed(files: DataFrame, strict: bool) -> DataFrame:
+    return js.with_parsed_json(spread(files), F.col("content"), "document", strict)
 
 
 def _starts_with(bracket: str) -> Column:
@@ -158,10 +178,47 @@ def _finding(path: Column, value: Column) -> Column:
     return F.struct(path.alias("field_path"), js.json_type(value).alias("json_type"))
 
 
-def _common_type(json_types: set[str]) -> str:
-    found = json_types - {"null"}
+def _field_types(records: DataFrame) -> DataFrame:
+    """Per field: its `uses`, its JSON `types`, and what it takes to hold its numbers."""
+    text = F.col("value").cast("string")
+    number = F.when(F.col("type").isin("integer", "float"), text)
+    whole, fraction = (F.length(F.regexp_extract(number, r"(\d+)\.?(\d*)", part)) for part in (1, 2))
+    fits_double = significant_digits(number.try_cast("double")) == significant_digits(number)
+    return (
+        records.select(F.explode("fields").alias("field", "value"))
+        .withColumn("type", js.json_type("value"))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("uses"),
+            F.collect_set("type").alias("types"),
+            F.bool_and(fits_double).alias("fits_double"),
+            F.bool_or(F.schema_of_variant("value") == "DOUBLE").alias("has_exponent"),
+            F.max(whole).alias("whole_digits"),
+            F.max(fraction).alias("decimals"),
+        )
+    )
+
+
+def _common_type(field: Row) -> str:
+    found = set(field.types) - {"null"}
     if found == {"integer"}:
         return "bigint"
     if found == {"boolean"}:
         return "boolean"
-    return "double" if found and found <= {"integer", "float"} else "string"
+    if found and found <= {"integer", "float"}:
+        if field.fits_double:
+            return "double"
+        if not field.has_exponent and field.whole_digits + field.decimals <= 38:
+            return f"decimal(38, {field.decimals})"
+    return "string"
+
+
+def _column_names(fields: list[str]) -> dict[str, str]:
+    """A name for each field that is unique even to readers that ignore case."""
+    taken, wanted, names = {*_ORIGIN_COLUMNS, _OTHER_FIELDS}, set(map(str.lower, fields)), {}
+    for field in fields:
+        numbered = (f"{field}_{number}" for number in count(2))
+        candidates = chain([field], (name for name in numbered if name.lower() not in wanted))
+        names[field] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(names[field].lower())
+    return names

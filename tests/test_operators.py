@@ -216,6 +216,9 @@ def test_components_of_a_long_path_a_star_and_scattered_edges(spark):
         ("double", 2.5, "int"),
         ("double", float("nan"), "int"),
         ("decimal(38,18)", Decimal("1.005"), "decimal(18,2)"),
+        ("decimal(38,5)", Decimal("0.00125"), "decimal(38,2)"),
+        ("string", "1.005", "decimal(18,2)"),
+        ("long", 2**53 + 1, "double"),
     ],
 )
 def test_a_value_that_does_not_fit_fails(spark, ansi, kind, value, target):
@@ -231,6 +234,12 @@ def test_text_keys_and_whole_floats_become_integers(spark):
     assert_rows(converted, [(20220811, -2, Decimal("3.00")), (None,) * 3])
 
 
+def test_numbers_that_lose_no_digit_convert_however_they_are_written(spark):
+    rows = frame(spark, "usd string, weight long", [(" +01.500", 2**53), ("1.5e2", 10**18), ("0", 0)])
+    converted = conform(rows, StructType.fromDDL("usd decimal(18,2), weight double"))
+    assert_rows(converted, [(Decimal("1.50"), 2.0**53), (Decimal("150.00"), 1e18), (Decimal("0.00"), 0.0)])
+
+
 def test_calendar_days_differ_from_whole_days(spark):
     start, end = dates.instant(datetime(2022, 3, 12, 23)), dates.instant(datetime(2022, 3, 14, 1))
     spans = [dates.lag_days(start, end), dates.whole_days(start, end), dates.whole_days(end, start)]

@@ -114,11 +114,46 @@ def test_inferred_types_fit_both_layouts(spark):
     assert_rows(table, expected)
 
 
-def test_inference_refuses_an_export_keyed_by_data(spark, monkeypatch):
-    monkeypatch.setattr(json_files, "MAX_INFERRED_FIELDS", 2)
-    files = frame(spark, "file_id long, content string", [(1, '[{"a": 1, "b": 1, "c": 1}]')])
-    with pytest.raises(ValueError, match="different fields"):
-        json_files.inferred_table(files)
+def test_the_rarest_fields_of_a_wide_export_share_a_map(spark, monkeypatch):
+    monkeypatch.setattr(json_files, "MAX_INFERRED_COLUMNS", 1)
+    files = frame(spark, "file_id long, content string", [(1, '[{"a": 1, "b": 2, "c": []}, {"b": 3}]')])
+    expected = [(1, "0", 2, {"a": "1", "c": "[]"}), (1, "1", 3, {})]
+    assert_rows(json_files.inferred_table(files), expected)
+
+
+def test_inference_loses_no_digit_and_tells_apart_names_that_differ_in_case(spark, tmp_path):
+    huge = "1234567890" * 5
+    content = f"""[{{"id": 9007199254740993, "ID": 1, "id_2": {huge}, "x": 1e2, "{huge}": "{huge}"}},
+                   {{"id": 18446744073709551617, "id_2": -7, "x": 0.30000000000000004}}]"""
+    table = json_files.inferred_table(frame(spark, "file_id long, content string", [(1, content)]))
+    table.write.parquet(f"{tmp_path}/out")
+    assert table.columns[2:] == [huge, "ID", "id_3", "id_2", "x"]
+    expected = [(huge, 1, 2**53 + 1, huge, 100.0), (None, None, 2**64 + 1, "-7", 0.1 + 0.2)]
+    assert [tuple(row)[2:] for row in table.orderBy("_row_label").collect()] == expected
+
+
+def test_valid_json_past_the_limits_of_sparks_parser_is_read(spark):
+    extras = ['"n": ' + "7" * 5000, '"a": ' + "[" * 1000 + "]" * 1000, f'"{"k" * 50_001}": 1']
+    extras.append(f'"s": "{"x" * 20_000_001}"')
+    raws = [f'{{"id": 1, {extra}, "text": "Ok", "replies": [{{"text": "a"}}]}}' for extra in extras]
+    lines = frame(spark, "line_id long, raw string", enumerate([*raws, raws[0] + "x", raws[1][:-1]]))
+    assert_rows(cleaning.clean_lines(lines).select("id", "clean_text"), [(1, "ok")] * 4)
+    assert_rows(cleaning.rejected_lines(lines).select("reason"), [("malformed",)] * 2)
+    assert cleaning.replies(lines).count() == 4
+    files = lines.selectExpr("line_id AS file_id", "concat('[', raw, ']') AS content")
+    assert cleaning.clean_files(files).count() == 4
+
+
+def test_json_that_no_value_can_hold_has_its_own_reason_or_fails_the_job(spark):
+    raw = '[{"id": 1, "a": ' + "[" * 100_000 + "]" * 100_000 + "}]"
+    lines = frame(spark, "line_id long, raw string", [(1, raw)])
+    files = lines.toDF("file_id", "content")
+    for rejected in (cleaning.rejected_lines(lines), json_files.rejected_files(files)):
+        assert_rows(rejected.select("reason"), [("too_large",)])
+    assert cleaning.clean_lines(lines).isEmpty() and cleaning.clean_files(files).isEmpty()
+    for read in (cleaning.replies(lines).collect, lambda: json_files.inferred_table(files)):
+        with pytest.raises(Exception, match="too large or deep"):
+            read()
 
 
 def test_folder_of_exports_with_own_schema_and_stop_words(spark, tmp_path):
@@ -127,7 +162,8 @@ def test_folder_of_exports_with_own_schema_and_stop_words(spark, tmp_path):
     by_row = '[\n{"text": "The FISH", "tags": ["a", 1], "on": "2022-01-31"}]'
     (exports / "rows.json").write_text(by_row)
     (exports / "columns.json").write_text('{"text": {"7": "fish, Été"}, "weight": {"7": 2}}')
-    (exports / "cut.json").write_text('[{"text": "the')
+    (exports / "cut é+%20.json").write_text('[{"text": "the')
+    (exports / "nothing + 100%.json").touch()
     (exports / "error.json").write_text('{"error": "quota"}')
     schema = StructType.fromDDL("text string, tags array<string>, on date, weight double")
 
@@ -143,7 +179,11 @@ def test_folder_of_exports_with_own_schema_and_stop_words(spark, tmp_path):
     )
     assert_rows(
         result.quarantine.select("file_name", "reason"),
-        [("cut.json", "malformed"), ("error.json", "unknown_layout")],
+        [
+            ("cut é+%20.json", "malformed"),
+            ("error.json", "unknown_layout"),
+            ("nothing + 100%.json", "empty"),
+        ],
     )
 
 
@@ -155,7 +195,10 @@ def test_json_lines_files_lose_no_line_and_a_rerun_doubles_none(spark, tmp_path)
         result = cleaning.load_lines(lines, str(tmp_path / "out"), stop_words=[])
 
     assert_rows(result.reviews.select("id", "kept_words"), [(1, "it is")] * 2)
-    assert_rows(result.quarantine.select("reason"), [("empty",), ("malformed",), ("not_object",)])
+    assert_rows(
+        result.quarantine.selectExpr("substring_index(file_path, '/', -1)", "reason"),
+        [("a.jsonl", "empty"), ("a.jsonl", "malformed"), ("b.jsonl", "not_object")],
+    )
     stored_ids = result.reviews.select("line_id").union(result.quarantine.select("line_id"))
     assert_rows(stored_ids, lines.select("line_id").distinct())
 
