@@ -5,20 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import or_zero
 from starloom.operators.frames import no_rows
+from starloom.operators.joins import skew_join
+from starloom.operators.sequences import RunningSum, Sequences
 from starloom.reports.sales import purchases
 from starloom.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from starloom.sources.scratch import materialize
 
-# A profile has one entry per category, and k-means keeps its centres in memory.
-MAX_CATEGORIES = 10_000
-
 _MEMBER = schema_of(customer_id=BIGINT, line_count=BIGINT, cluster_no=INT, distance=DOUBLE)
 _MEAN = schema_of(cluster_no=INT, category=STRING, mean_share=DOUBLE)
 
@@ -40,38 +37,55 @@ def cluster_customers(
     """
     bought = purchases(orders.dropna(subset=["customer_id"]), lines, products)
     counts = materialize(bought.groupBy("customer_id", "category").count().dropna())
-    names = _categories(counts)
-    if not names:
+    categories = counts.select("category", F.lit(0).alias("all")).distinct()
+    numbered = Sequences.of(categories, ["all"], ["category"]).annotate(index=RunningSum(F.lit(1)))
+    indexes = materialize(numbered.rows().selectExpr("category", "int(index - 1) AS index"))
+    if indexes.isEmpty():
         return Clusters(no_rows(orders.sparkSession, _MEMBER), no_rows(orders.sparkSession, _MEAN))
-    categories = F.lit(names)
 
-    def share(category):
-        return or_zero(F.try_element_at("lines", category)) / F.col("line_count")
+    profiles = _profiles(skew_join(counts, indexes, "category"), indexes.count())
+    model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(profiles)
+    assigned = materialize(model.transform(profiles).drop("features"))
+    shares = assigned.select("customer_id", "line_count", "cluster_no", F.inline("shares"))
+    sizes = assigned.groupBy("cluster_no").count()
+    means = materialize(
+        shares.join(F.broadcast(sizes), "cluster_no")
+        .groupBy("cluster_no", "index")
+        .agg((F.sum("share") / F.max("count")).alias("mean_share"))
+    )
+    return Clusters(_with_distance(shares, means), means.join(indexes, "index").select(_MEAN.names))
+
 
+def _profiles(counts: DataFrame, categories: int) -> DataFrame:
+    """Per customer, the `shares` of only the categories bought, also as a sparse vector."""
+    shares = "transform(lines, line -> struct(line.index AS index, line.count / line_count AS share))"
     profiles = materialize(
         counts.groupBy("customer_id")
         .agg(
             F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
+            F.sort_array(F.collect_list(F.struct("index", "count"))).alias("lines"),
         )
-        .select("customer_id", "line_count", F.transform(categories, share).alias("profile"))
-    ).withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(profiles)
-    assigned = model.transform(profiles)
-
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = materialize(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
-    squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = assigned.join(F.broadcast(means), "cluster_no").select(
-        "customer_id", "line_count", "cluster_no", distance.alias("distance")
+        .selectExpr("customer_id", "line_count", f"{shares} AS shares")
     )
-    by_category = F.explode(F.map_from_arrays(categories, "mean")).alias("category", "mean_share")
-    return Clusters(members, means.select("cluster_no", by_category))
+    # No function builds a sparse vector, but `from_json` reads one from its fields.
+    fields = f"0 AS type, {categories} AS size, shares.index AS indices, shares.share AS values"
+    as_json = F.to_json(F.expr(f"struct(struct({fields}) AS vector)"))
+    vector = F.from_json(as_json, schema_of(vector=VectorUDT()))["vector"]
+    return profiles.withColumn("features", vector)
+
 
+def _with_distance(shares: DataFrame, means: DataFrame) -> DataFrame:
+    """The categories that a customer does not buy add the rest of the mean's squared length.
 
-def _categories(counts: DataFrame) -> list[str]:
-    found = counts.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"cannot cluster profiles of more than {MAX_CATEGORIES} categories")
-    return [row.category for row in found]
+    That rest is a difference of sums, which are taken in decimals so that they cancel exactly.
+    """
+    square = F.pow("mean_share", 2).cast("decimal(27, 26)")
+    lengths = means.groupBy("cluster_no").agg(F.sum(square).alias("whole"))
+    return (
+        skew_join(shares, means, ["cluster_no", "index"])
+        .groupBy("customer_id", "line_count", "cluster_no")
+        .agg(F.sum(F.expr("pow(share - mean_share, 2)")).alias("own"), F.sum(square).alias("met"))
+        .join(F.broadcast(lengths), "cluster_no")
+        .withColumn("distance", F.expr("sqrt(own + double(whole - met))"))
+        .select(_MEMBER.names)
+    )

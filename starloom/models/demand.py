@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
+from starloom.periods import PLACEHOLDER_DATE
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _HARMONICS = 3
@@ -19,30 +20,31 @@ _RIDGE = 0.5
 _FIT_ITERATIONS = 25
 
 
-def forecast_demand(
-    purchases: DataFrame, first_week: date, weeks: int = 12, history_weeks: int = 104
-) -> DataFrame:
+def forecast_demand(purchases: DataFrame, first_week: date, weeks: int = 12) -> DataFrame:
     """Forecast and actual quantity per category for `weeks` weeks from the Monday `first_week`.
 
-    `purchases` has `category`, `order_date` and `quantity`. Only the `history_weeks` before
-    `first_week` are learned from, and only categories sold before then are forecast. Spark reduces
-    the lines to one short series per category, and each series is fitted where it lies.
+    `purchases` has `category`, `order_date` and `quantity`. Only categories sold before `first_week`
+    are forecast, each from all of its earlier weeks. The placeholder date belongs to no real week,
+    so it is not learned from. Spark reduces the lines to one value per category and week, and each
+    category's series is fitted where it lies.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on Monday, which {first_week} is not")
     week = F.floor(F.datediff("order_date", F.lit(first_week)) / 7).cast("int")
+    is_real_date = F.col("order_date") != PLACEHOLDER_DATE
     series = (
         purchases.where(F.col("category").isNotNull() & (week < weeks))
-        .groupBy("category", F.greatest(week, F.lit(-history_weeks - 1)).alias("week"))
-        .agg(F.sum("quantity").alias("quantity"))
+        .groupBy("category", week.alias("week"))
+        .agg(F.sum(F.when(is_real_date, F.col("quantity"))).alias("quantity"))
         .groupBy("category")
         .agg(
             F.min("week").alias("first_sold"),
+            F.min(F.when(F.col("quantity").isNotNull(), F.col("week"))).alias("first_known"),
             F.map_from_entries(F.collect_list(F.struct("week", "quantity"))).alias("demand"),
         )
         .where(F.col("first_sold") < 0)
     )
-    past_weeks = F.sequence(F.greatest("first_sold", F.lit(-history_weeks)), F.lit(-1))
+    past_weeks = F.sequence(F.least("first_known", F.lit(-1)), F.lit(-1))
     forecast = _forecaster(weeks)(F.transform(past_weeks, _demand_in))
     return (
         series.withColumn("forecast", forecast)

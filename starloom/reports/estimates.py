@@ -1,4 +1,4 @@
-"""Figures from sketches and samples, whose size does not grow with the data."""
+"""Distinct counts, percentiles and samples, whose size does not grow with the data."""
 
 from __future__ import annotations
 
@@ -18,12 +18,6 @@ from starloom.sources.scratch import materialize
 # 2^13 HyperLogLog registers: about 4 kB per summary, with a standard error of 1.2%.
 _LOG_REGISTERS = 13
 
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
-
-# A double holds 15 decimal digits, two of which go to the cents.
-_EXACT_CENTS_BELOW = 10**13
-
 
 def monthly_buyer_summaries(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product and month, the number of lines and a mergeable sketch of the buyers."""
@@ -54,25 +48,15 @@ def distinct_buyers(summaries: DataFrame) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, lines: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of order value per month and overall; each is some order's value.
+    """Percentiles of order value per month and overall; each is some order's value.
 
-    The sketch works in floating point. Should an estimate be too large to keep its cents there,
-    the percentiles are worked out from exact ranks instead.
+    They are read off running counts of the distinct values, which are computed in slices. Spark's
+    quantile sketch works in floating point and would lose the cents of large values.
     """
     values = valued_orders(orders.where(F.col("order_date").isNotNull()), lines).select(
         F.explode(_periods("order_date", "yyyy-MM")).alias("period"), "usd_amount"
     )
-    fractions = [percent / 100 for percent in percentiles]
-    sketched = F.percentile_approx("usd_amount", fractions, _QUANTILE_ACCURACY)
-    estimates = materialize(
-        values.groupBy("period")
-        .agg(F.count("*").alias("order_count"), sketched.alias("approx_usd"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("period", "order_count", F.inline(F.arrays_zip("percentile", "approx_usd")))
-    )
-    if not estimates.where(F.abs("approx_usd") >= _EXACT_CENTS_BELOW).isEmpty():
-        estimates = _exact_quantiles(values, percentiles)
-    return estimates.select("period", "percentile", "order_count", "approx_usd")
+    return _quantiles(values, percentiles).select("period", "percentile", "order_count", "approx_usd")
 
 
 def audit_sample(orders: DataFrame, seed: int, per_month: int = 25) -> DataFrame:
@@ -92,8 +76,8 @@ def audit_sample(orders: DataFrame, seed: int, per_month: int = 25) -> DataFrame
     )
 
 
-def _exact_quantiles(values: DataFrame, percentiles: Sequence[int]) -> DataFrame:
-    counts = values.groupBy("period", "usd_amount").count()
+def _quantiles(values: DataFrame, percentiles: Sequence[int]) -> DataFrame:
+    counts = materialize(values.groupBy("period", "usd_amount").count())
     sizes = counts.groupBy("period").agg(F.sum("count").alias("order_count"))
     ascending = Sequences.of(counts, ["period"], ["usd_amount"])
     return (

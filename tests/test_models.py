@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from starloom.models import queries
+from starloom.models.clusters import cluster_customers
 from starloom.models.demand import forecast_demand
 from starloom.models.late_payment import LatePaymentModel, with_lateness, with_order_details
 from starloom.models.recommendations import recommend
@@ -116,6 +117,22 @@ def test_every_review_has_a_whole_mix_of_themes(spark, odd_dir):
     assert (mixes.groupby("topic_no").top_words.nunique() == 1).all()
 
 
+def test_reviews_of_rare_words_alone_get_a_whole_mix_too(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(100)) for n in range(250)]
+    found = find_themes(frame(spark, "id long, text string", enumerate(texts)), 2, iterations=2)
+    assert found.mixes.toPandas().groupby("id").topic_share.sum().tolist() == pytest.approx([1] * 250)
+
+
+def test_clusters_over_very_many_categories(spark):
+    ids = spark.range(12_000)
+    orders = ids.selectExpr("string(id) AS order_number", "id % 3 AS customer_id", "NULL AS order_date")
+    lines = ids.selectExpr("string(id) AS order_number", "id AS product_id", "1 AS quantity")
+    products = ids.selectExpr("id", "'' AS name", "string(id) AS category")
+    clusters = cluster_customers(orders, lines.withColumn("usd_amount", lines.quantity), products, 3)
+    assert_rows(clusters.members.drop("cluster_no"), [(n, 4000, 0.0) for n in range(3)])
+    assert clusters.means.count() == 12_000
+
+
 def test_clusters(spark, data_dir, large_dir):
     _, rows = run_sql(
         data_dir,
@@ -219,6 +236,15 @@ def test_forecast_extends_growth_and_season_and_ignores_the_future(spark):
     }
 
 
+def test_forecast_learns_from_weeks_over_two_years_back(spark):
+    start = date(2023, 1, 2)
+    rows = [(name, start - timedelta(weeks=n), 10) for name in "ab" for n in range(1, 160)]
+    rows += [("b", start - timedelta(weeks=150), 500)]
+    purchases = frame(spark, "category string, order_date date, quantity int", rows)
+    totals = forecast_demand(purchases, start).toPandas().groupby("category").forecast_quantity.sum()
+    assert totals["a"] == pytest.approx(120) != totals["b"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
