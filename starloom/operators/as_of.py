@@ -1,8 +1,7 @@
 """Point-in-time lookups into a history.
 
 Joining on the entity and filtering by time compares each of a hot entity's rows with each of its
-changes. These lookups narrow down through the calendar instead, first to a month and then to a
-day, so a row meets at most one candidate per month of history plus the days of two months.
+changes. These lookups narrow down through the calendar instead, first to a month and then to a day.
 """
 
 from __future__ import annotations
@@ -15,16 +14,21 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import first_day_in_effect, month_start
 from starloom.operators.frames import stack
 from starloom.operators.history import is_placeable
+from starloom.operators.hot_keys import MAX_HOT_KEYS
 from starloom.operators.joins import keys_to_salt, skew_join
 from starloom.operators.sequences import RunningMax, Sequences
 from starloom.sources.scratch import materialize
 
+# Up to this many versions of its entity, a row is simply compared with each.
+MANY_VERSIONS = 32
+
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give each row the columns of its entity's version at 00:00 of `day`, or nulls.
 
     An entity's versions last from `valid_from` up to `valid_to` and must not overlap. They are read
-    twice, so pass a stored or materialized frame.
+    twice, so pass a stored or materialized frame. The rows go through one join: on the entity and,
+    for the entities with the most versions, also on the month.
     """
     first_day, end_day = F.col("_first_day"), F.col("_end_day")
     # Versions that span no midnight can never match, which leaves at most one per day.
@@ -32,16 +36,27 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> Data
         versions.withColumn("_first_day", first_day_in_effect("valid_from"))
         .withColumn("_end_day", first_day_in_effect("valid_to"))
         .where(end_day.isNull() | (first_day < end_day))
-        .withColumn("_month", month_start(first_day))
     )
-    monthly = daily.groupBy(key, "_month").agg(
-        F.min(first_day).alias("_first_day"), F.max_by(end_day, first_day).alias("_end_day")
+    busy = (
+        daily.groupBy(key)
+        .agg(F.count(first_day).alias("versions"), F.max(_month_number(first_day)).alias("latest"))
+        .where(F.col("versions") > MANY_VERSIONS)
+        .orderBy(F.desc("versions"))
+        .take(MAX_HOT_KEYS)
     )
+    on, hot = [key], keys_to_salt(rows, versions, key)
+    if busy:
+        is_busy = F.col(key).isin([entity[key] for entity in busy])
+        latest = F.lit(max(entity.latest for entity in busy))
+
+        def month(of: Column) -> Column:
+            """No version starts after the latest month, so that also stands for all later time."""
+            return F.when(is_busy, F.least(_month_number(of), latest)).otherwise(0)
+
+        daily = daily.withColumn("_month", F.explode(F.sequence(month(first_day), month(end_day))))
+        rows, on = rows.withColumn("_month", month(F.col(day))), [key, "_month"]
     covers = (first_day <= F.col(day)) & (end_day.isNull() | (F.col(day) < end_day))
-    hot = keys_to_salt(rows, versions, key)
-    located = skew_join(rows, monthly, key, "left", where=covers, hot=hot)
-    located = located.drop("_first_day", "_end_day")
-    matched = skew_join(located, daily, [key, "_month"], "left", where=covers, hot=hot)
+    matched = skew_join(rows, daily, on, "left", where=covers, hot=hot)
     return matched.drop("_month", "_first_day", "_end_day")
 
 
@@ -76,6 +91,10 @@ def join_as_known(
     )
 
 
+def _month_number(day: Column) -> Column:
+    return 12 * F.year(day) + F.month(day)
+
+
 def _with_latest_known_day(
     rows: DataFrame, arrivals: DataFrame, key: str, day: Column, known_at: Column
 ) -> DataFrame:
