@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.periods import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY, PLACEHOLDER_DATE
-from starloom.reports import customers, estimates, receivables, sales
+from starloom.reports import customers, estimates, ledger, receivables, sales
 from starloom.sources.operational import read_source, read_sources
 from starloom.sources.scratch import scratch_path
 from starloom.sources.table import save
@@ -36,6 +36,19 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.aging(*read_sources(spark, data_dir, *_DOCUMENTS), as_of=_YEAR_END)
 
 
+def build_receivables_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger of what each invoice still owes after part payments and overpayments."""
+    orders, *books = read_sources(spark, data_dir, "order_headers", *ledger.BOOKS)
+    entries = ledger.receivables_ledger(orders, ledger.invoice_balances(*books))
+    return save(entries, scratch_path(spark, "ledger"))
+
+
+def audit_order_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed orders that were invoiced for another amount than their value, or paid another."""
+    orders, lines, *books = read_sources(spark, data_dir, *_ORDERS, *ledger.BOOKS)
+    return ledger.misbilled_orders(orders, lines, ledger.invoice_balances(*books))
+
+
 def open_order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily snapshot of orders waiting for an invoice or a first payment."""
     sources = read_sources(spark, data_dir, *_DOCUMENTS)

@@ -11,8 +11,25 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
-PRICE = T.DecimalType(18, 2)
-MONEY = T.DecimalType(38, 2)
+
+# Amounts have this many decimals, unless a job is given another money scale.
+CENTS = 2
+
+
+def price_type(scale: int) -> T.DecimalType:
+    """The type of a unit price. Beyond 11 decimals, Spark would round quantity times price."""
+    if not 0 <= scale <= 11:
+        raise ValueError(f"the money scale must be from 0 to 11, not {scale}")
+    return T.DecimalType(16 + scale, scale)
+
+
+def money_type(scale: int) -> T.DecimalType:
+    """The type of a sum of money."""
+    return T.DecimalType(38, scale)
+
+
+PRICE = price_type(CENTS)
+MONEY = money_type(CENTS)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -25,6 +42,21 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*schema, *schema_of(**columns)])
 
 
+def retyped(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """The schema with other types for those of the named columns that it has."""
+    return schema_of(**{field.name: columns.get(field.name, field.dataType) for field in schema})
+
+
+def source_schema(name: str, money_scale: int = CENTS) -> T.StructType:
+    """The schema of a source table whose amounts have that many decimals."""
+    return retyped(SOURCES[name], usd_amount=price_type(money_scale))
+
+
+def fact_schema(money_scale: int = CENTS) -> T.StructType:
+    """The schema of an order fact whose amounts have that many decimals."""
+    return retyped(FACT_ORDER, total_order_usd_amount=money_type(money_scale))
+
+
 def _change_log(**state: T.DataType) -> T.StructType:
     return schema_of(change_id=BIGINT, **state, changed_at=TIMESTAMP, entered_at=TIMESTAMP)
 
@@ -44,6 +76,8 @@ SOURCES = {
     "payments": schema_of(
         payment_number=STRING, invoice_number=STRING, payment_date=DATE, entered_at=TIMESTAMP
     ),
+    "invoice_amounts": schema_of(posting_id=BIGINT, invoice_number=STRING, usd_amount=PRICE),
+    "payment_amounts": schema_of(posting_id=BIGINT, payment_number=STRING, usd_amount=PRICE),
     "order_changes": _change_log(
         order_number=STRING, op=STRING, customer_id=BIGINT, order_date=DATE
     ),

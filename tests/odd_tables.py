@@ -128,7 +128,7 @@ ODD_FILES = [
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every source table. They keep each table's key and required columns, and no more."""
     maker = _Maker(random.Random(seed))
-    return {**maker.documents(), **maker.change_logs(), **maker.review_feeds()}
+    return {**maker.documents(), **maker.change_logs(), **maker.review_feeds(), **maker.books()}
 
 
 class _Maker:
@@ -193,6 +193,16 @@ class _Maker:
             ],
         }
 
+    def books(self):
+        amounts = [Decimal(usd) for usd in ("-4.00", "0.00", "0.01", "4.00", "4.00", "12.00")]
+
+        def postings(numbers):
+            documents = [*numbers[10:], *(self.typed(numbers) for _ in range(100))]
+            return [(n, number, self.any_of(amounts)) for n, number in enumerate(documents)]
+
+        payments = [f"PAY-{n}" for n in range(600)]
+        return {"invoice_amounts": postings(self.invoices), "payment_amounts": postings(payments)}
+
     def change_logs(self):
         pick = self.any_of
 
