@@ -16,20 +16,30 @@ from starloom.catalog import ready_made_queries
 from starloom.functions.text import STOP_WORDS
 from starloom.history.dimension import CUSTOMER, PRODUCT
 from starloom.history.star import STAR_SOURCES, load_versioned_star
-from starloom.plans.catch_up import catch_up
+from starloom.plans.catch_up import DAILY_RUN_TIME, catch_up
 from starloom.plans.daily import last_run, run_daily_load
 from starloom.plans.database_warehouse import DatabaseWarehouse
 from starloom.plans.dimensions import fill_calendar
+from starloom.plans.extract import extract_pending
 from starloom.plans.fact import order_fact
+from starloom.plans.migration import migrate_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.quality import audits
 from starloom.quality.validation import CHECKED_TABLES, validate
 from starloom.reviews import cleaning
+from starloom.schemas import CENTS
 from starloom.session import build_session
 from starloom.sources.jdbc import Database
 from starloom.sources.json_files import read_json_files, read_json_lines
-from starloom.sources.operational import OrderSources, read_raw, read_source, read_sources
-from starloom.sources.table import Table, save
+from starloom.sources.operational import (
+    ORDER_TABLES,
+    OrderSources,
+    read_raw,
+    read_source,
+    read_sources,
+)
+from starloom.sources.source_database import SourceDatabase
+from starloom.sources.table import save
 from starloom.streaming.dimensions import HistoryStream, NewCustomerStream
 from starloom.streaming.fact import FactStream
 from starloom.streaming.invoices import OverdueInvoiceStream
@@ -39,19 +49,21 @@ from starloom.streaming.sales import BookedSalesStream, ProductSalesStream
 
 _SHOWN_ROWS = 40
 
-# Each takes the session, a function that reads a fixed source table, and the warehouse location.
+# Each takes the session, a function that reads a fixed source table, and the arguments.
 _STREAMS = {
-    "fact": lambda spark, fixed, at: FactStream(fixed("customers"), at),
-    "new-customers": lambda spark, fixed, at: NewCustomerStream(spark, at),
-    "customer-history": lambda spark, fixed, at: HistoryStream(spark, at, CUSTOMER),
-    "product-history": lambda spark, fixed, at: HistoryStream(spark, at, PRODUCT),
-    "booked-sales": lambda spark, fixed, at: BookedSalesStream(
-        fixed("order_headers"), fixed("order_lines"), at
+    "fact": lambda spark, fixed, args: FactStream(
+        fixed("customers"), args.warehouse, args.legacy_lag, args.money_scale
     ),
-    "product-sales": lambda spark, fixed, at: ProductSalesStream(fixed("products"), at),
-    "overdue-invoices": lambda spark, fixed, at: OverdueInvoiceStream(spark, at),
-    "review-cleaning": lambda spark, fixed, at: ReviewCleaningStream(spark, at),
-    "ratings": lambda spark, fixed, at: RatingStream(spark, at),
+    "new-customers": lambda spark, fixed, args: NewCustomerStream(spark, args.warehouse),
+    "customer-history": lambda spark, fixed, args: HistoryStream(spark, args.warehouse, CUSTOMER),
+    "product-history": lambda spark, fixed, args: HistoryStream(spark, args.warehouse, PRODUCT),
+    "booked-sales": lambda spark, fixed, args: BookedSalesStream(
+        fixed("order_headers"), fixed("order_lines"), args.warehouse
+    ),
+    "product-sales": lambda spark, fixed, args: ProductSalesStream(fixed("products"), args.warehouse),
+    "overdue-invoices": lambda spark, fixed, args: OverdueInvoiceStream(spark, args.warehouse),
+    "review-cleaning": lambda spark, fixed, args: ReviewCleaningStream(spark, args.warehouse),
+    "ratings": lambda spark, fixed, args: RatingStream(spark, args.warehouse),
 }
 
 
@@ -66,22 +78,43 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load both dimensions, append new orders and rebuild open ones."""
     if _is_connection_file(args.warehouse):
-        warehouse = DatabaseWarehouse(spark, _connection(args.warehouse)[0])
-        print(warehouse.run_daily_load(_order_sources(spark, args), args.run_at, args.legacy_lag))
+        warehouse = DatabaseWarehouse(spark, _connection(args.warehouse)[0], args.money_scale)
+    else:
+        warehouse = Warehouse(spark, args.warehouse, args.money_scale)
+    sources = _pending_sources(spark, args, warehouse, args.run_at)
+    if isinstance(warehouse, DatabaseWarehouse):
+        print(warehouse.run_daily_load(sources, args.run_at, args.legacy_lag))
     else:
-        print(run_daily_load(*_star(spark, args), args.run_at, args.legacy_lag))
+        print(run_daily_load(sources, warehouse, args.run_at, args.legacy_lag))
+
+
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Export from the database just what a daily run needs, as a folder of sources for that run."""
+    warehouse = Warehouse(spark, args.warehouse, args.money_scale)
+    extract = extract_pending(_source_database(spark, args), warehouse, args.run_at)
+    for name, rows in zip(ORDER_TABLES, vars(extract.sources()).values()):
+        rows.write.parquet(f"{args.output}/{name}.parquet")
+    extract.summary().groupBy("reason").count().show()
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Take over a fact that another job has filled, without its doubled rows, and update it."""
+    print(migrate_fact(spark.read.parquet(args.old_fact), *_star(spark, args), args.legacy_lag))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Do all missed daily runs of a period in one pass, and log them."""
-    log = catch_up(*_star(spark, args), args.first, args.last, legacy_lag=args.legacy_lag)
+    warehouse = Warehouse(spark, args.warehouse, args.money_scale)
+    sources = _pending_sources(spark, args, warehouse, datetime.combine(args.last, DAILY_RUN_TIME))
+    log = catch_up(sources, warehouse, args.first, args.last, legacy_lag=args.legacy_lag)
     log.orderBy("run_date", ascending=False).show(_SHOWN_ROWS)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Store the fact as it stood on a past business day."""
     sources, warehouse = _star(spark, args)
-    print(f"{warehouse.take_snapshot(sources, args.day).count()} rows as of {args.day}")
+    snapshot = warehouse.take_snapshot(sources, args.day, args.legacy_lag)
+    print(f"{snapshot.count()} rows as of {args.day}")
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -139,9 +172,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"the {args.job} stream needs --sources for its table {name}")
         return read_source(spark, args.sources, name)
 
-    job = _STREAMS[args.job](spark, fixed, args.warehouse)
+    if args.close_out and (args.job != "overdue-invoices" or args.every):
+        raise SystemExit("--close-out ends a single run of the overdue-invoices stream")
+    job = _STREAMS[args.job](spark, fixed, args)
     feeds = Feeds(spark, args.feeds, args.max_batch_bytes)
     job.start(feeds, args.checkpoint, args.every).awaitTermination()
+    if args.close_out:
+        print(f"{job.close_out()} more invoices are overdue")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -153,21 +190,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         rows.show(_SHOWN_ROWS)
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write a stored table's current rows to a new folder of plain Parquet."""
-    Table.open(spark, args.table).read().write.parquet(args.output)
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a stored table as one load, and list the folders that it no longer uses."""
-    table = Table.open(spark, args.table)
-    table.compact()
-    for folder in table.unused_folders():
-        print(folder)
-
-
 def _star(spark: SparkSession, args: Namespace) -> tuple[OrderSources, Warehouse]:
-    return _order_sources(spark, args), Warehouse(spark, args.warehouse)
+    return _order_sources(spark, args), Warehouse(spark, args.warehouse, args.money_scale)
 
 
 def _loaded_star(spark: SparkSession, args: Namespace) -> tuple[OrderSources, Warehouse]:
@@ -181,8 +205,21 @@ def _loaded_star(spark: SparkSession, args: Namespace) -> tuple[OrderSources, Wa
 
 def _order_sources(spark: SparkSession, args: Namespace) -> OrderSources:
     if _is_connection_file(args.sources):
-        return OrderSources.from_database(spark, *_connection(args.sources))
-    return OrderSources.from_parquet(spark, args.sources)
+        return _source_database(spark, args).extract_all()
+    return OrderSources.from_parquet(spark, args.sources, args.money_scale)
+
+
+def _pending_sources(
+    spark: SparkSession, args: Namespace, warehouse: Warehouse | DatabaseWarehouse, run_at: datetime
+) -> OrderSources:
+    """From a database, only the rows that a run at that time needs are fetched."""
+    if _is_connection_file(args.sources):
+        return extract_pending(_source_database(spark, args), warehouse, run_at).sources()
+    return _order_sources(spark, args)
+
+
+def _source_database(spark: SparkSession, args: Namespace) -> SourceDatabase:
+    return SourceDatabase(spark, *_connection(args.sources), args.money_scale)
 
 
 def _is_connection_file(location: str) -> bool:
@@ -218,29 +255,37 @@ def _parser() -> ArgumentParser:
     warehouse = _option("--warehouse", required=True, type=_folder, help=tables)
     any_warehouse = _option("--warehouse", required=True, help=tables + or_database)
     lag = _option("--legacy-lag", action="store_true", help="repeat the first lag as the second")
+    scale = _option("--money-scale", type=int, default=CENTS, help="decimals of prices and amounts")
+    run_at = _option(
+        "--run-at",
+        type=datetime.fromisoformat,
+        default=datetime.now(),
+        help="wall-clock time of the source system; now by default",
+    )
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    job = command("daily-load", _daily_load, any_sources, any_warehouse, lag)
-    job.add_argument(
-        "--run-at",
-        type=datetime.fromisoformat,
-        default=datetime.now(),
-        help="wall-clock time of the source system; now by default",
-    )
+    command("daily-load", _daily_load, any_sources, any_warehouse, run_at, lag, scale)
+
+    job = command("extract", _extract, warehouse, run_at, scale)
+    job.add_argument("--sources", required=True, help="the .json connection file of the database")
+    job.add_argument("--output", required=True, help="new folder for the extracted tables")
+
+    job = command("migrate", _migrate, any_sources, warehouse, lag, scale)
+    job.add_argument("--old-fact", required=True, help="Parquet export of the fact to take over")
 
-    job = command("catch-up", _catch_up, any_sources, warehouse, lag)
+    job = command("catch-up", _catch_up, any_sources, warehouse, lag, scale)
     job.add_argument("--first", type=date.fromisoformat, required=True, help="first run date")
     job.add_argument("--last", type=date.fromisoformat, required=True, help="last run date")
 
-    job = command("snapshot", _snapshot, any_sources, warehouse)
+    job = command("snapshot", _snapshot, any_sources, warehouse, lag, scale)
     job.add_argument("--day", type=date.fromisoformat, required=True)
 
-    command("repair", _repair, any_sources, warehouse, lag)
-    command("audit", _audit, any_sources, warehouse)
+    command("repair", _repair, any_sources, warehouse, lag, scale)
+    command("audit", _audit, any_sources, warehouse, scale)
     command("versioned-star", _versioned_star, sources, warehouse)
     command("validate", _validate, sources, warehouse)
 
@@ -250,21 +295,20 @@ def _parser() -> ArgumentParser:
     job.add_argument("--schema", help="fields to keep, as in 'id bigint, text string'")
     job.add_argument("--stop-words", nargs="*", default=STOP_WORDS)
 
-    job = command("stream", _stream, warehouse)
+    job = command("stream", _stream, warehouse, lag, scale)
     job.add_argument("job", choices=_STREAMS)
     job.add_argument("--feeds", required=True, help="folder with one folder of files per table")
     job.add_argument("--checkpoint", required=True, help="this job's own checkpoint folder")
     job.add_argument("--sources", help="folder of the tables that the job takes as fixed")
     job.add_argument("--every", help="keep running, with a batch every '5 minutes' or the like")
     job.add_argument("--max-batch-bytes", type=int, help="the most that a batch takes from a feed")
+    job.add_argument(
+        "--close-out",
+        action="store_true",
+        help="the payment feed is complete: also report the invoices that fell due since its last row",
+    )
 
     job = command("query", _query, sources)
     job.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     job.add_argument("--output", help="new folder to write the result to, as Parquet")
-
-    job = command("export", _export)
-    job.add_argument("table", help="folder of a stored table")
-    job.add_argument("output")
-
-    command("compact", _compact).add_argument("table", help="folder of a stored table")
     return parser

@@ -13,6 +13,7 @@ from starloom.operators.history import compare_rows, is_placeable, surrogate_key
 from starloom.operators.joins import with_keys
 from starloom.schemas import BOOLEAN, SOURCES, STRING, TIMESTAMP, schema_of
 from starloom.sources.loads import append_unseen
+from starloom.sources.partitions import by_key_range
 from starloom.sources.scratch import cached
 from starloom.sources.table import Table
 
@@ -67,16 +68,16 @@ class VersionedDimension:
             is_current=BOOLEAN,
             **{entity.version_key: STRING},
         )
-        prefix = f"{location}/dim_{entity.name}"
-        self.versions = Table(spark, f"{prefix}_versions", schema, [entity.id, "valid_from"])
-        self.changes = Table(spark, f"{prefix}_changes", log, ["change_id"], sort_by=[entity.id])
+        prefix, ranges = f"{location}/dim_{entity.name}", by_key_range(entity.id)
+        self.versions = Table(spark, f"{prefix}_versions", schema, [entity.id, "valid_from"], ranges)
+        self.changes = Table(spark, f"{prefix}_changes", log, [entity.id, "change_id"], ranges)
         self.rejected = Table(spark, f"{prefix}_rejected_changes", log, ["change_id"])
 
     def merge(self, batch: DataFrame) -> int:
         """Bring the history up to date with a batch; return the number of versions written.
 
-        Only the entities in the batch are worked out again, and only versions that differ are
-        written. Repeating a batch, also after a stop midway, gives the same history.
+        Only the batch's entities are worked out again, from the partitions that hold their ids, and
+        only versions that differ count. Repeating a batch, also after a stop, changes nothing.
         """
         placeable = is_placeable(self.entity.id)
         accepted = batch.where(placeable)
@@ -85,7 +86,7 @@ class VersionedDimension:
             lambda: append_unseen(self.rejected, batch.where(~placeable).distinct()),
             lambda: append_unseen(self.changes, accepted.distinct()),
         )
-        if not self.versions.has_files():
+        if not self.versions.exists():
             return self.versions.append(self._keyed(self.changes.read()))
         with cached(accepted.select(self.entity.id).distinct()) as touched:
             return self._revise(touched)
@@ -98,8 +99,8 @@ class VersionedDimension:
             raise IntegrityError(f"{shared['count']} versions share {key} {shared[key]}")
 
     def _revise(self, touched: DataFrame) -> int:
-        before = with_keys(self.versions.read(), touched)
-        after = self._keyed(with_keys(self.changes.read(), touched))
+        before = with_keys(self.versions.read_near(touched), touched)
+        after = self._keyed(with_keys(self.changes.read_near(touched), touched))
         outcome = F.col("outcome")
         revised = compare_rows(before, after, self.versions.key).where(outcome != "unchanged")
         return self.versions.upsert(revised, delete_when=outcome == "removed")

@@ -11,7 +11,7 @@ from starloom.history.star import STAR_SOURCES, load_versioned_star
 from starloom.operators.history import compare_rows
 from starloom.periods import FIRST_BUSINESS_DAY, FIRST_RUN, LAST_BUSINESS_DAY
 from starloom.sources.operational import entered_by, read_source, read_sources, split_at
-from starloom.sources.scratch import scratch_path
+from starloom.sources.scratch import materialize, scratch_path
 
 
 def _new_dimension(spark: SparkSession, entity: Entity) -> VersionedDimension:
@@ -30,7 +30,7 @@ def merge_scd2_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = split_at(read_source(spark, data_dir, "customer_changes"), FIRST_RUN)
     dimension = _new_dimension(spark, CUSTOMER)
     dimension.merge(first)
-    before = dimension.versions.read()
+    before = materialize(dimension.versions.read())
     dimension.merge(second)
     compared = compare_rows(before, dimension.versions.read(), dimension.versions.key)
     return compared.drop("is_current", CUSTOMER.version_key)
@@ -44,7 +44,7 @@ def dim_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in (changes.where(entered_by(FIRST_RUN)), changes):
         dimension.merge(batch)
         dimension.check_keys()
-        builds.append(dimension.versions.read())
+        builds.append(materialize(dimension.versions.read()))
     first, second = builds
     version = dimension.versions.key
     first_keys = first.select(*version, F.col("product_key").alias("first_load_key"))

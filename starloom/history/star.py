@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def load_versioned_star(
 
     Each sale refers to the versions valid at 00:00 of its order date. The whole fact is rebuilt,
     because a late change can move any past sale to another version. Keys never change on a rerun.
+    A fact with a key that its dimension lacks raises, and does not replace the stored one.
     """
     spark = orders.sparkSession
     customers = VersionedDimension(spark, location, CUSTOMER)
@@ -35,11 +38,11 @@ def load_versioned_star(
     together(
         spark, lambda: customers.merge(customer_changes), lambda: products.merge(product_changes)
     )
-    fact = save(sales_fact(orders, lines, customers, products), f"{location}/fact_sales")
-    together(
-        spark, lambda: check_references(fact, customers), lambda: check_references(fact, products)
-    )
-    return fact
+
+    def check(staged: DataFrame) -> None:
+        together(spark, *[partial(check_references, staged, each) for each in (customers, products)])
+
+    return save(sales_fact(orders, lines, customers, products), f"{location}/fact_sales", check)
 
 
 def sales_fact(

@@ -17,7 +17,7 @@ from starloom.operators.joins import keys_to_salt, look_up, skew_join
 from starloom.plans.fact import valued_orders
 from starloom.reports.receivables import with_first_payment
 from starloom.sources.scratch import materialize
-from starloom.sources.table import read_table, save
+from starloom.sources.table import save
 
 TERM_DAYS = 30
 
@@ -86,7 +86,7 @@ class LatePaymentModel:
     def load(cls, spark: SparkSession, path: str) -> LatePaymentModel:
         """Read a saved model."""
         regression = PipelineModel.load(f"{path}/regression")
-        return cls(regression, read_table(spark, f"{path}/customer_records"))
+        return cls(regression, spark.read.parquet(f"{path}/customer_records"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

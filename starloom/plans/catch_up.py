@@ -21,7 +21,7 @@ from starloom.operators.frames import date_series, stack
 from starloom.operators.joins import look_up
 from starloom.operators.selection import latest_per_key
 from starloom.plans.daily import last_run, run_mark
-from starloom.plans.dimensions import append_calendar_year
+from starloom.plans.dimensions import calendar_years
 from starloom.plans.fact import assemble_fact, order_totals
 from starloom.plans.stored_fact import StoredFact
 from starloom.plans.warehouse import Warehouse
@@ -75,19 +75,19 @@ def catch_up(
 
     runs = _Runs(first_day, last_day, run_time)
     visible, fact = sources.entered_by(runs.end), warehouse.fact
-    arrivals = _arrivals(visible, _pending_orders(fact, visible.orders), runs)
-    steps, frozen_rows, _ = together(
-        warehouse.spark,
-        lambda: materialize(_order_steps(arrivals)),
-        fact.closed_rows().count,
-        lambda: _load_dimensions(visible.customers, warehouse, runs),
-    )
-    rows, _ = together(
-        warehouse.spark,
-        lambda: _frozen_fact(visible, steps, runs, legacy_lag),
-        lambda: warehouse.run_log.upsert(_run_log(steps, frozen_rows, runs)),
-    )
-    fact.replace_open_orders(rows, run_mark(runs.end))
+    with visible.narrowed_to(_pending_orders(fact, visible.orders)) as pending:
+        steps, frozen_rows, _ = together(
+            warehouse.spark,
+            lambda: materialize(_order_steps(_arrivals(pending, runs))),
+            fact.closed_rows().count,
+            lambda: _load_dimensions(visible.customers, warehouse, runs),
+        )
+        rows, _ = together(
+            warehouse.spark,
+            lambda: _frozen_fact(pending, steps, runs, legacy_lag),
+            lambda: warehouse.run_log.upsert(_run_log(steps, frozen_rows, runs)),
+        )
+        fact.replace_open_orders(rows, run_mark(runs.end))
     return warehouse.run_log.read()
 
 
@@ -103,14 +103,14 @@ def _load_dimensions(customers: DataFrame, warehouse: Warehouse, runs: _Runs) ->
     identified = customers.where(F.col("id").isNotNull())
     first_seen = latest_per_key(identified, ["id"], [earliest_run, "entered_at", "name"])
     append_unseen(warehouse.dim_customer, first_seen)
-    for year in range(runs.first.year, runs.last.year + 1):
-        append_calendar_year(warehouse.dim_date, date(year, 1, 1))
+    years = calendar_years(date_series(warehouse.spark, runs.first, runs.last))
+    append_unseen(warehouse.dim_date, years, on=["year"])
 
 
-def _arrivals(sources: OrderSources, pending: DataFrame, runs: _Runs) -> DataFrame:
+def _arrivals(sources: OrderSources, runs: _Runs) -> DataFrame:
     """Per order and run, what that run sees of the order for the first time."""
     run_date = runs.first_to_see()
-    headers = pending.select("order_number", run_date, F.lit(1).alias("headers"), "is_new")
+    headers = sources.orders.select("order_number", run_date, F.lit(1).alias("headers"), "is_new")
     invoices = sources.invoices.select(
         "order_number",
         run_date,

@@ -73,7 +73,10 @@ def assemble_fact(
     payments: DataFrame,
     legacy_lag: bool = False,
 ) -> DataFrame:
-    """The fact's eleven columns and `is_open`, taking `customer_id` from the orders as it is."""
+    """The fact's eleven columns and `is_open`, taking `customer_id` from the orders as it is.
+
+    The amount keeps the decimals that the totals have.
+    """
     heads = orders.select("order_number", "customer_id", "order_date").join(
         totals, "order_number", "left"
     )
@@ -88,7 +91,7 @@ def assemble_fact(
         "invoice_number",
         "payment_number",
         or_zero("quantity").alias("total_order_quantity"),
-        usd("usd_amount").alias("total_order_usd_amount"),
+        or_zero("usd_amount").alias("total_order_usd_amount"),
         invoice_lag.alias("order_to_invoice_lag_days"),
         payment_lag.alias("invoice_to_payment_lag_days"),
         "is_open",

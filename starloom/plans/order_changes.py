@@ -9,6 +9,7 @@ from starloom.operators.frames import stack
 from starloom.operators.selection import latest_per_key
 from starloom.schemas import BIGINT, BOOLEAN, DATE, SOURCES, STRING, schema_of
 from starloom.sources.loads import append_unseen, merge_newest
+from starloom.sources.partitions import by_key_range
 from starloom.sources.table import Table
 
 ORDER_STATE = schema_of(
@@ -56,12 +57,14 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 class OrderBook:
     """A stored order table that batches of changes are merged into, in any order.
 
-    Deleted orders stay as hidden rows, so that a late change with a lower `change_id` cannot
-    revive them. Changes with an unknown `op` are kept in `rejected`.
+    Cancelled orders stay, marked `is_deleted`, so that a late change with a lower `change_id`
+    cannot revive them. Changes with an unknown `op` are kept in `rejected`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.states = Table(spark, f"{location}/orders", ORDER_STATE, ["order_number"])
+        self.states = Table(
+            spark, f"{location}/orders", ORDER_STATE, ["order_number"], by_key_range("order_number")
+        )
         self.rejected = Table(
             spark, f"{location}/rejected_order_changes", SOURCES["order_changes"], ["change_id"]
         )

@@ -30,7 +30,8 @@ from starloom.sources.operational import (
     read_sources,
     split_at,
 )
-from starloom.sources.scratch import scratch_path
+from starloom.sources.partitions import by_key_range
+from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.table import Table
 
 
@@ -91,7 +92,7 @@ def repair_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run's fact after late customers were filled in, with those rows flagged."""
     sources, fact = OrderSources.from_parquet(spark, data_dir), _new_warehouse(spark).fact
     fact.append_new_orders(sources.entered_by(FIRST_RUN))
-    before = fact.read()
+    before = materialize(fact.read())
     fact.repair_customers(sources.orders, sources.customers)
     return flag_repaired(before, fact.read())
 
@@ -107,7 +108,8 @@ def sink_delete_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "payment_number",
         date_key("order_date").alias("order_date_id"),
     )
-    table = Table(spark, scratch_path(spark, "documents"), documents.schema, ["order_number"])
+    path = scratch_path(spark, "documents")
+    table = Table(spark, path, documents.schema, ["order_number"], by_key_range("order_number"))
     table.append(documents)
     cancelled = changes.where(F.col("op") == "delete")
     undated = orders.where(F.col("order_date") == PLACEHOLDER_DATE)
@@ -139,7 +141,7 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = split_at(read_source(spark, data_dir, "customers"), FIRST_RUN)
     dimension = _new_warehouse(spark).dim_customer
     dimensions.upsert_customers(dimension, first)
-    before = dimension.read()
+    before = materialize(dimension.read())
     dimensions.upsert_customers(dimension, second)
     return compare_rows(before, dimension.read(), ["id"])
 

@@ -3,22 +3,26 @@
 An order is open while any of its rows lacks an invoice or payment date. Once closed it is frozen:
 later lines, invoices and payments no longer reach it (`starloom.quality.audits` finds such drift).
 
-The table is partitioned by that state. A run swaps the open partition and adds to the closed one,
-so it never rewrites history, and reading the fact stays a plain scan.
+The table is partitioned by that state and by order month. A run overwrites the open partitions and
+adds files to the closed ones, so it never rewrites history.
 """
 
 from __future__ import annotations
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
 from starloom.operators.joins import skew_join
-from starloom.plans.fact import fact_with_state, with_known_customer
-from starloom.schemas import BOOLEAN, FACT_ORDER, extended
+from starloom.operators.sizes import reads_little
+from starloom.plans.fact import fact_with_state, open_orders, with_known_customer
+from starloom.schemas import BOOLEAN, CENTS, extended, fact_schema
+from starloom.sources.bucketed_keys import BucketedKeys
 from starloom.sources.operational import OrderSources
+from starloom.sources.partitions import Partitioning
 from starloom.sources.scratch import materialize
 from starloom.sources.table import Marks, Table
 
@@ -26,19 +30,32 @@ log = logging.getLogger(__name__)
 
 _OPEN, _CLOSED = "is_open=true", "is_open=false"
 
+_BY_STATE_AND_MONTH = Partitioning(
+    {"is_open": "is_open", "order_month": "coalesce(order_date_id div 100, 0)"},
+    first_folder=f"{_CLOSED}/order_month=0",
+)
+
+# The mark that gets a new value whenever the set of closed orders may have changed.
+_CLOSED_STATE = "closed_orders"
+
 
 class StoredFact:
-    """The daily load's fact. Each load is one all-or-nothing write and returns its row count."""
+    """The daily load's fact. Each load is one write, which a stop cannot leave half done for good.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Loads return the number of rows that they wrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, money_scale: int = CENTS) -> None:
+        schema = extended(fact_schema(money_scale), is_open=BOOLEAN)
         self.table = Table(
-            spark,
-            path,
-            extended(FACT_ORDER, is_open=BOOLEAN),
-            key=["order_number"],
-            partition_by="is_open",
-            sort_by=["order_date_id"],
-        ).create()
+            spark, path, schema, ["order_number"], _BY_STATE_AND_MONTH, sort_by=["order_date_id"]
+        )
+        self._closed_keys = BucketedKeys(spark, f"{self.table.path}_closed_keys", "order_number")
+
+    def create(self) -> StoredFact:
+        """Create the table, empty, unless it exists."""
+        self.table.create()
+        return self
 
     def read(self) -> DataFrame:
         """All rows, in the fact's eleven columns."""
@@ -52,26 +69,43 @@ class StoredFact:
         """All rows of the closed orders."""
         return self.table.read(_CLOSED).drop("is_open")
 
+    def month(self, year: int, month: int) -> DataFrame:
+        """All rows of the orders dated in that month. No other month's files are opened."""
+        return self.table.read(f"is_open=*/order_month={100 * year + month}").drop("is_open")
+
     def pending(self, orders: DataFrame) -> DataFrame:
-        """Those of the source's orders that a run must build: the unseen and the open ones."""
-        return orders_absent_from(self.closed_rows(), orders)
+        """Those of the source's orders that a run must build: the unseen and the open ones.
+
+        The closed orders' numbers are never shuffled. A few are broadcast; many are kept in buckets.
+        """
+        closed = self.closed_rows().select("order_number")
+        if not reads_little(closed):
+            closed = self._closed_keys.read(self.table.marks.get(_CLOSED_STATE, ""), closed)
+        return orders.join(closed, "order_number", "left_anti")
 
     def refresh(
         self, sources: OrderSources, legacy_lag: bool = False, marks: Marks | None = None
     ) -> int:
         """Do `append_new_orders` and `rebuild_open_orders` in one pass over the sources."""
-        if not self.table.has_files():
+        if not self.table.exists():
             return self.replace_open_orders(fact_with_state(sources, legacy_lag), marks)
         with sources.narrowed_to(self.pending(sources.orders)) as pending:
             return self.replace_open_orders(fact_with_state(pending, legacy_lag), marks)
 
     def append_new_orders(self, sources: OrderSources, legacy_lag: bool = False) -> int:
         """Append the rows of the orders not stored yet, whatever their date."""
-        if not self.table.has_files():
+        if not self.table.exists():
             return self._append(fact_with_state(sources, legacy_lag))
-        with sources.narrowed_to(orders_absent_from(self.read(), sources.orders)) as new:
+        with sources.narrowed_to(self._unseen(sources.orders)) as new:
             return self._append(fact_with_state(new, legacy_lag))
 
+    def take_over(self, fact: DataFrame) -> int:
+        """Append the rows, as they are, of those orders of another fact that are not stored yet."""
+        flags = open_orders(fact).withColumn("is_open", F.lit(True))
+        orders = self._unseen(fact.select("order_number").distinct())
+        states = orders.join(flags, "order_number", "left").fillna({"is_open": False})
+        return self._append(skew_join(fact, states, "order_number"))
+
     def rebuild_open_orders(self, sources: OrderSources, legacy_lag: bool = False) -> int:
         """Replace each open order by its current state; drop those that the source has lost."""
         with sources.narrowed_to(orders_present_in(self.open_rows(), sources.orders)) as stale:
@@ -79,7 +113,7 @@ class StoredFact:
 
     def replace_open_orders(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Remove all open orders and add the rows, which have `is_open`, in one step."""
-        written = self.table.replace_partition(_OPEN, rows, marks)
+        written = self._write(_OPEN, rows, marks)
         log.info("wrote %d fact rows in place of the open orders", written)
         return written
 
@@ -91,7 +125,7 @@ class StoredFact:
         with sources.narrowed_to(orders_present_in(keys, sources.orders)) as wanted:
             # Deleting the keys as well lets an order move to the other partition, or vanish.
             changes = stack([fact_with_state(wanted, legacy_lag), keys])
-            written = self.table.upsert(changes, delete_when=F.col("is_open").isNull())
+            written = self.table.upsert(changes, _new_state(), F.col("is_open").isNull())
         log.info("rebuilt the given orders as %d fact rows", written)
         return written
 
@@ -108,11 +142,23 @@ class StoredFact:
         log.info("repaired the customer of %d fact rows", repaired)
         return repaired
 
+    def _unseen(self, orders: DataFrame) -> DataFrame:
+        return orders_absent_from(self.open_rows(), self.pending(orders))
+
     def _append(self, rows: DataFrame) -> int:
-        written = self.table.append(rows)
+        written = self._write(None, rows)
         log.info("appended %d fact rows of new orders", written)
         return written
 
+    def _write(self, emptied: str | None, rows: DataFrame, marks: Marks | None = None) -> int:
+        """If this stops between the keys and the fact, their states differ and the keys are redone."""
+        before, state = self.table.marks.get(_CLOSED_STATE), _new_state()
+
+        def add_closed_keys(staged: DataFrame) -> None:
+            self._closed_keys.extend(before, state[_CLOSED_STATE], staged.where("NOT is_open"))
+
+        return self.table.replace_folders(emptied, rows, {**state, **(marks or {})}, add_closed_keys)
+
 
 def orders_absent_from(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that have no row in the fact."""
@@ -130,3 +176,7 @@ def flag_repaired(before: DataFrame, after: DataFrame) -> DataFrame:
     flagged = skew_join(after, anonymous.withColumn("_lacked", F.lit(True)), "order_number", "left")
     repaired = F.col("_lacked").isNotNull() & F.col("customer_id").isNotNull()
     return flagged.select(*after.columns, repaired.alias("repaired"))
+
+
+def _new_state() -> Marks:
+    return {_CLOSED_STATE: uuid4().hex}

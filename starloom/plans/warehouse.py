@@ -14,25 +14,31 @@ from starloom import schemas
 from starloom.plans.fact import order_fact
 from starloom.plans.stored_fact import StoredFact
 from starloom.sources.operational import OrderSources
+from starloom.sources.partitions import by_key_range
 from starloom.sources.table import Table
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
-    """An order fact. It is keyed by order, because an order's rows only ever change together."""
-    return Table(spark, path, schemas.FACT_ORDER, ["order_number"], sort_by=["order_date_id"])
+def fact_table(spark: SparkSession, path: str, money_scale: int = schemas.CENTS) -> Table:
+    """An order fact that is only ever written as a whole."""
+    return Table(spark, path, schemas.fact_schema(money_scale), sort_by=["order_date_id"])
 
 
 @dataclass
 class Warehouse:
-    """The tables under one location. Each is created, if absent, when it is first used."""
+    """The tables under one location, each created by its first load.
+
+    The fact's amounts have `money_scale` decimals, and one that has more fails its load.
+    """
 
     spark: SparkSession
     location: str
+    money_scale: int = schemas.CENTS
 
     @cached_property
     def dim_customer(self) -> Table:
         """One row per customer id."""
-        return self._table("dim_customer", schemas.DIM_CUSTOMER, ["id"])
+        path = f"{self.location}/dim_customer"
+        return Table(self.spark, path, schemas.DIM_CUSTOMER, ["id"], by_key_range("id"))
 
     @cached_property
     def dim_product(self) -> Table:
@@ -47,7 +53,7 @@ class Warehouse:
     @cached_property
     def fact(self) -> StoredFact:
         """One row per order, invoice and payment."""
-        return StoredFact(self.spark, f"{self.location}/fact_order_accumulating")
+        return StoredFact(self.spark, f"{self.location}/fact_order_accumulating", self.money_scale)
 
     @cached_property
     def run_log(self) -> Table:
@@ -56,21 +62,24 @@ class Warehouse:
 
     def fact_snapshot(self, day: date) -> Table:
         """The fact as it stood on a past business day."""
-        return fact_table(self.spark, f"{self.location}/fact_snapshots/{day.isoformat()}")
+        path = f"{self.location}/fact_snapshots/{day.isoformat()}"
+        return fact_table(self.spark, path, self.money_scale)
 
-    def take_snapshot(self, sources: OrderSources, day: date) -> DataFrame:
+    def take_snapshot(
+        self, sources: OrderSources, day: date, legacy_lag: bool = False
+    ) -> DataFrame:
         """Store and return the fact as of a business day, replacing only that day's snapshot."""
         snapshot = self.fact_snapshot(day)
-        snapshot.overwrite(order_fact(sources.dated_by(day)))
+        snapshot.overwrite(order_fact(sources.dated_by(day), legacy_lag))
         return snapshot.read()
 
     def star(self) -> dict[str, Table | StoredFact]:
         """The three tables of the star schema by name. Absent ones are created, empty."""
         return {
-            "dim_customer": self.dim_customer,
-            "dim_date": self.dim_date,
-            "fact_order_accumulating": self.fact,
+            "dim_customer": self.dim_customer.create(),
+            "dim_date": self.dim_date.create(),
+            "fact_order_accumulating": self.fact.create(),
         }
 
     def _table(self, name: str, schema: T.StructType, key: Sequence[str]) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", schema, key).create()
+        return Table(self.spark, f"{self.location}/{name}", schema, key)

@@ -26,7 +26,7 @@ def drifted_orders(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         "stored_quantity",
         or_zero("rebuilt_quantity").alias("rebuilt_quantity"),
         "stored_amount",
-        usd("rebuilt_amount").alias("rebuilt_amount"),
+        or_zero("rebuilt_amount").alias("rebuilt_amount"),
     )
     return compared.where(
         (F.col("stored_rows") != F.col("rebuilt_rows"))

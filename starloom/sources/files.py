@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,45 +12,65 @@ class Folder:
     """A folder on the file system that its path names. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, pattern: str = "[^._]*") -> list[str]:
-        """The sorted names that match a glob; by default, those of the entries not hidden."""
-        return [entry.getPath().getName() for entry in self._entries(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, or None, without fetching the others from the JVM."""
-        entries = self._entries(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
-
-    def read(self, name: str) -> str:
-        """The content of a small text file."""
-        stream = self._system.open(self._new_path(self._path, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all; never replace one."""
-        draft = self._new_path(self._path, f".{uuid4().hex}")
-        target = self._new_path(self._path, name)
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
-
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
-    def _entries(self, pattern: str):
-        return self._system.globStatus(self._new_path(self._path, pattern)) or []
+        self._system = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is such an entry; without a name, whether the folder itself exists."""
+        return self._system.exists(self._entry(name))
+
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with its file system."""
+        return self._system.makeQualified(self._entry(name)).toString()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths within the folder that match a glob."""
+        entries, depth = self._system.globStatus(self._entry(pattern)), pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries or []]
+
+    def read_json(self, name: str) -> dict | None:
+        """The value last given to `write_json` under this name, or None."""
+        for copy in filter(self.exists, _copies(name)):
+            stream = self._system.open(self._entry(copy))
+            try:
+                return json.loads(bytes(stream.readAllBytes()))
+            except json.JSONDecodeError:
+                continue
+            finally:
+                stream.close()
+        return None
+
+    def write_json(self, name: str, value: dict) -> None:
+        """Store a small value in two files in turn, so that a stop leaves one of them whole."""
+        for copy in _copies(name):
+            stream = self._system.create(self._entry(copy), True)
+            try:
+                stream.write(json.dumps(value).encode())
+            finally:
+                stream.close()
+
+    def _entry(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that is newly made here, and is therefore the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._entry(""))
+
+    def remove(self) -> None:
+        """Remove the folder and all that is in it."""
+        self._system.delete(self._entry(""), True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._entry(""))
+
+
+def _copies(name: str) -> tuple[str, str]:
+    return f"{name}.json", f"{name}.copy.json"

@@ -29,8 +29,8 @@ class Appendable(Protocol):
     schema: T.StructType
     key: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The rows stored now."""
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least all stored rows that equal one of the rows in all of its columns."""
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows, all or nothing, and return their number."""
@@ -39,9 +39,10 @@ class Appendable(Protocol):
 def stored_matches(table: Appendable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those stored rows that equal a row of the batch, which has their types, in `on`.
 
-    If the table is much the larger, the others are dropped as they are scanned and never shuffled.
+    Only the partitions that can hold them are read. If those are much larger than the batch, the
+    other rows are dropped as they are scanned and never shuffled.
     """
-    stored = table.read()
+    stored = table.read_near(batch.select(*on))
     if not reads_little(stored) and input_bytes(stored) > 10 * input_bytes(batch):
         return prefilter(stored, batch, *on)
     return stored
@@ -76,8 +77,10 @@ def delete_by_keys(table: Table, keys: DataFrame) -> int:
 
     As with SQL's IN, repeated, unknown and null keys do no harm.
     """
-    rows_per_key = table.read().groupBy(*table.key).agg(F.count("*").alias("_rows"))
-    found = rows_per_key.join(keys.select(*table.key).distinct(), table.key, "left_semi")
+    keys = conform(keys, T.StructType([table.schema[name] for name in table.key])).distinct()
+    stored = stored_matches(table, keys, table.key)
+    rows_per_key = stored.groupBy(*table.key).agg(F.count("*").alias("_rows"))
+    found = rows_per_key.join(keys, table.key, "left_semi")
     with cached(found):
         deleted = found.agg(total("_rows")).first()[0]
         if deleted:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
@@ -10,15 +10,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom.functions.dates import instant
 from starloom.operators.concurrency import together
 from starloom.operators.conform import conform
 from starloom.operators.prefilter import MAX_USEFUL_KEYS, prefilter
 from starloom.operators.sizes import reads_little
-from starloom.schemas import SOURCES
-from starloom.sources.jdbc import Database, Split, read_query
+from starloom.schemas import CENTS, source_schema
 from starloom.sources.scratch import cached, materialize
 
 # The source tables behind the fields of `OrderSources`, in the same order.
@@ -27,18 +25,15 @@ ORDER_TABLES = ("customers", "order_headers", "order_lines", "invoices", "paymen
 # Thinning out the other tables pays only while at most this share of the orders is wanted.
 MAX_NARROWED_SHARE = 0.25
 
-# The types of column by whose ranges an extract can be spread over connections.
-_RANGE_TYPES = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, a file or a folder of files, as it was written."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str, money_scale: int = CENTS) -> DataFrame:
     """A source table in its declared schema. A missing column raises instead of reading as null."""
-    return conform(read_raw(spark, folder, name), SOURCES[name])
+    return conform(read_raw(spark, folder, name), source_schema(name, money_scale))
 
 
 def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -62,22 +57,10 @@ class OrderSources:
     payments: DataFrame
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> OrderSources:
-        """Read the tables from a folder of Parquet exports."""
-        return cls(*read_sources(spark, folder, *ORDER_TABLES))
-
-    @classmethod
-    def from_database(
-        cls, spark: SparkSession, database: Database, queries: Mapping[str, str] | None = None
-    ) -> OrderSources:
-        """Extract the tables from the operational database, each over several connections.
-
-        Each is read exactly once, so that all steps of a run see the same rows. Where the database
-        names things differently, `queries` maps a table to a query for its declared columns, in
-        order. If a query leaves out the last one, `entered_at`, every run sees all of its rows.
-        """
-        queries = queries or {}
-        return cls(*(_extract(spark, database, name, queries.get(name)) for name in ORDER_TABLES))
+    def from_parquet(cls, spark: SparkSession, folder: str, money_scale: int = CENTS) -> OrderSources:
+        """Read the tables from a folder of Parquet exports whose prices have that many decimals."""
+        reads = [partial(read_source, spark, folder, name, money_scale) for name in ORDER_TABLES]
+        return cls(*together(spark, *reads))
 
     def entered_by(self, moment: datetime) -> OrderSources:
         """The rows that a run at the given time sees."""
@@ -116,15 +99,3 @@ class OrderSources:
 def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows entered by the given time, and the rest."""
     return rows.where(entered_by(moment)), rows.where(~entered_by(moment))
-
-
-def _extract(spark: SparkSession, database: Database, name: str, query: str | None) -> DataFrame:
-    schema = SOURCES[name]
-    query = query or f"SELECT {', '.join(schema.names)} FROM {name}"
-    found = read_query(spark, database, query).schema
-    ranged = [column.name for column in found if isinstance(column.dataType, _RANGE_TYPES)]
-    split = Split(ranged[-1]) if ranged else None
-    rows = read_query(spark, database, query, schema.names[: len(found)], split)
-    if "entered_at" not in rows.columns:
-        rows = rows.withColumn("entered_at", instant(datetime.min))
-    return materialize(conform(rows, schema))

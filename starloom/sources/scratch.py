@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.files import Folder
+from starloom.sources.files import OwnFolder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -23,10 +23,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, "step")
-    Folder(spark, folder).create_temporary()
-    rows.write.parquet(f"{folder}/rows", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = OwnFolder(spark, _shared_folder(spark), "starloom-step")
+    folder.remove_on_exit()
+    rows.write.parquet(f"{folder.path}/rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 @contextmanager
@@ -49,7 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch-{uuid4().hex}"
-    Folder(spark, folder).create_temporary()
-    context.setCheckpointDir(folder)
+    made = OwnFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "starloom-scratch")
+    made.remove_on_exit()
+    context.setCheckpointDir(made.path)
     return context.getCheckpointDir()

@@ -1,66 +1,69 @@
-"""Parquet tables whose writes count whole or not at all.
+"""Changing plain partitioned Parquet tables in a way that survives a stop.
 
-Plain Parquet has no MERGE, and overwriting a folder in place loses rows if the job stops halfway.
-So each write is an ordinary Spark write into a new folder, and counts once a small file lists it:
+`spark.read.parquet(path)` gives exactly a table's rows. To change them, the whole new content of
+the touched partitions is first staged, and Spark's writer then overwrites just those partitions.
+Readers may see that happen. If the job stops meanwhile, the next use of the table finishes the
+write from the staged copy. A table has one writer at a time.
 
-    <table>/load_id=0000000007/part-*.parquet
-    <table>/_versions/0000000007.json
-
-An upsert or delete writes just its own keys, however large the table is, and a read hides their
-older rows with an anti join. Files are never changed or removed, so a frame from `read` keeps
-showing the table as it was, and may feed the next write. A table has one writer at a time.
+Beside the table, `_work/<name>/` holds the staged copy while a write lasts, and one small note
+with the declared columns and how far the jobs that fill the table have got.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.conform import SchemaMismatch, conform
+from starloom.operators.conform import SchemaMismatch, conform, quoted
 from starloom.operators.frames import no_rows
 from starloom.operators.joins import skew_join
-from starloom.schemas import BIGINT, BOOLEAN, extended
-from starloom.sources.files import Folder
+from starloom.operators.sizes import reads_little, shuffle_tasks
+from starloom.schemas import BOOLEAN, extended
+from starloom.sources.files import Folder, OwnFolder
+from starloom.sources.partitions import Partitioning
+
+log = logging.getLogger(__name__)
 
-# A table is compacted when it is spread over more loads than this.
-MAX_LOADS = 100
+# A partition with more rows than this is written by several tasks.
+ROWS_PER_TASK = 1_000_000
 
 Marks = Mapping[str, str | int]
 
 
 @dataclass(frozen=True)
-class _Version:
-    """`folders` make up the table, oldest first; those in `upserts` replace older rows by key."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    marks: dict[str, str | int] = field(default_factory=dict)
-    schema: dict | None = None
-    key: list[str] = field(default_factory=list)
-    partition_by: str | None = None
-    sort_by: list[str] = field(default_factory=list)
+class _Note:
+    """`unfinished` holds the fields of a `_Write` that has begun to change the table."""
 
-    @property
-    def load_count(self) -> int:
-        return len(set(map(_load_id, self.folders)))
+    layout: str
+    marks: Marks = field(default_factory=dict)
+    unfinished: dict | None = None
+
+
+@dataclass(frozen=True)
+class _Write:
+    """Where rows are `staged`, and how many of them replace, or are added to, each folder."""
+
+    staged: list[str]
+    replaced: dict[str, int]
+    extended: dict[str, int]
 
 
 class Table:
     """A stored table with a declared schema. Rows are converted to it, by name, when written.
 
     `key` names the columns by which rows are replaced and deleted. Several rows may share a key,
-    and null is a key like any other. `partition_by` names the schema's last column if its values
-    are to get folders of their own; an upsert that moves a key to another one must also delete it.
-    `sort_by` orders the rows inside each file, so that filters on those columns skip most of it.
+    and null is a key like any other. Keyed changes are cheapest if `partitioning` follows from a
+    key column. `sort_by` orders the rows inside each file, so that filters skip most of it.
 
-    Every write takes `marks`: small values, such as the number of a stream's batch, that are stored
-    together with the rows and tell a restarted job how far it got.
+    Every write takes `marks`: small values, such as the number of a stream's batch, that count
+    exactly if the rows do, and so tell a restarted job how far it got.
     """
 
     def __init__(
@@ -69,70 +72,82 @@ class Table:
         path: str,
         schema: T.StructType,
         key: Sequence[str] = (),
-        partition_by: str | None = None,
+        partitioning: Partitioning | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self.partition_by = partition_by
+        self.partitioning = partitioning or Partitioning()
         self.sort_by = list(sort_by)
-        self._versions = Folder(spark, f"{self.path}/_versions")
+        parent, slash, name = self.path.rpartition("/")
+        self._folder = Folder(spark, self.path)
+        self._work = Folder(spark, f"{parent}{slash}_work/{name}")
+        self._layout = f"{schema.simpleString()} by {dict(self.partitioning.columns)}"
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the schema and layout it was written with."""
-        found = _latest_version(Folder(spark, f"{path}/_versions"))
-        if found.schema is None:
-            raise FileNotFoundError(f"no table at {path}")
-        schema = T.StructType.fromJson(found.schema)
-        return cls(spark, path, schema, found.key, found.partition_by, found.sort_by)
+    def exists(self) -> bool:
+        """Whether the table has been created or written."""
+        return self._note() is not None
 
     def create(self) -> Table:
         """Create the table, empty, unless it exists. Return it."""
-        current = self._current()
-        if current.number == 0:
-            self._publish(current, [], [], None)
+        if not self.exists():
+            self._commit(_Write([], {}, {}), None)
         return self
 
-    @property
-    def version(self) -> int:
-        """A number that rises with every change; 0 before the table exists."""
-        return self._current().number
-
     @property
     def marks(self) -> Marks:
         """The latest value of every mark written so far."""
-        return self._current().marks
+        return note.marks if (note := self._note()) else {}
 
-    def has_files(self) -> bool:
-        """Whether anything is stored. If not, the table is known to be empty without reading it."""
-        return bool(self._current().folders)
+    def read(self, folders: str = "") -> DataFrame:
+        """All rows, or those under the folders that match a glob such as "is_open=true".
 
-    def read(self, partition: str = "") -> DataFrame:
-        """The rows stored now, or those of one partition such as "is_open=true"."""
-        current = self._current()
-        folders = [folder for folder in current.folders if folder.endswith(partition)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        if not current.upserts:
-            return self._scan(folders).drop("load_id", "_deleted")
+        The frame is good until a write replaces those partitions; materialize it to keep it longer.
+        """
+        if not self.exists():
+            return self._scan([])
+        return self._scan(self._folder.matches(folders) if folders else [""])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least all stored rows that share their value of the partitioning's source with a row.
 
-        # Nothing can have replaced the rows of the last upsert and of later loads.
-        last_upsert = _load_id(current.upserts[-1])
-        rows = self._scan([folder for folder in folders if _load_id(folder) >= last_upsert])
-        if older := [folder for folder in folders if _load_id(folder) < last_upsert]:
-            upserts = [name for name in current.upserts if _load_id(name) > _load_id(older[0])]
-            rows = rows.unionByName(self._not_replaced(self._scan(older), self._scan(upserts)))
-        return rows.where("_deleted IS NOT TRUE").drop("load_id", "_deleted")
+        Of a large table, only the partitions that can hold them are read.
+        """
+        stored = self.read()
+        if self.partitioning.source not in rows.columns or reads_little(stored):
+            return stored
+        return self._scan(self.partitioning.row_counts(rows).keys() & self._folders())
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add the rows and return their number."""
-        current = self._current()
-        folders, count = self._write(conform(rows, self.schema))
-        self._publish(current, current.folders + folders, current.upserts, marks)
-        return count
+        """Add rows that are not stored yet, and return their number."""
+        return self.replace_folders(None, rows, marks)
+
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Make the rows the table's whole content, and return their number."""
+        return self.replace_folders("", rows, marks)
+
+    def replace_folders(
+        self,
+        prefix: str | None,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        on_staged: Callable[[DataFrame], object] | None = None,
+    ) -> int:
+        """Empty the folders that start with `prefix` and add rows to any; return their number.
+
+        `on_staged` sees the staged rows before the table changes, and can prevent that by raising.
+        """
+        stale = [name for name in self._folders() if prefix is not None and name.startswith(prefix)]
+        with self._staging() as staging:
+            new = _written(conform(rows, self.schema), f"{staging}/new")
+            if on_staged is not None:
+                on_staged(new)
+            counts = self.partitioning.row_counts(new)
+            replaced = {name: counts.pop(name, 0) for name in stale}
+            self._commit(_Write([f"{staging}/new"], replaced, counts), marks)
+        return sum(replaced.values()) + sum(counts.values())
 
     def upsert(
         self, rows: DataFrame, marks: Marks | None = None, delete_when: Column | None = None
@@ -143,124 +158,143 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to replace or delete rows by")
-        current, schema = self._current(), self.schema
-        if delete_when is not None:
-            rows = rows.withColumn("_deleted", delete_when)
-            schema = extended(schema, _deleted=BOOLEAN)
-        folders, count = self._write(conform(rows, schema))
-        self._publish(current, current.folders + folders, current.upserts + folders, marks)
-        return count
+        stays = F.lit(True) if delete_when is None else ~delete_when.eqNullSafe(True)
+        changes = conform(rows.withColumn("_stays", stays), extended(self.schema, _stays=BOOLEAN))
+        with self._staging() as staging:
+            staged = [f"{staging}/new"]
+            changes = _written(changes, staged[0])
+            counts = self.partitioning.row_counts(changes, "_stays")
+            keys, total = changes.select(self.key).distinct(), sum(counts.values())
+            stale, kept_counts = self._folders_holding(keys, counts), {}
+            if stale:
+                kept = skew_join(self._scan(stale), keys, self.key, "left_anti", null_safe=True)
+                staged.append(f"{staging}/kept")
+                kept_counts = self.partitioning.row_counts(_written(kept, staged[1]))
+            replaced = {name: counts.pop(name, 0) + kept_counts.get(name, 0) for name in stale}
+            self._commit(_Write(staged, replaced, counts), marks)
+        return total
 
     def delete(self, keys: DataFrame, marks: Marks | None = None) -> None:
         """Delete all rows with the given keys."""
         blanks = {name: F.lit(None) for name in self.schema.names if name not in self.key}
         self.upsert(keys.withColumns(blanks), marks, delete_when=F.lit(True))
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Make the rows the table's whole content, whatever it held; return their number."""
-        current = _latest_version(self._versions)
-        folders, count = self._write(conform(rows, self.schema))
-        self._publish(current, folders, [], marks)
-        return count
-
-    def replace_partition(self, partition: str, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Empty one partition and add rows to any of them, in one step; return their number."""
-        current = self._current()
-        folders, count = self._write(conform(rows, self.schema))
-        kept = [folder for folder in current.folders if not folder.endswith(partition)]
-        self._publish(current, kept + folders, current.upserts, marks)
-        return count
-
-    def compact(self) -> None:
-        """Rewrite the table as a single load, after which reads are plain scans."""
-        if self._current().load_count > 1:
-            self.overwrite(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention job to remove.
-
-        A write in progress is among them, and older readers may still be using the others.
-        """
-        used = set(self._current().folders)
-        loads = Folder(self.spark, self.path).names("load_id=*")
-        found = [folder for load in loads for folder in self._folders_of(load) or [load]]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def _current(self) -> _Version:
-        version = _latest_version(self._versions)
-        if version.schema is not None:
-            stored = T.StructType.fromJson(version.schema).simpleString()
-            declared = (self.schema.simpleString(), self.key, self.partition_by)
-            if (stored, version.key, version.partition_by) != declared:
-                raise SchemaMismatch(f"{self.path} holds {stored} with key {version.key}")
-        return version
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = extended(self.schema, _deleted=BOOLEAN, load_id=BIGINT)
+    def _folders(self) -> list[str]:
+        if not self.exists():
+            return []
+        pattern = "/".join(f"{name}=*" for name in self.partitioning.columns)
+        return self._folder.matches(pattern) if pattern else [""]
+
+    def _folders_holding(self, keys: DataFrame, own_folders: Collection[str]) -> Collection[str]:
+        if self.partitioning.source in self.key or not self.partitioning.columns:
+            return set(self._folders()).intersection(own_folders)
+        found = skew_join(self.read(), keys, self.key, "left_semi", null_safe=True)
+        return self.partitioning.row_counts(found).keys()
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _not_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
-        changed = upserted.groupBy(*self.key).agg(F.max("load_id").alias("_changed_in"))
-        is_older = F.expr("load_id < _changed_in")
-        return skew_join(rows, changed, self.key, "left_anti", where=is_older, null_safe=True)
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write a new load. Return its folders with any rows, and its rows less deletions."""
-        last = Folder(self.spark, self.path).last_name("load_id=*")
-        load = f"load_id={_load_id(last) + 1 if last else 1:010d}"
-        partitions = [self.partition_by] if self.partition_by else []
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        found = reader.parquet(*[f"{self.path}/{name}" for name in sorted(folders)])
+        return found.select(*map(quoted, self.schema.names))
+
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A new folder that is removed afterwards, unless an unfinished write depends on it."""
+        folder = OwnFolder(self.spark, self._work.path, "staged")
+        try:
+            yield folder.path
+        finally:
+            unfinished = (self._work.read_json("note") or {}).get("unfinished")
+            if not unfinished or f"{folder.path}/new" not in unfinished["staged"]:
+                folder.remove()
+
+    def _note(self) -> _Note | None:
+        """The note, once any write that was stopped has been finished; None without a table."""
+        fields = self._work.read_json("note")
+        if fields is None:
+            if self._folder.matches("*"):
+                raise FileExistsError(f"{self.path} holds files that no `Table` has written")
+            return None
+        note = _Note(**fields)
+        if note.layout != self._layout:
+            raise SchemaMismatch(f"{self.path} holds {note.layout}, not {self._layout}")
+        if note.unfinished is not None:
+            log.warning("finishing a stopped write to %s from %s", self.path, self._work.path)
+            self._finish(note, is_retry=True)
+        return note
+
+    def _commit(self, write: _Write, marks: Marks | None) -> None:
+        before = self._note()
+        if before is None:
+            filled = {name: count for name, count in write.extended.items() if count}
+            write = _Write(write.staged, filled or {self.partitioning.first_folder: 0}, {})
+        note = _Note(self._layout, {**(before.marks if before else {}), **(marks or {})})
+        if note != before or write.replaced or any(write.extended.values()):
+            note = replace(note, unfinished=asdict(write))
+            self._work.write_json("note", asdict(note))
+            self._finish(note, is_retry=False)
+
+    def _finish(self, note: _Note, is_retry: bool) -> None:
+        """Move the staged rows into the table. Doing this twice changes nothing."""
+        write = _Write(**note.unfinished)
+        if any(write.extended.values()):
+            rows = self._staged(write, write.extended)
+            if is_retry:
+                present = [name for name in write.extended if self._folder.exists(name)]
+                rows = rows.exceptAll(self._scan(present))
+            self._writer(rows, write.extended).parquet(self.path, "append")
+        if any(write.replaced.values()):
+            rows = self._staged(write, write.replaced)
+            self._writer(rows, write.replaced).parquet(self.path, "overwrite")
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        emptied = [name for name, count in write.replaced.items() if count == 0]
+        if emptied:
+            self._empty(emptied)
+        self._work.write_json("note", asdict(replace(note, unfinished=None)))
+
+    def _empty(self, folders: Collection[str]) -> None:
+        """Leave each folder a file without rows, which still tells readers the columns."""
+        present = set(filter(self._folder.exists, folders))
+        done = present - self.partitioning.row_counts(self._scan(present)).keys() if present else ()
+        nothing = no_rows(self.spark, self.schema).drop(*self.partitioning.columns)
+        for name in set(folders).difference(done):
+            nothing.write.parquet(f"{self.path}/{name}", "overwrite")
+
+    def _staged(self, write: _Write, folders: Collection[str]) -> DataFrame:
+        rows = self.spark.read.schema(extended(self.schema, _stays=BOOLEAN)).parquet(*write.staged)
+        wanted = F.expr("_stays IS NOT FALSE") & self.partitioning.folder().isin(list(folders))
+        return rows.where(wanted).drop("_stays")
+
+    def _writer(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrameWriter:
+        """Each partition gets one file, unless it is too large for one task."""
+        rows, names = self.partitioning.with_columns(rows), list(self.partitioning.columns)
+        if names:
+            tasks = max(min(len(counts), shuffle_tasks(rows)), sum(counts.values()) // ROWS_PER_TASK)
+            if max(counts.values()) > ROWS_PER_TASK:
+                spread = F.xxhash64(*map(quoted, rows.columns))
+                rows = rows.repartitionByRange(tasks + 1, *names, *self.sort_by, spread)
+            else:
+                rows = rows.repartition(tasks, *names)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
-        rows.write.parquet(f"{self.path}/{load}", partitionBy=partitions)
-        # Not an `Observation`: after one, Spark 4.1 cannot ship the session's fitted MLlib models.
-        written = self.spark.read.schema("_deleted boolean").parquet(f"{self.path}/{load}")
-        count, deletions = written.selectExpr("count(*)", "count_if(_deleted)").first()
-        return self._folders_of(load) if count else [], count - deletions
-
-    def _folders_of(self, load: str) -> list[str]:
-        if not self.partition_by:
-            return [load]
-        return [f"{load}/{name}" for name in Folder(self.spark, f"{self.path}/{load}").names()]
-
-    def _publish(
-        self, current: _Version, folders: list[str], upserts: list[str], marks: Marks | None
-    ) -> None:
-        version = _Version(
-            number=current.number + 1,
-            folders=folders,
-            upserts=[folder for folder in upserts if folder in folders],
-            marks={**current.marks, **(marks or {})},
-            schema=self.schema.jsonValue(),
-            key=self.key,
-            partition_by=self.partition_by,
-            sort_by=self.sort_by,
-        )
-        content = asdict(version)
-        if {**content, "number": current.number} != asdict(current):
-            self._versions.publish(f"{version.number:010d}.json", json.dumps(content))
-        if version.load_count > MAX_LOADS:
-            self.compact()
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows as the whole content of the table at `path`, and return them from there."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.overwrite(rows)
-    return table.read()
+            rows = rows.sortWithinPartitions(*names, *self.sort_by)
+        # Under an attempt number of its own, a write never commits what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        return rows.write.partitionBy(names).options(partitionOverwriteMode="dynamic", **attempt)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at `path`."""
-    return Table.open(spark, path).read()
+def save(
+    rows: DataFrame, path: str, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Store the rows as the whole content of the table at `path`, and return them from there.
 
-
-def _latest_version(versions: Folder) -> _Version:
-    name = versions.last_name("*.json")
-    return _Version() if name is None else _Version(**json.loads(versions.read(name)))
+    If `check` raises for the staged rows, the table stays as it was.
+    """
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace_folders("", rows, on_staged=check)
+    return table.read()
 
 
-def _load_id(folder: str) -> int:
-    return int(folder.split("/")[0].removeprefix("load_id="))
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

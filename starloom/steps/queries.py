@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions import dates
 from starloom.functions.measures import line_amount, or_zero, usd
 from starloom.operators.conform import conform
-from starloom.operators.frames import stack
+from starloom.operators.frames import one_row, stack
 from starloom.operators.joins import attach_children
 from starloom.periods import FIRST_RUN, PLACEHOLDER_DATE
 from starloom.plans.dimensions import append_new_customers
@@ -187,10 +187,10 @@ def agg_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any order is dated in the year of the first run, and whether any is not."""
-    in_year = _in_run_year("order_date")
-    return _orders(spark, data_dir).agg(
-        (F.count_if(in_year) > 0).alias("any_in_year"),
-        (F.count_if(~in_year) > 0).alias("any_outside_year"),
+    orders, in_year = _orders(spark, data_dir), _in_run_year("order_date")
+    return one_row(spark).select(
+        orders.where(in_year).exists().alias("any_in_year"),
+        orders.where(~in_year).exists().alias("any_outside_year"),
     )
 
 

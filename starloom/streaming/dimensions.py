@@ -9,6 +9,7 @@ from starloom.history.dimension import CUSTOMER, Entity, VersionedDimension
 from starloom.operators.selection import top_per_group
 from starloom.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from starloom.sources.loads import append_unseen
+from starloom.sources.partitions import by_key_range
 from starloom.sources.scratch import cached
 from starloom.sources.table import Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
@@ -23,7 +24,8 @@ class NewCustomerStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.dimension = Table(spark, f"{location}/dim_customer_first_seen", FIRST_RECORD, ["id"])
+        path = f"{location}/dim_customer_first_seen"
+        self.dimension = Table(spark, path, FIRST_RECORD, ["id"], by_key_range("id"))
 
     def stream(self, feeds: Feeds) -> DataFrame:
         return feeds.read("customers").where(F.col("id").isNotNull())

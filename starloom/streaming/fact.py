@@ -7,58 +7,101 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import line_amount
+from starloom.operators.concurrency import together
 from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
-from starloom.plans.fact import order_fact
-from starloom.plans.stored_fact import orders_present_in
-from starloom.plans.warehouse import fact_table
-from starloom.schemas import SOURCES, STRING, schema_of
-from starloom.sources.operational import OrderSources
+from starloom.plans.fact import assemble_fact, with_known_customer
+from starloom.schemas import BIGINT, CENTS, DATE, STRING, fact_schema, money_type, schema_of
+from starloom.sources.partitions import by_key_range
 from starloom.sources.scratch import cached
-from starloom.sources.table import Table
+from starloom.sources.table import Marks, Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
 
-_FEEDS = ("order_headers", "order_lines", "invoices", "payments")
-
-# The columns of all four feeds side by side, and the feed that a row came from.
-_DOCUMENT = schema_of(
-    **{field.name: field.dataType for name in _FEEDS for field in SOURCES[name]}, feed=STRING
+_FEEDS = _HEADERS, _LINES, _INVOICES, _PAYMENTS = (
+    "order_headers",
+    "order_lines",
+    "invoices",
+    "payments",
 )
 
 
 class FactStream(StreamJob):
     """After every batch, `fact` equals a full build from all rows received so far.
 
-    Each batch is first added to `received`, where children wait for their parents. Then only the
-    orders that the batch touches are rebuilt. Unlike in the daily load, paid orders are not frozen.
+    `by_order` keeps each order's header, running totals and invoices, and `by_invoice` each
+    invoice's order and payments; in both, children may wait for their parents. All three tables are
+    laid out by ranges of document number, and a batch reads and rewrites only the ranges of the
+    orders that it touches. Unlike in the daily load, paid orders are not frozen.
     """
 
-    def __init__(self, customers: DataFrame, location: str) -> None:
-        spark = customers.sparkSession
-        self.customers = customers
-        self.fact = fact_table(spark, f"{location}/fact_order_current")
-        self.received = Table(spark, f"{location}/order_documents", _DOCUMENT, partition_by="feed")
+    def __init__(
+        self, customers: DataFrame, location: str, legacy_lag: bool = False, money_scale: int = CENTS
+    ) -> None:
+        def table(name: str, key: str, schema) -> Table:
+            path = f"{location}/{name}"
+            return Table(customers.sparkSession, path, schema, [key], by_key_range(key))
+
+        order_parts = schema_of(
+            order_number=STRING,
+            feed=STRING,
+            customer_id=BIGINT,
+            order_date=DATE,
+            invoice_number=STRING,
+            invoice_date=DATE,
+            quantity=BIGINT,
+            usd_amount=money_type(money_scale),
+        )
+        invoice_parts = schema_of(
+            invoice_number=STRING,
+            feed=STRING,
+            order_number=STRING,
+            payment_number=STRING,
+            payment_date=DATE,
+        )
+        self.customers, self.legacy_lag, self.money_scale = customers, legacy_lag, money_scale
+        self.fact = table("fact_order_current", "order_number", fact_schema(money_scale))
+        self.by_order = table("received_by_order", "order_number", order_parts)
+        self.by_invoice = table("received_by_invoice", "invoice_number", invoice_parts)
 
     def stream(self, feeds: Feeds) -> DataFrame:
-        return stack(feeds.read(name).withColumn("feed", F.lit(name)) for name in _FEEDS)
+        read = partial(feeds.read, money_scale=self.money_scale)
+        return stack(read(name).withColumn("feed", F.lit(name)) for name in _FEEDS)
 
     def apply(self, batch: Batch) -> None:
-        batch.write_once(self.received, partial(self.received.append, batch.rows))
-        sources = OrderSources(self.customers, *map(self._received_from, _FEEDS))
-        if not self.fact.has_files():
-            self.fact.append(order_fact(sources))
-            return
-        with (
-            cached(_touched_orders(batch.rows, sources.invoices)) as touched,
-            sources.narrowed_to(orders_present_in(touched, sources.orders)) as needed,
-        ):
-            self.fact.upsert(order_fact(needed))
-
-    def _received_from(self, feed: str) -> DataFrame:
-        return self.received.read(f"feed={feed}").select(SOURCES[feed].names)
-
-
-def _touched_orders(rows: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Orders, lines and invoices name their order; payments reach it through their invoice."""
-    paid = rows.where(F.col("feed") == "payments").select("invoice_number").distinct()
-    return stack([with_keys(invoices, paid), rows]).select("order_number").distinct()
+        with cached(batch.rows) as rows:
+            add_invoices = partial(self.by_invoice.append, rows.dropna(subset="invoice_number"))
+            together(
+                self.fact.spark,
+                lambda: batch.write_once(self.by_order, partial(self._add_to_orders, rows)),
+                lambda: batch.write_once(self.by_invoice, add_invoices),
+            )
+            # Payments name no order; they reach it through their invoice.
+            paid = _of_feed(_stored(self.by_invoice, _of_feed(rows, _PAYMENTS)), _INVOICES)
+            with cached(_stored(self.by_order, stack([rows, paid]))) as parts:
+                self.fact.upsert(self._rebuilt(parts))
+
+    def _add_to_orders(self, rows: DataFrame, marks: Marks) -> None:
+        """An order's lines shrink to one row, since they are alike in all but the two measures."""
+        added = rows.dropna(subset="order_number").withColumn("usd_amount", line_amount())
+        *identity, quantity, amount = self.by_order.schema.names
+        merged = stack([_stored(self.by_order, added), added]).groupBy(identity)
+        sums = [F.sum(name).alias(name) for name in (quantity, amount)]
+        self.by_order.upsert(merged.agg(*sums), marks)
+
+    def _rebuilt(self, parts: DataFrame) -> DataFrame:
+        orders = with_known_customer(_of_feed(parts, _HEADERS), self.customers)
+        totals = _of_feed(parts, _LINES).select("order_number", "quantity", "usd_amount")
+        invoices = _of_feed(parts, _INVOICES)
+        payments = _of_feed(_stored(self.by_invoice, invoices), _PAYMENTS)
+        return assemble_fact(orders, totals, invoices, payments, self.legacy_lag)
+
+
+def _of_feed(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.where(F.col("feed") == feed)
+
+
+def _stored(table: Table, rows: DataFrame) -> DataFrame:
+    """What the table holds under the keys that the rows name."""
+    keys = rows.select(table.key).dropna()
+    return with_keys(table.read_near(keys), keys.distinct())

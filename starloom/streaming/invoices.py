@@ -13,6 +13,7 @@ from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
 from starloom.schemas import STRING, TIMESTAMP, schema_of
 from starloom.sources.loads import append_unseen
+from starloom.sources.partitions import by_key_range
 from starloom.sources.scratch import cached
 from starloom.sources.table import Marks, Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
@@ -37,9 +38,10 @@ class OverdueInvoiceStream(StreamJob):
         self, spark: SparkSession, location: str, term: timedelta = timedelta(days=30)
     ) -> None:
         self.term = term
-        self.alerts = Table(spark, f"{location}/overdue_invoices", DUE_INVOICE, ["invoice_number"])
+        key, ranges = ["invoice_number"], by_key_range("invoice_number")
+        self.alerts = Table(spark, f"{location}/overdue_invoices", DUE_INVOICE, key, ranges)
         self.waiting = Table(spark, f"{location}/waiting_invoices", DUE_INVOICE)
-        self.unclaimed = Table(spark, f"{location}/unclaimed_payments", PAYMENT)
+        self.unclaimed = Table(spark, f"{location}/unclaimed_payments", PAYMENT, key, ranges)
 
     def stream(self, feeds: Feeds) -> DataFrame:
         entered_at = F.col("entered_at")
@@ -66,8 +68,9 @@ class OverdueInvoiceStream(StreamJob):
 
         arrived = batch.rows.dropna(subset=["invoice_number"])
         new_invoices = arrived.where(is_invoice).select("invoice_number")
+        prepaid = with_keys(self.unclaimed.read_near(new_invoices), new_invoices)
         matched = (
-            stack([self.waiting.read(), with_keys(self.unclaimed.read(), new_invoices), arrived])
+            stack([self.waiting.read(), prepaid, arrived])
             .groupBy("invoice_number")
             .agg(*[F.min(name).alias(name) for name in ("order_number", "due_at", "paid_at")])
         )

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.schemas import SOURCES
+from starloom.schemas import CENTS, source_schema
 from starloom.sources.table import Marks, Table
 
+_ANY_FILE_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -27,9 +29,11 @@ class Feeds:
     folder: str
     max_batch_bytes: int | None = None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, money_scale: int = CENTS) -> DataFrame:
         """The stream of one source table, in its declared schema."""
-        reader = self.spark.readStream.schema(SOURCES[name])
+        reader = self.spark.readStream.schema(source_schema(name, money_scale))
+        # By default Spark would skip a file that is dated a week before the newest one.
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         if self.max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(f"{self.folder}/{name}")

@@ -13,6 +13,7 @@ from starloom.reviews.cleaning import FILE_RECORD, clean_lines, rejected_lines
 from starloom.reviews.current import valid_rating
 from starloom.schemas import BIGINT, DATE, DOUBLE, INT, SOURCES, STRING, extended, schema_of
 from starloom.sources.loads import append_unseen, merge_newest
+from starloom.sources.partitions import by_key_range, by_year
 from starloom.sources.table import Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
 
@@ -33,7 +34,9 @@ class ReviewCleaningStream(StreamJob):
         self, spark: SparkSession, location: str, stop_words: Collection[str] = STOP_WORDS
     ) -> None:
         self.stop_words = stop_words
-        self.latest = Table(spark, f"{location}/latest_reviews", LATEST_REVIEW, ["id"])
+        self.latest = Table(
+            spark, f"{location}/latest_reviews", LATEST_REVIEW, ["id"], by_key_range("id")
+        )
         self.quarantine = Table(spark, f"{location}/review_quarantine", REJECTED_LINE, ["line_id"])
 
     def stream(self, feeds: Feeds) -> DataFrame:
@@ -57,8 +60,8 @@ class RatingStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        key = ["product_id", "window_start"]
-        self.windows = Table(spark, f"{location}/product_rating_windows", RATING_WINDOW, key)
+        path, key = f"{location}/product_rating_windows", ["product_id", "window_start"]
+        self.windows = Table(spark, path, RATING_WINDOW, key, by_year("window_start"))
 
     def stream(self, feeds: Feeds) -> DataFrame:
         identity = ["id", "product_id", "posted_at", "rating"]

@@ -14,6 +14,7 @@ from starloom.operators.selection import latest_per_key
 from starloom.plans.fact import order_totals
 from starloom.plans.order_changes import changed_states, initial_states
 from starloom.schemas import BIGINT, BOOLEAN, DATE, MONEY, STRING, schema_of
+from starloom.sources.partitions import by_key_range, by_year
 from starloom.sources.scratch import cached
 from starloom.sources.table import Marks, Table
 from starloom.streaming.job import Batch, Feeds, StreamJob
@@ -48,6 +49,7 @@ class ProductSalesStream(StreamJob):
             f"{location}/product_sales_by_entry_day",
             PRODUCT_DAY,
             key=["entry_date", "product_id"],
+            partitioning=by_year("entry_date"),
         )
 
     def stream(self, feeds: Feeds) -> DataFrame:
@@ -75,7 +77,8 @@ class BookedSalesStream(StreamJob):
 
     def __init__(self, orders: DataFrame, lines: DataFrame, location: str) -> None:
         spark = orders.sparkSession
-        self.orders = Table(spark, f"{location}/booked_orders", BOOKED_ORDER, ["order_number"])
+        path, key = f"{location}/booked_orders", "order_number"
+        self.orders = Table(spark, path, BOOKED_ORDER, [key], by_key_range(key))
         self.totals = Table(spark, f"{location}/booked_sales", BOOKED_DAY, ["order_date"])
         # Lines without an order wait as a deleted one, because an update may yet create it.
         self._opening = (
@@ -86,9 +89,9 @@ class BookedSalesStream(StreamJob):
 
     def open_books(self) -> None:
         """Store the starting state unless it is there. `start` does this."""
-        if self.orders.version == 0:
+        if not self.orders.exists():
             self.orders.overwrite(self._opening)
-        if self.totals.version == 0:
+        if not self.totals.exists():
             self.totals.overwrite(_summed_by_day(_bookings(self.orders.read(), F.lit(1))))
 
     def start(self, feeds: Feeds, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -107,7 +110,7 @@ class BookedSalesStream(StreamJob):
     def _moves(self, changes: DataFrame) -> DataFrame:
         """The new state of each order that the batch changes, with its stored state as `old`."""
         newest = latest_per_key(changed_states(changes), ["order_number"], ["last_change_id"])
-        stored = self.orders.read().join(newest, "order_number", "left_semi")
+        stored = self.orders.read_near(changes).join(newest, "order_number", "left_semi")
         old = stored.select("order_number", F.struct("*").alias("old"))
         decided_by = F.col("old.last_change_id")
         return (

@@ -1,6 +1,7 @@
 """The Spark session and the sample data that all tests share."""
 
 import os
+import sys
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,6 +14,14 @@ from starloom.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
 
+# The tests run thousands of tiny jobs, for which quick compilation and process starts matter most.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    *["-Djdk.lang.Process.launchMechanism=vfork"] * (sys.platform == "linux"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             # A plan that is too large to compile fails, instead of quietly running slowly.
             "spark.sql.codegen.fallback": "false",

@@ -42,6 +42,10 @@ def source_records(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order that rounding errors in floats do not disturb."""
 
@@ -102,6 +106,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every statement that it ran, writes included."""
+
+    def executions(first: int = 0):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while found.hasNext() and (execution := found.next()).executionId() >= first:
+            yield execution
+
+    plans, latest = [], next(executions(), None)
+    yield plans
+    first = 0 if latest is None else latest.executionId() + 1
+    plans.extend(execution.physicalPlanDescription() for execution in executions(first))
+
+
 def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)

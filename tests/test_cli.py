@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,8 +12,7 @@ from starloom.periods import FINAL_RUN
 from starloom.plans.fact import order_fact
 from starloom.sources.jdbc import execute, read_query
 from starloom.sources.operational import ORDER_TABLES, OrderSources
-from starloom.sources.table import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture
@@ -24,25 +24,18 @@ def run(spark, capsys):
     return run_and_read_output
 
 
-def test_a_warehouse_from_first_load_to_export(spark, run, sample_dir, tmp_path):
+def test_a_warehouse_from_first_load_to_audit(spark, run, sample_dir, tmp_path):
     places = ("--sources", sample_dir, "--warehouse", tmp_path)
     assert "unknown_customer" in run("validate", *places)
     assert "new_calendar_days=365" in run("daily-load", *places, "--run-at", "2022-08-11T07:00")
     assert "2023-04-01" in run("catch-up", *places, "--first", "2022-08-11", "--last", "2023-04-01")
     run("repair", *places)
     run("audit", *places)
-    assert read_table(spark, f"{tmp_path}/audit_key_coverage").where("dangling_rows > 0").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/audit_key_coverage").where("dangling_rows > 0").isEmpty()
 
-    fact = f"{tmp_path}/fact_order_accumulating"
-    before = read_table(spark, fact)
+    fact = spark.read.parquet(f"{tmp_path}/fact_order_accumulating")
     rebuilt = order_fact(OrderSources.from_parquet(spark, sample_dir).entered_by(FINAL_RUN))
-    assert_rows(before.drop("is_open"), rebuilt)
-
-    unused = run("compact", fact).splitlines()
-    for stored, is_unused in ((before, True), (read_table(spark, fact), False)):
-        assert {any(f in path for f in unused) for path in stored.inputFiles()} == {is_unused}
-    run("export", fact, tmp_path / "export")
-    assert_rows(spark.read.parquet(f"{tmp_path}/export"), before)
+    assert_rows(fact.drop("is_open", "order_month"), rebuilt)
 
 
 def test_a_load_between_databases_with_other_names_and_no_entry_times(
@@ -54,7 +47,7 @@ def test_a_load_between_databases_with_other_names_and_no_entry_times(
         shop,
         "CREATE VIEW buyers (id, name) AS VALUES (1, 'Ani')",
         "CREATE VIEW sales (nr, buyer, made) AS VALUES ('A', 1, DATE('2022-08-01'))",
-        "CREATE VIEW items (sale, product, units, price) AS VALUES ('A', 7, 2, 10.500)",
+        "CREATE VIEW items (sale, product, units, price) AS VALUES ('A', 7, 2, 0.125)",
         "CREATE VIEW bills (nr, sale, made) AS VALUES ('I', 'A', DATE('2022-08-03'))",
         "CREATE VIEW receipts (nr, bill, made) AS VALUES ('P', 'I', DATE('2022-08-08'))",
     )
@@ -64,14 +57,22 @@ def test_a_load_between_databases_with_other_names_and_no_entry_times(
     (tmp_path / "star.json").write_text(json.dumps({"url": star.url, "connections": 2}))
     places = ("--sources", tmp_path / "shop.json", "--warehouse", tmp_path / "star.json")
 
-    assert "fact_rows_written=1" in run("daily-load", *places, "--legacy-lag")
+    with pytest.raises(Exception, match="0.125 does not fit"):
+        run("daily-load", *places)
+    assert "fact_rows_written=1" in run("daily-load", *places, "--legacy-lag", "--money-scale", 3)
     assert_rows(
         read_query(spark, star, "SELECT * FROM fact_order_accumulating"),
-        [(20220801, 20220803, 20220808, 1, "A", "I", "P", 2, Decimal("21.00"), 2, 2)],
+        [(20220801, 20220803, 20220808, 1, "A", "I", "P", 2, Decimal("0.250"), 2, 2)],
     )
     with pytest.raises(SystemExit):
         run("audit", *places)
 
+    folder = ("--warehouse", tmp_path / "star", "--money-scale", 3)
+    assert "new_order" in run("extract", *places[:2], *folder, "--output", tmp_path / "extract")
+    assert "fact_rows_written=1" in run("daily-load", "--sources", tmp_path / "extract", *folder)
+    old_fact = ("--old-fact", tmp_path / "star/fact_order_accumulating", "--money-scale", 3)
+    assert "taken_over=1" in run("migrate", *places[:2], "--warehouse", tmp_path / "new", *old_fact)
+
 
 def test_snapshot_and_versioned_star(run, sample_dir, tmp_path):
     places = ("--sources", sample_dir, "--warehouse", tmp_path)
@@ -85,7 +86,7 @@ def test_cleaning_reviews(spark, run, tmp_path):
     options = ("--lines", "--schema", "text string", "--stop-words", "fresh")
     output = run("clean-reviews", tmp_path / "feed.jsonl", "--warehouse", tmp_path, *options)
     assert output == "1 reviews stored, 1 quarantined\n"
-    assert read_table(spark, f"{tmp_path}/clean_review_lines").first().kept_words == "the fish"
+    assert spark.read.parquet(f"{tmp_path}/clean_review_lines").first().kept_words == "the fish"
 
 
 def test_a_stream_and_a_query(spark, run, sample_dir, tmp_path):
@@ -94,8 +95,17 @@ def test_a_stream_and_a_query(spark, run, sample_dir, tmp_path):
     places = ("--feeds", tmp_path, "--warehouse", tmp_path, "--checkpoint", tmp_path / "checkpoint")
     run("stream", "new-customers", *places)
     run("query", "load_dim_customer", "--sources", sample_dir, "--output", tmp_path / "loaded")
-    streamed = read_table(spark, f"{tmp_path}/dim_customer_first_seen")
+    streamed = spark.read.parquet(f"{tmp_path}/dim_customer_first_seen")
     assert_rows(streamed.select("id"), spark.read.parquet(f"{tmp_path}/loaded").select("id"))
 
     with pytest.raises(SystemExit, match="needs --sources"):
         run("stream", "fact", *places)
+
+
+def test_overdue_invoices_can_be_reported_while_no_payment_arrives(spark, run, tmp_path):
+    invoices = [("old", "A", None, datetime(2022, 1, 1)), ("new", "B", None, datetime(2022, 3, 1))]
+    frame(spark, "invoices", invoices).write.parquet(f"{tmp_path}/invoices")
+    (tmp_path / "payments").mkdir()
+    places = ("--feeds", tmp_path, "--warehouse", tmp_path, "--checkpoint", tmp_path / "checkpoint")
+    assert "1 more invoices" in run("stream", "overdue-invoices", *places, "--close-out")
+    assert spark.read.parquet(f"{tmp_path}/overdue_invoices").first().invoice_number == "old"

@@ -1,5 +1,6 @@
 """The daily load on six orders worked out by hand, and its catch-up against day-by-day runs."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -13,13 +14,17 @@ from starloom.plans import dimensions
 from starloom.plans.catch_up import catch_up
 from starloom.plans.daily import RunReport, last_run, run_daily_load
 from starloom.plans.database_warehouse import DatabaseWarehouse
+from starloom.plans.extract import extract_pending
 from starloom.plans.fact import open_orders, order_fact
+from starloom.plans.migration import MigrationReport, migrate_fact
 from starloom.plans.order_changes import OrderBook, apply_order_changes
 from starloom.plans.warehouse import Warehouse
 from starloom.quality.audits import repair_drift
+from starloom.schemas import SOURCES
 from starloom.sources.jdbc import execute
 from starloom.sources.operational import OrderSources, read_source, read_sources, split_at
-from tests.support import assert_rows, executed_plan, frame, write_sources
+from starloom.sources.source_database import SourceDatabase
+from tests.support import assert_rows, data_files, executed_plan, frame, settings, write_sources
 
 SECOND_RUN = datetime(2022, 8, 15, 7)
 EARLY = datetime(2022, 1, 1)
@@ -120,11 +125,87 @@ def test_closed_orders_freeze_while_open_ones_follow_the_source(sources, loaded)
     assert loaded.dim_date.read().count() == 365
 
 
-def test_a_run_rewrites_no_closed_order_and_leaves_the_fact_a_plain_scan(sources, loaded):
+def test_a_run_rewrites_no_closed_order_and_leaves_plain_parquet(spark, sources, loaded):
+    path = loaded.fact.table.path
+    closed_files = data_files(f"{path}/is_open=false")
     assert run_daily_load(sources, loaded, SECOND_RUN).fact_rows_written == 6
+    assert closed_files and closed_files < data_files(path)
     assert_rows(loaded.fact.closed_rows(), [*CLOSED, C_PAID])
     assert_rows(loaded.fact.open_rows(), [*STAYING_OPEN, F_NEW])
-    assert "Join" not in executed_plan(loaded.fact.read())
+    assert_rows(spark.read.parquet(path).drop("is_open", "order_month"), AFTER_SECOND_RUN)
+
+
+def test_one_month_is_read_from_its_own_files(spark, odd_dir, warehouse):
+    fact = warehouse.fact
+    fact.refresh(OrderSources.from_parquet(spark, odd_dir))
+    assert_rows(fact.month(2022, 8), fact.read().where("order_date_id div 100 = 202208"))
+    assert {path.split("/")[-2] for path in fact.month(2022, 8).inputFiles()} == {"order_month=202208"}
+    plan = executed_plan(spark.read.parquet(fact.table.path).where("order_month = 197001"))
+    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ = 197001", plan)
+
+
+def test_the_closed_orders_numbers_are_never_shuffled(spark, sources, loaded, as_if_large):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_daily_load(sources, loaded, SECOND_RUN)
+        key_files = data_files(f"{loaded.fact.table.path}_closed_keys")
+        pending = loaded.fact.pending(sources.orders).select("order_number")
+        plan = executed_plan(pending)
+    assert_rows(pending, ["B", "D", "F"])
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert data_files(f"{loaded.fact.table.path}_closed_keys") == key_files
+
+
+def test_bucketed_keys_that_ran_ahead_of_the_fact_are_redone(
+    sources, loaded, as_if_large, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loaded.fact.table, "_commit", stop)
+        run_daily_load(sources, loaded, SECOND_RUN)
+    run_daily_load(sources, loaded, SECOND_RUN)
+    assert_rows(loaded.fact.read(), AFTER_SECOND_RUN)
+
+
+def test_only_what_a_run_needs_leaves_the_source_database(spark, loaded, new_database):
+    def literal(value):
+        is_quoted = isinstance(value, (str, date))
+        return "'" + str(value).replace("'", "''") + "'" if is_quoted else str(value or "NULL")
+
+    source, kinds = SourceDatabase(spark, new_database()), {"string": "VARCHAR(40)"}
+    for name, rows in TABLES.items():
+        types = [field.dataType.simpleString().removesuffix("_ntz") for field in SOURCES[name]]
+        columns = [f"{column} {kinds.get(k, k)}" for column, k in zip(SOURCES[name].names, types)]
+        inserts = [f"INSERT INTO {name} VALUES ({', '.join(map(literal, row))})" for row in rows]
+        execute(spark, source.database, f"CREATE TABLE {name} ({', '.join(columns)})", *inserts)
+
+    again = extract_pending(source, loaded, FIRST_RUN).rows
+    assert again.customers.isEmpty()
+    assert_rows(again.orders.select("order_number"), ["B", "C", "D"])
+    assert_rows(again.lines.select("order_number"), ["B", "C", "C", "D"])
+    assert_rows(again.payments.select("payment_number"), [("PD1",), ("PD2",)])
+
+    extract = extract_pending(source, loaded, SECOND_RUN)
+    assert_rows(extract.rows.customers.select("id"), [(99,)])
+    assert run_daily_load(extract.sources(), loaded, SECOND_RUN) == RunReport(1, 1, 0, 6)
+    assert_rows(loaded.fact.read(), AFTER_SECOND_RUN)
+
+
+def test_a_migration_keeps_fractions_of_a_cent_and_drops_doubled_rows(spark, sources, tmp_path):
+    price = F.lit(Decimal("0.125")).cast("decimal(19, 3)")
+    fine = replace(sources, lines=sources.lines.withColumn("usd_amount", price))
+    once = order_fact(fine.entered_by(FIRST_RUN), legacy_lag=True)
+    with pytest.raises(Exception, match="does not fit"):
+        migrate_fact(once, fine, Warehouse(spark, f"{tmp_path}/cents"))
+
+    warehouse = Warehouse(spark, f"{tmp_path}/mills", money_scale=3)
+    reports = [migrate_fact(once.union(once), fine, warehouse, legacy_lag=True) for _ in range(2)]
+    assert reports == [MigrationReport(7, 7, 6), MigrationReport(0, 7, 5)]
+    frozen = fact_row((1, 3, 8), 1, ("A", "IA", "PA1"), 3, "0.375", (2, 2))
+    assert warehouse.fact.read().count() == len(AFTER_SECOND_RUN)
+    for fact in (warehouse.fact.read(), warehouse.take_snapshot(fine, date(2022, 8, 9), True)):
+        assert_rows(fact.where("order_number = 'A'"), [frozen])
 
 
 def test_the_same_runs_into_a_database_that_has_one_table_already(spark, sources, new_database):
@@ -141,6 +222,9 @@ def test_the_same_runs_into_a_database_that_has_one_table_already(spark, sources
     for report in (RunReport(1, 1, 0, 6), RunReport(0, 1, 0, 5)):
         assert DatabaseWarehouse(spark, database).run_daily_load(sources, SECOND_RUN) == report
         assert_rows(warehouse.fact.read(), AFTER_SECOND_RUN)
+    with pytest.raises(ValueError, match="loaded up to"):
+        DatabaseWarehouse(spark, database).run_daily_load(sources, FIRST_RUN)
+    assert_rows(warehouse.fact.read(), AFTER_SECOND_RUN)
     customers = [(1, "Ani"), (2, "stored earlier"), (99, "entered after ordering")]
     assert_rows(warehouse.dim_customer.read(), customers)
 
@@ -174,9 +258,9 @@ def test_open_orders_that_moved_or_vanished_leave_no_rows_behind(spark, sources,
     assert loaded.fact.rebuild_open_orders(moved) == 1
     assert_rows(loaded.fact.read(), [*CLOSED, (20210804, *C_PAID[1:-2], 365, 10)])
 
-    version = loaded.fact.table.version
+    files = data_files(loaded.fact.table.path)
     assert loaded.fact.rebuild_open_orders(sources) == 0
-    assert loaded.fact.table.version == version
+    assert data_files(loaded.fact.table.path) == files
 
 
 def test_a_late_customer_is_repaired_once(sources, loaded):
@@ -187,7 +271,10 @@ def test_a_late_customer_is_repaired_once(sources, loaded):
     assert loaded.fact.read().where("order_number = 'E'").first().customer_id == 99
 
 
-def test_a_repaired_order_opens_again_and_then_follows_the_source(spark, sources, loaded):
+def test_a_repaired_order_opens_again_and_then_follows_the_source(
+    spark, sources, loaded, as_if_large
+):
+    run_daily_load(sources, loaded, FIRST_RUN)
     unpaid = frame(spark, "invoices", [("IE2", "E", *dated(12))])
     later = replace(sources, invoices=sources.invoices.union(unpaid))
     assert [repair_drift(loaded.fact, later) for _ in range(2)] == [4, 0]

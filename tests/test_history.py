@@ -1,12 +1,14 @@
 """Stored versioned dimensions and the star built on them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.history import star
 from starloom.history.dimension import CUSTOMER, IntegrityError, VersionedDimension
 from starloom.history.star import STAR_SOURCES, check_references, load_versioned_star
+from starloom.operators import as_of
 from starloom.sources.operational import read_sources
 from tests.support import assert_rows, frame
 
@@ -78,7 +80,41 @@ def test_shared_and_dangling_keys_are_noticed(spark, dimension, changes):
         dimension.check_keys()
 
 
-def test_reloading_the_star_changes_no_key_and_doubles_no_row(spark, odd_dir, tmp_path):
+def test_reloading_the_star_changes_no_key_and_stores_no_dangling_one(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     sources = read_sources(spark, odd_dir, *STAR_SOURCES)
-    first = load_versioned_star(*sources, str(tmp_path))
+    first = load_versioned_star(*sources, str(tmp_path)).collect()
     assert_rows(load_versioned_star(*sources, str(tmp_path)), first)
+
+    build, unknown = star.sales_fact, {"product_key": F.lit("unknown")}
+    monkeypatch.setattr(star, "sales_fact", lambda *tables: build(*tables).withColumns(unknown))
+    with pytest.raises(IntegrityError):
+        load_versioned_star(*sources, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/fact_sales"), first)
+
+
+@pytest.mark.parametrize("many_versions", [1, 32], ids=["by month", "whole"])
+def test_a_change_at_midnight_counts_for_that_day_and_a_later_one_does_not(
+    spark, monkeypatch, many_versions
+):
+    monkeypatch.setattr(as_of, "MANY_VERSIONS", many_versions)
+    starts = [day(10), datetime(2022, 3, 1), datetime(2022, 3, 31) + timedelta(microseconds=1)]
+    versions = [*zip([7] * 3, starts, [*starts[1:], None], "abc"), (8, day(1), None, "z")]
+    expected = [
+        (7, "2022-01-09", None),
+        (7, "2022-01-10", "a"),
+        (7, "2022-02-28", "a"),
+        (7, "2022-03-01", "b"),
+        (7, "2022-03-31", "b"),
+        (7, "2022-04-01", "c"),
+        (7, "2030-01-01", "c"),
+        (7, None, None),
+        (8, "2022-06-01", "z"),
+        (None, "2022-06-01", None),
+    ]
+    rows = frame(spark, "id int, text string", [row[:2] for row in expected])
+    columns = "id int, valid_from timestamp_ntz, valid_to timestamp_ntz, state string"
+    dated = rows.withColumn("day", F.col("text").cast("date"))
+    found = as_of.join_as_of(dated, frame(spark, columns, versions), "id", "day")
+    assert_rows(found.select("id", "text", "state"), expected)

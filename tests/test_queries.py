@@ -6,8 +6,9 @@ import pytest
 
 from starloom.catalog import ready_made_queries, statement_of
 from starloom.operators.concurrency import together
+from starloom.schemas import FACT_ORDER
 from starloom.sources import operational
-from tests.support import assert_matches_sql, executed_plan, settings
+from tests.support import assert_matches_sql, recorded_plans, settings, source_records
 
 QUERIES = ready_made_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
@@ -20,10 +21,22 @@ def test_query_matches_its_sql(spark, data_dirs, name):
     def check(data_dir):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, data_dir, statement_of(QUERIES[name]))
-        plan = executed_plan(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
-    together(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+    with recorded_plans(spark) as plans:
+        together(spark, *[partial(check, data_dir) for data_dir in data_dirs])
+    assert plans and not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
+def test_creating_the_star_keeps_the_loaded_dimension(spark, data_dir):
+    customers = {row["id"] for row in source_records(data_dir, "customers")} - {None}
+    found = {name: rest for name, *rest in QUERIES["create_star_schema"](spark, data_dir).collect()}
+    calendar = "id int, date date, month int, quarter_of_year int, year int, is_weekend boolean"
+    fact = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FACT_ORDER)
+    assert found == {
+        "dim_customer": ["id bigint, name string", len(customers)],
+        "dim_date": [calendar, 0],
+        "fact_order_accumulating": [fact, 0],
+    }
 
 
 @pytest.mark.parametrize(

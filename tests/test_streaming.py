@@ -1,7 +1,10 @@
 """Each stream ends where the batch job does, also when it is stopped between any two writes."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import count
 from uuid import uuid4
 
@@ -10,12 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starloom.catalog import statement_of
 from starloom.history.dimension import CUSTOMER
-from starloom.plans.fact import order_fact, valued_orders
+from starloom.plans.fact import valued_orders
 from starloom.plans.order_changes import apply_order_changes
-from starloom.schemas import SOURCES
-from starloom.sources.files import Folder
-from starloom.sources.operational import OrderSources, read_source, read_sources
+from starloom.plans.queries import fact_order_accumulating
+from starloom.schemas import SOURCES, source_schema
+from starloom.sources.operational import read_source, read_sources
+from starloom.sources.table import Table
 from starloom.streaming.dimensions import HistoryStream, NewCustomerStream
 from starloom.streaming.fact import FactStream
 from starloom.streaming.invoices import OverdueInvoiceStream
@@ -23,7 +28,16 @@ from starloom.streaming.job import Feeds
 from starloom.streaming.reviews import RatingStream, ReviewCleaningStream
 from starloom.streaming.sales import BookedSalesStream, ProductSalesStream
 from tests import plain_python as plain
-from tests.support import arrow_table, assert_rows, run_sql, source_records
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    run_sql,
+    source_records,
+    write_sources,
+)
 
 
 class Inbox:
@@ -37,7 +51,9 @@ class Inbox:
             (folder / name).mkdir()
 
     def drop(self, name, *rows):
-        pq.write_table(arrow_table(SOURCES[name], rows), self.folder / name / f"{uuid4()}.parquet")
+        file = self.folder / name / f"{uuid4()}.parquet"
+        pq.write_table(arrow_table(SOURCES[name], rows), file)
+        return file
 
     def received(self, name):
         return self.feeds.spark.read.schema(SOURCES[name]).parquet(f"{self.folder}/{name}")
@@ -46,17 +62,17 @@ class Inbox:
         job.run(self.feeds, self.checkpoint)
 
     def run_with_stops(self, job):
-        """Stop the job right after each change to a table, and restart it until it gets through."""
-        publish, changed = Folder.publish, set()
+        """Stop the job as each table begins to change, and restart it until it gets through."""
+        finish, changed = Table._finish, set()
 
-        def publish_and_stop(folder, name, text):
-            publish(folder, name, text)
-            if (path := folder._path.toString()) not in changed:
-                changed.add(path)
+        def stop_or_finish(table, note, is_retry):
+            if table.path not in changed:
+                changed.add(table.path)
                 raise InterruptedError("stopped by the test")
+            finish(table, note, is_retry)
 
         with self.monkeypatch.context() as patch:
-            patch.setattr(Folder, "publish", publish_and_stop)
+            patch.setattr(Table, "_finish", stop_or_finish)
             for stops in count():
                 try:
                     self.run(job)
@@ -66,6 +82,22 @@ class Inbox:
                     assert stops > 0
                     return
 
+    def run_within_one_range(self, job, key, *tables):
+        """Run the job while the files of all ranges but the key's are made unreadable."""
+        spoiled = {}
+        for table in tables:
+            probe = frame(table.spark, f"{table.partitioning.source} string", [(str(key),)])
+            (own,) = table.partitioning.row_counts(probe)
+            others = data_files(table.path) - data_files(f"{table.path}/{own}")
+            assert len(others) >= 9
+            spoiled |= {file: file.read_bytes() for file in others}
+        for file in spoiled:
+            file.write_text("spoiled by the test")
+        self.run(job)
+        for file, content in spoiled.items():
+            assert file.exists()
+            file.write_bytes(content)
+
     def deliver_shuffled(self, job, data_dir, *names):
         """Deliver the tables in three random parts, with stops in the second; yield after each."""
         tables = {name: [r.values() for r in source_records(data_dir, name)] for name in names}
@@ -86,13 +118,62 @@ def at(days):
     return datetime(2022, 1, 3) + timedelta(days=days)
 
 
-def test_the_fact_reflects_all_rows_after_every_batch(spark, inbox, odd_dir):
+def test_the_fact_reflects_all_rows_after_every_batch(spark, inbox, odd_dir, tmp_path_factory):
     customers = read_source(spark, odd_dir, "customers")
     documents = ("order_headers", "order_lines", "invoices", "payments")
     job = FactStream(customers, inbox.location)
     for _ in inbox.deliver_shuffled(job, odd_dir, *documents):
-        so_far = OrderSources(customers, *map(inbox.received, documents))
-        assert_rows(job.fact.read(), order_fact(so_far))
+        received = {name: inbox.received(name).collect() for name in documents}
+        folder = tmp_path_factory.mktemp("received")
+        so_far = write_sources(folder, {"customers": customers.collect(), **received})
+        assert_matches_sql(job.fact.read(), so_far, statement_of(fact_order_accumulating))
+
+
+def test_one_payment_touches_one_range_of_the_fact_streams_state(spark, inbox, as_if_large):
+    numbers, day = [str(n) for n in range(10**6, 2 * 10**6, 50_000)], at(0).date()
+    inbox.drop("order_headers", *[(number, 1, day, at(0)) for number in numbers])
+    inbox.drop("invoices", *[(number, number, at(2).date(), at(0)) for number in numbers])
+    lines = frame(spark, source_schema("order_lines", 3), [(numbers[3], 1, 3, Decimal("0.125"), at(0))])
+    lines.write.parquet(f"{inbox.folder}/order_lines", "append")
+    job = FactStream(inbox.received("customers"), inbox.location, legacy_lag=True, money_scale=3)
+    inbox.run(job)
+
+    inbox.drop("payments", ("P", numbers[3], at(9).date(), at(9)))
+    inbox.run_within_one_range(job, numbers[3], job.fact, job.by_order, job.by_invoice)
+    paid = (20220103, 20220105, 20220112, None, numbers[3], numbers[3], "P", 3, Decimal("0.375"), 2, 2)
+    assert_rows(job.fact.read().dropna(subset="payment_number"), [paid])
+    assert job.fact.read().count() == len(numbers)
+
+
+def test_one_change_touches_one_range_of_the_booked_orders(inbox, as_if_large):
+    numbers = [str(n) for n in range(10**6, 2 * 10**6, 50_000)]
+    inbox.drop("order_headers", *[(number, 1, None, at(0)) for number in numbers])
+    job = BookedSalesStream(*map(inbox.received, ("order_headers", "order_lines")), inbox.location)
+    job.open_books()
+    inbox.drop("order_changes", (1, numbers[3], "delete", None, None, at(1), at(1)))
+    inbox.run_within_one_range(job, numbers[3], job.orders)
+    assert_rows(job.totals.read(), [(None, len(numbers) - 1, 0)])
+
+
+def test_one_change_touches_one_range_of_the_history(spark, inbox, as_if_large):
+    ids = range(10**6, 2 * 10**6, 50_000)
+    inbox.drop("customer_changes", *[(n, n, "a", None, None, None, at(0), at(0)) for n in ids])
+    job = HistoryStream(spark, inbox.location)
+    inbox.run(job)
+    inbox.drop("customer_changes", (1, ids[3], "b", None, None, None, at(1), at(1)))
+    inbox.run_within_one_range(job, ids[3], job.dimension.versions, job.dimension.changes)
+    assert job.dimension.versions.read().count() == len(ids) + 1
+
+
+def test_a_file_dated_long_before_the_last_one_is_counted_once(spark, inbox):
+    job, line = ProductSalesStream(inbox.received("products"), inbox.location), ("A", 1, 2, None, at(0))
+    inbox.drop("order_lines", line)
+    inbox.run(job)
+    for modified_at in (time.time() - timedelta(days=10).total_seconds(), 1):
+        os.utime(inbox.drop("order_lines", line), (modified_at, modified_at))
+    for _ in range(2):
+        inbox.run(job)
+        assert job.totals.read().first().line_count == 3
 
 
 def test_history(spark, inbox, odd_dir):
@@ -205,4 +286,4 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, inbox):
         inbox.drop("customers", (customer, None, at(0)))
     job = NewCustomerStream(spark, inbox.location)
     job.run(Feeds(spark, inbox.feeds.folder, max_batch_bytes=1), inbox.checkpoint)
-    assert job.dimension.version == job.dimension.read().count() == 3
+    assert len(list(inbox.folder.glob("checkpoint/commits/[0-9]"))) == job.dimension.read().count() == 3

@@ -1,9 +1,11 @@
-"""Stored tables: keyed changes, stops midway, and compaction."""
+"""Stored tables: keyed changes and stops midway, as any Parquet reader sees them."""
 
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.operators import sizes
@@ -12,15 +14,23 @@ from starloom.schemas import BIGINT, STRING, schema_of
 from starloom.sources import table as table_module
 from starloom.sources.files import Folder
 from starloom.sources.loads import append_unseen, delete_by_keys, merge_newest, stored_matches
-from starloom.sources.table import Table, read_table, save
-from tests.support import assert_rows, executed_plan, frame
+from starloom.sources.partitions import Partitioning, by_key_range
+from starloom.sources.table import Table, save
+from tests.support import assert_rows, data_files, frame
 
 SCHEMA = schema_of(key=STRING, value=BIGINT)
+BY_KEY = Partitioning({"part": "coalesce(ascii(key) % 3, 0)"}, "key", "part=0")
+BY_VALUE = Partitioning({"part": "coalesce(pmod(value, 3), 0)"}, "value", "part=0")
+
+
+def assert_stored(table, expected):
+    """The table's folder holds exactly these rows for a reader that knows nothing of `Table`."""
+    assert_rows(table.spark.read.parquet(table.path).select(SCHEMA.names), expected)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], BY_KEY)
 
 
 @pytest.fixture
@@ -28,33 +38,44 @@ def rows(spark):
     return lambda *values: frame(spark, SCHEMA, values)
 
 
-def test_creating_keeps_an_existing_table(spark, table, rows):
-    assert table.version == 0 and not table.has_files()
-    assert read_table(spark, table.create().path).schema == SCHEMA
+def test_creating_keeps_an_existing_table(table, rows):
+    assert not table.exists()
+    assert_stored(table.create(), [])
     table.append(rows(("a", 1)))
-    assert_rows(table.create().read(), [("a", 1)])
+    assert_stored(table.create(), [("a", 1)])
 
 
-def test_opening_needs_an_existing_table_of_the_same_schema(spark, table):
-    with pytest.raises(FileNotFoundError):
-        Table.open(spark, table.path)
+def test_a_folder_with_other_content_is_left_alone(spark, table, rows, tmp_path):
     table.create()
     with pytest.raises(SchemaMismatch):
         Table(spark, table.path, schema_of(key=BIGINT), ["key"]).read()
+    rows(("a", 1)).write.parquet(str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError):
+        save(rows(), str(tmp_path / "foreign"))
+    assert spark.read.parquet(str(tmp_path / "foreign")).count() == 1
 
 
 def test_upsert_replaces_all_rows_of_a_key_null_included(table, rows):
     table.append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)))
-    before = table.read()
     assert table.upsert(rows(("a", 9), (None, 8), ("c", 0)), delete_when=F.col("value") == 0) == 2
-    assert_rows(table.read(), [("a", 9), ("b", 3), (None, 8)])
-    assert before.count() == 5
+    assert_stored(table, [("a", 9), ("b", 3), (None, 8)])
+    assert not list(Path(table.path).parent.glob("_work/*/staged*"))
+
 
+def test_a_small_change_reads_and_rewrites_one_range(spark, rows, tmp_path, as_if_large):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], by_key_range("key"))
+    table.append(spark.range(0, 2_000_000, 1000).selectExpr("id AS key", "id AS value"))
+    before, change = data_files(table.path), rows(("700000", -1))
+    assert len(before) == 20 and len(table.read_near(change).inputFiles()) == 1
+    table.upsert(change)
+    assert len(before - data_files(table.path)) == 1
+    assert spark.read.parquet(table.path).count() == 2000
 
-def test_a_small_change_does_not_rewrite_the_table(spark, table, rows):
-    table.append(spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("value")))
-    table.upsert(rows(("7", -1)))
-    assert spark.read.parquet(table.path).count() == 1001
+
+def test_a_large_partition_is_written_by_several_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "ROWS_PER_TASK", 250)
+    table.append(spark.range(1000).selectExpr("'a' AS key", "id AS value"))
+    assert len(data_files(table.path)) >= 4
 
 
 def test_rows_are_converted_by_name(spark, table):
@@ -71,35 +92,46 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
     assert table.marks == {}
 
 
-def test_a_stop_just_before_publishing_changes_nothing(table, rows, monkeypatch):
-    table.append(rows(("a", 1), ("b", 2)))
+@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+def test_a_stop_in_the_middle_of_any_write_is_made_good(table, rows, monkeypatch, finished_writes):
+    """The change appends to one partition, overwrites a second and empties a third."""
+    table.append(rows(("a", 1), ("d", 2), ("b", 3)))
+    write, writes = DataFrameWriter.parquet, []
 
-    def stop(*_):
-        raise InterruptedError
+    def write_half(writer, path, mode=None):
+        before = data_files(table.path)
+        write(writer, path, mode)
+        if mode is not None and len(writes) == finished_writes:
+            for file in data_files(table.path) - before:
+                file.unlink()
+            raise InterruptedError
+        writes.extend([mode] if mode else [])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish", stop)
-        delete_by_keys(table, rows(("a", 0)))
-    assert_rows(table.read(), [("a", 1), ("b", 2)])
-    assert len(table.unused_folders()) == 1
+        patch.setattr(DataFrameWriter, "parquet", write_half)
+        table.upsert(rows(("a", 9), ("b", 0), ("c", 4)), {"batch": 7}, F.col("value") == 0)
+
+    restarted = Table(table.spark, table.path, SCHEMA, ["key"], BY_KEY)
+    assert restarted.marks == {"batch": 7}
+    assert_stored(restarted, [("a", 9), ("d", 2), ("c", 4)])
 
 
-def test_a_version_is_never_published_twice(spark, tmp_path):
+def test_a_note_that_was_cut_short_gives_way_to_its_copy(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish("1.json", "first")
-    with pytest.raises(FileExistsError):
-        folder.publish("1.json", "second")
-    assert (folder.names(), folder.read("1.json")) == (["1.json"], "first")
+    assert folder.read_json("note") is None
+    folder.write_json("note", {"batch": 1})
+    (tmp_path / "note.json").write_text("")
+    assert folder.read_json("note") == {"batch": 1}
 
 
 def test_delete_by_keys(table, rows):
     table.append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     doomed = rows(("a", 0), ("a", 0), ("unknown", 0), (None, 0))
     assert delete_by_keys(table, doomed) == 2
-    version = table.version
+    files = data_files(table.path)
     assert delete_by_keys(table, doomed) == delete_by_keys(table, rows()) == 0
-    assert table.version == version
-    assert_rows(table.read(), [("b", 3), (None, 4)])
+    assert data_files(table.path) == files
+    assert_stored(table, [("b", 3), (None, 4)])
 
 
 def test_keyed_loads_can_be_repeated(table, rows):
@@ -118,46 +150,39 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, table, rows, monkey
     assert merge_newest(table, batch, "value") == 2
 
 
-def test_random_changes_match_a_list_across_compactions(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
+@pytest.mark.parametrize("partitioning", [None, BY_KEY, BY_VALUE], ids=["whole", "key", "value"])
+def test_random_changes_match_a_list(spark, rows, tmp_path, partitioning):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], partitioning)
     rng = random.Random(4)
     keys = [None, *"abcdefg"]
     model = [(rng.choice(keys), -n) for n in range(16)]
     table.append(rows(*model))
-    for step in range(18):
+    for step in range(10):
         batch = [(rng.choice(keys), step) for _ in range(rng.randrange(6))]
-        action = rng.choice([table.append, table.append, table.upsert, table.delete])
+        action = rng.choice([table.append, table.upsert, table.upsert, table.delete])
         action(rows(*batch), {"step": step})
         if action != table.append:
             model = [row for row in model if row[0] not in dict(batch)]
         if action != table.delete:
             model += batch
-        assert_rows(table.read(), model)
-        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
-
-    table.compact()
-    assert_rows(table.read(), model)
-    assert table.marks == {"step": 17}
-    assert "Join" not in executed_plan(table.read())
-
-
-def test_replacing_a_partition_keeps_the_others_and_their_keyed_changes(spark, rows, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA, ["key"], partition_by="value")
-    table.append(rows(("a", 1), ("b", 11), ("c", 11)))
-    assert table.replace_partition("value=1", rows(("a", 11), ("d", 1))) == 2
-    assert "Join" not in executed_plan(table.read())
-    assert table.unused_folders() == [f"{tmp_path}/load_id=0000000001/value=1"]
-
-    table.delete(rows(("b", 0), ("d", 0)))
-    assert table.read("value=1").isEmpty()
-    table.upsert(rows(("e", 1)))
-    table.replace_partition("value=1", rows())
-    assert_rows(read_table(spark, table.path), [("a", 11), ("c", 11)])
-    table.compact()
-    assert_rows(table.read("value=11"), [("a", 11), ("c", 11)])
-
-
-def test_saving_again_replaces_the_content_but_removes_no_file(rows, tmp_path):
-    first = save(rows(("a", 1)), str(tmp_path))
-    assert_rows(save(rows(("b", 2)).drop("value"), str(tmp_path)), [("b",)])
-    assert_rows(first, [("a", 1)])
+        assert_stored(table, model)
+    table.delete(rows(*model))
+    assert_stored(table, [])
+    assert table.marks == {"step": 9}
+
+
+def test_replacing_folders_keeps_the_files_of_the_others(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], BY_VALUE)
+    table.append(rows(("a", 1), ("b", 2), ("c", 2)))
+    kept = data_files(f"{table.path}/part=2")
+    assert table.replace_folders("part=1", rows(("a", 2), ("d", 1))) == 2
+    assert_rows(table.read("part=1"), [("d", 1)])
+    table.replace_folders("part=1", rows())
+    assert_stored(table, [("a", 2), ("b", 2), ("c", 2)])
+    assert kept < data_files(table.path)
+
+
+def test_saving_again_replaces_the_content_even_with_rows_read_from_it(spark, rows, tmp_path):
+    path = str(tmp_path / "table")
+    save(save(rows(("a", 1), ("b", 2)), path).where("value = 2"), path)
+    assert_rows(spark.read.parquet(path), [("b", 2)])
