@@ -60,7 +60,9 @@ _STREAMS = {
     "booked-sales": lambda spark, fixed, args: BookedSalesStream(
         fixed("order_headers"), fixed("order_lines"), args.warehouse
     ),
-    "product-sales": lambda spark, fixed, args: ProductSalesStream(fixed("products"), args.warehouse),
+    "product-sales": lambda spark, fixed, args: ProductSalesStream(
+        fixed("products"), args.warehouse
+    ),
     "overdue-invoices": lambda spark, fixed, args: OverdueInvoiceStream(spark, args.warehouse),
     "review-cleaning": lambda spark, fixed, args: ReviewCleaningStream(spark, args.warehouse),
     "ratings": lambda spark, fixed, args: RatingStream(spark, args.warehouse),
@@ -305,7 +307,7 @@ def _parser() -> ArgumentParser:
     job.add_argument(
         "--close-out",
         action="store_true",
-        help="the payment feed is complete: also report the invoices that fell due since its last row",
+        help="the payment feed is complete: also report what fell due since its last row",
     )
 
     job = command("query", _query, sources)

@@ -69,7 +69,8 @@ class VersionedDimension:
             **{entity.version_key: STRING},
         )
         prefix, ranges = f"{location}/dim_{entity.name}", by_key_range(entity.id)
-        self.versions = Table(spark, f"{prefix}_versions", schema, [entity.id, "valid_from"], ranges)
+        version = [entity.id, "valid_from"]
+        self.versions = Table(spark, f"{prefix}_versions", schema, version, ranges)
         self.changes = Table(spark, f"{prefix}_changes", log, [entity.id, "change_id"], ranges)
         self.rejected = Table(spark, f"{prefix}_rejected_changes", log, ["change_id"])
 

@@ -40,7 +40,8 @@ def load_versioned_star(
     )
 
     def check(staged: DataFrame) -> None:
-        together(spark, *[partial(check_references, staged, each) for each in (customers, products)])
+        checks = [partial(check_references, staged, each) for each in (customers, products)]
+        together(spark, *checks)
 
     return save(sales_fact(orders, lines, customers, products), f"{location}/fact_sales", check)
 

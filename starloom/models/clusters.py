@@ -58,14 +58,14 @@ def cluster_customers(
 
 def _profiles(counts: DataFrame, categories: int) -> DataFrame:
     """Per customer, the `shares` of only the categories bought, also as a sparse vector."""
-    shares = "transform(lines, line -> struct(line.index AS index, line.count / line_count AS share))"
+    share = "struct(line.index AS index, line.count / line_count AS share)"
     profiles = materialize(
         counts.groupBy("customer_id")
         .agg(
             F.sum("count").alias("line_count"),
             F.sort_array(F.collect_list(F.struct("index", "count"))).alias("lines"),
         )
-        .selectExpr("customer_id", "line_count", f"{shares} AS shares")
+        .selectExpr("customer_id", "line_count", f"transform(lines, line -> {share}) AS shares")
     )
     # No function builds a sparse vector, but `from_json` reads one from its fields.
     fields = f"0 AS type, {categories} AS size, shares.index AS indices, shares.share AS values"

@@ -23,10 +23,10 @@ _FIT_ITERATIONS = 25
 def forecast_demand(purchases: DataFrame, first_week: date, weeks: int = 12) -> DataFrame:
     """Forecast and actual quantity per category for `weeks` weeks from the Monday `first_week`.
 
-    `purchases` has `category`, `order_date` and `quantity`. Only categories sold before `first_week`
-    are forecast, each from all of its earlier weeks. The placeholder date belongs to no real week,
-    so it is not learned from. Spark reduces the lines to one value per category and week, and each
-    category's series is fitted where it lies.
+    `purchases` has `category`, `order_date` and `quantity`. Only categories sold before
+    `first_week` are forecast, each from all of its earlier weeks. The placeholder date belongs to
+    no real week, so it is not learned from. Spark reduces the lines to one value per category and
+    week, and each category's series is fitted where it lies.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on Monday, which {first_week} is not")

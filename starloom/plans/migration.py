@@ -27,9 +27,9 @@ def migrate_fact(
 ) -> MigrationReport:
     """Copy the old fact into the warehouse, then add unseen orders and rebuild open ones.
 
-    Identical rows, which overlapping runs leave behind, are kept once. Closed orders keep the values
-    that they were frozen with. An amount with more decimals than the warehouse's money scale fails
-    the job. The old fact is only read, and a rerun skips the orders that are stored already.
+    Identical rows, which overlapping runs leave behind, are kept once. Closed orders stay as they
+    were frozen. An amount with more decimals than the warehouse's money scale fails the job. The
+    old fact is only read, and a rerun skips the orders that are stored already.
     """
     distinct = materialize(conform(old_fact, fact_schema(warehouse.money_scale)).distinct())
     taken_over = warehouse.fact.take_over(distinct)

@@ -76,7 +76,7 @@ class StoredFact:
     def pending(self, orders: DataFrame) -> DataFrame:
         """Those of the source's orders that a run must build: the unseen and the open ones.
 
-        The closed orders' numbers are never shuffled. A few are broadcast; many are kept in buckets.
+        The closed orders' numbers are never shuffled. A few are broadcast; many are bucketed.
         """
         closed = self.closed_rows().select("order_number")
         if not reads_little(closed):
@@ -151,13 +151,14 @@ class StoredFact:
         return written
 
     def _write(self, emptied: str | None, rows: DataFrame, marks: Marks | None = None) -> int:
-        """If this stops between the keys and the fact, their states differ and the keys are redone."""
+        """After a stop between keys and fact their states differ, so the keys are redone."""
         before, state = self.table.marks.get(_CLOSED_STATE), _new_state()
 
         def add_closed_keys(staged: DataFrame) -> None:
             self._closed_keys.extend(before, state[_CLOSED_STATE], staged.where("NOT is_open"))
 
-        return self.table.replace_folders(emptied, rows, {**state, **(marks or {})}, add_closed_keys)
+        marks = {**state, **(marks or {})}
+        return self.table.replace_folders(emptied, rows, marks, add_closed_keys)
 
 
 def orders_absent_from(fact: DataFrame, orders: DataFrame) -> DataFrame:

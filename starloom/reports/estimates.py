@@ -56,7 +56,8 @@ def order_value_quantiles(
     values = valued_orders(orders.where(F.col("order_date").isNotNull()), lines).select(
         F.explode(_periods("order_date", "yyyy-MM")).alias("period"), "usd_amount"
     )
-    return _quantiles(values, percentiles).select("period", "percentile", "order_count", "approx_usd")
+    found = _quantiles(values, percentiles)
+    return found.select("period", "percentile", "order_count", "approx_usd")
 
 
 def audit_sample(orders: DataFrame, seed: int, per_month: int = 25) -> DataFrame:

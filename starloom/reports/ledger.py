@@ -70,7 +70,7 @@ def misbilled_orders(orders: DataFrame, lines: DataFrame, balances: DataFrame) -
 
 
 def receivables_ledger(orders: DataFrame, balances: DataFrame) -> DataFrame:
-    """Per invoice, the `credit_usd` that it gets from its customer's overpayments, and what is open.
+    """Per invoice, its `credit_usd` from its customer's overpayments, and what stays open.
 
     A customer's summed surplus covers their shortfalls from the oldest on, undated invoices last.
     Invoices without a customer neither give nor get credit.

@@ -54,7 +54,10 @@ def clean_lines(
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The other lines and a `reason`: empty, too_large, malformed, not_object, missing_id, bad_id."""
+    """The other lines, each with a `reason`.
+
+    That is the first to apply of empty, too_large, malformed, not_object, missing_id and bad_id.
+    """
     review_id = js.member("record", "$.id")
     reason = (
         F.when(js.is_blank(F.col("raw")), "empty")

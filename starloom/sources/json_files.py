@@ -5,8 +5,8 @@ A whole file is either an array of records or an object that maps field to row l
     [{"id": 7}, {"id": 8, "text": "ok"}]
     {"id": {"0": 7, "3": 8}, "text": {"3": "ok"}}
 
-One task parses one file, so a whole file must fit Spark's limit for a JSON value (128 MiB). A larger
-one is rejected as `too_large` or fails the job, and should come as JSON Lines, which Spark splits.
+One task parses one file, so a whole file must fit Spark's limit for a JSON value (128 MiB). A
+larger one is rejected as `too_large` or fails the job. It should come as JSON Lines instead.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def _field_types(records: DataFrame) -> DataFrame:
     """Per field: its `uses`, its JSON `types`, and what it takes to hold its numbers."""
     text = F.col("value").cast("string")
     number = F.when(F.col("type").isin("integer", "float"), text)
-    whole, fraction = (F.length(F.regexp_extract(number, r"(\d+)\.?(\d*)", part)) for part in (1, 2))
+    whole, fraction = (F.length(F.regexp_extract(number, r"(\d+)\.?(\d*)", n)) for n in (1, 2))
     fits_double = significant_digits(number.try_cast("double")) == significant_digits(number)
     return (
         records.select(F.explode("fields").alias("field", "value"))

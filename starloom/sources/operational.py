@@ -17,7 +17,7 @@ from starloom.operators.conform import conform
 from starloom.operators.prefilter import MAX_USEFUL_KEYS, prefilter
 from starloom.operators.sizes import reads_little
 from starloom.schemas import CENTS, source_schema
-from starloom.sources.scratch import cached, materialize
+from starloom.sources.scratch import cached
 
 # The source tables behind the fields of `OrderSources`, in the same order.
 ORDER_TABLES = ("customers", "order_headers", "order_lines", "invoices", "payments")
@@ -57,7 +57,9 @@ class OrderSources:
     payments: DataFrame
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, money_scale: int = CENTS) -> OrderSources:
+    def from_parquet(
+        cls, spark: SparkSession, folder: str, money_scale: int = CENTS
+    ) -> OrderSources:
         """Read the tables from a folder of Parquet exports whose prices have that many decimals."""
         reads = [partial(read_source, spark, folder, name, money_scale) for name in ORDER_TABLES]
         return cls(*together(spark, *reads))

@@ -2,8 +2,8 @@
 
 `spark.read.parquet(path)` gives exactly a table's rows. To change them, the whole new content of
 the touched partitions is first staged, and Spark's writer then overwrites just those partitions.
-Readers may see that happen. If the job stops meanwhile, the next use of the table finishes the
-write from the staged copy. A table has one writer at a time.
+Readers may see that happen. If the job stops meanwhile, the next use of the `Table` finishes the
+write from the staged copy. So only one job at a time may use it; others read the folder directly.
 
 Beside the table, `_work/<name>/` holds the staged copy while a write lasts, and one small note
 with the declared columns and how far the jobs that fill the table have got.
@@ -270,7 +270,8 @@ class Table:
         """Each partition gets one file, unless it is too large for one task."""
         rows, names = self.partitioning.with_columns(rows), list(self.partitioning.columns)
         if names:
-            tasks = max(min(len(counts), shuffle_tasks(rows)), sum(counts.values()) // ROWS_PER_TASK)
+            full_tasks = sum(counts.values()) // ROWS_PER_TASK
+            tasks = max(min(len(counts), shuffle_tasks(rows)), full_tasks)
             if max(counts.values()) > ROWS_PER_TASK:
                 spread = F.xxhash64(*map(quoted, rows.columns))
                 rows = rows.repartitionByRange(tasks + 1, *names, *self.sort_by, spread)

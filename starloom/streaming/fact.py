@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.measures import line_amount
 from starloom.operators.concurrency import together
@@ -36,9 +37,13 @@ class FactStream(StreamJob):
     """
 
     def __init__(
-        self, customers: DataFrame, location: str, legacy_lag: bool = False, money_scale: int = CENTS
+        self,
+        customers: DataFrame,
+        location: str,
+        legacy_lag: bool = False,
+        money_scale: int = CENTS,
     ) -> None:
-        def table(name: str, key: str, schema) -> Table:
+        def table(name: str, key: str, schema: StructType) -> Table:
             path = f"{location}/{name}"
             return Table(customers.sparkSession, path, schema, [key], by_key_range(key))
 

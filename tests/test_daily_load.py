@@ -139,7 +139,8 @@ def test_one_month_is_read_from_its_own_files(spark, odd_dir, warehouse):
     fact = warehouse.fact
     fact.refresh(OrderSources.from_parquet(spark, odd_dir))
     assert_rows(fact.month(2022, 8), fact.read().where("order_date_id div 100 = 202208"))
-    assert {path.split("/")[-2] for path in fact.month(2022, 8).inputFiles()} == {"order_month=202208"}
+    folders = {path.split("/")[-2] for path in fact.month(2022, 8).inputFiles()}
+    assert folders == {"order_month=202208"}
     plan = executed_plan(spark.read.parquet(fact.table.path).where("order_month = 197001"))
     assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ = 197001", plan)
 

@@ -120,15 +120,16 @@ def test_every_review_has_a_whole_mix_of_themes(spark, odd_dir):
 def test_reviews_of_rare_words_alone_get_a_whole_mix_too(spark):
     texts = [" ".join(f"w{n}x{k}" for k in range(100)) for n in range(250)]
     found = find_themes(frame(spark, "id long, text string", enumerate(texts)), 2, iterations=2)
-    assert found.mixes.toPandas().groupby("id").topic_share.sum().tolist() == pytest.approx([1] * 250)
+    sums = found.mixes.toPandas().groupby("id").topic_share.sum()
+    assert sums.tolist() == pytest.approx([1] * 250)
 
 
 def test_clusters_over_very_many_categories(spark):
     ids = spark.range(12_000)
-    orders = ids.selectExpr("string(id) AS order_number", "id % 3 AS customer_id", "NULL AS order_date")
-    lines = ids.selectExpr("string(id) AS order_number", "id AS product_id", "1 AS quantity")
+    orders = ids.selectExpr("string(id) order_number", "id % 3 customer_id", "NULL order_date")
+    lines = ids.selectExpr("string(id) order_number", "id product_id", "1 quantity", "1 usd_amount")
     products = ids.selectExpr("id", "'' AS name", "string(id) AS category")
-    clusters = cluster_customers(orders, lines.withColumn("usd_amount", lines.quantity), products, 3)
+    clusters = cluster_customers(orders, lines, products, 3)
     assert_rows(clusters.members.drop("cluster_no"), [(n, 4000, 0.0) for n in range(3)])
     assert clusters.means.count() == 12_000
 
@@ -241,7 +242,8 @@ def test_forecast_learns_from_weeks_over_two_years_back(spark):
     rows = [(name, start - timedelta(weeks=n), 10) for name in "ab" for n in range(1, 160)]
     rows += [("b", start - timedelta(weeks=150), 500)]
     purchases = frame(spark, "category string, order_date date, quantity int", rows)
-    totals = forecast_demand(purchases, start).toPandas().groupby("category").forecast_quantity.sum()
+    found = forecast_demand(purchases, start).toPandas()
+    totals = found.groupby("category").forecast_quantity.sum()
     assert totals["a"] == pytest.approx(120) != totals["b"]
 
 

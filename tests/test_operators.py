@@ -235,9 +235,10 @@ def test_text_keys_and_whole_floats_become_integers(spark):
 
 
 def test_numbers_that_lose_no_digit_convert_however_they_are_written(spark):
-    rows = frame(spark, "usd string, weight long", [(" +01.500", 2**53), ("1.5e2", 10**18), ("0", 0)])
+    values = [(" +01.500", 2**53), ("1.5e2", 10**18), ("0", 0)]
+    rows = frame(spark, "usd string, weight long", values)
     converted = conform(rows, StructType.fromDDL("usd decimal(18,2), weight double"))
-    assert_rows(converted, [(Decimal("1.50"), 2.0**53), (Decimal("150.00"), 1e18), (Decimal("0.00"), 0.0)])
+    assert_rows(converted, [(Decimal(usd), float(weight)) for usd, weight in values])
 
 
 def test_calendar_days_differ_from_whole_days(spark):

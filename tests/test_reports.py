@@ -42,13 +42,16 @@ def test_ages_30_and_31_fall_in_different_buckets(report):
     invoices = [("A1", "A", 30), ("B1", "B", 31), ("B2", "B", 0), ("C1", "C", 91), ("D1", "D", 5)]
     payments = [("P", "C1", -1), ("Q", "D1", 0), ("R", "A1", None)]
     found = report(queries.receivables_aging, orders, [*invoices, ("E1", "E", -1)], payments)
-    assert_rows(found, [(1, "0-30", 1, 1, 1, 30), (1, "31-60", 1, 2, 2, 31), (1, "91+", 1, 1, 4, 91)])
+    buckets = [("0-30", 1, 1, 1, 30), ("31-60", 1, 2, 2, 31), ("91+", 1, 1, 4, 91)]
+    assert_rows(found, [(1, *bucket) for bucket in buckets])
 
 
 def test_an_order_paid_before_its_invoice_never_awaits_payment(report):
     orders, invoices = [("A", 1, 4, 1), ("B", 1, 4, 10)], [("A1", "A", 1), ("B1", "B", 3)]
-    found = report(queries.open_order_backlog_daily, orders, invoices, [("P", "A1", 2), ("Q", "B1", 0)])
-    by_day = [(0, 0, 0, 0), (2, 0, 11, 0), (1, 1, 1, 10), (0, 1, 0, 10), (0, 1, 0, 10), (0, 0, 0, 0)]
+    payments = [("P", "A1", 2), ("Q", "B1", 0)]
+    found = report(queries.open_order_backlog_daily, orders, invoices, payments)
+    none, only_b = (0, 0, 0, 0), (0, 1, 0, 10)
+    by_day = [none, (2, 0, 11, 0), (1, 1, 1, 10), only_b, only_b, none]
     assert_rows(
         found.where(found.snapshot_date.between(before_year_end(5), YEAR_END)),
         [(before_year_end(5 - n), *row) for n, row in enumerate(by_day)],
@@ -59,7 +62,12 @@ def test_customers_with_equal_figures_get_equal_scores(report):
     orders = [("A", 1, 9, 5), ("B", 2, 9, 5), ("C", 3, 9, 7), ("D", 4, 0, 3), ("E", 4, 20, 4)]
     assert_rows(
         report(queries.customer_rfm_scores, orders),
-        [(1, 99, 1, 5, 1, 1, 1), (2, 99, 1, 5, 1, 1, 1), (3, 99, 1, 7, 1, 1, 3), (4, 90, 2, 7, 4, 4, 3)],
+        [
+            (1, 99, 1, 5, 1, 1, 1),
+            (2, 99, 1, 5, 1, 1, 1),
+            (3, 99, 1, 7, 1, 1, 3),
+            (4, 90, 2, 7, 4, 4, 3),
+        ],
     )
 
 
@@ -67,9 +75,9 @@ def test_an_overpayment_covers_the_oldest_shortfalls_of_its_own_customer(report)
     found = report(
         queries.build_receivables_ledger,
         orders=[("A", 1, 99, 0), ("B", None, 99, 0)],
-        invoices=[("over", "A", 1), ("b", "A", 9), ("a", "A", 9), ("undated", "A", None), ("x", "B", 9)],
+        invoices=[("over", "A", 1), ("b", "A", 9), ("a", "A", 9), ("?", "A", None), ("x", "B", 9)],
         payments=[("P", "over", 0), ("Q", "a", 0), ("R", "x", 0)],
-        invoice_amounts=[("over", 5), ("a", 10), ("a", -2), ("b", 6), ("undated", 3), ("x", 1)],
+        invoice_amounts=[("over", 5), ("a", 10), ("a", -2), ("b", 6), ("?", 3), ("x", 1)],
         payment_amounts=[("P", 14), ("Q", 3), ("R", 50)],
     )
     assert_rows(
@@ -78,7 +86,7 @@ def test_an_overpayment_covers_the_oldest_shortfalls_of_its_own_customer(report)
             ("over", 1, 5, 14, 0, 0),
             ("a", 1, 8, 3, 5, 0),
             ("b", 1, 6, 0, 4, 2),
-            ("undated", 1, 3, 0, 0, 3),
+            ("?", 1, 3, 0, 0, 3),
             ("x", None, 1, 50, 0, 0),
         ],
     )
@@ -93,4 +101,4 @@ def test_only_complete_orders_that_are_off_by_a_cent_or_more_are_reported(report
         invoice_amounts=[("I", 10), ("J", "9.99"), ("K", 1)],
         payment_amounts=[("P", 10), ("Q", 6), ("R", 6)],
     )
-    assert_rows(found, [("short", None, 10, Decimal("9.99"), 12, Decimal("0.01"), Decimal("-2.01"))])
+    assert_rows(found, [("short", None, *map(Decimal, ("10", "9.99", "12", "0.01", "-2.01")))])

@@ -116,14 +116,16 @@ def test_inferred_types_fit_both_layouts(spark):
 
 def test_the_rarest_fields_of_a_wide_export_share_a_map(spark, monkeypatch):
     monkeypatch.setattr(json_files, "MAX_INFERRED_COLUMNS", 1)
-    files = frame(spark, "file_id long, content string", [(1, '[{"a": 1, "b": 2, "c": []}, {"b": 3}]')])
+    content = '[{"a": 1, "b": 2, "c": []}, {"b": 3}]'
+    files = frame(spark, "file_id long, content string", [(1, content)])
     expected = [(1, "0", 2, {"a": "1", "c": "[]"}), (1, "1", 3, {})]
     assert_rows(json_files.inferred_table(files), expected)
 
 
 def test_inference_loses_no_digit_and_tells_apart_names_that_differ_in_case(spark, tmp_path):
     huge = "1234567890" * 5
-    content = f"""[{{"id": 9007199254740993, "ID": 1, "id_2": {huge}, "x": 1e2, "{huge}": "{huge}"}},
+    content = f"""[{{"id": 9007199254740993, "ID": 1, "id_2": {huge}, "x": 1e2,
+                     "{huge}": "{huge}"}},
                    {{"id": 18446744073709551617, "id_2": -7, "x": 0.30000000000000004}}]"""
     table = json_files.inferred_table(frame(spark, "file_id long, content string", [(1, content)]))
     table.write.parquet(f"{tmp_path}/out")
@@ -136,7 +138,8 @@ def test_valid_json_past_the_limits_of_sparks_parser_is_read(spark):
     extras = ['"n": ' + "7" * 5000, '"a": ' + "[" * 1000 + "]" * 1000, f'"{"k" * 50_001}": 1']
     extras.append(f'"s": "{"x" * 20_000_001}"')
     raws = [f'{{"id": 1, {extra}, "text": "Ok", "replies": [{{"text": "a"}}]}}' for extra in extras]
-    lines = frame(spark, "line_id long, raw string", enumerate([*raws, raws[0] + "x", raws[1][:-1]]))
+    broken = [raws[0] + "x", raws[1][:-1]]
+    lines = frame(spark, "line_id long, raw string", enumerate(raws + broken))
     assert_rows(cleaning.clean_lines(lines).select("id", "clean_text"), [(1, "ok")] * 4)
     assert_rows(cleaning.rejected_lines(lines).select("reason"), [("malformed",)] * 2)
     assert cleaning.replies(lines).count() == 4

@@ -133,14 +133,16 @@ def test_one_payment_touches_one_range_of_the_fact_streams_state(spark, inbox, a
     numbers, day = [str(n) for n in range(10**6, 2 * 10**6, 50_000)], at(0).date()
     inbox.drop("order_headers", *[(number, 1, day, at(0)) for number in numbers])
     inbox.drop("invoices", *[(number, number, at(2).date(), at(0)) for number in numbers])
-    lines = frame(spark, source_schema("order_lines", 3), [(numbers[3], 1, 3, Decimal("0.125"), at(0))])
+    line = (numbers[3], 1, 3, Decimal("0.125"), at(0))
+    lines = frame(spark, source_schema("order_lines", 3), [line])
     lines.write.parquet(f"{inbox.folder}/order_lines", "append")
     job = FactStream(inbox.received("customers"), inbox.location, legacy_lag=True, money_scale=3)
     inbox.run(job)
 
     inbox.drop("payments", ("P", numbers[3], at(9).date(), at(9)))
     inbox.run_within_one_range(job, numbers[3], job.fact, job.by_order, job.by_invoice)
-    paid = (20220103, 20220105, 20220112, None, numbers[3], numbers[3], "P", 3, Decimal("0.375"), 2, 2)
+    date_ids = (20220103, 20220105, 20220112)
+    paid = (*date_ids, None, numbers[3], numbers[3], "P", 3, Decimal("0.375"), 2, 2)
     assert_rows(job.fact.read().dropna(subset="payment_number"), [paid])
     assert job.fact.read().count() == len(numbers)
 
@@ -166,7 +168,8 @@ def test_one_change_touches_one_range_of_the_history(spark, inbox, as_if_large):
 
 
 def test_a_file_dated_long_before_the_last_one_is_counted_once(spark, inbox):
-    job, line = ProductSalesStream(inbox.received("products"), inbox.location), ("A", 1, 2, None, at(0))
+    job = ProductSalesStream(inbox.received("products"), inbox.location)
+    line = ("A", 1, 2, None, at(0))
     inbox.drop("order_lines", line)
     inbox.run(job)
     for modified_at in (time.time() - timedelta(days=10).total_seconds(), 1):
@@ -286,4 +289,5 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, inbox):
         inbox.drop("customers", (customer, None, at(0)))
     job = NewCustomerStream(spark, inbox.location)
     job.run(Feeds(spark, inbox.feeds.folder, max_batch_bytes=1), inbox.checkpoint)
-    assert len(list(inbox.folder.glob("checkpoint/commits/[0-9]"))) == job.dimension.read().count() == 3
+    batches = list(inbox.folder.glob("checkpoint/commits/[0-9]"))
+    assert len(batches) == job.dimension.read().count() == 3
