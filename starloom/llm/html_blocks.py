@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 # Elements that flow within a line. Every other element starts and ends a block.
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s"
+    " samp small span strike strong sub sup time tt u var wbr".split()
 )
 
 # Elements that have no content and no end tag.

@@ -51,7 +51,7 @@ class SequenceLabeller:
     ) -> tuple[float, Arrays]:
         """The mean cross-entropy and its gradients, by backpropagation through time."""
         embedded, tapes = self.embed(features), {direction: [] for direction in _DIRECTIONS}
-        states = [self._run(direction, embedded, lengths, tape) for direction, tape in tapes.items()]
+        states = [self._run(way, embedded, lengths, tape) for way, tape in tapes.items()]
         joined = np.hstack([embedded, *states])
         logits = joined @ self.weights["read_out"]
         errors = (_sigmoid(logits) - labels) / len(labels)
@@ -102,7 +102,8 @@ class SequenceLabeller:
         states = np.empty((len(embedded), len(recurrent)), inputs.dtype)
         state = cell = np.zeros((len(lengths), len(recurrent)), inputs.dtype)
         for step, count in enumerate(running):
-            items, old_state, old_cell = origins[:count] + stride * step, state[:count], cell[:count]
+            items = origins[:count] + stride * step
+            old_state, old_cell = state[:count], cell[:count]
             gates = _sigmoid(inputs[items] + old_state @ recurrent)
             write, keep, show, news = gates.reshape(count, 4, -1).swapaxes(0, 1)
             # Twice a sigmoid less one is a tanh, which lets one call activate all four parts.

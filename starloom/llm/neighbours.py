@@ -59,7 +59,7 @@ class Cells:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     def traverse(self, query: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Every cell, nearest first, as its two centroids and the entries in all cells before it."""
+        """Every cell, nearest first, as its two centroids and the entries in all earlier ones."""
         distances = [-(book @ half) for book, half in zip(self.codebooks, _halves(query))]
         firsts, seconds = (np.argsort(half, kind="stable").tolist() for half in distances)
         left, right = (np.sort(half).tolist() for half in distances)

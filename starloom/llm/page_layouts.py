@@ -57,7 +57,7 @@ class PageMaker:
 
     def _furniture(self) -> str:
         draw = self._draw
-        kinds = [self._links, self._heading, self._passage, self._comment, lambda: self._text(1, 25)]
+        kinds = [self._links, self._heading, self._passage, self._comment, self._notice]
         content = "".join(make() for make in draw.choices(kinds, k=draw.choice([1, 1, 2, 3])))
         if draw.random() < 0.3:
             return _element(draw.choice(FURNITURE_ELEMENTS), content)
@@ -80,6 +80,9 @@ class PageMaker:
         count = self._draw.randint(1, 6)
         return _element("ul", "".join(f"<li><a>{self._text(1, 5)}</a>" for _ in range(count)))
 
+    def _notice(self) -> str:
+        return self._text(1, 25)
+
     def _comment(self) -> str:
         wrapper = self._draw.choice(["div", "li", "article", "div class=content"])
         return _element(wrapper, f"<p>{self._text(3, 120)}</p>")

@@ -125,7 +125,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by `URL_RULES`, or else by trees trained on seed labels."""
+    """Whether each page's URL is allowed: by `URL_RULES`, else by trees fitted to seed labels."""
     ruled = apply_rules(read_table(spark, data_dir, "pages"), URL_RULES)
     return UrlModel.fit(seed_labels(ruled), ruled).judge(ruled).drop("url")
 

@@ -2,7 +2,7 @@
 
 The words' symbols lie in one flat array. Each round ranks all adjacent pairs, takes the minimum
 per word, merges the leftmost best pair of every word and compacts the array. Words leave once no
-pair remains. The `sentencepiece` library only reads the model file; the ids and texts equal its own.
+pair remains. The `sentencepiece` library only reads the model file; ids and texts equal its own.
 """
 
 from __future__ import annotations

@@ -156,9 +156,8 @@ def _segment_pairs(segments: DataFrame, block_bits: int, max_distance: int) -> D
     Equal leading blocks are adjacent in Gray order, so segments share them only at their ends.
     """
     blocks = [F.shiftrightunsigned(end, 64 - block_bits) for end in ("first", "last")]
-    ends = segments.select(
-        "turn", F.explode(F.array_distinct(F.array(blocks))).alias("block"), "first", "mask", "pattern"
-    )
+    block = F.explode(F.array_distinct(F.array(blocks))).alias("block")
+    ends = segments.select("turn", block, "first", "mask", "pattern")
     others = ends.toDF("turn", "block", "other", "other_mask", "other_pattern")
     differences = F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)")
     may_link = (F.col("first") < F.col("other")) & (differences <= max_distance)

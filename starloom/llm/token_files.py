@@ -31,7 +31,9 @@ _LANES = 1024
 _ROW_GROUP_BYTES = 16 << 20
 
 # `start` counts the ids before the frame in its part, which is one task's share of the corpus.
-_FRAME_COLUMNS = "start long, size long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
+_FRAME_COLUMNS = (
+    "start long, size long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
+)
 
 
 class _Frame(NamedTuple):

@@ -167,7 +167,7 @@ def _train(examples: DataFrame, max_grams: int) -> list[Models]:
     continuations = highest.groupBy("view", F.col("gram").bitwiseAND(mask).alias("gram")).agg(
         *[F.count_if(F.col(name) > 0).alias(name) for name in names.values()]
     )
-    both = stack([highest.withColumn("level", F.lit(0)), continuations.withColumn("level", F.lit(1))])
+    both = highest.selectExpr("*", "0 AS level").union(continuations.selectExpr("*", "1 AS level"))
     joint = F.col(names[_FOLDS, 0]) + F.col(names[_FOLDS, 1])
     table = _commonest(both.withColumn("joint", joint), max_grams).toArrow()
     views, levels, grams = (table[name].to_numpy() for name in ("view", "level", "gram"))
@@ -182,7 +182,7 @@ def _train(examples: DataFrame, max_grams: int) -> list[Models]:
 
 
 def _commonest(grams: DataFrame, limit: int) -> DataFrame:
-    """Per `view` and `level`, those above the lowest cutoff on `joint` that leaves at most `limit`."""
+    """Per `view` and `level`, the most that a cutoff on `joint` leaves within `limit`."""
     as_common = F.sum("count").over(Window.partitionBy("view", "level").orderBy(F.desc("joint")))
     cutoffs = (
         grams.groupBy("view", "level", "joint")
@@ -235,7 +235,7 @@ def _with_margins(texts: DataFrame, models_by_fold: Sequence[Models]) -> DataFra
 
 
 def _fit_curve(examples: pd.DataFrame) -> np.ndarray:
-    """The slopes and the intercept by Newton's method, with a ridge in case the classes separate."""
+    """Slopes and intercept by Newton's method, with a ridge in case the classes separate."""
     margins, is_toxic = examples[list(_MARGINS)].to_numpy(), examples["label"].to_numpy() == 1
     if is_toxic.all() or not is_toxic.any():
         return np.append(np.zeros(len(_MARGINS)), np.inf if is_toxic.any() else -np.inf)

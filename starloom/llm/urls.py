@@ -49,7 +49,7 @@ class Rule(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per row: `page_id`, `url`, `host`, `path`, and the longest `rule` that fits with its `verdict`.
+    """Per row: `page_id`, `url`, `host`, `path`, the longest `rule` that fits, and its `verdict`.
 
     The host follows the first `://` and has A to Z in lower case; the path ends before any query or
     fragment. A URL that is null or has no `://` has both empty. Rule and verdict may be null.

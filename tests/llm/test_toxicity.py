@@ -46,14 +46,15 @@ def plain_kneser_ney(classes, gram):
 def test_alike_classes_both_get_the_textbook_model():
     grams, counts = np.unique(np.random.default_rng(0).zipf(1.3, 150) % 400, return_counts=True)
     models = ClassModels(_TRIGRAMS, [Counts(grams, np.column_stack([counts, 2 * counts]))])
-    classes = [Counter({f"{gram:03o}": n * size for gram, n in zip(grams, counts)}) for size in (1, 2)]
+    classes = [Counter(dict(zip(map("{:03o}".format, grams), counts * size))) for size in (1, 2)]
     expected = [plain_kneser_ney(classes, f"{gram:03o}") for gram in range(512)]
     assert np.allclose(models.probabilities(np.arange(512)).T, expected)
 
 
 def test_only_telling_n_grams_part_the_classes_and_both_stay_distributions():
     grams = np.array([0o123, 0o124, 0o345, 0o346])
-    models = ClassModels(_TRIGRAMS, [Counts(grams, np.array([[900, 90], [0, 30], [50, 5], [0, 1]]))])
+    counts = np.array([[900, 90], [0, 30], [50, 5], [0, 1]])
+    models = ClassModels(_TRIGRAMS, [Counts(grams, counts)])
     probabilities = models.probabilities(np.arange(512))
     assert np.allclose(probabilities.reshape(64, 8, 2).sum(axis=1), 1)
     assert probabilities[0o124, 1] > 100 * probabilities[0o124, 0]

@@ -12,7 +12,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame
 
 _CASES = [
-    ("https://WWW.Example.COM/en/A?x#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    ("ftp://WWW.Example.COM/en/A?x#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/1", "m.example.com", "/en/1", "example.com/en/", "block"),
     ("http://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
     ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
@@ -37,9 +37,10 @@ def labelled_urls(seed, count):
     for _ in range(count):
         blocked = draw.random() < 0.3
         parts = list("qxzk0123456789") if blocked else "news shop wiki mail my the 24".split()
-        host = "".join(draw.choices(parts, k=draw.randint(6, 12) if blocked else draw.randint(2, 3)))
+        name = draw.choices(parts, k=draw.randint(6, 12) if blocked else draw.randint(2, 3))
+        host = "".join(name) + draw.choice([".test", ".example"])
         query = "&".join(["p=1"] * draw.randint(0, 5 if blocked else 1))
-        yield f"http://{host}.{draw.choice(['test', 'example'])}/{draw.randrange(99)}?{query}", blocked
+        yield f"http://{host}/{draw.randrange(99)}?{query}", blocked
 
 
 def fit(spark, examples):
