@@ -32,10 +32,10 @@ _RANGE_BITS, _WORD_BITS = 62, 32
 _LOW_BITS = _RANGE_BITS - _WORD_BITS
 
 _COUNT_SHIFT = 6
-_LEARNING_SHIFT = 6
+_LEARNING_SHIFT = 5
+_LEARN_EVERY = 5
 _MAX_WEIGHT = 1 << 24
-_PAIR_SLOTS = 4096
-_CONFIDENCE_LEVELS = 3
+_PAIR_SLOTS = 2048
 
 
 class CorruptBlock(ValueError):
@@ -47,33 +47,35 @@ class _Mixer:
 
     Order 0 is the symbol counts so far, brought up to date at growing intervals. Orders 1 and 2
     each guess the symbol that last followed the same one or two symbols, and add a weight to its
-    frequency. A weight follows its order's rate of hits at the current level of confidence, which
-    rises when the guesses agree and when order 2 has just been right.
+    frequency. A weight follows its order's rate of hits. Each order has a second weight for the
+    steps at which the guesses agree or order 2 has just been right.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet_sizes: np.ndarray) -> None:
         """`symbols` has a row per step and a column per lane. Only past rows are ever read."""
-        lanes, width = np.arange(len(alphabet_sizes)), alphabet_sizes.max()
+        lanes, width = np.arange(len(alphabet_sizes)), alphabet_sizes.max() + 1
         self._symbols, self._counted, self._next_count = symbols, 0, 0
         self._counts = (np.arange(width) < alphabet_sizes[:, None]).astype(np.int32)
         self._lane_cells = lanes * width
-        self._lane_pairs = self._counts.size + lanes * _PAIR_SLOTS
-        self._followers = np.zeros(self._counts.size + len(lanes) * _PAIR_SLOTS, np.int16)
+        self._lane_pairs = self._counts.size + lanes * (_PAIR_SLOTS + width)
+        self._pair_offsets = np.arange(width) * 1265 % _PAIR_SLOTS
+        self._followers = np.zeros(self._lane_pairs[-1] + _PAIR_SLOTS + width, np.int16)
         self._contexts = np.stack([self._lane_cells, self._lane_pairs])
-        self._previous = np.zeros(len(lanes), np.int16)
+        self._after_one, self._after_two = self._contexts
+        self._pair_row = self._lane_pairs
         self._hits = np.zeros((2, len(lanes)), bool)
-        self._lane_levels = np.stack([lanes, lanes + len(lanes)]) * _CONFIDENCE_LEVELS
-        self._all_weights = np.tile(alphabet_sizes, 2).repeat(_CONFIDENCE_LEVELS).astype(np.int32)
+        self._lane_levels = np.stack([lanes, lanes + len(lanes)]) * 2
+        self._all_weights = np.tile(alphabet_sizes, 2).repeat(2)
 
     def predict(self, step: int) -> np.ndarray:
         """Mix the predictions for a step and return the sum of all frequencies."""
         if step == self._next_count:
             self._count_up_to(step)
-        self._guesses = guesses = self._followers.take(self._contexts)
-        confidence = (guesses[0] == guesses[1]).view(np.int8) + self._hits[1].view(np.int8)
-        self._levels = self._lane_levels + confidence
-        self._weights = self._all_weights.take(self._levels)
-        self._total = self._count_total + self._weights[0] + self._weights[1]
+        self._learns = step % _LEARN_EVERY == 0
+        self._guesses = guesses = self._followers.take(self._contexts).astype(np.int64)
+        self._levels = self._lane_levels + ((guesses[0] == guesses[1]) | self._hits[1])
+        self._weights = weights = self._all_weights.take(self._levels)
+        self._total = self._count_total + weights[0] + weights[1]
         return self._total
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
@@ -83,28 +85,30 @@ class _Mixer:
             self._symbol_of_count = symbols.repeat(self._counts.ravel())
             self._lane_counts = bounds_of(self._count_total >> _COUNT_SHIFT)[:-1]
         # Take out as much of the guesses' weights as lies below the target; order 0 remains.
-        beyond = target - self._starts.take(self._lane_cells + self._guesses)
-        swapped = self._guesses[1] < self._guesses[0]
-        beyond[0] -= self._weights[1] * swapped
-        beyond[1] -= self._weights[0] * ~swapped
-        below = np.minimum(beyond, self._weights) * (beyond > 0)
-        count = (target - below[0] - below[1]) >> _COUNT_SHIFT
+        guesses, weights = self._guesses, self._weights
+        beyond = target - self._starts.take(self._lane_cells + guesses).astype(np.int64)
+        alone = np.minimum(beyond, weights)
+        together = np.minimum(np.minimum(beyond[0], beyond[1]), weights[0] + weights[1])
+        below = np.maximum(np.maximum(alone[0], alone[1]), together)
+        count = np.minimum(target - below, target) >> _COUNT_SHIFT
         return self._symbol_of_count.take(self._lane_counts + count)
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return where the symbol's interval starts and its frequency, and learn from it."""
-        cell, weights = self._lane_cells + symbol, self._weights
+        self._followers[self._after_one] = self._followers[self._after_two] = symbol
+        symbol, weights = symbol.astype(np.int64), self._weights
+        cell = np.add(self._lane_cells, symbol, self._after_one)
+        np.add(self._pair_row, symbol, self._after_two)
+        self._pair_row = self._lane_pairs + self._pair_offsets.take(symbol)
+
         self._hits = self._guesses == symbol
         below, within = weights * (self._guesses < symbol), weights * self._hits
-        start = self._starts.take(cell) + below[0] + below[1]
-        frequency = self._frequencies.take(cell) + within[0] + within[1]
-
-        growth = self._hits * (self._total * (self._total < _MAX_WEIGHT))
-        self._all_weights[self._levels] = weights + ((growth - weights) >> _LEARNING_SHIFT)
-        self._followers[self._contexts[0]] = self._followers[self._contexts[1]] = symbol
-        self._contexts[0] = cell
-        self._contexts[1] = self._lane_pairs + ((self._previous * 2531 + symbol) & (_PAIR_SLOTS - 1))
-        self._previous = symbol
+        counted = self._starts.take(cell)
+        start = below[0] + below[1] + counted
+        frequency = within[0] + within[1] + (self._ends.take(cell) - counted)
+        if self._learns:
+            growth = self._hits * np.minimum(self._total, _MAX_WEIGHT)
+            self._all_weights[self._levels] = weights + ((growth - weights) >> _LEARNING_SHIFT)
         return start, frequency
 
     def _count_up_to(self, step: int) -> None:
@@ -112,9 +116,9 @@ class _Mixer:
             cells = self._symbols[first : min(first + 512, step)].T + self._lane_cells[:, None]
             np.add.at(self._counts.reshape(-1), cells.ravel(), np.int32(1))
         self._counted, self._next_count = step, max(2 * step, 128)
-        self._frequencies = self._counts << _COUNT_SHIFT
-        ends = self._frequencies.cumsum(axis=1, dtype=np.int32)
-        self._starts, self._count_total = ends - self._frequencies, ends[:, -1].copy()
+        starts = (self._counts.cumsum(axis=1, dtype=np.int32) - self._counts) << _COUNT_SHIFT
+        self._starts, self._count_total = starts.ravel(), starts[:, -1].astype(np.int64)
+        self._ends = self._starts[1:]
         self._symbol_of_count = None
 
 
@@ -155,8 +159,7 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
         total = model.predict(step)
         unit = span // total
         # Only a lane that is damaged or past its end can point outside the distribution.
-        target = np.minimum((value // unit).astype(np.uint32), total.view(np.uint32) - 1)
-        symbols[step] = symbol = model.symbol_at(target.view(np.int32))
+        symbols[step] = symbol = model.symbol_at(value // unit % total)
         start, frequency = model.accept(symbol)
         value -= unit * start
         span = unit * frequency
