@@ -29,6 +29,16 @@ class Folder:
         entries, depth = self._system.globStatus(self._entry(pattern)), pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries or []]
 
+    def move_files(self, subfolder: str, target: Folder) -> None:
+        """Move a subfolder's Parquet files to the same subfolder of `target`, replacing none."""
+        destination = target._entry(subfolder)
+        self._system.mkdirs(destination)
+        for entry in self._system.globStatus(self._entry(f"{subfolder}/*.parquet")):
+            source = entry.getPath()
+            moved = self._new_path(destination, source.getName())
+            if not self._system.exists(moved) and not self._system.rename(source, moved):
+                raise OSError(f"could not move {source.toString()} to {moved.toString()}")
+
     def read_json(self, name: str) -> dict | None:
         """The value last given to `write_json` under this name, or None."""
         for copy in filter(self.exists, _copies(name)):

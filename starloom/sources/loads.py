@@ -16,7 +16,7 @@ from starloom.operators.joins import skew_join
 from starloom.operators.prefilter import prefilter
 from starloom.operators.selection import latest_per_key
 from starloom.operators.sizes import input_bytes, reads_little
-from starloom.sources.scratch import cached
+from starloom.sources.scratch import persisted
 from starloom.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def delete_by_keys(table: Table, keys: DataFrame) -> int:
     stored = stored_matches(table, keys, table.key)
     rows_per_key = stored.groupBy(*table.key).agg(F.count("*").alias("_rows"))
     found = rows_per_key.join(keys, table.key, "left_semi")
-    with cached(found):
+    with persisted(found):
         deleted = found.agg(total("_rows")).first()[0]
         if deleted:
             table.delete(found)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import quoted
+from starloom.sources.files import Folder
 
 # Keys that differ only in this many last characters form a range.
 RANGE_DIGITS = 5
@@ -34,6 +35,11 @@ class Partitioning:
         levels = [F.expr(f"concat('{name}=', string({sql}))") for name, sql in self.columns.items()]
         return F.concat_ws("/", *levels).alias("_folder")
 
+    def folders_in(self, table: Folder) -> list[str]:
+        """The partition folders that a table's folder has."""
+        pattern = "/".join(f"{name}=*" for name in self.columns)
+        return table.matches(pattern) if pattern else [""]
+
     def row_counts(self, rows: DataFrame, counted: str = "true") -> dict[str, int]:
         """For each folder that any of the rows belongs in, how many meet the condition."""
         return dict(rows.groupBy(self.folder()).agg(F.count_if(F.expr(counted))).collect())

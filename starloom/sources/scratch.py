@@ -30,19 +30,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold the rows on the executors for the length of a block; lost parts are recomputed.
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold the rows on the executors from their first use to the end of a block.
 
-    They are computed on entry, so that joins planned inside the block know their true size.
+    Parts that are lost with an executor are computed again.
     """
-    rows = rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `persisted`, but computed on entry, so that joins in the block know the true size."""
+    with persisted(rows):
+        rows.count()
+        yield rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """Without that setting, a folder in Spark's warehouse that lasts as long as the application."""
     context = spark.sparkContext

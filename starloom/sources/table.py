@@ -1,7 +1,7 @@
 """Changing plain partitioned Parquet tables in a way that survives a stop.
 
-`spark.read.parquet(path)` gives exactly a table's rows. To change them, the whole new content of
-the touched partitions is first staged, and Spark's writer then overwrites just those partitions.
+`spark.read.parquet(path)` gives exactly a table's rows. Every change is first staged in full. Added
+files then move into the table, and Spark's writer overwrites the partitions that lose any rows.
 Readers may see that happen. If the job stops meanwhile, the next use of the `Table` finishes the
 write from the staged copy. So only one job at a time may use it; others read the folder directly.
 
@@ -15,7 +15,6 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +23,14 @@ from pyspark.sql import types as T
 from starloom.operators.conform import SchemaMismatch, conform, quoted
 from starloom.operators.frames import no_rows
 from starloom.operators.joins import skew_join
-from starloom.operators.sizes import reads_little, shuffle_tasks
+from starloom.operators.sizes import reads_little
 from starloom.schemas import BOOLEAN, extended
 from starloom.sources.files import Folder, OwnFolder
 from starloom.sources.partitions import Partitioning
+from starloom.sources.scratch import persisted
 
 log = logging.getLogger(__name__)
 
-# A partition with more rows than this is written by several tasks.
-ROWS_PER_TASK = 1_000_000
-
 Marks = Mapping[str, str | int]
 
 
@@ -48,11 +45,10 @@ class _Note:
 
 @dataclass(frozen=True)
 class _Write:
-    """Where rows are `staged`, and how many of them replace, or are added to, each folder."""
+    """The `staged` files take the place of the folders `replaced`, and are added to any others."""
 
-    staged: list[str]
-    replaced: dict[str, int]
-    extended: dict[str, int]
+    staged: str
+    replaced: list[str]
 
 
 class Table:
@@ -93,7 +89,7 @@ class Table:
     def create(self) -> Table:
         """Create the table, empty, unless it exists. Return it."""
         if not self.exists():
-            self._commit(_Write([], {}, {}), None)
+            self.append(no_rows(self.spark, self.schema))
         return self
 
     @property
@@ -121,7 +117,7 @@ class Table:
         return self._scan(self.partitioning.row_counts(rows).keys() & self._folders())
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add rows that are not stored yet, and return their number."""
+        """Add the rows and return their number."""
         return self.replace_folders(None, rows, marks)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> int:
@@ -140,14 +136,13 @@ class Table:
         `on_staged` sees the staged rows before the table changes, and can prevent that by raising.
         """
         stale = [name for name in self._folders() if prefix is not None and name.startswith(prefix)]
-        with self._staging() as staging:
-            new = _written(conform(rows, self.schema), f"{staging}/new")
+        with self._staged(conform(rows, self.schema)) as staged:
+            new = self._scan([""], staged)
             if on_staged is not None:
                 on_staged(new)
-            counts = self.partitioning.row_counts(new)
-            replaced = {name: counts.pop(name, 0) for name in stale}
-            self._commit(_Write([f"{staging}/new"], replaced, counts), marks)
-        return sum(replaced.values()) + sum(counts.values())
+            count = new.count()
+            self._commit(_Write(staged, stale), marks, has_rows=count > 0)
+        return count
 
     def upsert(
         self, rows: DataFrame, marks: Marks | None = None, delete_when: Column | None = None
@@ -160,19 +155,14 @@ class Table:
             raise ValueError(f"{self.path} has no key to replace or delete rows by")
         stays = F.lit(True) if delete_when is None else ~delete_when.eqNullSafe(True)
         changes = conform(rows.withColumn("_stays", stays), extended(self.schema, _stays=BOOLEAN))
-        with self._staging() as staging:
-            staged = [f"{staging}/new"]
-            changes = _written(changes, staged[0])
+        with persisted(changes):
             counts = self.partitioning.row_counts(changes, "_stays")
-            keys, total = changes.select(self.key).distinct(), sum(counts.values())
-            stale, kept_counts = self._folders_holding(keys, counts), {}
-            if stale:
-                kept = skew_join(self._scan(stale), keys, self.key, "left_anti", null_safe=True)
-                staged.append(f"{staging}/kept")
-                kept_counts = self.partitioning.row_counts(_written(kept, staged[1]))
-            replaced = {name: counts.pop(name, 0) + kept_counts.get(name, 0) for name in stale}
-            self._commit(_Write(staged, replaced, counts), marks)
-        return total
+            keys = changes.select(self.key).distinct()
+            stale = sorted(self._folders_holding(keys, counts))
+            kept = skew_join(self._scan(stale), keys, self.key, "left_anti", null_safe=True)
+            with self._staged(kept.unionByName(changes.where("_stays").drop("_stays"))) as staged:
+                self._commit(_Write(staged, stale), marks, has_rows=any(counts.values()))
+        return sum(counts.values())
 
     def delete(self, keys: DataFrame, marks: Marks | None = None) -> None:
         """Delete all rows with the given keys."""
@@ -180,10 +170,7 @@ class Table:
         self.upsert(keys.withColumns(blanks), marks, delete_when=F.lit(True))
 
     def _folders(self) -> list[str]:
-        if not self.exists():
-            return []
-        pattern = "/".join(f"{name}=*" for name in self.partitioning.columns)
-        return self._folder.matches(pattern) if pattern else [""]
+        return self.partitioning.folders_in(self._folder) if self.exists() else []
 
     def _folders_holding(self, keys: DataFrame, own_folders: Collection[str]) -> Collection[str]:
         if self.partitioning.source in self.key or not self.partitioning.columns:
@@ -191,22 +178,28 @@ class Table:
         found = skew_join(self.read(), keys, self.key, "left_semi", null_safe=True)
         return self.partitioning.row_counts(found).keys()
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str], root: str | None = None) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        found = reader.parquet(*[f"{self.path}/{name}" for name in sorted(folders)])
+        root = root or self.path
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        found = reader.parquet(*[f"{root}/{name}" for name in sorted(folders)])
         return found.select(*map(quoted, self.schema.names))
 
     @contextmanager
-    def _staging(self) -> Iterator[str]:
-        """A new folder that is removed afterwards, unless an unfinished write depends on it."""
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """The rows' files, laid out like the table. They stay only for an unfinished write."""
         folder = OwnFolder(self.spark, self._work.path, "staged")
+        path, rows = f"{folder.path}/rows", self.partitioning.with_columns(rows)
+        if self.partitioning.columns:
+            # This gives a small partition one file, and deals a large one out to several tasks.
+            rows = rows.hint("rebalance", *self.partitioning.columns)
         try:
-            yield folder.path
+            self._writer(rows).parquet(path)
+            yield path
         finally:
             unfinished = (self._work.read_json("note") or {}).get("unfinished")
-            if not unfinished or f"{folder.path}/new" not in unfinished["staged"]:
+            if not unfinished or unfinished["staged"] != path:
                 folder.remove()
 
     def _note(self) -> _Note | None:
@@ -221,36 +214,37 @@ class Table:
             raise SchemaMismatch(f"{self.path} holds {note.layout}, not {self._layout}")
         if note.unfinished is not None:
             log.warning("finishing a stopped write to %s from %s", self.path, self._work.path)
-            self._finish(note, is_retry=True)
+            self._finish(note)
         return note
 
-    def _commit(self, write: _Write, marks: Marks | None) -> None:
+    def _commit(self, write: _Write, marks: Marks | None, has_rows: bool) -> None:
         before = self._note()
-        if before is None:
-            filled = {name: count for name, count in write.extended.items() if count}
-            write = _Write(write.staged, filled or {self.partitioning.first_folder: 0}, {})
         note = _Note(self._layout, {**(before.marks if before else {}), **(marks or {})})
-        if note != before or write.replaced or any(write.extended.values()):
+        if before is None and not has_rows:
+            write = replace(write, replaced=[self.partitioning.first_folder])
+        if has_rows or write.replaced:
             note = replace(note, unfinished=asdict(write))
+        if note != before:
             self._work.write_json("note", asdict(note))
-            self._finish(note, is_retry=False)
+        if note.unfinished:
+            self._finish(note)
 
-    def _finish(self, note: _Note, is_retry: bool) -> None:
-        """Move the staged rows into the table. Doing this twice changes nothing."""
+    def _finish(self, note: _Note) -> None:
+        """Bring the staged rows into the table. Doing this twice changes nothing."""
         write = _Write(**note.unfinished)
-        if any(write.extended.values()):
-            rows = self._staged(write, write.extended)
-            if is_retry:
-                present = [name for name in write.extended if self._folder.exists(name)]
-                rows = rows.exceptAll(self._scan(present))
-            self._writer(rows, write.extended).parquet(self.path, "append")
-        if any(write.replaced.values()):
-            rows = self._staged(write, write.replaced)
-            self._writer(rows, write.replaced).parquet(self.path, "overwrite")
+        staged = Folder(self.spark, write.staged)
+        if not staged.exists():
+            raise FileNotFoundError(f"{self.path} is half written, and {staged.path} is gone")
+        filled, replaced = set(self.partitioning.folders_in(staged)), set(write.replaced)
+        for name in filled - replaced:
+            staged.move_files(name, self._folder)
+        if filled & replaced:
+            rows = self.partitioning.with_columns(self._scan(filled & replaced, staged.path))
+            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite")
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        emptied = [name for name, count in write.replaced.items() if count == 0]
-        if emptied:
-            self._empty(emptied)
+        if replaced - filled:
+            self._empty(replaced - filled)
         self._work.write_json("note", asdict(replace(note, unfinished=None)))
 
     def _empty(self, folders: Collection[str]) -> None:
@@ -261,27 +255,11 @@ class Table:
         for name in set(folders).difference(done):
             nothing.write.parquet(f"{self.path}/{name}", "overwrite")
 
-    def _staged(self, write: _Write, folders: Collection[str]) -> DataFrame:
-        rows = self.spark.read.schema(extended(self.schema, _stays=BOOLEAN)).parquet(*write.staged)
-        wanted = F.expr("_stays IS NOT FALSE") & self.partitioning.folder().isin(list(folders))
-        return rows.where(wanted).drop("_stays")
-
-    def _writer(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrameWriter:
-        """Each partition gets one file, unless it is too large for one task."""
-        rows, names = self.partitioning.with_columns(rows), list(self.partitioning.columns)
-        if names:
-            full_tasks = sum(counts.values()) // ROWS_PER_TASK
-            tasks = max(min(len(counts), shuffle_tasks(rows)), full_tasks)
-            if max(counts.values()) > ROWS_PER_TASK:
-                spread = F.xxhash64(*map(quoted, rows.columns))
-                rows = rows.repartitionByRange(tasks + 1, *names, *self.sort_by, spread)
-            else:
-                rows = rows.repartition(tasks, *names)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*names, *self.sort_by)
-        # Under an attempt number of its own, a write never commits what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-        return rows.write.partitionBy(names).options(partitionOverwriteMode="dynamic", **attempt)
+            rows = rows.sortWithinPartitions(*self.partitioning.columns, *self.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        return writer.partitionBy(list(self.partitioning.columns))
 
 
 def save(
@@ -294,8 +272,3 @@ def save(
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace_folders("", rows, on_staged=check)
     return table.read()
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -30,10 +30,10 @@ _FEEDS = _HEADERS, _LINES, _INVOICES, _PAYMENTS = (
 class FactStream(StreamJob):
     """After every batch, `fact` equals a full build from all rows received so far.
 
-    `by_order` keeps each order's header, running totals and invoices, and `by_invoice` each
-    invoice's order and payments; in both, children may wait for their parents. All three tables are
-    laid out by ranges of document number, and a batch reads and rewrites only the ranges of the
-    orders that it touches. Unlike in the daily load, paid orders are not frozen.
+    `by_order` keeps each order's header, invoices and line totals per batch, and `by_invoice` each
+    invoice's order and payments. Both only grow, and children may wait in them for their parents.
+    All three tables are laid out by ranges of document number, so a batch reads and rewrites only
+    the ranges of the orders that it touches. Unlike in the daily load, paid orders are not frozen.
     """
 
     def __init__(
@@ -74,31 +74,32 @@ class FactStream(StreamJob):
         return stack(read(name).withColumn("feed", F.lit(name)) for name in _FEEDS)
 
     def apply(self, batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            add_invoices = partial(self.by_invoice.append, rows.dropna(subset="invoice_number"))
-            together(
-                self.fact.spark,
-                lambda: batch.write_once(self.by_order, partial(self._add_to_orders, rows)),
-                lambda: batch.write_once(self.by_invoice, add_invoices),
-            )
-            # Payments name no order; they reach it through their invoice.
-            paid = _of_feed(_stored(self.by_invoice, _of_feed(rows, _PAYMENTS)), _INVOICES)
-            with cached(_stored(self.by_order, stack([rows, paid]))) as parts:
-                self.fact.upsert(self._rebuilt(parts))
+        rows = batch.rows
+        add_invoices = partial(self.by_invoice.append, rows.dropna(subset="invoice_number"))
+        together(
+            self.fact.spark,
+            lambda: batch.write_once(self.by_order, partial(self._add_to_orders, rows)),
+            lambda: batch.write_once(self.by_invoice, add_invoices),
+        )
+        if not self.fact.exists():
+            self.fact.append(self._built(self.by_order.read(), self.by_invoice.read()))
+            return
+        # Payments name no order; they reach it through their invoice.
+        paid = _of_feed(_stored(self.by_invoice, _of_feed(rows, _PAYMENTS)), _INVOICES)
+        with cached(_stored(self.by_order, stack([rows, paid]))) as parts:
+            self.fact.upsert(self._built(parts, _stored(self.by_invoice, parts)))
 
     def _add_to_orders(self, rows: DataFrame, marks: Marks) -> None:
         """An order's lines shrink to one row, since they are alike in all but the two measures."""
         added = rows.dropna(subset="order_number").withColumn("usd_amount", line_amount())
         *identity, quantity, amount = self.by_order.schema.names
-        merged = stack([_stored(self.by_order, added), added]).groupBy(identity)
         sums = [F.sum(name).alias(name) for name in (quantity, amount)]
-        self.by_order.upsert(merged.agg(*sums), marks)
+        self.by_order.append(added.groupBy(identity).agg(*sums), marks)
 
-    def _rebuilt(self, parts: DataFrame) -> DataFrame:
-        orders = with_known_customer(_of_feed(parts, _HEADERS), self.customers)
-        totals = _of_feed(parts, _LINES).select("order_number", "quantity", "usd_amount")
-        invoices = _of_feed(parts, _INVOICES)
-        payments = _of_feed(_stored(self.by_invoice, invoices), _PAYMENTS)
+    def _built(self, by_order: DataFrame, by_invoice: DataFrame) -> DataFrame:
+        orders = with_known_customer(_of_feed(by_order, _HEADERS), self.customers)
+        totals = _of_feed(by_order, _LINES).select("order_number", "quantity", "usd_amount")
+        invoices, payments = _of_feed(by_order, _INVOICES), _of_feed(by_invoice, _PAYMENTS)
         return assemble_fact(orders, totals, invoices, payments, self.legacy_lag)
 
 

@@ -65,11 +65,11 @@ class Inbox:
         """Stop the job as each table begins to change, and restart it until it gets through."""
         finish, changed = Table._finish, set()
 
-        def stop_or_finish(table, note, is_retry):
+        def stop_or_finish(table, note):
             if table.path not in changed:
                 changed.add(table.path)
                 raise InterruptedError("stopped by the test")
-            finish(table, note, is_retry)
+            finish(table, note)
 
         with self.monkeypatch.context() as patch:
             patch.setattr(Table, "_finish", stop_or_finish)

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from starloom.operators import sizes
 from starloom.operators.conform import SchemaMismatch
 from starloom.schemas import BIGINT, STRING, schema_of
-from starloom.sources import table as table_module
 from starloom.sources.files import Folder
 from starloom.sources.loads import append_unseen, delete_by_keys, merge_newest, stored_matches
 from starloom.sources.partitions import Partitioning, by_key_range
 from starloom.sources.table import Table, save
-from tests.support import assert_rows, data_files, frame
+from tests.support import assert_rows, data_files, frame, settings
 
 SCHEMA = schema_of(key=STRING, value=BIGINT)
 BY_KEY = Partitioning({"part": "coalesce(ascii(key) % 3, 0)"}, "key", "part=0")
@@ -72,9 +72,9 @@ def test_a_small_change_reads_and_rewrites_one_range(spark, rows, tmp_path, as_i
     assert spark.read.parquet(table.path).count() == 2000
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "ROWS_PER_TASK", 250)
-    table.append(spark.range(1000).selectExpr("'a' AS key", "id AS value"))
+def test_a_large_partition_is_written_by_several_tasks(spark, table):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        table.append(spark.range(10_000, numPartitions=4).selectExpr("'a' AS key", "id AS value"))
     assert len(data_files(table.path)) >= 4
 
 
@@ -94,20 +94,25 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
 
 @pytest.mark.parametrize("finished_writes", [0, 1, 2])
 def test_a_stop_in_the_middle_of_any_write_is_made_good(table, rows, monkeypatch, finished_writes):
-    """The change appends to one partition, overwrites a second and empties a third."""
+    """The change adds to one partition, overwrites a second and empties a third."""
     table.append(rows(("a", 1), ("d", 2), ("b", 3)))
-    write, writes = DataFrameWriter.parquet, []
+    move, write, steps = Folder.move_files, DataFrameWriter.parquet, count()
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        if next(steps) == finished_writes:
+            raise InterruptedError
 
     def write_half(writer, path, mode=None):
         before = data_files(table.path)
         write(writer, path, mode)
-        if mode is not None and len(writes) == finished_writes:
+        if mode == "overwrite" and next(steps) == finished_writes:
             for file in data_files(table.path) - before:
                 file.unlink()
             raise InterruptedError
-        writes.extend([mode] if mode else [])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_files", move_and_stop)
         patch.setattr(DataFrameWriter, "parquet", write_half)
         table.upsert(rows(("a", 9), ("b", 0), ("c", 4)), {"batch": 7}, F.col("value") == 0)
 
