@@ -8,12 +8,13 @@ fitted on the margins that labelled documents get from models trained without th
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, bounded, map_batches
@@ -169,30 +170,32 @@ def _train(examples: DataFrame, max_grams: int) -> list[Models]:
     )
     both = highest.selectExpr("*", "0 AS level").union(continuations.selectExpr("*", "1 AS level"))
     joint = F.col(names[_FOLDS, 0]) + F.col(names[_FOLDS, 1])
-    table = _commonest(both.withColumn("joint", joint), max_grams).toArrow()
+    kept = _commonest(both.withColumn("joint", joint), max_grams)
+    narrow = [f"float({name}) AS {name}" for name in names.values()]
+    table = kept.selectExpr("tinyint(view) view", "tinyint(level) level", "gram", *narrow).toArrow()
     views, levels, grams = (table[name].to_numpy() for name in ("view", "level", "gram"))
 
     def models(left_out: int) -> Iterator[ClassModels]:
         counts = np.column_stack([table[names[left_out, label]].to_numpy() for label in (0, 1)])
         for view, shape in enumerate(_VIEWS):
             parts = [(views == view) & (levels == level) for level in (0, 1)]
-            yield ClassModels(shape, [Counts(grams[part], counts[part]) for part in parts])
+            yield ClassModels(shape, [Counts(grams[at], counts[at].astype(float)) for at in parts])
 
     return [list(models(left_out)) for left_out in range(_FOLDS + 1)]
 
 
 def _commonest(grams: DataFrame, limit: int) -> DataFrame:
     """Per `view` and `level`, the most that a cutoff on `joint` leaves within `limit`."""
-    as_common = F.sum("count").over(Window.partitionBy("view", "level").orderBy(F.desc("joint")))
-    cutoffs = (
-        grams.groupBy("view", "level", "joint")
-        .count()
-        .withColumn("as_common", as_common)
-        .where(F.col("as_common") <= limit)
-        .groupBy("view", "level")
-        .agg(F.min("joint").alias("cutoff"))
-    )
-    return grams.join(F.broadcast(cutoffs), ["view", "level"]).where("joint >= cutoff")
+    # Counts that add up to n take fewer than sqrt(2n) values, so their histogram is small.
+    histogram = grams.groupBy("view", "level", "joint").count().collect()
+    listed, cutoffs = Counter(), {}
+    for view, level, joint, count in sorted(histogram, reverse=True):
+        listed[view, level] += count
+        if listed[view, level] > limit:
+            cutoffs.setdefault((view, level), joint)
+    for (view, level), cutoff in cutoffs.items():
+        grams = grams.where(f"view != {view} OR level != {level} OR joint > {cutoff}")
+    return grams
 
 
 def _grams_by_view(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
