@@ -11,7 +11,7 @@ from starloom.llm.ordering import sorted_parts
 from starloom.llm.queries import shuffled_shards
 from starloom.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows
-from tests.support import assert_rows, executed_plan, source_records
+from tests.support import assert_rows, executed_plan, settings, source_records
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 17, 1000, 1025])
@@ -50,7 +50,8 @@ def test_only_the_seed_changes_the_shuffle(spark):
 
 def test_rows_with_one_key_are_spread_over_tasks(spark):
     rows = spark.range(300_000).selectExpr("7 AS doc_id", "sha2(string(id), 256) AS text")
-    parts = sorted_parts(rows, ["doc_id"]).groupBy(F.spark_partition_id()).count().collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = sorted_parts(rows, ["doc_id"]).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in parts) < 100_000
 
 
