@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A join whose partitions are all measured to be this small skips sorting both of its sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark describes a plan anew each time it adapts it, which is slow in the detailed form.
+    "spark.sql.ui.explainMode": "simple",
+    # Listing a few years of monthly partitions takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # No stream drops late rows, so their state grows and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from starloom.operators.conform import SchemaMismatch, conform, quoted
 from starloom.operators.frames import no_rows
 from starloom.operators.joins import skew_join
-from starloom.operators.sizes import reads_little
+from starloom.operators.sizes import input_bytes, reads_little, shuffle_tasks
 from starloom.schemas import BOOLEAN, extended
 from starloom.sources.files import Folder, OwnFolder
 from starloom.sources.partitions import Partitioning
@@ -31,6 +31,9 @@ from starloom.sources.scratch import persisted
 
 log = logging.getLogger(__name__)
 
+# One task can write all that comes of this much input.
+ONE_TASK_BYTES = 128 << 20
+
 Marks = Mapping[str, str | int]
 
 
@@ -191,9 +194,12 @@ class Table:
         """The rows' files, laid out like the table. They stay only for an unfinished write."""
         folder = OwnFolder(self.spark, self._work.path, "staged")
         path, rows = f"{folder.path}/rows", self.partitioning.with_columns(rows)
-        if self.partitioning.columns:
-            # This gives a small partition one file, and deals a large one out to several tasks.
-            rows = rows.hint("rebalance", *self.partitioning.columns)
+        if names := list(self.partitioning.columns):
+            # Both give a small partition one file, but only rebalancing splits a large one.
+            if input_bytes(rows) < ONE_TASK_BYTES:
+                rows = rows.repartition(shuffle_tasks(rows), *names)
+            else:
+                rows = rows.hint("rebalance", *names)
         try:
             self._writer(rows).parquet(path)
             yield path

@@ -159,7 +159,7 @@ def test_the_closed_orders_numbers_are_never_shuffled(spark, sources, loaded, as
 def test_bucketed_keys_that_ran_ahead_of_the_fact_are_redone(
     sources, loaded, as_if_large, monkeypatch
 ):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

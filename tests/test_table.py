@@ -72,7 +72,8 @@ def test_a_small_change_reads_and_rewrites_one_range(spark, rows, tmp_path, as_i
     assert spark.read.parquet(table.path).count() == 2000
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, table):
+def test_a_large_partition_is_written_by_several_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("starloom.sources.table.ONE_TASK_BYTES", 1000)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         table.append(spark.range(10_000, numPartitions=4).selectExpr("'a' AS key", "id AS value"))
     assert len(data_files(table.path)) >= 4

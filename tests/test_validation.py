@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.operators.conform import SchemaMismatch
 from starloom.quality.validation import CHECKED_TABLES, validate
 from starloom.sources.operational import read_raw
-from starloom.sources.table import read_table
 from tests.support import assert_rows
 
 
@@ -19,9 +18,9 @@ def tables(spark, odd_dir):
 
 def test_failing_rows_are_quarantined_with_their_rule(spark, tables, tmp_path):
     report = validate(tables, str(tmp_path))
-    assert_rows(read_table(spark, f"{tmp_path}/source_report"), report)
+    assert_rows(spark.read.parquet(f"{tmp_path}/source_report"), report)
 
-    quarantine = read_table(spark, f"{tmp_path}/source_quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/source_quarantine")
     undated = quarantine.where("table_name = 'payments' AND rule_name = 'null_date'").collect()
     assert_rows(
         tables["payments"].where("payment_date IS NULL").select("payment_number"),
