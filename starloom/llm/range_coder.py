@@ -23,7 +23,7 @@ import numpy as np
 from starloom.llm.batches import bounds_of
 from starloom.llm.tokens import ID
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 4096
 
 _HEADER = struct.Struct("<HHI")
 

@@ -24,10 +24,10 @@ from starloom.llm.ordering import sorted_parts, with_part_start
 from starloom.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from starloom.llm.tokens import DocumentEncoder
 
-FRAME_IDS = 64 * BLOCK_IDS
+FRAME_IDS = 128 * BLOCK_IDS
 
 # About this many blocks are coded side by side, which bounds a task's memory.
-_LANES = 1024
+_LANES = 2048
 _ROW_GROUP_BYTES = 16 << 20
 
 # `start` counts the ids before the frame in its part, which is one task's share of the corpus.

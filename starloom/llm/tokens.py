@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from starloom.llm.batches import Batches, bounded, flatten, unflatten
 from starloom.llm.word_cache import WordCache
@@ -31,11 +31,14 @@ _WORDS_PER_CALL = 256
 
 # A tokenizer with this split pattern and these normalisers never looks across `_word_starts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_NORMALISERS = (
+_WORD_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
+]
+
+# Latin and Cyrillic letters that NFC leaves alone and that stay single letters in lower case.
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -82,13 +85,13 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
 def _encodes_words_alone(settings: dict) -> bool:
     normaliser, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
-    split = (splitter.get("pretokenizers") or [splitter])[0]
-    added = "".join(token["content"] for token in settings["added_tokens"])
+    steps = splitter.get("pretokenizers", [])
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
-        all(step in _WORD_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-        and split.get("pattern") == {"Regex": _WORD_PATTERN}
-        and (split["behavior"], split["invert"]) == ("Removed", True)
-        and not set(added) & set(" \n.,")
+        normaliser.get("normalizers") == _WORD_NORMALISERS
+        and [step.get("pattern") for step in steps] == [{"Regex": _WORD_PATTERN}, None]
+        and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
+        and not any(token.isalpha() or set(token) & set(" \n.,") for token in added)
         and bool(settings["model"].get("end_of_word_suffix"))
     )
 
@@ -102,16 +105,22 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
 
 
 class _WordEncoder:
-    """Encodes words of letters alone many at a time, and parts their ids at the word-end tokens."""
+    """Encodes plain words many at a time, and parts their ids at the word-end tokens.
+
+    The split pattern would leave each of them whole, so white space takes its place.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._of_plain_words = tokenizer, Tokenizer(tokenizer.model)
+        self._of_plain_words.normalizer = normalizers.Lowercase()
+        steps = [pre_tokenizers.WhitespaceSplit(), tokenizer.pre_tokenizer[1]]
+        self._of_plain_words.pre_tokenizer = pre_tokenizers.Sequence(steps)
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(words.view(pa.large_string()), r"^[ \n]\pL+$")
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
         plain = words.filter(is_plain)
         encoded = [_encode_texts(self._tokenizer, words.filter(pc.invert(is_plain)))]
         for first in range(0, len(plain), _WORDS_PER_CALL):
@@ -120,7 +129,7 @@ class _WordEncoder:
         return pa.concat_arrays(encoded).take(np.argsort(order))
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        ids = _ids_of(self._tokenizer, flatten(words)[0].tobytes())
+        ids = _ids_of(self._of_plain_words, flatten(words)[0].tobytes())
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return _encode_texts(self._tokenizer, words)

@@ -23,8 +23,8 @@ _BLOCKS = [
     np.zeros(BLOCK_IDS),
     np.arange(BLOCK_IDS) * 100,
     _DRAW.integers(50_000, size=BLOCK_IDS),
-    _DRAW.zipf(1.3, 5000) % 1_000_000,
-    np.append(np.full(3000, 5), _DRAW.integers(9, size=3000)),
+    _DRAW.zipf(1.3, 3000) % 1_000_000,
+    np.append(np.full(3000, 5), _DRAW.integers(9, size=BLOCK_IDS - 3000)),
 ]
 
 

@@ -27,6 +27,11 @@ def test_any_texts_get_the_librarys_ids(encoder, library_ids, texts):
     assert encode(encoder, texts) == list(map(library_ids, texts))
 
 
+def test_every_latin_greek_and_cyrillic_character_gets_the_librarys_ids(encoder, library_ids):
+    texts = [f"a {character}b{character} {character}" for character in map(chr, range(0x500))]
+    assert encode(encoder, texts) == list(map(library_ids, texts))
+
+
 def test_forgetting_words_changes_nothing(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_WORDS", 50)
     for _, text in odd_rows():
