@@ -25,6 +25,7 @@ _FEEDS = _HEADERS, _LINES, _INVOICES, _PAYMENTS = (
     "invoices",
     "payments",
 )
+_MEASURES = ("quantity", "usd_amount")
 
 
 class FactStream(StreamJob):
@@ -92,13 +93,12 @@ class FactStream(StreamJob):
     def _add_to_orders(self, rows: DataFrame, marks: Marks) -> None:
         """An order's lines shrink to one row, since they are alike in all but the two measures."""
         added = rows.dropna(subset="order_number").withColumn("usd_amount", line_amount())
-        *identity, quantity, amount = self.by_order.schema.names
-        sums = [F.sum(name).alias(name) for name in (quantity, amount)]
-        self.by_order.append(added.groupBy(identity).agg(*sums), marks)
+        identity = [name for name in self.by_order.schema.names if name not in _MEASURES]
+        self.by_order.append(_summed(added, identity), marks)
 
     def _built(self, by_order: DataFrame, by_invoice: DataFrame) -> DataFrame:
         orders = with_known_customer(_of_feed(by_order, _HEADERS), self.customers)
-        totals = _of_feed(by_order, _LINES).select("order_number", "quantity", "usd_amount")
+        totals = _summed(_of_feed(by_order, _LINES), ["order_number"])
         invoices, payments = _of_feed(by_order, _INVOICES), _of_feed(by_invoice, _PAYMENTS)
         return assemble_fact(orders, totals, invoices, payments, self.legacy_lag)
 
@@ -107,6 +107,10 @@ def _of_feed(rows: DataFrame, feed: str) -> DataFrame:
     return rows.where(F.col("feed") == feed)
 
 
+def _summed(rows: DataFrame, group: list[str]) -> DataFrame:
+    return rows.groupBy(group).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     """What the table holds under the keys that the rows name."""
     keys = rows.select(table.key).dropna()
