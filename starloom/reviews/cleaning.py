@@ -6,7 +6,8 @@ field that is missing or of another type becomes null.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from starloom.functions.text import STOP_WORDS, remove_stop_words, tokenize
 from starloom.operators.concurrency import together
 from starloom.operators.sizes import spread
 from starloom.schemas import BIGINT, INT, STRING, TIMESTAMP, schema_of
-from starloom.sources.json_files import file_records, rejected_files
+from starloom.sources.json_files import file_records, records_and_rejects
+from starloom.sources.scratch import cached
 from starloom.sources.table import save
 
 LINE_RECORD = schema_of(
@@ -49,8 +51,7 @@ def clean_lines(
     A line is accepted if `raw` is one JSON object with a 64-bit integer `id`. The schema must have
     a string field `text`.
     """
-    flat = _accepted(lines).select("line_id", *js.flat_fields(F.col("record"), schema))
-    return _with_clean_text(flat, stop_words)
+    return _cleaned(_accepted(_parsed(lines)), ["line_id"], schema, stop_words)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -58,17 +59,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     That is the first to apply of empty, too_large, malformed, not_object, missing_id and bad_id.
     """
-    review_id = js.member("record", "$.id")
-    reason = (
-        F.when(js.is_blank(F.col("raw")), "empty")
-        .when(F.col("is_too_large"), "too_large")
-        .when(F.col("record").isNull(), "malformed")
-        .when(~js.is_object("record"), "not_object")
-        .when(review_id.isNull() | F.is_variant_null(review_id), "missing_id")
-        .otherwise("bad_id")
-    )
-    rejected = _parsed(lines).where(_review_id().isNull())
-    return rejected.select(*lines.columns, reason.alias("reason"))
+    return _judged(lines).where("rejected IS NOT NULL").select("rejected.*")
+
+
+@contextmanager
+def clean_and_rejected_lines(
+    lines: DataFrame, schema: T.StructType = LINE_RECORD, stop_words: Collection[str] = STOP_WORDS
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """`clean_lines` and `rejected_lines` for the length of a block, parsing each line once."""
+    with cached(_judged(lines, "line_id")) as judged:
+        rejected = judged.where("rejected IS NOT NULL").select("rejected.*")
+        yield _cleaned(_accepted(judged), ["line_id"], schema, stop_words), rejected
 
 
 def replies(lines: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def replies(lines: DataFrame) -> DataFrame:
     """
     numbered = F.posexplode(js.elements(js.member("record", "$.replies")))
     return (
-        _accepted(lines, strict=True)
+        _accepted(_parsed(lines, strict=True))
         .select("line_id", _review_id().alias("review_id"), numbered.alias("reply_no", "reply"))
         .where(js.is_object("reply"))
         .select("line_id", "reply_no", "review_id", *js.flat_fields(F.col("reply"), REPLY))
@@ -90,8 +91,7 @@ def clean_files(
 ) -> DataFrame:
     """`file_id`, `row_label`, the schema's fields, `clean_text` and `kept_words` of each record."""
     records = file_records(files, "file_id", strict=False)
-    flat = records.select("file_id", "row_label", *js.flat_fields(F.col("record"), schema))
-    return _with_clean_text(flat, stop_words)
+    return _cleaned(records, ["file_id", "row_label"], schema, stop_words)
 
 
 def load_lines(
@@ -104,12 +104,8 @@ def load_lines(
 
     Every line lands in exactly one of the two, and a rerun replaces both.
     """
-    reviews, quarantine = together(
-        lines.sparkSession,
-        lambda: save(clean_lines(lines, schema, stop_words), f"{location}/clean_review_lines"),
-        lambda: quarantine_lines(lines, location),
-    )
-    return Cleaned(reviews, quarantine)
+    with clean_and_rejected_lines(lines, schema, stop_words) as (reviews, rejected):
+        return _stored(reviews, rejected, location, "review_lines")
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> DataFrame:
@@ -124,29 +120,53 @@ def load_files(
     stop_words: Collection[str] = STOP_WORDS,
 ) -> Cleaned:
     """Store whole-file exports as `clean_review_files` and `rejected_review_files`."""
-    reviews, quarantine = together(
-        files.sparkSession,
-        lambda: save(clean_files(files, schema, stop_words), f"{location}/clean_review_files"),
-        lambda: save(rejected_files(files), f"{location}/rejected_review_files"),
+    with records_and_rejects(files, "file_id") as (records, rejected):
+        reviews = _cleaned(records, ["file_id", "row_label"], schema, stop_words)
+        return _stored(reviews, rejected, location, "review_files")
+
+
+def _stored(reviews: DataFrame, rejected: DataFrame, location: str, name: str) -> Cleaned:
+    stored = together(
+        reviews.sparkSession,
+        lambda: save(reviews, f"{location}/clean_{name}"),
+        lambda: save(rejected, f"{location}/rejected_{name}"),
     )
-    return Cleaned(reviews, quarantine)
+    return Cleaned(*stored)
 
 
 def _parsed(lines: DataFrame, strict: bool = False) -> DataFrame:
     return js.with_parsed_json(spread(lines), F.col("raw"), "record", strict)
 
 
+def _judged(lines: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns, the `record`, and as `rejected` a refused line with its reason."""
+    review_id = js.member("record", "$.id")
+    reason = (
+        F.when(js.is_blank(F.col("raw")), "empty")
+        .when(F.col("is_too_large"), "too_large")
+        .when(F.col("record").isNull(), "malformed")
+        .when(~js.is_object("record"), "not_object")
+        .when(review_id.isNull() | F.is_variant_null(review_id), "missing_id")
+        .otherwise("bad_id")
+    )
+    rejected = F.when(_review_id().isNull(), F.struct(*lines.columns, reason.alias("reason")))
+    return _parsed(lines).select(*keep, "record", rejected.alias("rejected"))
+
+
 def _review_id() -> Column:
     return js.typed(js.member("record", "$.id"), BIGINT)
 
 
-def _accepted(lines: DataFrame, strict: bool = False) -> DataFrame:
-    return _parsed(lines, strict).where(_review_id().isNotNull())
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(_review_id().isNotNull())
 
 
-def _with_clean_text(records: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    return records.withColumn("_tokens", tokenize("text")).select(
-        *records.columns,
+def _cleaned(
+    records: DataFrame, origin: list[str], schema: T.StructType, stop_words: Collection[str]
+) -> DataFrame:
+    flat = records.select(*origin, *js.flat_fields(F.col("record"), schema))
+    return flat.withColumn("_tokens", tokenize("text")).select(
+        *flat.columns,
         F.array_join("_tokens", " ").alias("clean_text"),
         F.array_join(remove_stop_words("_tokens", stop_words), " ").alias("kept_words"),
     )

@@ -11,6 +11,8 @@ larger one is rejected as `too_large` or fails the job. It should come as JSON L
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, count
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from starloom.functions import json_values as js
 from starloom.operators.conform import significant_digits
 from starloom.operators.frames import stack
 from starloom.operators.sizes import spread
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import cached, materialize
 
 # So many of the commonest fields get columns of their own, and all others share one map.
 MAX_INFERRED_COLUMNS = 1000
@@ -64,35 +66,21 @@ def file_records(files: DataFrame, *keep: str, strict: bool = True) -> DataFrame
     In an array, the label is the position and elements other than objects are skipped. `keep` must
     identify the file. A file that is too large fails the job if `strict`, and is skipped otherwise.
     """
-    from_arrays = (
-        _parsed(files.where(_starts_with(r"\[")), strict)
-        .select(*keep, F.posexplode(js.elements("document")).alias("position", "record"))
-        .where(js.is_object("record"))
-        .select(*keep, F.col("position").cast("string").alias("row_label"), "record")
-    )
-    record = F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("field", "value"))))
-    from_columns = (
-        _parsed(files.where(_starts_with(r"\{")), strict)
-        .where(_holds_only_objects("document"))
-        .select(*keep, F.explode(js.members("document")).alias("field", "values"))
-        .select(*keep, "field", F.explode(js.members("values")).alias("row_label", "value"))
-        .groupBy(*keep, "row_label")
-        .agg(record.alias("record"))
-    )
-    return stack([from_arrays, from_columns])
+    arrays, objects = (_parsed(files.where(_starts_with(start)), strict) for start in "[{")
+    return _records(arrays, objects, keep)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The unsound files with a `reason`: empty, too_large, malformed or unknown_layout."""
-    has_layout = js.elements("document").isNotNull() | _holds_only_objects("document")
-    reason = (
-        F.when(js.is_blank(F.col("content")), "empty")
-        .when(F.col("is_too_large"), "too_large")
-        .when(F.col("document").isNull(), "malformed")
-        .otherwise("unknown_layout")
-    )
-    rejected = _parsed(files, strict=False).where(~has_layout)
-    return rejected.select(*files.columns, reason.alias("reason"))
+    return _judged(files).where("rejected IS NOT NULL").select("rejected.*")
+
+
+@contextmanager
+def records_and_rejects(files: DataFrame, *keep: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """`file_records` and `rejected_files` for the length of a block, parsing each file once."""
+    with cached(_judged(files, *keep)) as judged:
+        rejected = judged.where("rejected IS NOT NULL").select("rejected.*")
+        yield _records(judged, judged, keep), rejected
 
 
 def field_profile(files: DataFrame) -> DataFrame:
@@ -160,9 +148,40 @@ def _parsed(files: DataFrame, strict: bool) -> DataFrame:
     return js.with_parsed_json(spread(files), F.col("content"), "document", strict)
 
 
+def _judged(files: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns, the `document`, and as `rejected` an unsound file with its reason."""
+    has_layout = js.elements("document").isNotNull() | _holds_only_objects("document")
+    reason = (
+        F.when(js.is_blank(F.col("content")), "empty")
+        .when(F.col("is_too_large"), "too_large")
+        .when(F.col("document").isNull(), "malformed")
+        .otherwise("unknown_layout")
+    )
+    rejected = F.when(~has_layout, F.struct(*files.columns, reason.alias("reason")))
+    return _parsed(files, strict=False).select(*keep, "document", rejected.alias("rejected"))
+
+
+def _records(arrays: DataFrame, objects: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records of two frames of parsed files. Each skips the files of any other layout."""
+    from_arrays = (
+        arrays.select(*keep, F.posexplode(js.elements("document")).alias("position", "record"))
+        .where(js.is_object("record"))
+        .select(*keep, F.col("position").cast("string").alias("row_label"), "record")
+    )
+    record = F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("field", "value"))))
+    from_columns = (
+        objects.where(_holds_only_objects("document"))
+        .select(*keep, F.explode(js.members("document")).alias("field", "values"))
+        .select(*keep, "field", F.explode(js.members("values")).alias("row_label", "value"))
+        .groupBy(*keep, "row_label")
+        .agg(record.alias("record"))
+    )
+    return stack([from_arrays, from_columns])
+
+
 def _starts_with(bracket: str) -> Column:
     """A cheap test of the layout, so that each file is parsed by one branch only."""
-    return F.col("content").rlike(rf"\A{js.JSON_SPACE}*+{bracket}")
+    return F.col("content").rlike(rf"\A{js.JSON_SPACE}*+\{bracket}")
 
 
 def _holds_only_objects(document: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import STOP_WORDS
 from starloom.operators.concurrency import together
-from starloom.reviews.cleaning import FILE_RECORD, clean_lines, rejected_lines
+from starloom.reviews.cleaning import FILE_RECORD, clean_and_rejected_lines
 from starloom.reviews.current import valid_rating
 from starloom.schemas import BIGINT, DATE, DOUBLE, INT, SOURCES, STRING, extended, schema_of
 from starloom.sources.loads import append_unseen, merge_newest
@@ -43,12 +43,12 @@ class ReviewCleaningStream(StreamJob):
         return feeds.read("review_lines")
 
     def apply(self, batch: Batch) -> None:
-        accepted = clean_lines(batch.rows, FILE_RECORD, self.stop_words)
-        together(
-            self.latest.spark,
-            lambda: merge_newest(self.latest, accepted, "line_id"),
-            lambda: append_unseen(self.quarantine, rejected_lines(batch.rows)),
-        )
+        with clean_and_rejected_lines(batch.rows, FILE_RECORD, self.stop_words) as (clean, refused):
+            together(
+                self.latest.spark,
+                lambda: merge_newest(self.latest, clean, "line_id"),
+                lambda: append_unseen(self.quarantine, refused),
+            )
 
 
 class RatingStream(StreamJob):

@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.reviews import cleaning, queries
@@ -63,6 +64,24 @@ def test_clean_files(spark, data_dir):
     assert_rows(queries.clean_review_files(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("load", "columns", "sound"),
+    [
+        (cleaning.load_lines, "line_id long, raw string", ['{"id": 7}', '{"id": 8}']),
+        (cleaning.load_files, "file_id long, content string", ['[{"id": 7}]', '{"id": {"0": 8}}']),
+    ],
+    ids=["lines", "files"],
+)
+def test_a_load_reads_its_input_once_for_both_results(spark, tmp_path, load, columns, sound):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    rows = frame(spark, columns, enumerate([*sound, "{", None]))
+    cleaned = load(rows.withColumn(rows.columns[1], counted(rows.columns[1])), str(tmp_path))
+    assert_rows(cleaned.reviews.select("id"), [(7,), (8,)])
+    assert_rows(cleaned.quarantine, [(2, "{", "malformed"), (3, None, "empty")])
+    assert reads.value == 4
+
+
 def test_rejected_files_are_kept_whole(spark, data_dir):
     files = source_records(data_dir, "review_files")
     expected = [file.values() for file in files if plain.file_records(file["content"]) is None]
