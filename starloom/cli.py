@@ -135,7 +135,9 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     findings = {
         "drifted_orders": audits.drifted_orders(fact, order_fact(sources)),
         "key_coverage": audits.key_coverage(fact, *(table.read() for table in dimensions)),
-        "monthly_totals": audits.reconcile_totals(fact, sources.orders, sources.lines),
+        "monthly_totals": audits.reconcile_totals(
+            fact, sources.orders, sources.lines, args.money_scale
+        ),
     }
     for name, rows in findings.items():
         print(name)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_of_key, month_start
-from starloom.functions.measures import or_zero, total, total_usd, usd
+from starloom.functions.measures import or_zero, total
+from starloom.operators.conform import conform
 from starloom.operators.frames import one_row, stack
-from starloom.plans.fact import is_open_row, order_fact, valued_orders
+from starloom.plans.fact import is_open_row, order_fact, order_totals
 from starloom.plans.stored_fact import StoredFact
-from starloom.schemas import BIGINT
+from starloom.schemas import BIGINT, CENTS, DATE, money_type, schema_of
 from starloom.sources.operational import OrderSources
 
 _DATE_KEYS = ["order_date_id", "invoice_date_id", "payment_date_id"]
@@ -41,23 +42,33 @@ def repair_drift(fact: StoredFact, sources: OrderSources, legacy_lag: bool = Fal
     return fact.rebuild_orders(drifted, sources, legacy_lag)
 
 
-def reconcile_totals(fact: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per order month, sales from the lines against a plain sum over the fact's rows."""
-    from_source = valued_orders(orders, lines).select("order_date", "usd_amount")
+def reconcile_totals(
+    fact: DataFrame, orders: DataFrame, lines: DataFrame, money_scale: int = CENTS
+) -> DataFrame:
+    """Per order month, sales from the lines against a plain sum over the fact's rows.
+
+    A sum with more decimals than `money_scale` fails the job rather than being rounded.
+    """
+    from_source = orders.join(order_totals(lines), "order_number", "left").select(
+        "order_date", or_zero("usd_amount").alias("usd_amount")
+    )
     from_fact = fact.select(
         date_of_key("order_date_id").alias("order_date"), "total_order_usd_amount"
     )
-    return (
+    months = (
         stack([from_source, from_fact])
         .groupBy(month_start("order_date").alias("order_month"))
         .agg(
             F.count("usd_amount").alias("order_count"),
             F.count("total_order_usd_amount").alias("fact_rows"),
-            total_usd("usd_amount").alias("source_amount"),
-            total_usd("total_order_usd_amount").alias("fact_amount"),
+            total("usd_amount").alias("source_amount"),
+            total("total_order_usd_amount").alias("fact_amount"),
+            total(F.coalesce("total_order_usd_amount", -F.col("usd_amount"))).alias("overcount"),
         )
-        .withColumn("overcount", usd(F.col("fact_amount") - F.col("source_amount")))
     )
+    amounts = dict.fromkeys(["source_amount", "fact_amount", "overcount"], money_type(money_scale))
+    columns = schema_of(order_month=DATE, order_count=BIGINT, fact_rows=BIGINT, **amounts)
+    return conform(months, columns)
 
 
 def key_coverage(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
