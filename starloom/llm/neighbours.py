@@ -73,6 +73,16 @@ class Cells:
             if column == 0 and row + 1 < len(left):
                 heapq.heappush(heap, (left[row + 1] + right[0], row + 1, 0))
 
+    def depths(self, query: np.ndarray, cells: list[int]) -> list[int]:
+        """The entries that the query meets before each cell, given by its flat index in `sizes`."""
+        route, missing, found = self.traverse(query), set(cells), {}
+        while missing:
+            first, second, entries = next(route)
+            if (cell := first * len(self.sizes) + second) in missing:
+                missing.remove(cell)
+                found[cell] = entries
+        return [found[cell] for cell in cells]
+
     def visited(self, query: np.ndarray, candidates: int) -> np.ndarray:
         """Per first centroid, a bit for each second one: whether the query visits their cell."""
         is_visited = np.zeros(self.sizes.shape, bool)
@@ -150,11 +160,9 @@ class MultiIndex:
         trials = materialize(bounded_sample(self.vectors, trial_queries, "vec_id"))
         truth = self.search(trials, count, int(cells.sizes.sum()))
         true_cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
-        needed, depth = [0], np.zeros_like(cells.sizes)
+        needed = [0]
         for vec_id, embedding in trials.collect():
-            for first, second, entries in cells.traverse(np.array(embedding)):
-                depth[first, second] = entries
-            needed.extend(depth.flat[true_cells.get(vec_id, [])])
+            needed += cells.depths(np.array(embedding), true_cells.get(vec_id, []))
         return max(int(np.quantile(needed, recall, method="higher")), count) + 1
 
 

@@ -35,6 +35,13 @@ def test_cells_come_by_summed_distance():
     assert [entries for _, _, entries in cells] == list(range(0, 72, 2))
 
 
+def test_the_depth_of_a_cell_counts_the_entries_of_all_nearer_ones():
+    codebooks = np.array([[1.0], [5.0]]), np.array([[2.0], [0.0]])
+    cells = Cells(codebooks, np.array([[1, 10], [100, 1000]]))
+    assert cells.depths(np.ones(2), [0, 2, 3, 0]) == [1100, 0, 100, 1100]
+    assert cells.depths(np.ones(2), []) == []
+
+
 def test_recall_on_the_sample_is_at_least_nine_tenths(spark, large_dir):
     records = source_records(large_dir, "embeddings")
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in records}
