@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import quoted
+from starloom.operators.joins import JoinKind, skew_join
 from starloom.operators.selection import top_per_group
+from starloom.operators.sizes import broadcast_if_small
+from starloom.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,9 +44,33 @@ def content_hash(rows: DataFrame) -> Column:
 def keep_one_each(documents: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
     """One whole document for each `doc_id` and `identity` that `wanted` lists in those columns.
 
-    `identity` tells apart the texts under a repeated id. The documents are shuffled once, after
-    each task has dropped its own repeats.
+    A document with an id of its own is judged by that id alone, so texts are shuffled only if the
+    ids that go are too many to broadcast. `identity` tells apart the texts under a repeated id.
     """
+    doc_id, wanted = F.col("doc_id").cast("long"), materialize(wanted.select("doc_id", "identity"))
+    present = documents.select(doc_id, F.lit(False).alias("stays"))
+    exceptions = materialize(
+        present.union(wanted.select("doc_id", F.lit(True)))
+        .groupBy("doc_id")
+        .agg(F.count_if(~F.col("stays")).alias("documents"), F.bool_or("stays").alias("stays"))
+        .where("documents > 1 OR NOT stays")
+    )
+    exception_count, shared_count = exceptions.agg(F.count("*"), F.count_if("stays")).first()
+
+    def by_id(ids: DataFrame, count: int, how: JoinKind) -> DataFrame:
+        keyed = documents.select(doc_id, boxed(documents))
+        ids = broadcast_if_small(ids.select("doc_id"), count)
+        return skew_join(keyed, ids, "doc_id", how, null_safe=True).select("row.*")
+
+    kept = by_id(exceptions, exception_count, "left_anti")
+    if not shared_count:
+        return kept
+    sharing_an_id = by_id(exceptions.where("stays"), shared_count, "left_semi")
+    return kept.union(_one_per_identity(sharing_an_id, identity, wanted))
+
+
+def _one_per_identity(documents: DataFrame, identity: Column, wanted: DataFrame) -> DataFrame:
+    """The documents are shuffled once, after each task has dropped its own repeats."""
 
     def key(identity: Column) -> Column:
         doc_id = F.col("doc_id").cast("long")

@@ -17,7 +17,7 @@ _SYLLABLES = "ka lo mi ne ru sa ti vo be da fu go pe ri zu an el or üs ñe".spl
 # Names that the operators use for columns of their own.
 _CLASHING = (
     "row key tie copy part place number position order_0 fingerprint group chunk ids start length"
-    " score predicted toxic kept identity a.b"
+    " score predicted toxic kept identity stays documents a.b"
 ).split()
 
 

@@ -8,8 +8,10 @@ from starloom.catalog import statement_of
 from starloom.llm import exact_dedup
 from starloom.llm.documents import read_table
 from starloom.llm.queries import exact_copies
+from starloom.operators import sizes
+from starloom.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan, settings
 
 _LONG = prose(300, 4000)
 _ROWS = [
@@ -66,5 +68,22 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert_rows(kept.selectExpr("doc_id", "sha2(coalesce(text, ''), 256)"), expected)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    rows = materialize(documents(spark, [(doc_id, prose(doc_id % 7, 50)) for doc_id in range(30)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_copies(rows)
+        assert "hashpartitioning" not in executed_plan(kept)
+    assert_rows(kept, rows.where("doc_id >= 23"))
+
+
+def test_dropping_too_many_copies_to_broadcast_keeps_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_ROWS", 0)
+    staying = [(2, "a"), (3, "b"), (3, "c"), (None, "d"), (5, "e"), (4, "f")]
+    going = [(1, "a"), (3, "b"), (None, "d"), (None, "a"), (4, "e"), (0, "a"), (0, "b")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = exact_dedup.drop_copies(documents(spark, staying + going))
+        assert_rows(kept, documents(spark, staying))
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_rows(exact_copies(spark, sample_dir), by_sql(read_table(spark, sample_dir, "documents")))
