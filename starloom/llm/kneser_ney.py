@@ -2,6 +2,8 @@
 
 An n-gram is one integer, with its latest symbol in the lowest bits. See Chen and Goodman, "An
 Empirical Study of Smoothing Techniques for Language Modeling" (1998).
+
+Counts may have several variants side by side, each with a column per class and models of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ class Shape(NamedTuple):
         """The bits of an n-gram's latest `length` symbols."""
         return (1 << self.symbol_bits * length) - 1
 
+    def shard_of(self, grams: np.ndarray, shards: int) -> np.ndarray:
+        """By the last symbol but one, which all contexts and suffixes above the unigram share."""
+        return (grams >> self.symbol_bits & self.mask(1)) % shards
+
 
 class Counts(NamedTuple):
     """Distinct n-grams of one length, and a column of counts per class."""
@@ -46,72 +52,129 @@ class ClassModels:
     Orders that `tables` lacks at its end are derived from its last. Only telling n-grams, and those
     that end in one, are counted by class. For all others both models use the joint counts, so that
     the smaller class is not taken to avoid everything that it has merely had no chance to say.
+
+    If `tables` is one shard of the counts, `whole` supplies what depends on the other shards. The
+    unigrams are then left out, since one model of them serves all shards.
     """
 
-    def __init__(self, shape: Shape, tables: Sequence[Counts]) -> None:
-        self.shape = shape
-        tables = [Counts(*(part[table.counts.any(axis=1)] for part in table)) for table in tables]
-        for length in range(shape.order - len(tables), 0, -1):
-            tables.append(_continuations(tables[-1], shape.mask(length)))
-        self._orders, telling = [], np.empty(0, np.int64)
-        for shorter, (grams, counts) in enumerate(reversed(tables)):
-            joint, scaled = counts.sum(axis=1, keepdims=True), _at_joint_size(counts)
-            g = 2 * (counts * np.log(np.maximum(scaled, 1) / joint)).sum(axis=1)
-            is_telling = (g >= shape.min_g) & (scaled[:, 1] >= shape.min_ratio * scaled[:, 0])
-            is_telling |= np.isin(grams & shape.mask(shorter), telling)
-            telling, used = grams[is_telling], np.where(is_telling[:, None], scaled, joint)
-            self._orders.append(_Order(grams, used, shape.symbol_bits))
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Per n-gram of the full order and class, the probability of its latest symbol."""
-        return self._probabilities(grams, self.shape.order)
-
-    def log_likelihoods(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per run of n-grams and class, their mean log-probability; 0 for an empty run."""
-        codes, distinct = pd.factorize(grams, size_hint=1 << 16)
-        lengths, result = np.diff(bounds), np.zeros((len(bounds) - 1, 2))
-        (filled,) = lengths.nonzero()
-        for column, logs in enumerate(np.log(self.probabilities(distinct)).T):
-            sums = np.add.reduceat(logs.take(codes), bounds[filled])
-            result[filled, column] = sums / lengths[filled]
-        return result
-
-    def _probabilities(self, grams: np.ndarray, length: int) -> np.ndarray:
-        if length == 0:
-            return np.full((len(grams), 2), 1 / self.shape.vocabulary)
-        codes, shorter = pd.factorize(grams & self.shape.mask(length - 1))
-        backed_off = self._probabilities(shorter, length - 1)[codes]
-        return self._orders[length - 1].interpolate(grams, backed_off)
+    def __init__(self, shape: Shape, tables: Sequence[Counts], whole: Whole | None = None) -> None:
+        self.shape, self._orders = shape, {}
+        tables = all_orders(shape, tables)
+        sizes = whole.sizes if whole else class_sizes(tables)
+        variants = sizes.shape[1] // 2
+        self.telling = list(whole.telling) if whole else [np.empty(0, np.int64)] * variants
+        for shorter in range(1 if whole else 0, shape.order):
+            grams, all_counts = tables[shorter]
+            used = np.zeros(all_counts.shape)
+            for variant in range(variants):
+                classes = _classes(variant)
+                counts = all_counts[:, classes]
+                joint = counts.sum(axis=1, keepdims=True)
+                scaled = _at_joint_size(counts, sizes[shorter, classes])
+                g = 2 * (counts * np.log(np.maximum(scaled, 1) / np.maximum(joint, 1))).sum(axis=1)
+                is_telling = (g >= shape.min_g) & (scaled[:, 1] >= shape.min_ratio * scaled[:, 0])
+                is_telling |= np.isin(grams & shape.mask(shorter), self.telling[variant])
+                self.telling[variant] = grams[is_telling]
+                used[:, classes] = np.where(is_telling[:, None], scaled, joint)
+            self._orders[shorter + 1] = _Order(grams, used, shape.symbol_bits)
+
+    def probabilities(
+        self, grams: np.ndarray, variant: int = 0, unigrams: ClassModels | None = None
+    ) -> np.ndarray:
+        """Per n-gram of the full order and class, the probability of its latest symbol.
+
+        A shard answers for its own n-grams only, and backs off to `unigrams`.
+        """
+
+        def at_length(grams: np.ndarray, length: int) -> np.ndarray:
+            if length == 0:
+                return np.full((len(grams), 2), 1 / self.shape.vocabulary)
+            if length not in self._orders:
+                return unigrams.probabilities(grams, variant)
+            codes, shorter = pd.factorize(grams & self.shape.mask(length - 1), sort=True)
+            backed_off = at_length(shorter, length - 1).take(codes, axis=0)
+            return self._orders[length].interpolate(grams, backed_off, variant)
+
+        return at_length(grams, self.shape.order)
+
+
+class Whole(NamedTuple):
+    """Of all shards together: their `class_sizes`, and the telling unigrams of each variant."""
+
+    sizes: np.ndarray
+    telling: Sequence[np.ndarray]
+
+
+def all_orders(shape: Shape, tables: Sequence[Counts]) -> list[Counts]:
+    """The tables of the highest orders and the continuation counts below them, unigrams first."""
+    tables = list(tables)
+    for length in range(shape.order - len(tables), 0, -1):
+        grams, counts = tables[-1]
+        tables.append(summed([Counts(grams & shape.mask(length), counts > 0)]))
+    return tables[::-1]
+
+
+def class_sizes(tables: Sequence[Counts]) -> np.ndarray:
+    """Per table, the sum of each column."""
+    return np.array([table.counts.sum(axis=0) for table in tables])
+
+
+def summed(tables: Sequence[Counts]) -> Counts:
+    """The n-grams of all tables in ascending order, with the counts of equal ones added up."""
+    grams, counts = map(np.concatenate, zip(*tables))
+    distinct, owners = np.unique(grams, return_inverse=True)
+    return Counts(distinct, _narrow(_sums(owners, counts, len(distinct))))
 
 
 class _Order:
-    """The discounted counts of one order. Each table's last row stands for anything unseen."""
+    """The discounted counts of one order, and each context's total and the part of it to spare."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, symbol_bits: int) -> None:
         contexts, context_of = np.unique(grams >> symbol_bits, return_inverse=True)
         discounts = np.minimum(counts, DISCOUNT)
-        totals, spare = (_sums(context_of, part, len(contexts) + 1) for part in (counts, discounts))
+        totals, spare = (_sums(context_of, part, len(contexts)) for part in (counts, discounts))
         is_unseen = totals == 0
         totals[is_unseen] = spare[is_unseen] = 1
         self._symbol_bits = symbol_bits
-        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
-        self._own = np.vstack([(counts - discounts) / totals[context_of], (0, 0)]).astype("f4")
-        self._backoff = (spare / totals).astype("f4")
+        self._own = _Lookup(grams, np.subtract(counts, discounts, out=discounts), unseen=0)
+        self._contexts = _Lookup(contexts, np.stack([totals, spare], axis=1), unseen=1)
+
+    def interpolate(self, grams: np.ndarray, backed_off: np.ndarray, variant: int) -> np.ndarray:
+        totals, spare = self._contexts.get(grams >> self._symbol_bits, variant).swapaxes(0, 1)
+        return (self._own.get(grams, variant) + spare * backed_off) / totals
+
+
+class _Lookup:
+    """Values by key. Most n-grams are rare and have like values, so equal rows are stored once."""
+
+    def __init__(self, keys: np.ndarray, rows: np.ndarray, unseen: float) -> None:
+        rows = np.concatenate([rows, np.full((1, *rows.shape[1:]), unseen)], dtype="f4")
+        codes = np.zeros(len(rows), np.int64)
+        for column in rows.reshape(len(rows), -1).view("u4").T:
+            values, distinct = pd.factorize(column, size_hint=1 << 10)
+            codes, _ = pd.factorize(codes * len(distinct) + values, size_hint=1 << 10)
+        order = np.argsort(keys, kind="stable")
+        # The last key is above all others, and its row stands for anything unseen.
+        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self._codes = _narrow(codes[np.append(order, -1)])
+        self._rows = rows[np.unique(codes, return_index=True)[1]]
+
+    def get(self, keys: np.ndarray, variant: int) -> np.ndarray:
+        places = np.searchsorted(self._keys, keys)
+        places[self._keys[places] != keys] = -1
+        return self._rows.take(self._codes[places], axis=0)[..., _classes(variant)]
+
 
-    def interpolate(self, grams: np.ndarray, backed_off: np.ndarray) -> np.ndarray:
-        backoff = self._backoff[self._contexts.get_indexer(grams >> self._symbol_bits)]
-        return self._own[self._grams.get_indexer(grams)] + backoff * backed_off
+def _classes(variant: int) -> slice:
+    return slice(2 * variant, 2 * variant + 2)
 
 
-def _continuations(table: Counts, mask: int) -> Counts:
-    """For each shorter n-gram, the number of distinct symbols seen before it."""
-    shorter, owners = np.unique(table.grams & mask, return_inverse=True)
-    return Counts(shorter, _sums(owners, table.counts > 0, len(shorter)))
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
-def _at_joint_size(counts: np.ndarray) -> np.ndarray:
+def _at_joint_size(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The counts that each class would have if it were as large as both together."""
-    sizes = counts.sum(axis=0)
     return counts * (sizes.sum() / sizes) if sizes.all() else counts
 
 

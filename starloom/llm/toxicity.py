@@ -8,20 +8,21 @@ fitted on the margins that labelled documents get from models trained without th
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, bounded, map_batches
 from starloom.llm.documents import boxed, whole_text
-from starloom.llm.kneser_ney import ClassModels, Counts, Shape
+from starloom.llm.kneser_ney import Counts, Shape
 from starloom.llm.ngrams import WORD_BITS, Words, mixed
 from starloom.llm.sampling import bounded_sample
+from starloom.llm.sharded_models import Load, ShardedModels
 from starloom.operators.frames import stack
 from starloom.operators.joins import skew_join
 from starloom.operators.selection import top_per_group
@@ -37,39 +38,36 @@ _FOLDS = 3
 _MIN_HASHES = 4
 _SHINGLE_WORDS = 5
 _BATCH_BYTES = 1 << 20
-
-# The models of each view.
-Models = Sequence[ClassModels]
+_TEXT_BYTES_PER_SHARD = 4 << 20
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The language models, and the curve from their margins to a probability."""
 
-    models: Models
+    models: ShardedModels
     slopes: Sequence[float]
     intercept: float
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        examples_per_class: int = 25_000,
-        max_grams: int = 250_000,
+        cls, documents: DataFrame, labels: DataFrame, examples_per_class: int = 25_000
     ) -> ToxicityModel:
         """Learn from the documents that `labels` marks by `doc_id` as `toxic` (1) or not (0).
 
         At most `examples_per_class` ids of each label are sampled, and near copies among their
-        texts count once. An order lists its `max_grams` commonest n-grams at most, and backs off
-        for the others. Null labels and ids are ignored, and an id with both labels is toxic.
+        texts count once. The models list every n-gram of those texts, however rare. Null labels
+        and ids are ignored, and an id with both labels is toxic.
         Without toxic examples every text scores 0, and without others any with words scores 1.
         """
         examples = _examples(documents, labels, examples_per_class)
-        *without_fold, with_all = _train(examples, max_grams)
-        margins = _with_margins(examples.drop("doc_id"), without_fold).toArrow().to_pandas()
+        text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shard_count = text_bytes // _TEXT_BYTES_PER_SHARD + 1
+        models = ShardedModels(examples, _gram_uses, _VIEWS, shard_count)
+        margins = _with_margins(examples, models).toArrow().to_pandas()
         *slopes, intercept = _fit_curve(margins.sort_values([*_MARGINS, "label"])).tolist()
-        return cls(with_all, slopes, intercept)
+        return cls(models, slopes, intercept)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `text_hash`, `words`, `word_margin`, `spelling_margin` and `score`.
@@ -77,22 +75,21 @@ class ToxicityModel:
         The score, from 0 to 1, depends on the whole text and on nothing else. A text that is null,
         empty or without words scores 0. No documents give no rows.
         """
-        texts = _valid_texts(documents).withColumn("fold", F.lit(0))
+        texts = _valid_texts(documents).withColumn("fold", F.lit(_FOLDS))
         logit = sum(slope * F.col(name) for slope, name in zip(self.slopes, _MARGINS))
         score = F.when(F.col("words") > 0, 1 / (1 + F.exp(-logit - self.intercept))).otherwise(0.0)
-        return _with_margins(texts, [self.models]).drop("fold").withColumn("score", score)
+        return _with_margins(texts, self.models).drop("fold").withColumn("score", score)
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The whole documents that score below the threshold.
 
         They are shuffled only if those that go are too many to broadcast.
         """
-        key = ["doc_id", "text_hash"]
         toxic = self.score(documents).where(F.col("score") >= threshold)
-        rejected = materialize(toxic.select(key).distinct())
+        rejected = materialize(toxic.select(_TEXT_KEY).distinct())
         rejected = broadcast_if_small(rejected, rejected.count())
         keyed = _valid_texts(documents, boxed(documents)).drop("text")
-        return skew_join(keyed, rejected, key, "left_anti", null_safe=True).select("row.*")
+        return skew_join(keyed, rejected, _TEXT_KEY, "left_anti", null_safe=True).select("row.*")
 
 
 def _valid_texts(documents: DataFrame, *more: Column) -> DataFrame:
@@ -112,7 +109,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """
     labelled = _valid_texts(documents).join(F.broadcast(_sampled_labels(labels, limit)), "doc_id")
     single = top_per_group(labelled, ["doc_id"], ["text_hash"], 1, "copy")
-    stored = materialize(single.select("doc_id", "text", "label", "weight"))
+    stored = materialize(single.select(*_TEXT_KEY, "text", "label", "weight"))
     leading = (
         map_batches(stored, _min_hashes, "doc_id long, label int, min_hash long")
         .groupBy("label", "min_hash")
@@ -151,85 +148,52 @@ def _min_hashes(batches: Batches) -> Iterator[list]:
         yield [batch["doc_id"].take(owners), batch["label"].take(owners), minima.ravel()]
 
 
-def _train(examples: DataFrame, max_grams: int) -> list[Models]:
-    """The models without each fold in turn, and last those from all examples."""
-    names = {
-        (left_out, label): f"count_{left_out}_{label}"
-        for left_out in range(_FOLDS + 1)
-        for label in (0, 1)
-    }
-    sums = [
-        F.expr(f"sum(if(fold != {left_out} AND label = {label}, uses, 0))").alias(name)
-        for (left_out, label), name in names.items()
-    ]
-    uses = map_batches(examples, _gram_uses, "view int, gram long, fold int, label int, uses long")
-    highest = materialize(uses.repartition("view", "gram").groupBy("view", "gram").agg(*sums))
-    mask = F.get(F.lit([view.mask(view.order - 1) for view in _VIEWS]), "view")
-    continuations = highest.groupBy("view", F.col("gram").bitwiseAND(mask).alias("gram")).agg(
-        *[F.count_if(F.col(name) > 0).alias(name) for name in names.values()]
-    )
-    both = highest.selectExpr("*", "0 AS level").union(continuations.selectExpr("*", "1 AS level"))
-    joint = F.col(names[_FOLDS, 0]) + F.col(names[_FOLDS, 1])
-    kept = _commonest(both.withColumn("joint", joint), max_grams)
-    narrow = [f"float({name}) AS {name}" for name in names.values()]
-    table = kept.selectExpr("tinyint(view) view", "tinyint(level) level", "gram", *narrow).toArrow()
-    views, levels, grams = (table[name].to_numpy() for name in ("view", "level", "gram"))
-
-    def models(left_out: int) -> Iterator[ClassModels]:
-        counts = np.column_stack([table[names[left_out, label]].to_numpy() for label in (0, 1)])
-        for view, shape in enumerate(_VIEWS):
-            parts = [(views == view) & (levels == level) for level in (0, 1)]
-            yield ClassModels(shape, [Counts(grams[at], counts[at].astype(float)) for at in parts])
-
-    return [list(models(left_out)) for left_out in range(_FOLDS + 1)]
-
-
-def _commonest(grams: DataFrame, limit: int) -> DataFrame:
-    """Per `view` and `level`, the most that a cutoff on `joint` leaves within `limit`."""
-    # Counts that add up to n take fewer than sqrt(2n) values, so their histogram is small.
-    histogram = grams.groupBy("view", "level", "joint").count().collect()
-    listed, cutoffs = Counter(), {}
-    for view, level, joint, count in sorted(histogram, reverse=True):
-        listed[view, level] += count
-        if listed[view, level] > limit:
-            cutoffs.setdefault((view, level), joint)
-    for (view, level), cutoff in cutoffs.items():
-        grams = grams.where(f"view != {view} OR level != {level} OR joint > {cutoff}")
-    return grams
-
-
 def _grams_by_view(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     return [words.pairs(), words.spellings(SPELLING.order)]
 
 
-def _gram_uses(batches: Batches) -> Iterator[list]:
-    """Within a text a word counts once per word before it, so repeated lines add nothing."""
+def _gram_uses(batches: Batches) -> Iterator[list[Counts]]:
+    """Each view's counts by label: without each fold in turn, and last from all examples.
+
+    Within a text a word counts once per word before it, so repeated lines add nothing.
+    """
     for batch in bounded(batches, "text", _BATCH_BYTES):
         words = Words(batch["text"])
         owners = np.arange(len(batch)).repeat(np.diff(words.bounds))
         is_new = ~pd.Index(words.shingles(2) + owners).duplicated()
         cells = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[owners]
-        for view, ((grams, _), per_word) in enumerate(zip(_grams_by_view(words), (1, words.sizes))):
+        tables = []
+        for (grams, _), per_word in zip(_grams_by_view(words), (1, words.sizes)):
             is_counted = is_new.repeat(per_word)
             codes, distinct = pd.factorize(grams[is_counted], size_hint=1 << 16)
-            uses = np.bincount(codes * 2 * _FOLDS + cells.repeat(per_word)[is_counted])
-            (used,) = uses.nonzero()
-            code, cell = np.divmod(used, 2 * _FOLDS)
-            yield [np.full(len(used), view), distinct[code], *np.divmod(cell, 2), uses[used]]
-
-
-def _with_margins(texts: DataFrame, models_by_fold: Sequence[Models]) -> DataFrame:
-    """The rows with their margins under the models of their `fold`, in place of their `text`."""
-    shared = texts.sparkSession.sparkContext.broadcast(models_by_fold)
-
+            places = codes * 2 * _FOLDS + cells.repeat(per_word)[is_counted]
+            uses = np.bincount(places, minlength=len(distinct) * 2 * _FOLDS).reshape(-1, _FOLDS, 2)
+            total = uses.sum(axis=1, keepdims=True)
+            counts = np.hstack([total - uses, total]).reshape(-1, 2 * (_FOLDS + 1))
+            tables.append(Counts(distinct, counts.astype(np.uint32)))
+        yield tables
+
+
+def _with_margins(texts: DataFrame, models: ShardedModels) -> DataFrame:
+    """The rows with their margins under the models without their `fold`, in place of `text`."""
+    rows = _margins_in_load(texts, models.first_load)
+    for load in models.later_loads():
+        more = _margins_in_load(texts, load).select(*_TEXT_KEY, F.struct(*_MARGINS).alias("more"))
+        more = materialize(more.dropDuplicates(_TEXT_KEY))
+        sums = {name: F.col(name) + F.col("more")[name] for name in _MARGINS}
+        rows = skew_join(rows, more, _TEXT_KEY, null_safe=True).withColumns(sums).drop("more")
+    return rows
+
+
+def _margins_in_load(texts: DataFrame, load: Broadcast[Load]) -> DataFrame:
     def judge(batches: Batches) -> Iterator[list]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
             folds = batch["fold"].to_numpy()
             for fold in np.unique(folds):
                 rows = batch.filter(folds == fold)
                 words = Words(rows["text"])
-                views = zip(shared.value[fold], _grams_by_view(words))
-                margins = [np.diff(view.log_likelihoods(*grams)).ravel() for view, grams in views]
+                views = enumerate(_grams_by_view(words))
+                margins = [load.value.margins(view, fold, *grams) for view, grams in views]
                 yield [*rows.drop_columns("text").columns, np.diff(words.bounds), *margins]
 
     kept = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]

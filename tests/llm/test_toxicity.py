@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starloom.llm import toxicity
 from starloom.llm.kneser_ney import DISCOUNT, ClassModels, Counts, Shape
 from starloom.llm.ngrams import Words
 from starloom.llm.queries import toxicity_scores
@@ -29,7 +30,7 @@ def fit(spark, rows, more_labels=(), **limits):
 def model(spark):
     copies = [(1000 + n, f"{rude_prose(1000, 300)} wombat{n} " + _BYSTANDERS, 1) for n in range(80)]
     odd = [(None, rude_prose(1, 50), 0), (2000, None, 0), (2001, prose(1, 9), None)]
-    return fit(spark, [*labelled_rows(300), *copies, *odd], [(0, 0), (5000, 1)], max_grams=20_000)
+    return fit(spark, [*labelled_rows(300), *copies, *odd], [(0, 0), (5000, 1)])
 
 
 def plain_kneser_ney(classes, gram):
@@ -70,6 +71,50 @@ def test_n_grams_stay_within_their_word_and_text():
     assert words.pairs()[0][2] == Words(pa.array(["c"])).pairs()[0][0] != words.pairs()[0][1]
 
 
+def whole_model_margins(rows, texts):
+    """Word margins under one unsharded model of all pairs in the labelled rows."""
+
+    def pairs(text):
+        return Words(pa.array([text])).pairs()[0]
+
+    uses = [Counter(), Counter()]
+    for _, text, label in rows:
+        uses[label].update(set(pairs(text).tolist()))
+    grams = list(uses[0].keys() | uses[1].keys())
+    counts = np.array([[own[gram] for own in uses] for gram in grams])
+    models = ClassModels(toxicity.WORD_PAIRS, [Counts(np.array(grams), counts)])
+    return len(grams), [np.diff(np.log(models.probabilities(pairs(text)))).mean() for text in texts]
+
+
+def test_pairs_seen_once_count_among_very_many(spark):
+    draw = np.random.default_rng(0)
+
+    def text(is_toxic):
+        words = [f"w{n}" for n in draw.integers(5000, size=3000)]
+        return " ".join("grawlix" if is_toxic and n % 50 == 9 else w for n, w in enumerate(words))
+
+    rows = [(n, text(n % 4 == 0), int(n % 4 == 0)) for n in range(100)]
+    texts = [rows[0][1], rows[1][1], text(True), text(False)]
+    pair_count, expected = whole_model_margins(rows, texts)
+    scores = sorted(fit(spark, rows).score(documents(spark, list(enumerate(texts)))).collect())
+    assert pair_count > 250_000
+    assert [row.word_margin for row in scores] == pytest.approx(expected)
+
+
+def test_shards_and_passes_do_not_change_the_scores(spark, monkeypatch):
+    def scores(model):
+        rows = model.score(documents(spark, [*odd_rows(), (1, rude_prose(1, 90))]))
+        rows = rows.orderBy("doc_id", "text_hash").drop("doc_id", "text_hash")
+        return np.array(rows.collect())
+
+    expected = scores(fit(spark, labelled_rows(100)))
+    monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_SHARD", 2000)
+    monkeypatch.setattr("starloom.llm.sharded_models.LOAD_BYTES", 600_000)
+    sharded = fit(spark, labelled_rows(100))
+    assert list(sharded.models.later_loads())
+    assert scores(sharded) == pytest.approx(expected)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     rows = [(n, (rude_prose if n % 2 else prose)(n, 60 + n % 500)) for n in range(7000, 7200)]
     scores = model.score(documents(spark, rows)).collect()
