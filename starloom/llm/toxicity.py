@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import Batches, bounded, map_batches
 from starloom.llm.documents import boxed, whole_text
 from starloom.llm.kneser_ney import Counts, Shape
-from starloom.llm.ngrams import WORD_BITS, Words, mixed
+from starloom.llm.ngrams import WORD_BITS, Words
+from starloom.llm.originals import originals
 from starloom.llm.sampling import bounded_sample
 from starloom.llm.sharded_models import Load, ShardedModels
 from starloom.operators.frames import stack
@@ -35,8 +36,6 @@ SPELLING = Shape(8, order=6, vocabulary=256, min_ratio=8, min_g=24)
 _VIEWS = (WORD_PAIRS, SPELLING)
 _MARGINS = ("word_margin", "spelling_margin")
 _FOLDS = 3
-_MIN_HASHES = 4
-_SHINGLE_WORDS = 5
 _BATCH_BYTES = 1 << 20
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -104,22 +103,18 @@ def _valid_texts(documents: DataFrame, *more: Column) -> DataFrame:
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """`doc_id`, `text`, `label`, `weight` and `fold` of sampled documents, one per near copy.
 
-    Otherwise every rare word of a much-copied toxic page would count as toxic. Near copies share a
-    minimum hash, so a document stays only if it is the first to have each of its own.
+    Otherwise every rare word of a much-copied toxic page would count as toxic. The documents that
+    stay share the whole weight of their class, so the classes keep their proportion.
     """
     labelled = _valid_texts(documents).join(F.broadcast(_sampled_labels(labels, limit)), "doc_id")
     single = top_per_group(labelled, ["doc_id"], ["text_hash"], 1, "copy")
     stored = materialize(single.select(*_TEXT_KEY, "text", "label", "weight"))
-    leading = (
-        map_batches(stored, _min_hashes, "doc_id long, label int, min_hash long")
-        .groupBy("label", "min_hash")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") == _MIN_HASHES)
-    )
-    originals = stored.join(F.broadcast(materialize(leading)), "doc_id", "left_semi")
-    return originals.withColumn("fold", F.pmod(F.hash("text"), _FOLDS))
+    kept = originals(stored)
+    totals = dict(stored.groupBy("label").agg(F.count("*") * F.max("weight")).collect())
+    sizes = dict(kept.groupBy("label").count().collect())
+    weights = F.lit([totals.get(label, 0) / sizes.get(label, 1) for label in (0, 1)])
+    fold = F.pmod(F.hash("text"), _FOLDS)
+    return kept.withColumns({"weight": F.get(weights, "label"), "fold": fold})
 
 
 def _sampled_labels(labels: DataFrame, limit: int) -> DataFrame:
@@ -137,17 +132,6 @@ def _sampled_labels(labels: DataFrame, limit: int) -> DataFrame:
     return stack(samples)
 
 
-def _min_hashes(batches: Batches) -> Iterator[list]:
-    seeds = np.arange(_MIN_HASHES)
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        words, minima = Words(batch["text"]), np.tile(seeds, (len(batch), 1))
-        hashes = mixed(words.shingles(_SHINGLE_WORDS)[:, None] + seeds)
-        (filled,) = np.diff(words.bounds).nonzero()
-        minima[filled] = np.minimum.reduceat(hashes, words.bounds[filled])
-        owners = np.arange(len(batch)).repeat(_MIN_HASHES)
-        yield [batch["doc_id"].take(owners), batch["label"].take(owners), minima.ravel()]
-
-
 def _grams_by_view(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     return [words.pairs(), words.spellings(SPELLING.order)]
 

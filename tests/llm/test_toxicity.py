@@ -115,6 +115,27 @@ def test_shards_and_passes_do_not_change_the_scores(spark, monkeypatch):
     assert scores(sharded) == pytest.approx(expected)
 
 
+def example_weights(spark, rows):
+    labels = frame(spark, "doc_id long, toxic int", [(i, label) for i, _, label in rows])
+    examples = toxicity._examples(documents(spark, [row[:2] for row in rows]), labels, 100)
+    return dict(examples.select("doc_id", "weight").collect())
+
+
+def test_only_near_copies_of_an_example_that_stays_are_left_out(spark):
+    sharing = [(n, prose(500, 100) + prose(n, 60), 0) for n in range(20)]
+    copies = [(20, sharing[19][1] + "end", 0), (21, sharing[19][1], 1)]
+    # Neighbours share exactly 80 of 100 shingles, and the outer two 70 of 110.
+    chain = [(30 + n, " ".join(f"w{10 * n + i}" for i in range(94)), 0) for n in range(3)]
+    short = [(40, "", 0), (41, "?", 0), (42, "a b", 0), (43, "A, b", 0), (44, "a c", 0)]
+    kept = example_weights(spark, sharing + copies + chain + short)
+    assert sorted(kept) == [*range(20), 21, 30, 32, 40, 42, 44]
+
+
+def test_a_class_keeps_its_weight_when_copies_are_left_out(spark):
+    rows = [*labelled_rows(8), *[(n, rude_prose(0, 100), 1) for n in range(10, 14)]]
+    assert example_weights(spark, rows) == {n: 1 if n % 4 else 3 for n in range(8)}
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     rows = [(n, (rude_prose if n % 2 else prose)(n, 60 + n % 500)) for n in range(7000, 7200)]
     scores = model.score(documents(spark, rows)).collect()
