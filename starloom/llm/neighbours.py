@@ -7,7 +7,8 @@ Babenko and Lempitsky, "The Inverted Multi-Index" (2012).
 
 Tables of vectors have `vec_id` and `embedding`; other columns are ignored. Rows take no part if the
 id is null, or the vector is null, zero, of another length than most, or holds a null or non-finite
-value. Of the remaining rows under one id, the greatest vector stands for all.
+value. All distinct vectors under one id take part, as entries and as queries, and a pair of ids
+gets the best score among its vectors.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ class MultiIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimensions = commonest.length if commonest else 1
-        vectors = materialize(_one_per_id(vectors, dimensions))
-        sample = bounded_sample(vectors, sample_size, "vec_id").toArrow()["embedding"]
+        vectors = materialize(_distinct(vectors, dimensions))
+        sample = bounded_sample(vectors, sample_size, "vec_id", "embedding").toArrow()["embedding"]
         points = _matrix(sample.combine_chunks(), dimensions)
         centroids = min(isqrt(vectors.count()) // 4 + 1, MAX_CENTROIDS)
         codebooks = tuple(_k_means(half, centroids) for half in _halves(points))
@@ -121,7 +122,8 @@ class MultiIndex:
 
         page_count = F.get(F.lit(_page_counts(sizes).tolist()), "first")
         entry = F.struct("second", "vec_id", "embedding")
-        pages = entries.groupBy("first", F.pmod(F.hash("vec_id"), page_count).alias("page")).agg(
+        page = F.pmod(F.hash("vec_id", "embedding"), page_count)
+        pages = entries.groupBy("first", page.alias("page")).agg(
             F.sort_array(F.collect_list(entry)).alias("entries")
         )
         cells = vectors.sparkSession.sparkContext.broadcast(Cells(codebooks, sizes))
@@ -134,7 +136,7 @@ class MultiIndex:
         go to the smaller `vec_id`, and a query never finds its own id.
         """
         sizes = self.cells.value.sizes
-        queries = _one_per_id(queries, self.cells.value.dimensions)
+        queries = _distinct(queries, self.cells.value.dimensions)
         blocks = queries.repartition(max(ceil(queries.count() / QUERY_BLOCK), 1))
         # A centroid's pages are dealt out to lanes in proportion to its entries, so that a crowded
         # cell is shared by many tasks. Its queries go to each of those lanes.
@@ -148,7 +150,9 @@ class MultiIndex:
             partial(_rerank, len(sizes), count),
             "query_id long, vec_id long, score double, cell long",
         )
-        ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+        best = hits.groupBy("query_id", "vec_id").agg(F.max(F.struct("score", "cell")).alias("hit"))
+        best = best.select("query_id", "vec_id", "hit.*")
+        ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score", "cell")
 
     def candidates_for(self, recall: float, count: int, trial_queries: int = 200) -> int:
@@ -157,7 +161,10 @@ class MultiIndex:
         This is measured, by comparing `trial_queries` of the indexed vectors with all the others.
         """
         cells = self.cells.value
-        trials = materialize(bounded_sample(self.vectors, trial_queries, "vec_id"))
+        sample = bounded_sample(self.vectors, trial_queries, "vec_id", "embedding")
+        # Hits name their query by id, so no two trials may share one.
+        trials = top_per_group(sample, ["vec_id"], [F.xxhash64("embedding")], 1, "place")
+        trials = materialize(trials.drop("place"))
         truth = self.search(trials, count, int(cells.sizes.sum()))
         true_cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
         needed = [0]
@@ -181,9 +188,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & is_finite & is_non_zero)
 
 
-def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = _usable(vectors).where(F.size("embedding") == dimensions)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+def _distinct(vectors: DataFrame, dimensions: int) -> DataFrame:
+    return _usable(vectors).where(F.size("embedding") == dimensions).distinct()
 
 
 def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
@@ -265,7 +271,8 @@ def _page_hits(meeting: pa.StructScalar, centroids: int, count: int) -> np.ndarr
         # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
         scores[visitors, start:end] = np.einsum("qd,vd->qv", queries[visitors], vectors[start:end])
     scores[query_ids[:, None] == vec_ids] = -np.inf
-    last_place = max(len(vectors) - count, 0)
+    # One more entry passes for each repeat of an id, so that `count` different ids do.
+    last_place = max(len(np.unique(vec_ids)) - count, 0)
     least = np.partition(scores, last_place, axis=1)[:, last_place, None]
     query, entry = np.nonzero((scores >= least) & (scores > -np.inf))
     cell = meeting["first"].as_py() * centroids + seconds[entry]
@@ -274,6 +281,10 @@ def _page_hits(meeting: pa.StructScalar, centroids: int, count: int) -> np.ndarr
 
 
 def _best(hits: np.ndarray, count: int) -> np.ndarray:
+    """Each query's `count` best ids, each with its best hit."""
+    hits = hits[np.lexsort((-hits["cell"], -hits["score"], hits["vec_id"], hits["query_id"]))]
+    pairs = hits[["query_id", "vec_id"]]
+    hits = np.delete(hits, np.flatnonzero(pairs[1:] == pairs[:-1]) + 1)
     hits = hits[np.lexsort((hits["vec_id"], -hits["score"], hits["query_id"]))]
     places = np.arange(len(hits)) - np.searchsorted(hits["query_id"], hits["query_id"])
     return hits[places < count]

@@ -21,6 +21,15 @@ def brute_force(vectors, query_ids, count):
         yield from ((query, rank, i, scores[i]) for rank, i in enumerate(ranked, start=1))
 
 
+def best_per_pair_of_ids(rows, query_ids, count):
+    for query in query_ids:
+        own, scores = np.array([vector for i, vector in rows if i == query]), {}
+        for i, vector in rows:
+            scores[i] = max(scores.get(i, -np.inf), float((own @ vector).max()))
+        ranked = sorted(scores.keys() - {query}, key=lambda i: (-scores[i], i))[:count]
+        yield from ((query, rank, i, scores[i]) for rank, i in enumerate(ranked, start=1))
+
+
 def recall(found, expected):
     pairs = {(query, vec_id) for query, _, vec_id, _ in expected}
     return len(pairs & {(row.query_id, row.vec_id) for row in found}) / len(pairs)
@@ -79,7 +88,22 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [np.nan, 1.0, 1.0], [-np.inf] * 3, [1.0]]
     repeated = [(2, usable[2]), (2, [1.0, 1.0, 1.0]), (None, [5.0, 5.0, 5.0])]
     rows = table(spark, [*usable.items(), *enumerate(unusable, start=10), *repeated])
-    assert_rows(nearest_neighbours(rows, rows, 20), brute_force(usable, usable, 20))
+    expected = best_per_pair_of_ids([*usable.items(), *repeated[:2]], usable, 20)
+    assert_rows(nearest_neighbours(rows, rows, 20), expected)
+
+
+@pytest.mark.parametrize("page_entries", [16, 2048])
+def test_every_vector_of_an_id_is_searched_and_the_id_comes_once(spark, monkeypatch, page_entries):
+    monkeypatch.setattr(neighbours, "PAGE_ENTRIES", page_entries)
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(120, 6))
+    crowd = 1.5 * points[0] + draw.normal(0, 0.01, (100, 6))
+    entries = [*zip([*range(40)] * 3, points.tolist()), *((7, point) for point in crowd.tolist())]
+    rows = table(spark, entries)
+    index = MultiIndex.build(rows)
+    found = index.search(rows.where("vec_id < 9"), 5, candidates=220).drop("cell")
+    assert_rows(found, best_per_pair_of_ids(entries, range(9), 5))
+    assert max(len(page.entries) for page in index.pages.collect()) < 2.5 * page_entries
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [2.0])]], ids=["empty", "single"])
