@@ -1,10 +1,11 @@
 """Exact duplicates, found by comparing recipes of content-defined chunks.
 
 A rolling hash cuts each text into chunks of about a kilobyte, so equal passages give equal chunks
-wherever they stand. Each task sends its distinct chunks through one shuffle, where all chunks with
-the same fingerprint are compared byte by byte; any that differ get variant numbers. Fingerprint and
-variant thus identify a chunk with certainty, and two texts are equal exactly if their recipes, the
-ordered lists of those identifiers, are. From there on only recipes move.
+wherever they stand. The chunks' fingerprints are counted first, since one that occurs once needs no
+check. The chunks of all others go through one shuffle, where those with the same fingerprint are
+compared byte by byte; any that differ get variant numbers. Fingerprint and variant thus identify a
+chunk with certainty, and two texts are equal exactly if their recipes, the ordered lists of those
+identifiers, are. From there on only recipes move.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from starloom.functions.opaque import with_opaque_column
 from starloom.llm.batches import Batches, bounded, flatten, map_batches, unflatten
 from starloom.llm.documents import keep_one_each, texts_of, whole_text
 from starloom.operators.joins import skew_join
+from starloom.operators.prefilter import packed_prefilter
 from starloom.sources.scratch import materialize
 
 MIN_CHUNK, MAX_CHUNK = 256, 8192
@@ -39,7 +41,7 @@ def find_copies(documents: DataFrame) -> DataFrame:
     is `kept`: the one with the largest `doc_id`, where null is lowest, or one of them if that row
     is repeated. No documents give no rows.
     """
-    recipes = materialize(chunk_recipes(documents))
+    recipes = chunk_recipes(documents)
     groups = recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size")
     )
@@ -58,36 +60,73 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 
 def chunk_recipes(documents: DataFrame) -> DataFrame:
     """Per distinct `doc_id` and text: its `text_sha256`, its `recipe` and its rows as `repeats`."""
-    chunked = split_into_chunks(documents)
     text = F.array_join(F.col("chunks").cast("array<string>"), "")
+    chunked, digest = split_into_chunks(documents), F.sha2(text, 256)
+    recipes = materialize(_recipes_without_variants(chunked, digest))
+    # Once stored, the few variants have a known size, and Spark joins them without a shuffle.
+    variants = materialize(_variants(_chunks_to_compare(documents, recipes)))
+    if variants.isEmpty():
+        return recipes
+    return materialize(_recipes_with_variants(chunked, digest, variants))
+
+
+def split_into_chunks(documents: DataFrame) -> DataFrame:
+    """`doc_id` and the `chunks` that make up its UTF-8 text. An empty text is one empty chunk."""
+    return map_batches(texts_of(documents), _split, "doc_id long, chunks array<binary>")
+
+
+def _fingerprint(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
+def _step(place: Column, fingerprint: Column, variant: Column) -> Column:
+    return F.struct(
+        place.alias("place"), fingerprint.alias("fingerprint"), variant.alias("variant")
+    )
+
+
+def _recipes_without_variants(chunked: DataFrame, digest: Column) -> DataFrame:
+    """The recipes as they are if no two different chunks have the same fingerprint."""
+    recipe = F.transform("chunks", lambda chunk, place: _step(place, _fingerprint(chunk), F.lit(0)))
+    return (
+        chunked.select("doc_id", digest.alias("text_sha256"), recipe.alias("recipe"))
+        .groupBy("doc_id", "text_sha256", "recipe")
+        .agg(F.count("*").alias("repeats"))
+    )
+
+
+def _recipes_with_variants(chunked: DataFrame, digest: Column, variants: DataFrame) -> DataFrame:
     uses = (
-        with_opaque_column(chunked, "text_sha256", F.sha2(text, 256))
+        with_opaque_column(chunked, "text_sha256", digest)
         .select("doc_id", "text_sha256", F.posexplode("chunks").alias("place", "chunk"))
         .withColumn("fingerprint", _fingerprint(F.col("chunk")))
     )
-    # Once stored, the few variants have a known size, and Spark joins them without a shuffle.
-    identified = skew_join(uses, materialize(_variants(chunked)), ["fingerprint", "chunk"], "left")
-    step = F.struct("place", "fingerprint", F.coalesce("variant", F.lit(0)).alias("variant"))
+    identified = skew_join(uses, variants, ["fingerprint", "chunk"], "left")
+    step = _step(F.col("place"), F.col("fingerprint"), F.coalesce("variant", F.lit(0)))
     return identified.groupBy("doc_id", "text_sha256").agg(
         F.sort_array(F.collect_set(step)).alias("recipe"),
         F.count_if(F.col("place") == 0).alias("repeats"),
     )
 
 
-def split_into_chunks(documents: DataFrame) -> DataFrame:
-    """`doc_id` and the `chunks` that make up its UTF-8 text. An empty text is one empty chunk."""
-    return map_batches(texts_of(documents), _split, "doc_id long, chunks array<binary>")
-
+def _chunks_to_compare(documents: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Every `chunk` whose `fingerprint` stands more than once in the recipes, and few others.
 
-def _fingerprint(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+    Only the texts that hold such a chunk are cut again, and they are picked without a shuffle.
+    """
+    uses = recipes.select("doc_id", F.explode("recipe.fingerprint").alias("fingerprint"))
+    shared = materialize(uses.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    holders = packed_prefilter(uses, shared, "fingerprint")
+    texts = packed_prefilter(texts_of(documents), holders, "doc_id")
+    chunks = split_into_chunks(texts).select(F.explode("chunks").alias("chunk"))
+    chunks = with_opaque_column(chunks, "fingerprint", _fingerprint(F.col("chunk")))
+    return packed_prefilter(chunks, shared, "fingerprint")
 
 
-def _variants(chunked: DataFrame) -> DataFrame:
+def _variants(chunks: DataFrame) -> DataFrame:
     """The chunks that share their `fingerprint` with a smaller one, and their rank as `variant`."""
     return (
-        chunked.select(F.explode("chunks").alias("chunk"))
-        .groupBy(_fingerprint(F.col("chunk")).alias("fingerprint"))
+        chunks.groupBy("fingerprint")
         .agg(F.collect_set("chunk").alias("contents"))
         .where(F.size("contents") > 1)
         .select("fingerprint", F.posexplode(F.sort_array("contents")).alias("variant", "chunk"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import quoted
@@ -13,6 +13,9 @@ FILTER_WORDS = 1 << 22
 # With this many keys, the filter lets about a tenth of the unwanted rows through.
 MAX_USEFUL_KEYS = 12 * FILTER_WORDS
 
+# A packed filter has up to two to this power words in a row.
+_PACKING_BITS = 6
+
 
 def prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     """All rows that equal a row of `wanted` in the columns `on`, and few others.
@@ -20,9 +23,32 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     The columns must have the same types on both sides; null equals null. This is a blocked Bloom
     filter: a key's hash picks one 64-bit word and two bits in it.
     """
-    digest = f"xxhash64({', '.join(map(quoted, on))})"
-    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})")
-    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63))")
+    word, bits = _word_and_bits(*on)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def packed_prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """The same rows as `prefilter` gives, for millions of wanted keys.
+
+    One more shuffle packs the filter into few rows, so that even a full one takes about 50 MB.
+    """
+    word, bits = _word_and_bits(*on)
+    word = word.cast("int")
+    packs = (
+        wanted.groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+        .groupBy(F.shiftright("_word", _PACKING_BITS).alias("_pack"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    )
+    in_pack = F.shiftright(word, _PACKING_BITS) == F.col("_pack")
+    may_be_wanted = in_pack & (bits.bitwiseAND(F.try_element_at("_words", word)) == bits)
+    return rows.join(F.broadcast(packs), may_be_wanted, "left_semi")
+
+
+def _word_and_bits(*on: str) -> tuple[Column, Column]:
+    digest = f"xxhash64({', '.join(map(quoted, on))})"
+    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63))")
+    return word, bits

@@ -11,7 +11,7 @@ from starloom.llm.queries import exact_copies
 from starloom.operators import sizes
 from starloom.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows, executed_plan, settings
+from tests.support import assert_rows, executed_plan, settings, shuffle_files
 
 _LONG = prose(300, 4000)
 _ROWS = [
@@ -47,6 +47,33 @@ def test_colliding_fingerprints_do_not_merge_different_texts(spark, monkeypatch)
     assert_rows(exact_dedup.find_copies(rows), by_sql(rows))
 
 
+def test_chunks_that_occur_once_are_not_shuffled(spark):
+    texts = [_LONG[:2000] + prose(seed, 8000) for seed in range(60)]
+    rows = materialize(documents(spark, list(enumerate([*texts, texts[0]]))))
+    earlier = shuffle_files(spark)
+    found = materialize(exact_dedup.find_copies(rows))
+    shuffled = sum(size for file, size in shuffle_files(spark).items() if file not in earlier)
+    assert shuffled < sum(map(len, texts)) / 10
+    assert_rows(found, by_sql(rows))
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 22], ids=["full filter", "sparse filter"])
+def test_each_different_chunk_has_an_identifier_of_its_own(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("starloom.operators.prefilter.FILTER_WORDS", filter_words)
+    monkeypatch.setattr(exact_dedup, "_fingerprint", F.length)
+    texts = {None: "ab", 1: "cd", 2: "", 3: prose(3, 40_000), 4: _LONG, 5: "An opening. " + _LONG}
+    found = exact_dedup.chunk_recipes(documents(spark, list(texts.items()))).collect()
+    recipes = {row.doc_id: row.recipe for row in found}
+    identified = {
+        (chunk, (step.fingerprint, step.variant))
+        for doc_id, chunks in zip(texts, chunks_of(spark, texts.values()), strict=True)
+        for chunk, step in zip(chunks, recipes[doc_id], strict=True)
+    }
+    chunks, identifiers = map(set, zip(*identified))
+    assert len(identified) == len(chunks) == len(identifiers)
+    assert {(b"ab", (2, 0)), (b"cd", (2, 1))} <= identified
+
+
 def test_chunks_make_up_the_text_and_keep_to_their_sizes(spark):
     texts = [text or "" for _, text in odd_rows()]
     for text, chunks in zip(texts, chunks_of(spark, texts), strict=True):

@@ -17,7 +17,7 @@ from starloom.operators.frames import date_series
 from starloom.operators.graph import connected_components, follow_links
 from starloom.operators.hot_keys import hot_keys
 from starloom.operators.joins import attach_children, look_up, skew_join
-from starloom.operators.prefilter import prefilter
+from starloom.operators.prefilter import packed_prefilter, prefilter
 from starloom.operators.selection import top_per_group
 from starloom.operators.sequences import Next, Previous, RunningMax, RunningSum, Sequences
 from tests.support import assert_rows, executed_plan, frame, settings
@@ -109,6 +109,13 @@ def test_a_full_prefilter_keeps_every_wanted_row_and_about_a_tenth_of_the_rest(s
     assert kept.where("id >= 12000").count() == pytest.approx(10_000, rel=0.15)
 
 
+@pytest.mark.parametrize("keys", [0, 3, 12_000])
+def test_a_packed_prefilter_keeps_the_same_rows(spark, monkeypatch, keys):
+    monkeypatch.setattr("starloom.operators.prefilter.FILTER_WORDS", 1000)
+    rows, wanted = (spark.range(end).selectExpr("nullif(id, 0) AS id") for end in (30_000, keys))
+    assert_rows(packed_prefilter(rows, wanted, "id"), prefilter(rows, wanted, "id"))
+
+
 def test_actions_run_together_in_the_callers_job_group_and_fail_together(spark):
     context, finished = spark.sparkContext, []
     context.setLocalProperty("spark.jobGroup.id", "nightly")
